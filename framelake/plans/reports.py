@@ -88,7 +88,8 @@ SELECT CAST(grouping(source_type, class_name, position_region, dominant_color_na
            AS rolled_up,
        source_type, class_name, position_region, dominant_color_name, count(*) AS total,
        avg(confidence) AS mean_confidence, avg(area_pixels) AS mean_area
-FROM detections GROUP BY CUBE (source_type, class_name, position_region, dominant_color_name)"""
+FROM detections GROUP BY CUBE (source_type, class_name, position_region, dominant_color_name)
+HAVING total > 0"""
 
 
 def detection_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from framelake.sources.folders import unpack_files
 from framelake.sources.staging import read_staging
 from framelake.streaming import ingest, reports
 from framelake.streaming.replay import deliveries, replay_rows
+from framelake.streaming.runner import wait_for
 
 
 def incremental_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,7 @@ def stream_media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         queries = ingest.start_detection(
             spark, *folders.values(), staging, ForegroundDetector(), RawAviDecoder(), progress
         )
-        for query in queries:
-            query.awaitTermination()
+        wait_for(queries)
     return read_staging(spark, staging).rows().select("detection_id", *BOX_COLUMNS, "timestamp_sec")
 
 

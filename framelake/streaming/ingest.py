@@ -72,6 +72,7 @@ def start_detection(
 
         return start(arrivals, detect, f"{progress}/{kind}", every)
 
+    storage.make_folder(spark, staging)
     new_images = stream_images(spark, images, f"{progress}/images/mirror")
     new_videos = stream_videos(spark, videos, f"{progress}/videos/mirror")
     return [

@@ -1,6 +1,6 @@
 """Starting a stream whose micro-batches go to a batch function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,3 +31,14 @@ def start(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
     with scoped_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{progress}/stream").start()
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries end. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
