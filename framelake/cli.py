@@ -23,9 +23,8 @@ from framelake.operators import (
 )
 from framelake.session import build_session
 from framelake.sources.catalog import register_table
-from framelake.sources.folders import list_files
 from framelake.sources.ledger import Ledger, read_text_ledger
-from framelake.sources.staging import is_staging_file, read_staging
+from framelake.sources.staging import list_staging_files, read_staging
 from framelake.sources.table import MIN_BUCKETS, DetectionTable
 from framelake.sources.window_batches import write_window_batches
 from framelake.streaming import ingest
@@ -149,8 +148,8 @@ def _skipped(spark: SparkSession, args: argparse.Namespace) -> None:
 def _preflight(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the staging files without loading them."""
     files = read_staging(spark, args.staging)
-    listing = list_files(spark, args.staging, recursive=True).filter(is_staging_file())
-    _deliver(accounting.preflight(listing, files.headers, files.rows()), args)
+    listing = list_staging_files(spark, args.staging)
+    _deliver(accounting.preflight(listing, files.headers, files.rows), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

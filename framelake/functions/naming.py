@@ -44,6 +44,11 @@ def batch_name(source_id: Column) -> Column:
     return of_images.otherwise(window_batch_name(source_id))
 
 
+def unescape_path(path: Column) -> Column:
+    """Undo the percent escapes of a path as Spark reports it, where a plus is only a plus."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def in_subfolder(file_name: Column) -> Column:
     return file_name.contains("/")
 

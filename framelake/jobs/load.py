@@ -17,7 +17,7 @@ from framelake.functions.validity import REQUIRED_NUMBERS, has_destination
 from framelake.operators.accounting import census, file_census
 from framelake.operators.cleaning import first_valid_rows, valid_rows
 from framelake.operators.joins import broadcast_if_small, narrow_to, row_bytes
-from framelake.schema import DETECTION
+from framelake.schema import DETECTION, RECORD
 from framelake.sources.ledger import Ledger
 from framelake.sources.staging import StagingFiles, read_staging
 from framelake.sources.table import DetectionTable
@@ -82,7 +82,9 @@ def load_folder(
 
 def load_files(files: StagingFiles, table: DetectionTable, ledger: Ledger) -> LoadReport:
     """Load CSV files, the oldest first. A file with an unloadable row is refused whole."""
-    rows, refused = files.rows(), F.col("refused")
+    # Storing the parsed rows costs less than parsing them for each of the passes that follow.
+    rows = storage.checkpoint(files.rows.select(*FILE_ORDER, *RECORD))
+    refused = F.col("refused")
     per_file, totals = storage.checkpoint_measured(
         file_census(rows),
         **{name: F.sum(F.when(~refused, F.col(name))) for name in census()},

@@ -114,7 +114,7 @@ def compact(scan: DataFrame, target: str) -> Compaction:
     table = _write_checked(
         scan.sparkSession, target, count, lambda table: table.append_compacted(rows, count)
     )
-    outcome = Compaction(table, count, before["files"], len(table.read().inputFiles()))
+    outcome = Compaction(table, count, before["files"], len(table.files()))
     logger.info("Compacted %d rows from %d files into %d.", *outcome[1:])
     return outcome
 

@@ -31,16 +31,19 @@ class Accuracy(NamedTuple):
 
 def train(detections: DataFrame) -> PipelineModel:
     """Learn the classes from the table's usable rows. Store the result with its ``save``."""
-    labels = StringIndexer(inputCol="known_class", outputCol="label")
-    pipeline = Pipeline(stages=[labels, NaiveBayes(modelType="gaussian")])
-    return pipeline.fit(_with_features(detections).withColumn("known_class", F.col("class_id")))
+    examples = _with_features(detections)
+    if examples.isEmpty():
+        raise ValueError("No row has the sizes and colour that the model learns from.")
+    labels = StringIndexer(inputCol="class_id", outputCol="label")
+    return Pipeline(stages=[labels, NaiveBayes(modelType="gaussian")]).fit(examples)
 
 
 def score(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_class_id`` to the usable rows, and whether their class is ``doubtful``."""
     class_ids = F.lit(_class_ids(model)).cast("array<bigint>")
     predicted = F.get(class_ids, F.col("prediction").cast("int"))
-    return model.stages[-1].transform(_with_features(rows)).select(
+    predictions = model.stages[-1].transform(_with_features(rows))
+    return predictions.select(
         *rows.columns,
         predicted.alias("predicted_class_id"),
         (predicted != F.col("class_id")).alias("doubtful"),
@@ -53,7 +56,8 @@ def held_out_accuracy(scored: DataFrame, model: PipelineModel, trained_on: DataF
     Boxes of one file repeat the same objects, so holding out single rows would flatter the model.
     """
     commonest = _class_ids(model)[0]
-    per_file = scored.dropna(subset="source_id").groupBy("source_id").agg(
+    named = scored.dropna(subset="source_id")
+    per_file = named.groupBy("source_id").agg(
         F.count("*").alias("boxes"),
         F.count_if(~F.col("doubtful")).alias("model"),
         F.count_if(F.col("class_id") == commonest).alias("baseline"),

@@ -41,10 +41,10 @@ def census() -> dict[str, Column]:
     }
 
 
-def file_census(rows: DataFrame) -> DataFrame:
+def file_census(rows: DataFrame, *more: Column) -> DataFrame:
     """Take the census of each staging file that has data lines, and tell if it is ``refused``."""
     counts = [count.alias(name) for name, count in census().items()]
-    files = rows.groupBy("file_name").agg(*counts, F.count_if("is_short").alias("short_rows"))
+    files = rows.groupBy("file_name").agg(*counts, *more)
     return files.withColumn("refused", F.col("blocking_rows") > 0)
 
 
@@ -54,7 +54,7 @@ def preflight(listing: DataFrame, headers: DataFrame, rows: DataFrame) -> DataFr
     return (
         listing.select("file_name")
         .join(headers, "file_name", "left")
-        .join(file_census(rows), "file_name", "left")
+        .join(file_census(rows, F.count_if("is_short").alias("short_rows")), "file_name", "left")
         .select("file_name", "missing_columns", *counts, "refused")
         .fillna({"missing_columns": len(RECORD), **dict.fromkeys(counts, 0), "refused": False})
     )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from framelake import storage
 from framelake.functions.geometry import Box
 from framelake.operators.joins import broadcast_if_small, row_bytes
+from framelake.schema import CORNERS
 
 DIRECT_LIMIT = 1024
 
+_SAMPLED_AT_LIMIT = 64
 _CELL = ("cell_x", "cell_y")
 
 
@@ -32,10 +34,12 @@ def overlapping_pairs(
     keys = list(keys)
     a, b = _packed(left, keys, "a"), _packed(right, keys, "b")
     overlap = Box.of("a").overlaps(Box.of("b"))
-    grids, crowded = _measured(_grids(left, right, keys, direct_limit), keys)
-    if not crowded:
+    boxes = left.select(*keys, *CORNERS).union(right.select(*keys, *CORNERS))
+    crowded, count = _measured(_crowded_groups(boxes, keys, direct_limit), keys)
+    if not count:
         return a.join(b, keys).filter(overlap)
 
+    grids, _ = _measured(_grids(boxes.join(crowded, keys, "left_semi"), keys), keys)
     a, b = _in_cells(a.join(grids, keys, "left"), "a"), _in_cells(b.join(grids, keys, "left"), "b")
     candidates = _salted_join(a, b.drop("cell_width", "cell_height"), [*keys, *_CELL], direct_limit)
     # Boxes can meet in several cells. The one with the corner of their overlap reports them.
@@ -55,25 +59,26 @@ def _measured(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
     return broadcast_if_small(stored, totals["size"]), totals["rows"]
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Choose a cell size for each crowded group.
+def _crowded_groups(boxes: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Find the groups with more than about ``limit`` boxes.
+
+    A group near the limit is joined correctly either way, so counting a sample is enough.
+    """
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    counts = boxes.sample(fraction, seed=0).groupBy(keys).count()
+    return counts.filter(F.col("count") > limit * fraction).select(keys)
+
+
+def _grids(boxes: DataFrame, keys: list[str]) -> DataFrame:
+    """Choose a cell size for each group.
 
     With the root mean square of the box sides, a box covers at most nine cells on average, even
     if a few boxes are far larger than the rest.
     """
     box = Box.of()
-    sides = [*keys, box.width.alias("w"), box.height.alias("h")]
-    return (
-        left.select(sides)
-        .unionByName(right.select(sides))
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("boxes"),
-            F.sqrt(F.avg(F.col("w") * F.col("w"))).alias("cell_width"),
-            F.sqrt(F.avg(F.col("h") * F.col("h"))).alias("cell_height"),
-        )
-        .filter(F.col("boxes") > limit)
-        .drop("boxes")
+    return boxes.groupBy(keys).agg(
+        F.sqrt(F.avg(box.width**2)).alias("cell_width"),
+        F.sqrt(F.avg(box.height**2)).alias("cell_height"),
     )
 
 

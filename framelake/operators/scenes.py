@@ -11,7 +11,9 @@ from framelake.operators.overlap import overlapping_pairs
 from framelake.operators.reports import count_by
 from framelake.schema import CORNERS, FRAME_KEY
 
-_PLACE = [*FRAME_KEY, *CORNERS]
+# Sorts are fastest when the first key tells most rows apart.
+_FRAME = list(reversed(FRAME_KEY))
+_PLACE = [*_FRAME, *CORNERS]
 
 
 def class_cooccurrence(detections: DataFrame) -> DataFrame:
@@ -44,16 +46,16 @@ def class_cooccurrence(detections: DataFrame) -> DataFrame:
 
 def person_object_overlaps(detections: DataFrame) -> DataFrame:
     """Attach each object to the person who covers most of it, and count all who overlap it."""
-    objects = detections.filter(F.col("source_id").isNotNull() & ~is_person())
-    pairs = overlapping_pairs(objects.select(_PLACE).distinct(), _persons(detections), FRAME_KEY)
+    rows = detections.filter(F.col("source_id").isNotNull() & ~is_person())
+    objects = rows.select(*_PLACE, "detection_id", "class_name")
+    pairs = overlapping_pairs(objects, storage.checkpoint(_persons(detections)), _FRAME)
     shared = Box.of("a").intersection(Box.of("b")).area
-    covers = pairs.select(*FRAME_KEY, "a.*", "b.person_id", "b.copies", shared.alias("shared"))
-    attached = covers.groupBy(_PLACE).agg(
-        F.min(F.struct(-F.col("shared"), "person_id"))["person_id"].alias("person_id"),
-        F.try_divide(F.max("shared"), Box.of().area).alias("covered"),
-        F.sum("copies").alias("persons"),
+    attached = pairs.groupBy(*_FRAME, "a.detection_id", "a.class_name").agg(
+        F.min(F.struct(-shared, "b.person_id"))["person_id"].alias("person_id"),
+        F.max(F.try_divide(shared, Box.of("a").area)).alias("covered"),
+        F.sum("b.copies").alias("persons"),
     )
-    return objects.join(attached, _PLACE).select(
+    return attached.select(
         "detection_id", "source_id", "frame_number", "class_name", "person_id", "covered", "persons"
     )
 
@@ -62,7 +64,7 @@ def crowd_groups(detections: DataFrame, min_persons: int = 3) -> DataFrame:
     """Find the groups of people whose boxes touch, directly or through others, in each frame."""
     persons = with_node_ids(_persons(detections))
     boxes = persons.select(*_PLACE, "node")
-    touching = overlapping_pairs(boxes, boxes, FRAME_KEY).filter("a.node < b.node")
+    touching = overlapping_pairs(boxes, boxes, _FRAME).filter("a.node < b.node")
     groups = connected_components(touching.selectExpr("a.node AS src", "b.node AS dst"))
     return (
         persons.join(groups, "node")

@@ -26,7 +26,7 @@ from framelake.session import ship_package
 HEAD_BOXES = 16_384
 
 _SAMPLE_STRIDE = 32
-_FRAME = list(FRAME_KEY)
+_FRAME = list(reversed(FRAME_KEY))
 _VERDICT = ("detection_id", "suppressed_by")
 
 
@@ -79,6 +79,7 @@ def _head_cuts(boxes: DataFrame, head_boxes: int) -> DataFrame | None:
 
 def _decide(boxes: DataFrame, max_overlap: float) -> DataFrame:
     """Add ``suppressed_by`` to boxes whose frames are all of bounded size."""
+    ship_package(boxes.sparkSession)
     ordered = boxes.repartition(*_FRAME).sortWithinPartitions(*_FRAME, _rank())
     schema = boxes.withColumn("suppressed_by", F.lit(None).cast("string")).schema
     return ordered.mapInArrow(partial(_decide_frames, max_overlap=max_overlap), schema)

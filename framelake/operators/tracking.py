@@ -38,7 +38,7 @@ def object_tracks(detections: DataFrame, rule: LinkRule = LinkRule()) -> DataFra
     tracks = linked.groupBy("track").agg(
         F.min("first_id").alias("track_id"), F.sum("copies").alias("track_size")
     )
-    same_box = [*_OF_CLASS, "frame_number", *CORNERS]
+    same_box = [*CORNERS, "frame_number", *_OF_CLASS]
     return rows.join(linked.join(tracks, "track"), same_box, "left").select(
         "detection_id",
         "source_id",
@@ -100,7 +100,7 @@ def _tracked_boxes(
 
     Copies of a box have the same links, so they enter the graph as one node.
     """
-    boxes = with_node_ids(rows.groupBy(*keys, "frame_number", *CORNERS).agg(*measures))
+    boxes = with_node_ids(rows.groupBy(*CORNERS, "frame_number", *keys).agg(*measures))
     tracks = connected_components(_links(boxes, keys, rule)).toDF("node", "track")
     return boxes.join(tracks, "node", "left")
 

@@ -33,9 +33,9 @@ def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading the staging files adds to the table."""
     work = Workspace(spark, data_dir)
     table, ledger = work.copy_of_table(), work.copy_of_ledger()
-    before = table.read()
+    before = table.files()
     load.load_folder(work.unpack("staging_files"), table, ledger, work.read("staging_files"))
-    return cleaning.exclude_ids(table.read(), before)
+    return table.read_added(before)
 
 
 ETL_RESTART_AFTER_STOP_SQL = f"""

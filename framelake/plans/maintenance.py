@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from framelake.jobs import maintenance
 from framelake.operators import accounting, audit
-from framelake.operators.cleaning import exclude_ids
 from framelake.plans.shared_sql import FIRST_VALID_ROWS, HAS_DESTINATION, LEDGER_LINES, region
 from framelake.plans.workspace import Workspace
 from framelake.schema import CORNERS, FRAME_KEY, SOURCE_KEY, VIDEO
@@ -82,9 +81,9 @@ def restore_lost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a backfill from staging puts back into the table."""
     work = Workspace(spark, data_dir)
     table, recorded = work.copy_of_table(), ledger_ids(work.read("processed_ids"))
-    before = table.read()
+    before = table.files()
     maintenance.restore_lost_rows(work.read("staged_detections"), STAGED_ORDER, table, recorded)
-    return exclude_ids(table.read(), before).select(*LOADED_COLUMNS)
+    return table.read_added(before).select(*LOADED_COLUMNS)
 
 
 REPLACE_VIDEO_WINDOWS_SQL = f"""

@@ -117,7 +117,7 @@ def stage_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = work.path("staging")
     detect.stage_detections(spark, images, videos, staging, ForegroundDetector(), RawAviDecoder())
     described = (*BOX_COLUMNS, "width", "height", *_COLOR, "timestamp_sec")
-    return read_staging(spark, staging).rows().select("detection_id", "ingestion_date", *described)
+    return read_staging(spark, staging).rows.select("detection_id", "ingestion_date", *described)
 
 
 def media_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,8 @@ from framelake.plans.shared_sql import (
 from framelake.plans.workspace import Workspace
 from framelake.schema import RECORD
 from framelake.sources.dataset import STAGED_ORDER, read_table
-from framelake.sources.folders import list_files
 from framelake.sources.ledger import ledger_ids
-from framelake.sources.staging import is_staging_file, read_staging, write_staging
+from framelake.sources.staging import list_staging_files, read_staging, write_staging
 
 _PRESENT = {"string": "nullif({}, '')", "double": "if(isnan({0}), NULL, {0})"}
 _VALUES = {name: _PRESENT.get(kind, "{}").format(name) for name, kind in RECORD.items()}
@@ -34,21 +33,20 @@ def write_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged records, exported as CSV and read back."""
     work = Workspace(spark, data_dir)
     write_staging(work.read("staged_detections"), work.path("staging"))
-    return read_staging(spark, work.path("staging")).rows(keep_infinite=True).select(*RECORD)
+    return read_staging(spark, work.path("staging"), keep_infinite=True).rows.select(*RECORD)
 
 
 def read_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the staging files as a typed row, with its file and line number."""
     folder = Workspace(spark, data_dir).unpack("staging_files")
-    return read_staging(spark, folder).rows().select("file_name", "line_no", *RECORD)
+    return read_staging(spark, folder).rows.select("file_name", "line_no", *RECORD)
 
 
 def staging_file_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staging file, its faults and whether a load would refuse it."""
     folder = Workspace(spark, data_dir).unpack("staging_files")
     files = read_staging(spark, folder)
-    listing = list_files(spark, folder, recursive=True).filter(is_staging_file())
-    return accounting.preflight(listing, files.headers, files.rows())
+    return accounting.preflight(list_staging_files(spark, folder), files.headers, files.rows)
 
 
 VALIDATE_DETECTIONS_SQL = f"""

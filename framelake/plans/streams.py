@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelake.detectors.foreground import ForegroundDetector
 from framelake.jobs.stored_reports import ClassReport, PersonIntervals, WindowReport
-from framelake.operators.cleaning import exclude_ids
 from framelake.plans.maintenance import LOADED_COLUMNS
 from framelake.plans.media import BOX_COLUMNS
 from framelake.plans.shared_sql import FIRST_VALID_ROWS, HAS_DESTINATION, VALID_ROWS, VERDICT
@@ -28,12 +27,12 @@ def incremental_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the table gains while the staging files stream in."""
     work = Workspace(spark, data_dir)
     table, ledger = work.copy_of_table(), work.copy_of_ledger()
-    before, files = table.read(), work.read("staging_files")
+    before, files = table.files(), work.read("staging_files")
     for delivery in deliveries(files, "modified_at"):
         inbox = unpack_files(delivery, work.path("inbox"))
         query = ingest.start_load(inbox, table, ledger, work.path("progress"), manifest=files)
         query.awaitTermination()
-    return exclude_ids(table.read(), before).select(*LOADED_COLUMNS)
+    return table.read_added(before).select(*LOADED_COLUMNS)
 
 
 def stream_media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def stream_media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, *folders.values(), staging, ForegroundDetector(), RawAviDecoder(), progress
         )
         wait_for(queries)
-    return read_staging(spark, staging).rows().select("detection_id", *BOX_COLUMNS, "timestamp_sec")
+    return read_staging(spark, staging).rows.select("detection_id", *BOX_COLUMNS, "timestamp_sec")
 
 
 STREAM_OBJECTS_PER_WINDOW_SQL = f"""
@@ -124,4 +123,5 @@ def stream_person_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_staged(work: Workspace, start: partial) -> None:
     resume = partial(start, progress=work.path("progress"))
-    replay_rows(work.read("staged_detections"), "batch_id", work.path("inbox"), resume)
+    staged = work.read("staged_detections").select(*STAGED_ORDER, *reports.INPUT_COLUMNS)
+    replay_rows(staged, "batch_id", work.path("inbox"), resume)

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Sketches are kept per class name. Beyond this many groups in a task Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Recording the Python line behind every expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop checkpoints that are no longer in use, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

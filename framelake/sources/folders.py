@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from framelake import storage
+from framelake.functions.naming import is_media_file, unescape_path
 from framelake.session import ship_package
 
 _LISTING = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_BATCH_ROWS = 10_000
 
-_AWKWARD_NAME = r"^[_.]|:"
-_ESCAPES = (("%", "%25"), (":", "%3A"), ("^_", "%5F"), (r"^\.", "%2E"))
+_AWKWARD_NAME = r"(^|/)([_.]|[^/]*:)[^/]*$"
+_ESCAPES = (("%", "%25"), (":", "%3A"), ("(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E"))
+
+# Spark gives a task 32 files at most, which is too little work if the files are small.
+_FILES_PER_TASK = 1000
+_BYTES_PER_TASK = 64 * 2**20
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -51,10 +56,11 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
         file_system, path = _arrow_location(folder)
         entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
         files = [entry for entry in entries if entry.is_file]
+        names = [file.path[len(path) :].lstrip("/") for file in files]
         listing = {
-            "file_name": pa.array([file.path[len(path) :].lstrip("/") for file in files], pa.utf8()),
+            "file_name": pa.array(names, pa.utf8()),
             "size_bytes": pa.array([file.size for file in files], pa.int64()),
-            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us")),
+            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
         }
         yield from pa.table(listing).to_batches(_LISTING_BATCH_ROWS)
 
@@ -70,23 +76,45 @@ def read_folder(
     wanted: Column,
     mirror: str | None = None,
 ) -> DataFrame:
-    """Read the files whose ``file_name`` meets ``wanted`` with a batch or stream reader.
+    """Read the files in and below a folder with a batch or stream reader.
+
+    Of the files that Spark would pass over, those whose ``file_name`` meets ``wanted`` are read
+    too. A stream must name a lasting ``mirror`` for them, which is brought up to date now.
 
-    Adds to the reader's columns ``file_name``, ``location``, ``modified_at`` and ``block``, the
-    byte offset of the split that a row came from. Other files are never opened. A stream must
-    name a lasting ``mirror``, which is brought up to date now.
+    Adds to the reader's columns ``file_name``, the same as the cheaper ``escaped_name``,
+    ``location``, ``modified_at`` and ``block``, the byte offset of a row's split.
     """
     reader = reader.option("recursiveFileLookup", True)
-    folder = storage.qualified(spark, folder)
-    in_place = _with_origin(reader.load(folder), folder)
-    rows = in_place.filter(wanted & ~F.col("file_name").rlike(_AWKWARD_NAME))
-
-    mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
-    if _update_mirror(spark, folder, wanted, mirror) or rows.isStreaming:
+    name = F.col("_metadata.file_name")
+    in_place = reader.load(folder).filter(~name.startswith("_") & ~name.contains(":"))
+    rows = _with_origin(in_place, folder)
+
+    listing = list_files(spark, folder, recursive=True).filter(wanted)
+    is_awkward = F.col("file_name").rlike(_AWKWARD_NAME)
+    work = F.sum(F.col("size_bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK)
+    awkward, tasks = listing.agg(F.count_if(is_awkward), F.ceil(work)).first()
+    if awkward or rows.isStreaming:
+        mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
         storage.make_folder(spark, mirror)
+        if awkward:
+            _copy_to_mirror(listing.filter(is_awkward), mirror)
         mirrored = _with_origin(reader.load(mirror), mirror)
-        rows = rows.unionByName(mirrored.withColumn("file_name", _unescape(F.col("file_name"))))
-    return rows
+        rows = rows.union(mirrored.withColumn("escaped_name", unescape_path(F.col("escaped_name"))))
+    if not rows.isStreaming:
+        rows = rows.coalesce(max(tasks or 0, spark.sparkContext.defaultParallelism))
+    return rows.withColumn("file_name", unescape_path(F.col("escaped_name")))
+
+
+def read_media_folder(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    source_type: str,
+    mirror: str | None = None,
+) -> DataFrame:
+    """Read the images or the videos directly within a folder. Other files are never opened."""
+    wanted = is_media_file(source_type)
+    return read_folder(spark, reader, folder, wanted, mirror).filter(wanted)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -110,23 +138,20 @@ def unpack_files(files: DataFrame, folder: str) -> str:
 
 
 def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
-    location = _unescape(F.col("_metadata.file_path"))
+    path = F.col("_metadata.file_path")
+    prefix = storage.escaped(rows.sparkSession, folder).rstrip("/") + "/"
     return rows.select(
         "*",
-        F.substr(location, F.lit(len(folder.rstrip("/")) + 2)).alias("file_name"),
-        location.alias("location"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("escaped_name"),
+        unescape_path(path).alias("location"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
     )
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _update_mirror(spark: SparkSession, folder: str, wanted: Column, mirror: str) -> int:
-    """Copy the wanted files with awkward names that the mirror lacks; count all such files."""
-    name = alias = F.col("file_name")
+def _copy_to_mirror(files: DataFrame, mirror: str) -> None:
+    """Copy the listed files that the mirror lacks, under names that Spark will read."""
+    alias = F.col("file_name")
     for pattern, escaped in _ESCAPES:
         alias = F.regexp_replace(alias, pattern, escaped)
 
@@ -139,13 +164,9 @@ def _update_mirror(spark: SparkSession, folder: str, wanted: Column, mirror: str
                         _write_whole(f"{mirror}/{file['alias']}", content)
             yield batch.select(["alias"])
 
-    listing = list_files(spark, folder, recursive=True).filter(wanted & name.rlike(_AWKWARD_NAME))
-    awkward, totals = storage.checkpoint_measured(listing.select("location", alias.alias("alias")))
-    if totals["rows"]:
-        tasks = min(totals["rows"], spark.sparkContext.defaultParallelism)
-        copied = awkward.repartition(tasks, "alias").mapInArrow(copy, "alias string")
-        copied.write.format("noop").mode("append").save()
-    return totals["rows"]
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = files.select("location", alias.alias("alias")).repartition(tasks, "alias")
+    spread.mapInArrow(copy, "alias string").write.format("noop").mode("append").save()
 
 
 def _write_whole(location: str, content: BinaryIO) -> None:
@@ -154,7 +175,7 @@ def _write_whole(location: str, content: BinaryIO) -> None:
     parent = posixpath.dirname(path)
     file_system.create_dir(parent)
     unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
-    with file_system.open_output_stream(unfinished) as stream:
+    with file_system.open_output_stream(unfinished, compression=None) as stream:
         shutil.copyfileobj(content, stream)
     file_system.move(unfinished, path)
 

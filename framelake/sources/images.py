@@ -13,9 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.functions.naming import is_media_file
 from framelake.schema import IMAGE
-from framelake.sources.folders import open_file, read_folder
+from framelake.sources.folders import open_file, read_media_folder
 from framelake.sources.frames import Frame, FrameSource
 
 _DECODED = (
@@ -45,13 +44,13 @@ _UPRIGHT = {
 def read_images(spark: SparkSession, folder: str) -> FrameSource:
     """Take the images directly within a folder as upright frames, skipping unreadable files."""
     reader = spark.read.format("image").option("dropInvalid", True)
-    return image_frames(read_folder(spark, reader, folder, is_media_file(IMAGE)))
+    return image_frames(read_media_folder(spark, reader, folder, IMAGE))
 
 
 def stream_images(spark: SparkSession, folder: str, mirror: str) -> DataFrame:
     """Stream the images that arrive in a folder. Pass each micro-batch to :func:`image_frames`."""
     reader = spark.readStream.format("image").option("dropInvalid", True).schema(_DECODED)
-    return read_folder(spark, reader, folder, is_media_file(IMAGE), mirror)
+    return read_media_folder(spark, reader, folder, IMAGE, mirror)
 
 
 def image_frames(decoded: DataFrame) -> FrameSource:

@@ -2,52 +2,51 @@
 
 Producers order their columns differently, and Spark's CSV reader applies one order to all files.
 It also gives a whole file to one task once fields may hold line breaks. So files are read as
-text, which Spark splits into blocks, and each line is matched with the header of its own file.
-Only one summary row per block is shuffled; the lines themselves stay where they were read.
+text, which Spark splits into blocks. Each line is put into record order by the header of its own
+file and then goes to Spark's CSV parser. Only one summary row per block is shuffled for this.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from framelake import storage
-from framelake.functions.validity import is_finite, null_if_missing
+from framelake.functions.naming import unescape_path
+from framelake.functions.validity import null_if_missing
 from framelake.operators.joins import broadcast_if_small, row_bytes
-from framelake.schema import RECORD
-from framelake.sources.folders import read_folder
+from framelake.schema import RECORD, ddl
+from framelake.sources.folders import list_files, read_folder
 
 ROWS_PER_FILE = 2_000_000
 
-_BLOCK = ["file_name", "block"]
+_BLOCK = ["escaped_name", "block"]
 
-# A comma and the field after it, captured without its enclosing quotes.
-_FIELD = r',"?((?<=")(?:[^"]++|"")*+|[^,]*+)'
+# A comma and the field after it, which may hold commas of its own within quotes.
+_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+
+# Outside quotes, from_csv takes this character for the end of the line.
+_PARSER_LINE_END = chr(0xFFFF)
+
+# Producers write an integer column that has gaps as 1.0, 2.0 and so on, so none is parsed as one.
+_PARSED_AS = {"int": "double", "bigint": "string"}
 
 # What a folder may hold for a new export to replace it.
 _OWN_OUTPUT = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
 
 
-@dataclass(frozen=True)
-class StagingFiles:
-    """CSV files split into fields.
+class StagingFiles(NamedTuple):
+    """Parsed CSV files.
 
     ``headers`` has ``file_name`` and ``missing_columns`` for each file that has a header.
-    ``fields`` has, for each data line, ``file_name``, ``modified_at``, ``line_no``, ``is_short``
-    (fewer fields than the header) and the record columns as text.
+    ``rows`` has, for each data line, ``file_name``, ``modified_at``, ``line_no``, ``is_short``
+    (fewer fields than the header) and the record columns. A field that is absent or empty, or
+    that holds no finite number where one belongs, is null.
     """
 
     headers: DataFrame
-    fields: DataFrame
-
-    def rows(self, keep_infinite: bool = False) -> DataFrame:
-        """Give the fields their declared types. A field that holds no such value is null."""
-        typed = self.fields.withColumns(
-            {name: _parse(F.col(name), data_type) for name, data_type in RECORD.items()}
-        )
-        usable = (lambda number: ~F.isnan(number)) if keep_infinite else is_finite
-        doubles = [name for name, data_type in RECORD.items() if data_type == "double"]
-        return typed.withColumns({name: F.when(usable(F.col(name)), F.col(name)) for name in doubles})
+    rows: DataFrame
 
 
 def write_staging(records: DataFrame, folder: str) -> None:
@@ -70,67 +69,78 @@ def write_staging(records: DataFrame, folder: str) -> None:
     )
 
 
-def is_staging_file() -> Column:
-    """Tell data files from the markers, checksums and unfinished output that writers leave."""
-    name = F.col("file_name")
-    in_hidden_folder = name.rlike(r"(^|/)[_.][^/]*/")
-    hidden = name.rlike(r"(^|/)[_.]")
-    return ~in_hidden_folder & (~hidden | F.lower(name).endswith(".csv"))
+def list_staging_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files that :func:`read_staging` reads, empty ones included."""
+    return list_files(spark, folder, recursive=True).filter(_is_staging_file())
 
 
 def read_staging(
-    spark: SparkSession, folder: str, manifest: DataFrame | None = None
+    spark: SparkSession, folder: str, manifest: DataFrame | None = None, keep_infinite: bool = False
 ) -> StagingFiles:
-    """Read all CSV files in and below a folder. See :func:`split_lines` for ``manifest``."""
-    reader = spark.read.format("text").option("lineSep", "\n")
-    return split_lines(read_folder(spark, reader, folder, is_staging_file()), manifest)
+    """Read all CSV files in and below a folder. The options are those of :func:`parse_lines`."""
+    return parse_lines(_read_lines(spark, spark.read, folder), manifest, keep_infinite)
 
 
 def stream_staging_lines(spark: SparkSession, folder: str, mirror: str) -> DataFrame:
-    """Stream the lines of arriving files. Pass each micro-batch to :func:`split_lines`."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
-    return read_folder(spark, reader, folder, is_staging_file(), mirror)
+    """Stream the lines of arriving files. Pass each micro-batch to :func:`parse_lines`."""
+    return _read_lines(spark, spark.readStream, folder, mirror)
 
 
-def split_lines(text: DataFrame, manifest: DataFrame | None = None) -> StagingFiles:
-    """Number the lines of whole CSV files and match their fields with their file's header.
+def parse_lines(
+    text: DataFrame, manifest: DataFrame | None = None, keep_infinite: bool = False
+) -> StagingFiles:
+    """Number the lines of whole CSV files and parse them by their file's header.
 
     Copying a file resets its modification time. For files that were copied, a ``manifest`` with
     one row per ``file_name`` supplies the original ``modified_at``.
     """
     # Positions depend on how the scan was split, so every later step must see the same scan.
-    position = F.monotonically_increasing_id().alias("position")
-    lines = storage.checkpoint(text.select(*_BLOCK, "modified_at", position, "value"))
+    lines = storage.checkpoint(text.withColumn("position", F.monotonically_increasing_id()))
     blocks, totals = _summarize_blocks(lines)
     if totals["irregular"]:
         lines = storage.checkpoint(_one_record_per_line(lines, blocks, totals["size"]))
         blocks, totals = _summarize_blocks(lines)
 
-    dated = blocks
+    layouts = blocks
     if manifest is not None:
         times = manifest.select("file_name", "modified_at")
-        dated = blocks.drop("modified_at").join(times, "file_name", "left")
-    layouts = dated.select(*_BLOCK, "modified_at", "line_offset", "header_width", "field_indexes")
-    fields = (
-        lines.filter(~_is_blank())
-        .select(*_BLOCK, "position", _split_fields(F.col("value")).alias("fields"))
+        layouts = blocks.drop("modified_at").join(times, "file_name", "left")
+    line = _without_line_end(F.col("value"))
+    schema = ddl({name: _PARSED_AS.get(kind, kind) for name, kind in RECORD.items()})
+    record = F.from_csv(_in_record_order(line), schema, {"escape": '"'})
+    origin = ("file_name", "modified_at", "line_no", "is_short")
+    rows = (
+        lines.drop("modified_at")
         .join(broadcast_if_small(layouts, totals["size"]), _BLOCK)
         .withColumn("line_no", F.col("position") + F.col("line_offset"))
-        .filter(F.col("line_no") > 0)
-        .select(
-            "file_name",
-            "modified_at",
-            "line_no",
-            (F.size("fields") < F.col("header_width")).alias("is_short"),
-            *(
-                F.get("fields", F.get("field_indexes", index)).alias(name)
-                for index, name in enumerate(RECORD)
-            ),
-        )
+        .filter(~_is_blank() & (F.col("line_no") > 0))
+        .withColumn("is_short", F.size(_split_fields(line)) < F.col("header_width"))
+        # No filter is pushed below an explode, where it would parse the line once per condition.
+        .select(*origin, F.explode(F.array(record)).alias("record"))
+        .selectExpr(*origin, *(_typed(name, keep_infinite) for name in RECORD))
     )
     missing = len(RECORD) - F.size(F.array_remove("field_indexes", -1))
     headers = blocks.filter("has_header").select("file_name", missing.alias("missing_columns"))
-    return StagingFiles(headers, fields)
+    return StagingFiles(headers, rows)
+
+
+def _is_staging_file() -> Column:
+    """Tell data files from the markers, checksums and unfinished output that writers leave."""
+    name = F.col("file_name")
+    in_hidden_folder = name.rlike(r"(^|/)[_.][^/]*/")
+    hidden = name.rlike(r"(^|/)[_.]")
+    return ~in_hidden_folder & (~hidden | F.lower(name).endswith(".csv"))
+
+
+def _read_lines(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    mirror: str | None = None,
+) -> DataFrame:
+    reader = reader.format("text").option("lineSep", "\n")
+    lines = read_folder(spark, reader, folder, _is_staging_file(), mirror)
+    return lines.select(*_BLOCK, "modified_at", "value")
 
 
 def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -147,33 +157,35 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         F.min_by("value", filled).alias("first_line"),
         F.sum(_toggles_quoting()).alias("toggles"),
     )
-    so_far = Window.partitionBy("file_name").orderBy("block")
+    so_far = Window.partitionBy("escaped_name").orderBy("block")
+    header = _without_line_end(F.first("first_line", ignorenulls=True).over(so_far))
     records, toggles = F.col("records"), F.col("toggles")
     placed = blocks.withColumns(
         {
-            "header": _split_fields(F.first("first_line", ignorenulls=True).over(so_far)),
+            "header": F.transform(_split_fields(header), lambda name: F.btrim(name, F.lit('"'))),
             "records_before": F.sum(records).over(so_far) - records,
             "toggles_before": F.sum(toggles).over(so_far) - toggles,
         }
     )
-    indexes = [(F.array_position("header", name) - 1).cast("int") for name in RECORD]
+    indexes = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in RECORD)
     summary = placed.select(
         *_BLOCK,
+        unescape_path(F.col("escaped_name")).alias("file_name"),
         "modified_at",
         "toggles_before",
         ((toggles > 0) | (F.col("last") - F.col("first") >= records)).alias("irregular"),
         ((F.col("records_before") == 0) & (records > 0)).alias("has_header"),
         (F.col("records_before") - F.col("first")).alias("line_offset"),
         F.size("header").alias("header_width"),
-        F.array(indexes).alias("field_indexes"),
+        F.expr(f"array({indexes})").alias("field_indexes"),
     )
-    size = F.sum(row_bytes("file_name") + 4 * len(RECORD))
+    size = F.sum(row_bytes("escaped_name", "file_name", "field_indexes"))
     return storage.checkpoint_measured(summary, irregular=F.count_if("irregular"), size=size)
 
 
 def _one_record_per_line(lines: DataFrame, blocks: DataFrame, blocks_size: int) -> DataFrame:
     """Rejoin records that span lines and close the gaps of blank lines, in the files with any."""
-    affected = F.bool_or("irregular").over(Window.partitionBy("file_name"))
+    affected = F.bool_or("irregular").over(Window.partitionBy("escaped_name"))
     starts = blocks.withColumn("affected", affected).filter("affected")
     starts = broadcast_if_small(starts.select(*_BLOCK, "toggles_before"), blocks_size)
 
@@ -187,7 +199,7 @@ def _one_record_per_line(lines: DataFrame, blocks: DataFrame, blocks_size: int)
     is_piece = (toggle == 1) | (F.col("toggles") % 2 == 1)
     rejoined = (
         pieces.filter(is_piece)
-        .groupBy("file_name", "modified_at", F.shiftright("toggles", 1))
+        .groupBy("escaped_name", "modified_at", F.shiftright("toggles", 1))
         .agg(F.sort_array(F.collect_list(F.struct("block", "position", "value"))).alias("pieces"))
         .withColumns(
             {
@@ -196,6 +208,8 @@ def _one_record_per_line(lines: DataFrame, blocks: DataFrame, blocks_size: int)
                 "value": F.array_join("pieces.value", "\n"),
             }
         )
+        # A file that was cut off within a field gets its closing quote back.
+        .withColumn("value", F.concat("value", F.repeat(F.lit('"'), toggle)))
     )
     records = pieces.filter(~is_piece & ~_is_blank()).select(lines.columns)
     renumbered = records.unionByName(rejoined.select(lines.columns)).withColumn(
@@ -214,17 +228,40 @@ def _toggles_quoting() -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
 
 
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+
+
 def _split_fields(line: Column) -> Column:
-    line = F.rtrim(line, F.lit("\r"))
+    """Split a line into its fields, which keep their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _parse(field: Column, data_type: str) -> Column:
-    field = F.when(field != "", field)
-    if data_type == "string":
-        return F.replace(field, F.lit('""'), F.lit('"'))
-    if data_type == "double":
-        return field.try_cast(data_type)
-    # Producers write an integer column that has gaps as 1.0, 2.0 and so on.
-    return F.coalesce(field.try_cast(data_type), field.try_cast("double").try_cast(data_type))
+def _in_record_order(line: Column) -> Column:
+    def guarded(field: Column) -> Column:
+        exposed = field.contains(_PARSER_LINE_END) & ~field.startswith('"')
+        return F.when(exposed, F.concat(F.lit('"'), field, F.lit('"'))).otherwise(field)
+
+    def reorder(fields: Column) -> Column:
+        picked = F.transform("field_indexes", lambda index: F.get(fields, index))
+        return F.array_join(F.transform(picked, guarded), ",", null_replacement="")
+
+    in_order = F.col("field_indexes") == F.sequence(F.lit(0), F.lit(len(RECORD) - 1))
+    # As the argument of a function the line is split once, and not once for each field.
+    rebuilt = F.transform(F.array(_split_fields(line)), reorder)[0]
+    return F.when(in_order & ~line.contains(_PARSER_LINE_END), line).otherwise(rebuilt)
+
+
+def _typed(name: str, keep_infinite: bool) -> str:
+    field = f"record.{name}"
+    value = {
+        "string": field,
+        "double": f"if(abs({field}) {'<=' if keep_infinite else '<'} double('inf'), {field}, NULL)",
+        "int": f"try_cast({field} AS int)",
+        "bigint": (
+            f"coalesce(try_cast(if(contains({field}, '.'), NULL, {field}) AS bigint), "
+            f"try_cast(try_cast({field} AS double) AS bigint))"
+        ),
+    }
+    return f"{value[RECORD[name]]} AS {name}"

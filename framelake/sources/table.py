@@ -8,6 +8,7 @@ The table expects one writer at a time.
 import json
 import math
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ class DetectionTable:
         """Read the table as it is now. One that was never written has no rows."""
         return self._read_stored().select(*DETECTION)
 
+    def files(self) -> frozenset[str]:
+        """Name the table's data files."""
+        return frozenset(self._read_stored().inputFiles())
+
+    def read_added(self, earlier_files: frozenset[str]) -> DataFrame:
+        """Read the rows appended since :meth:`files` was called, without opening older files."""
+        added = sorted(unquote(file) for file in self.files() - earlier_files)
+        reader = self.spark.read.schema(ddl(STORED)).option("basePath", self.location)
+        return reader.parquet(*added).select(*DETECTION)
+
     def read_buckets_of(self, windows: DataFrame) -> DataFrame:
         """Read the video buckets that the given ``source_id`` and ``window_10s`` pairs fall in."""
         # At most one value per bucket comes back. As literals they keep other folders unopened.
@@ -61,14 +72,9 @@ class DetectionTable:
         in_touched = (F.col("source_type") == VIDEO) & F.col("bucket").isin(touched)
         return self._read_stored().filter(in_touched).select(*DETECTION)
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows in new files.
-
-        Rows that are ``clustered`` already, as those read from a table are, need no shuffle.
-        """
-        placed = self._place(rows)
-        arranged = placed if clustered else placed.hint("rebalance", *PARTITIONING)
-        self._save(storage.appender(arranged.sortWithinPartitions(*_FILE_ORDER)))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files."""
+        self._save(storage.appender(self._arrange(rows)))
 
     def append_compacted(self, rows: DataFrame, row_count: int) -> None:
         """Add rows in as few files as possible, each with its own range of videos and windows."""
@@ -78,8 +84,7 @@ class DetectionTable:
 
     def overwrite_buckets(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the buckets they fall in. Other buckets stay."""
-        arranged = self._place(rows).hint("rebalance", *PARTITIONING)
-        writer = arranged.sortWithinPartitions(*_FILE_ORDER).write.mode("overwrite")
+        writer = self._arrange(rows).write.mode("overwrite")
         self._save(writer.option("partitionOverwriteMode", "dynamic"))
 
     @property
@@ -97,6 +102,10 @@ class DetectionTable:
         typed = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in DETECTION.items()))
         return typed.withColumn("bucket", F.when(is_image(), 0).otherwise(self._video_bucket()))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing merges small buckets into one task and splits large ones among several.
+        return self._place(rows).hint("rebalance", *PARTITIONING).sortWithinPartitions(*_FILE_ORDER)
+
     def _save(self, writer: DataFrameWriter) -> None:
         if not self.exists():
             layout = json.dumps({"buckets": self.initial_buckets})

@@ -19,6 +19,13 @@ _SHORTENED_CHARACTERS = 40
 # The characters that Spark writes as three bytes in a partition folder's name.
 _ESCAPED = r"""[\x00-\x1F\x7F"#%'*/:=?\\\[\]^{]"""
 
+# The cost lies in creating files, not in bytes, so a task gets far fewer bytes than usual.
+_SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def write_window_batches(detections: DataFrame, folder: str) -> None:
     """Add rows to their batches, with all their columns, so that a batch can be read alone.
@@ -30,14 +37,15 @@ def write_window_batches(detections: DataFrame, folder: str) -> None:
     named = rows.withColumn("batch_name", _folder_name(F.col("batch_name")))
     # Rebalancing gathers each small batch in one task and splits large ones, such as the images.
     arranged = named.hint("rebalance", "batch_name")
-    storage.appender(arranged).partitionBy("batch_name").parquet(folder)
+    with scoped_settings(detections.sparkSession, _SMALL_TASKS):
+        storage.appender(arranged).partitionBy("batch_name").parquet(folder)
 
 
 def read_window_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Read all batches with the declared types, and the ``batch_name`` each row was found under."""
     # Left alone, Spark would start one listing task for each batch.
     tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with scoped_settings(spark, {_LISTING_TASKS: tasks}):
         rows = spark.read.schema(ddl({**DETECTION, "batch_name": "string"})).parquet(folder)
     found = F.col("batch_name")
     return rows.withColumn("batch_name", F.when(found.endswith("~"), _full_name()).otherwise(found))

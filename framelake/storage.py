@@ -79,6 +79,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def escaped(spark: SparkSession, location: str) -> str:
+    """Return the absolute form of a location as it appears in a scan's ``_metadata.file_path``."""
+    return _resolve(spark, qualified(spark, location))[1].toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

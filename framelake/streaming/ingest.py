@@ -18,7 +18,7 @@ from framelake.sources.decoders import VideoDecoder
 from framelake.sources.frames import FrameSource
 from framelake.sources.images import image_frames, stream_images
 from framelake.sources.ledger import Ledger
-from framelake.sources.staging import split_lines, stream_staging_lines, write_staging
+from framelake.sources.staging import parse_lines, stream_staging_lines, write_staging
 from framelake.sources.table import DetectionTable
 from framelake.sources.videos import stream_videos, video_frames
 from framelake.streaming.runner import start
@@ -39,7 +39,7 @@ def start_load(
     """
 
     def load(lines: DataFrame, batch: int) -> None:
-        report = load_files(split_lines(lines, manifest), table, ledger)
+        report = load_files(parse_lines(lines, manifest), table, ledger)
         if report.rows_refused:
             report.refusals.write.mode("overwrite").parquet(f"{progress}/refused/batch={batch}")
 

@@ -16,10 +16,24 @@ from framelake.functions.validity import REJECTIONS, has_destination, is_named_v
 from framelake.jobs.stored_reports import ClassReport, PersonIntervals, WindowReport
 from framelake.operators.accounting import hourly_quality
 from framelake.operators.cleaning import normalize, valid_rows
-from framelake.schema import SOURCE_KEY
+from framelake.schema import CORNERS, FRAME_KEY, SOURCE_KEY
 from framelake.sources.report_table import ReportTable
 from framelake.streaming.runner import start
 
+# What the reports read of a staged row, besides the columns that give its order.
+INPUT_COLUMNS = (
+    "detection_id",
+    *FRAME_KEY,
+    "class_id",
+    "class_name",
+    "confidence",
+    *CORNERS,
+    "area_pixels",
+    "dominant_color_name",
+    "timestamp_sec",
+    "staged_at",
+)
+
 _QUALITY = {
     "hour_start": "timestamp_ntz",
     **dict.fromkeys(["total", *REJECTIONS, "valid_rows"], "bigint"),

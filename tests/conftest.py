@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from framelake.session import build_session
+from framelake.sources.ledger import Ledger
+from framelake.sources.table import DetectionTable
 from tests.support import datasets
 
 
@@ -18,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,3 +51,13 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return DetectionTable(spark, str(tmp_path / "the table"))
+
+
+@pytest.fixture
+def ledger(spark, tmp_path):
+    return Ledger(spark, str(tmp_path / "ledger"))

@@ -23,6 +23,7 @@ CLASS_NAMES += ["e\N{COMBINING ACUTE ACCENT}"]
 DATES = ["2025-03-03T09:44:33.6", "2025-03-09", "2025-03-10 1", "2025-03-24T00", "2025-02-30T01"]
 DATES += ["28/04/2025 10:15", "2025-3-3", " 2025-03-03", "", None]
 TEXTS = ["red", "other", " padded ", 'say ""hi"",', "two\nlines", "a\r\n\r\nb", "\r", "#", "", None]
+TEXTS += [f"not a character: {chr(0xFFFF)}!", "back\\slash\\"]
 
 
 def write(folder, tables):

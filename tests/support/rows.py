@@ -88,8 +88,11 @@ def values(frame, *columns):
 
 def assert_same_rows(frame, expected, ignore=()):
     """Compare a result with dictionaries on its own columns, in any order, floats to 9 digits."""
-    columns = [name for name in frame.columns if name not in ignore]
-    got = sorted((tuple(row[name] for name in columns) for row in frame.collect()), key=_sort_key)
+    assert_same_values([c for c in frame.columns if c not in ignore], frame.collect(), expected)
+
+
+def assert_same_values(columns, rows, expected):
+    got = sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key)
     want = sorted((tuple(row[name] for name in columns) for row in expected), key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows instead of {len(want)}"
     for ours, theirs in zip(got, want):
