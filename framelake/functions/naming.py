@@ -1,8 +1,7 @@
 """Ids of detections, names of batches and names of media files."""
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,8 +53,8 @@ def in_subfolder(file_name: Column) -> Column:
 
 
 def has_suffix(file_name: Column, suffixes: Sequence[str]) -> Column:
-    """Tell whether a name ends with one of the lower-case suffixes, in any case."""
-    return reduce(or_, (F.lower(file_name).endswith(suffix) for suffix in suffixes))
+    """Tell whether a name ends with one of the suffixes, in any case."""
+    return file_name.rlike(rf"(?i)({'|'.join(map(re.escape, suffixes))})\z")
 
 
 def is_media_file(source_type: str) -> Column:

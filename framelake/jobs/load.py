@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from framelake import storage
 from framelake.functions.validity import REQUIRED_NUMBERS, has_destination
 from framelake.operators.accounting import census, file_census
+from framelake.operators.bloom import narrow_to
 from framelake.operators.cleaning import first_valid_rows, valid_rows
-from framelake.operators.joins import broadcast_if_small, narrow_to, row_bytes
+from framelake.operators.joins import broadcast_if_small, row_bytes
 from framelake.schema import DETECTION, RECORD
 from framelake.sources.ledger import Ledger
 from framelake.sources.staging import StagingFiles, read_staging
@@ -85,11 +86,12 @@ def load_files(files: StagingFiles, table: DetectionTable, ledger: Ledger) -> Lo
     # Storing the parsed rows costs less than parsing them for each of the passes that follow.
     rows = storage.checkpoint(files.rows.select(*FILE_ORDER, *RECORD))
     refused = F.col("refused")
+    per_file = file_census(rows)
     per_file, totals = storage.checkpoint_measured(
-        file_census(rows),
+        per_file,
         **{name: F.sum(F.when(~refused, F.col(name))) for name in census()},
         refused_rows=F.sum(F.when(refused, F.col("data_rows"))),
-        refused_bytes=F.sum(F.when(refused, row_bytes("file_name"))),
+        refused_bytes=F.sum(F.when(refused, row_bytes(per_file))),
     )
     faults = F.create_map(*(c for n in REQUIRED_NUMBERS for c in (F.lit(n), F.col(f"lacking_{n}"))))
     listed = per_file.select("file_name", F.explode(faults).alias("column_name", "blocking_rows"))
@@ -144,7 +146,7 @@ def _prepare(
     recorded = ledger.read().withColumn("recorded", F.lit(True))
     stored = table.read().select("detection_id", F.lit(False).alias("recorded"))
     staged_ids = valid_rows(staged).select("detection_id")
-    history = narrow_to(recorded.unionByName(stored), staged_ids, totals["id_bytes"])
+    history = narrow_to(recorded.unionByName(stored), staged_ids, totals["valid_rows"])
     known = history.groupBy("detection_id").agg(F.bool_or("recorded").alias("recorded"))
 
     unknown = F.col("recorded").isNull()

@@ -17,7 +17,7 @@ from framelake.functions.validity import has_destination, is_named_video
 from framelake.jobs.load import require_loadable
 from framelake.operators import audit
 from framelake.operators.cleaning import exclude_ids, first_valid_rows
-from framelake.operators.joins import broadcast_if_small, row_bytes
+from framelake.operators.joins import measured_side
 from framelake.schema import DETECTION, WINDOW_KEY
 from framelake.sources.table import DetectionTable, buckets_for
 
@@ -44,10 +44,8 @@ def restore_lost_rows(
     staged: DataFrame, order: Sequence[str], table: DetectionTable, ledger_ids: DataFrame
 ) -> Restoration:
     """Append from staging the rows that the ledger has recorded but the table lacks."""
-    lost, totals = storage.checkpoint_measured(
-        exclude_ids(ledger_ids, table.read()), size=F.sum(row_bytes("detection_id"))
-    )
-    wanted = staged.join(broadcast_if_small(lost, totals["size"]), "detection_id", "left_semi")
+    lost, totals = measured_side(exclude_ids(ledger_ids, table.read()))
+    wanted = staged.join(lost, "detection_id", "left_semi")
     rows, found = storage.checkpoint_measured(
         first_valid_rows(wanted, order).filter(has_destination())
     )
@@ -66,12 +64,9 @@ def replace_windows(staged: DataFrame, order: Sequence[str], table: DetectionTab
     require_loadable(staged)
     delivered = first_valid_rows(staged, order).filter(is_named_video())
     incoming = storage.checkpoint(delivered.select(*DETECTION))
-    windows, totals = storage.checkpoint_measured(
-        incoming.select(*WINDOW_KEY).distinct(), size=F.sum(row_bytes("source_id"))
-    )
+    windows, totals = measured_side(incoming.select(*WINDOW_KEY).distinct())
     if totals["rows"]:
-        touched = broadcast_if_small(windows, totals["size"])
-        neighbours = table.read_buckets_of(windows).join(touched, list(WINDOW_KEY), "left_anti")
+        neighbours = table.read_buckets_of(windows).join(windows, list(WINDOW_KEY), "left_anti")
         table.overwrite_buckets(neighbours.unionByName(incoming))
     return windows
 
@@ -81,12 +76,9 @@ def remove_reprocessed(detections: DataFrame, target: str) -> DataFrame:
 
     Returns the ``detection_id`` of each kept row that had copies, with ``copies_removed``.
     """
-    boxes, totals = storage.checkpoint_measured(
-        audit.reprocessed_boxes(detections),
-        size=F.sum(row_bytes("source_id", "kept_id")),
-        removed=F.sum("copies_removed"),
-    )
-    kept = audit.drop_reprocessed(detections, broadcast_if_small(boxes, totals["size"]))
+    boxes = audit.reprocessed_boxes(detections)
+    boxes, totals = measured_side(boxes, removed=F.sum("copies_removed"))
+    kept = audit.drop_reprocessed(detections, boxes)
     expected = detections.count() - totals["removed"]
     _write_checked(detections.sparkSession, target, expected, lambda table: table.append(kept))
     return boxes.select(F.col("kept_id").alias("detection_id"), "copies_removed")

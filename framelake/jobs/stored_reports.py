@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.functions.validity import is_named_video
+from framelake.operators.joins import measured_side
 from framelake.operators.reports import count_by
 from framelake.operators.spans import merge_spans
 from framelake.operators.timeline import PRESENCE_GAP, single_frame_spans
@@ -95,8 +96,8 @@ class PersonIntervals:
 
     def merge(self, version: int, new_frames: DataFrame) -> None:
         """Add distinct ``source_id`` and ``frame_number`` pairs, which may join intervals."""
-        videos = new_frames.select("source_id").distinct()
-        before = storage.checkpoint(self.read().join(videos, "source_id", "left_semi"))
+        videos, _ = measured_side(new_frames.select("source_id").distinct())
+        before = storage.checkpoint(self._table.read(videos))
         spans = before.unionByName(single_frame_spans(new_frames, "source_id"))
         merged = merge_spans(spans, ["source_id"], self._max_gap, {"frames": F.sum})
         after = storage.checkpoint(merged)

@@ -20,7 +20,6 @@ from framelake.functions.validity import (
     verdict,
 )
 from framelake.operators.cleaning import exclude_ids, keep_first, valid_rows
-from framelake.operators.joins import row_bytes
 from framelake.schema import RECORD, WINDOW_KEY
 
 
@@ -28,7 +27,6 @@ def census() -> dict[str, Column]:
     """Return the aggregates by which a load judges its input.
 
     ``blocking_rows`` are valid but lack a required number; ``lacking_<column>`` says which.
-    ``id_bytes`` is what the valid rows' ids would take in a broadcast.
     """
     valid = is_valid()
     lacks = {name: ~is_finite(F.col(name)) for name in REQUIRED_NUMBERS}
@@ -36,7 +34,6 @@ def census() -> dict[str, Column]:
         "data_rows": F.count("*"),
         "valid_rows": F.count_if(valid),
         "blocking_rows": F.count_if(valid & reduce(or_, lacks.values())),
-        "id_bytes": F.coalesce(F.sum(F.when(valid, row_bytes("detection_id"))), F.lit(0)),
         **{f"lacking_{name}": F.count_if(valid & lacking) for name, lacking in lacks.items()},
     }
 

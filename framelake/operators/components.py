@@ -40,8 +40,8 @@ def with_node_ids(rows: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame, batch_edges: int, level: int) -> DataFrame:
-    contract = partial(_contract, batch_edges=batch_edges, level=level)
-    forests = edges.select("src", "dst").mapInArrow(contract, "node long, root long, opens boolean")
+    merge = partial(_spanning_forests, batch_edges=batch_edges, level=level)
+    forests = edges.select("src", "dst").mapInArrow(merge, "node long, root long, opens boolean")
     # A retried task may cut its batches elsewhere, so the forests are fixed before any shuffle.
     forests, totals = storage.checkpoint_measured(forests, batches=F.count_if("opens"))
     if totals["batches"] <= 1:
@@ -62,7 +62,7 @@ def _components(edges: DataFrame, batch_edges: int, level: int) -> DataFrame:
     return merged.select("node", F.coalesce("parent", "component").alias("component"))
 
 
-def _contract(
+def _spanning_forests(
     batches: Iterator[pa.RecordBatch], batch_edges: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     scrambler = np.uint64(pow(_SCRAMBLER, level, 2**64))

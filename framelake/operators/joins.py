@@ -2,17 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from framelake import storage
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-# What a row takes in a broadcast hash table besides its text, with room for a few numbers.
-_ROW_OVERHEAD_BYTES = 96
+# What a row and each of its columns take in a broadcast hash table, besides their text.
+_ROW_BYTES, _COLUMN_BYTES = 48, 16
 
 
-def row_bytes(*columns: str) -> Column:
-    """Estimate a row's size in a broadcast from those of its columns that vary in length."""
-    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in columns)
-    return sum(lengths, F.lit(_ROW_OVERHEAD_BYTES))
+def row_bytes(rows: DataFrame) -> Column:
+    """Estimate the size that each of these rows would have in a broadcast."""
+    lengths = [
+        f"coalesce(octet_length(string({field.name})), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, StringType | ArrayType | StructType)
+    ]
+    return F.expr(" + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)), *lengths]))
 
 
 def broadcast_if_small(side: DataFrame, size_bytes: int) -> DataFrame:
@@ -20,12 +27,11 @@ def broadcast_if_small(side: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(side) if size_bytes <= BROADCAST_LIMIT_BYTES else side.hint("merge")
 
 
-def narrow_to(history: DataFrame, keys: DataFrame, keys_bytes: int) -> DataFrame:
-    """Ahead of a join with ``keys``, drop the rows of a large table that cannot match.
+def measured_side(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store the smaller side of a join, marked by its real size, and return it with its totals.
 
-    A small delivery then costs a scan of the history's key columns but no shuffle of them. If
-    the keys are too many to broadcast, the history is returned whole for a shuffle join.
+    Storing also matters for a side that is too large to broadcast: Spark splits a join's hot keys
+    only if both sides come straight from a shuffle, which an aggregate does not.
     """
-    if keys_bytes > BROADCAST_LIMIT_BYTES:
-        return history
-    return history.join(F.broadcast(keys), keys.columns, "left_semi")
+    stored, totals = storage.checkpoint_measured(rows, bytes=F.sum(row_bytes(rows)), **measures)
+    return broadcast_if_small(stored, totals["bytes"]), totals

@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framelake import storage
 from framelake.functions.geometry import Box
-from framelake.operators.joins import broadcast_if_small, row_bytes
+from framelake.operators.joins import measured_side
 from framelake.schema import CORNERS
 
 DIRECT_LIMIT = 1024
@@ -35,11 +34,11 @@ def overlapping_pairs(
     a, b = _packed(left, keys, "a"), _packed(right, keys, "b")
     overlap = Box.of("a").overlaps(Box.of("b"))
     boxes = left.select(*keys, *CORNERS).union(right.select(*keys, *CORNERS))
-    crowded, count = _measured(_crowded_groups(boxes, keys, direct_limit), keys)
-    if not count:
+    crowded, totals = measured_side(_crowded_groups(boxes, keys, direct_limit))
+    if not totals["rows"]:
         return a.join(b, keys).filter(overlap)
 
-    grids, _ = _measured(_grids(boxes.join(crowded, keys, "left_semi"), keys), keys)
+    grids, _ = measured_side(_grids(boxes.join(crowded, keys, "left_semi"), keys))
     a, b = _in_cells(a.join(grids, keys, "left"), "a"), _in_cells(b.join(grids, keys, "left"), "b")
     candidates = _salted_join(a, b.drop("cell_width", "cell_height"), [*keys, *_CELL], direct_limit)
     # Boxes can meet in several cells. The one with the corner of their overlap reports them.
@@ -53,12 +52,6 @@ def _packed(boxes: DataFrame, keys: list[str], name: str) -> DataFrame:
     return boxes.select(*keys, F.struct(*(c for c in boxes.columns if c not in keys)).alias(name))
 
 
-def _measured(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
-    """Store a list of exceptional keys, ready for joining, and count them."""
-    stored, totals = storage.checkpoint_measured(rows, size=F.sum(row_bytes(*keys)))
-    return broadcast_if_small(stored, totals["size"]), totals["rows"]
-
-
 def _crowded_groups(boxes: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """Find the groups with more than about ``limit`` boxes.
 
@@ -101,7 +94,7 @@ def _salted_join(a: DataFrame, b: DataFrame, cell: list[str], limit: int) -> Dat
         F.ceil(F.count_if(F.col("side") == name) / limit).alias(f"slices_{name}") for name in "ab"
     ]
     full = sides.groupBy(cell).agg(*slices).filter(F.greatest("slices_a", "slices_b") > 1)
-    full, _ = _measured(full, cell)
+    full, _ = measured_side(full)
     salted_cell = [*cell, "slice_a", "slice_b"]
     # These rows are few for the work they cause, so Spark must not merge their partitions by size.
     spark = a.sparkSession

@@ -8,10 +8,9 @@ A pass shuffles only bin counts and shrinks a smooth distribution several thousa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelake import storage
-from framelake.operators.joins import broadcast_if_small, row_bytes
+from framelake.operators.joins import measured_side
 
-SORTABLE_ROWS = 1_000_000
+SORTABLE_ROWS = 100_000
 BINS = 4096
 
 _SEARCH = ("key", "side")
@@ -42,12 +41,10 @@ def exact_median(
     before = F.sum("n").over(Window.partitionBy(*_SEARCH).orderBy("bin")) - F.col("n")
     unfinished = True
     while unfinished:
-        searches, totals = storage.checkpoint_measured(
-            searches, unfinished=F.count_if(too_large), size=F.sum(row_bytes("key"))
-        )
+        searches, totals = measured_side(searches, unfinished=F.count_if(too_large))
         unfinished = totals["unfinished"] > 0
         searches = (
-            values.join(broadcast_if_small(searches, totals["size"]), in_range)
+            values.join(searches, in_range)
             .groupBy(*_SEARCH, "rank", bin_of.alias("bin"))
             .agg(*extent)
             .withColumn("rank", F.col("rank") - before)

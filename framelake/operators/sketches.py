@@ -9,6 +9,9 @@ from framelake.schema import SOURCE_KEY
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
+# One task merges all sketches of a group, so their number must not grow with the table.
+MAX_SCAN_TASKS = 10_000
+
 
 def box_quantiles(
     detections: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
@@ -27,7 +30,8 @@ def box_quantiles(
         for metric in ("confidence", "area_pixels")
     ]
     return (
-        detections.groupBy("class_name")
+        detections.coalesce(MAX_SCAN_TASKS)
+        .groupBy("class_name")
         .agg(F.array(summaries).alias("summaries"))
         .select("class_name", F.inline("summaries"))
         .select("class_name", "metric", "n", F.posexplode("estimates").alias("place", "estimate"))
@@ -49,6 +53,7 @@ def class_reach(detections: DataFrame, log_entries: int = 14) -> DataFrame:
 
     return (
         detections.filter(F.col("source_id").isNotNull())
+        .coalesce(MAX_SCAN_TASKS)
         .groupBy("class_name")
         .agg(
             F.count("*").alias("total"),
@@ -68,7 +73,8 @@ def heavy_sources(staged: DataFrame, share: float = 0.002) -> DataFrame:
     # The sketch takes one text. Leading with the first name's length keeps the pair unambiguous.
     pair = F.concat_ws(":", F.length("source_id"), F.concat("source_id", "class_name"))
     reported, tracked = F.lit(round(2 / share)), F.lit(round(16 / share))
-    top = staged.dropna(subset=["source_id", "class_name"]).agg(
+    named = staged.dropna(subset=["source_id", "class_name"]).coalesce(MAX_SCAN_TASKS)
+    top = named.agg(
         F.count("*").alias("all_rows"),
         F.call_function("approx_top_k", pair, reported, tracked).alias("top"),
     )

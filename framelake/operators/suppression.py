@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from framelake import storage
 from framelake.detectors.greedy import KEPT, suppressors
 from framelake.functions.geometry import Box
-from framelake.operators.joins import broadcast_if_small, row_bytes
+from framelake.operators.joins import measured_side
 from framelake.operators.overlap import overlapping_pairs
 from framelake.schema import CORNERS, FRAME_KEY
 from framelake.session import ship_package
@@ -27,6 +27,7 @@ HEAD_BOXES = 16_384
 
 _SAMPLE_STRIDE = 32
 _FRAME = list(reversed(FRAME_KEY))
+_RANKED_BY = ("confidence", "detection_id")
 _VERDICT = ("detection_id", "suppressed_by")
 
 
@@ -41,7 +42,7 @@ def suppress_duplicates(
     in_a_frame = F.col("source_id").isNotNull()
     nobody = F.lit(None).cast("string").alias("suppressed_by")
     verdicts = [detections.filter(~in_a_frame).select("detection_id", nobody)]
-    undecided = detections.filter(in_a_frame).select(*_FRAME, "confidence", "detection_id", *CORNERS)
+    undecided = detections.filter(in_a_frame).select(*_FRAME, *_RANKED_BY, *CORNERS)
     while (cuts := _head_cuts(undecided, head_boxes)) is not None:
         beyond_head = F.coalesce(_rank() > F.col("cut"), F.lit(False))
         marked = undecided.join(cuts, _FRAME, "left")
@@ -70,11 +71,9 @@ def _head_cuts(boxes: DataFrame, head_boxes: int) -> DataFrame | None:
     sample = boxes.filter(F.xxhash64("detection_id") % _SAMPLE_STRIDE == 0)
     place = F.row_number().over(Window.partitionBy(_FRAME).orderBy("cut"))
     ranked = sample.select(*_FRAME, _rank().alias("cut")).withColumn("place", place)
-    cuts, totals = storage.checkpoint_measured(
-        ranked.filter(F.col("place") == max(1, head_boxes // _SAMPLE_STRIDE)).drop("place"),
-        size=F.sum(row_bytes(*_FRAME, "cut")),
-    )
-    return broadcast_if_small(cuts, totals["size"]) if totals["rows"] else None
+    last_of_head = ranked.filter(F.col("place") == max(1, head_boxes // _SAMPLE_STRIDE))
+    cuts, totals = measured_side(last_of_head.drop("place"))
+    return cuts if totals["rows"] else None
 
 
 def _decide(boxes: DataFrame, max_overlap: float) -> DataFrame:

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framelake import storage
 from framelake.functions.geometry import Box
 from framelake.functions.timing import round_down
 from framelake.functions.validity import is_named_video, is_person
 from framelake.operators.components import connected_components, with_node_ids
+from framelake.operators.joins import measured_side
 from framelake.operators.overlap import overlapping_pairs
 from framelake.schema import CORNERS
 
@@ -33,16 +35,21 @@ class LinkRule:
 def object_tracks(detections: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """Give each video row its ``track_id``, the track's smallest id, and its ``track_size``."""
     rows = detections.filter(is_named_video())
-    measures = [F.min("detection_id").alias("first_id"), F.count("*").alias("copies")]
-    linked = _tracked_boxes(rows, _OF_CLASS, measures, rule).dropna(subset="track")
-    tracks = linked.groupBy("track").agg(
-        F.min("first_id").alias("track_id"), F.sum("copies").alias("track_size")
+    measures = [F.min("detection_id").alias("detection_id"), F.count("*").alias("copies")]
+    boxes = storage.checkpoint(_tracked_boxes(rows, _OF_CLASS, measures, rule))
+    tracks, _ = measured_side(
+        boxes.groupBy("track").agg(
+            F.min("detection_id").alias("track_id"), F.sum("copies").alias("track_size")
+        )
     )
+    # Most boxes are a single row already. Only the others need a join to get their rows back.
     same_box = [*CORNERS, "frame_number", *_OF_CLASS]
-    return rows.join(linked.join(tracks, "track"), same_box, "left").select(
-        "detection_id",
-        "source_id",
-        "frame_number",
+    copied, _ = measured_side(boxes.filter(F.col("copies") > 1).select(*same_box, "track"))
+    details = ("detection_id", "source_id", "frame_number")
+    singles = boxes.filter(F.col("copies") == 1).select(*details, "track")
+    members = singles.union(rows.join(copied, same_box).select(*details, "track"))
+    return members.join(tracks, "track", "left").select(
+        *details,
         F.coalesce("track_id", "detection_id").alias("track_id"),
         F.coalesce("track_size", F.lit(1)).alias("track_size"),
     )
@@ -109,7 +116,7 @@ def _links(boxes: DataFrame, keys: Sequence[str], rule: LinkRule) -> DataFrame:
     """Join boxes within short stretches of frames, so that a long video spreads over all tasks.
 
     A box near the end of its stretch also visits the next. A task then holds many consecutive
-    links of a track, and can contract them before anything more is shuffled.
+    links of a track, and can merge them before anything more is shuffled.
     """
     frame = F.col("frame_number")
     own = round_down(frame, _STRETCH_FRAMES)

@@ -188,14 +188,16 @@ GROUP BY source_id, window_10s"""
 
 
 def refresh_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored objects-per-window report after the counts of a new load were merged in."""
+    """The stored objects-per-window report after a load was merged in twice, and counted once."""
     work = Workspace(spark, data_dir)
     detections = work.read("detections")
     report = WindowReport(spark, work.path("report"))
     report.merge(0, detections)
     before = report.read()
     staged = cleaning.first_valid_rows(work.read("staged_detections"), STAGED_ORDER)
-    report.merge(1, cleaning.exclude_ids(staged, read_ledger(spark, data_dir), detections))
+    new_rows = cleaning.exclude_ids(staged, read_ledger(spark, data_dir), detections)
+    for _ in range(2):
+        report.merge(1, new_rows)
     return report.compared_with(before)
 
 

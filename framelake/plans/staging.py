@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions import validity
 from framelake.operators import accounting, cleaning
+from framelake.operators.joins import measured_side
 from framelake.plans.shared_sql import (
     BATCH_NAME,
     FIRST_VALID_ROWS,
@@ -127,7 +128,8 @@ SELECT * FROM staged_detections ANTI JOIN {LEDGER_LINES} USING (detection_id)"""
 
 def exclude_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose ids no earlier load has recorded."""
-    return cleaning.exclude_ids(_staged(spark, data_dir), _ledger(spark, data_dir))
+    recorded, _ = measured_side(_ledger(spark, data_dir))
+    return cleaning.exclude_ids(_staged(spark, data_dir), recorded)
 
 
 DEDUP_KEEP_FIRST_SQL = f"""

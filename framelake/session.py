@@ -59,7 +59,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(buffer, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{storage.work_folder(spark, 'package')}/{package.name}-modules.zip"
+        # Spark refuses a second file of the same name, as two threads might otherwise add.
+        location = storage.work_folder(spark, "package") + ".zip"
         storage.write_bytes(spark, location, buffer.getvalue())
         context.addPyFile(location)
     _shipped_to.add(context.applicationId)

@@ -52,21 +52,15 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     """
     folder = storage.qualified(spark, folder)
 
-    def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _arrow_location(folder)
-        entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-        files = [entry for entry in entries if entry.is_file]
-        names = [file.path[len(path) :].lstrip("/") for file in files]
-        listing = {
-            "file_name": pa.array(names, pa.utf8()),
-            "size_bytes": pa.array([file.size for file in files], pa.int64()),
-            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-        }
-        yield from pa.table(listing).to_batches(_LISTING_BATCH_ROWS)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for location in batch["folder"].to_pylist():
+                yield from _listing(location, recursive).to_batches(_LISTING_BATCH_ROWS)
 
     ship_package(spark)
-    listing = spark.range(1, numPartitions=1).mapInArrow(walk, _LISTING)
-    return listing.withColumn("location", F.concat(F.lit(f"{folder}/"), "file_name"))
+    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
+    location = F.concat(F.lit(f"{folder}/"), "file_name")
+    return folders.mapInArrow(walk, _LISTING).withColumn("location", location)
 
 
 def read_folder(
@@ -137,6 +131,20 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
+def _listing(folder: str, recursive: bool) -> pa.Table:
+    file_system, path = _arrow_location(folder)
+    entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    files = [entry for entry in entries if entry.is_file]
+    names = [file.path[len(path) :].lstrip("/") for file in files]
+    return pa.table(
+        {
+            "file_name": pa.array(names, pa.utf8()),
+            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
+        }
+    )
+
+
 def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     prefix = storage.escaped(rows.sparkSession, folder).rstrip("/") + "/"

@@ -1,32 +1,23 @@
-"""A small summary of the ledger that tells which ids are certainly new.
-
-It is a blocked Bloom filter (Putze, Sanders and Singler, 2007) kept as a table: an id sets one
-bit in each of the eight words of one row. Building is then an aggregation and screening a join,
-so the filter never has to fit on one machine.
-"""
+"""A small stored summary of the ledger that tells which ids are certainly new."""
 
 import json
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from framelake import storage
+from framelake.operators import bloom
 
 # A new summary takes about 3 bytes per id. At the fuller load, 1 in 100 new ids is flagged.
 IDS_PER_NEW_BLOCK = 24
 IDS_PER_FULL_BLOCK = 50
-
-_WORDS = [f"word_{index}" for index in range(8)]
-_SCHEMA = ", ".join(f"{name} bigint" for name in ["block", *_WORDS])
+MIN_BLOCKS = 64
 
 
 @dataclass(frozen=True)
 class LedgerSummary:
-    """A stored summary of at most ``ids`` ids in ``blocks`` rows. It is never changed in place."""
+    """A Bloom filter of at most ``ids`` ids in ``blocks`` rows. It is never changed in place."""
 
     spark: SparkSession
     location: str
@@ -37,8 +28,8 @@ class LedgerSummary:
     def build(cls, ids: DataFrame, location: str) -> "LedgerSummary":
         """Summarise a table of ``detection_id``, with room for as many again."""
         count = ids.count()
-        summary = cls(ids.sparkSession, location, math.ceil(count / IDS_PER_NEW_BLOCK) + 64, count)
-        return summary._save(summary._bits_of(ids))
+        blocks = max(MIN_BLOCKS, math.ceil(count / IDS_PER_NEW_BLOCK))
+        return cls(ids.sparkSession, location, blocks, count)._save(bloom.entries(ids, blocks))
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "LedgerSummary":
@@ -50,42 +41,22 @@ class LedgerSummary:
         if count > self.blocks * IDS_PER_FULL_BLOCK:
             raise OverflowError("The summary is full. Build a new one from the ledger.")
         extended = LedgerSummary(self.spark, location, self.blocks, count)
-        return extended._save(self._read().unionByName(self._bits_of(ids)))
+        return extended._save(self._read().unionByName(bloom.entries(ids, self.blocks)))
 
     def screen(self, ids: DataFrame) -> DataFrame:
         """Add ``maybe_processed``: true for every summarised id, and for very few others."""
-        bits_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items())
-        probed = ids.withColumn("block", self._block()).join(self._read(), "block", "left")
-        maybe = F.coalesce(reduce(and_, bits_set), F.lit(False))
-        return probed.select(*ids.columns, maybe.alias("maybe_processed"))
-
-    def _block(self) -> Column:
-        return F.pmod(F.xxhash64("detection_id"), F.lit(self.blocks))
-
-    def _bits_of(self, ids: DataFrame) -> DataFrame:
-        return ids.withColumns({"block": self._block(), **_bits()}).select("block", *_WORDS)
+        return bloom.probe(ids, self._read(), self.blocks, "maybe_processed")
 
     def _read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.location)
+        return self.spark.read.schema(bloom.SCHEMA).parquet(self.location)
 
-    def _save(self, bits: DataFrame) -> "LedgerSummary":
-        merged = bits.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in _WORDS))
-        merged.sortWithinPartitions("block").write.parquet(self.location, compression="zstd")
+    def _save(self, entries: DataFrame) -> "LedgerSummary":
+        combined = bloom.combine(entries).sortWithinPartitions("block")
+        combined.write.parquet(self.location, compression="zstd")
         size = json.dumps({"blocks": self.blocks, "ids": self.ids})
         storage.write_bytes(self.spark, _size_file(self.location), size.encode())
         return self
 
 
-def _bits() -> dict[str, Column]:
-    """Choose an id's bit in each word from six bits of a hash, another one than its block's."""
-    hashed = F.xxhash64(F.lit("bits"), "detection_id")
-    one = F.lit(1).cast("bigint")
-    places = (F.shiftright(hashed, 6 * index).bitwiseAND(63) for index in range(len(_WORDS)))
-    return {
-        word: F.call_function("shiftleft", one, place.cast("int"))
-        for word, place in zip(_WORDS, places)
-    }
-
-
 def _size_file(location: str) -> str:
     return f"{location}/_size.json"

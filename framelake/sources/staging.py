@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from framelake import storage
-from framelake.functions.naming import unescape_path
+from framelake.functions.naming import has_suffix, unescape_path
 from framelake.functions.validity import null_if_missing
 from framelake.operators.joins import broadcast_if_small, row_bytes
 from framelake.schema import RECORD, ddl
@@ -129,7 +129,7 @@ def _is_staging_file() -> Column:
     name = F.col("file_name")
     in_hidden_folder = name.rlike(r"(^|/)[_.][^/]*/")
     hidden = name.rlike(r"(^|/)[_.]")
-    return ~in_hidden_folder & (~hidden | F.lower(name).endswith(".csv"))
+    return ~in_hidden_folder & (~hidden | has_suffix(name, [".csv"]))
 
 
 def _read_lines(
@@ -179,7 +179,7 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         F.size("header").alias("header_width"),
         F.expr(f"array({indexes})").alias("field_indexes"),
     )
-    size = F.sum(row_bytes("escaped_name", "file_name", "field_indexes"))
+    size = F.sum(row_bytes(summary))
     return storage.checkpoint_measured(summary, irregular=F.count_if("irregular"), size=size)
 
 

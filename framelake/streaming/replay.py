@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from framelake.session import scoped_settings
+
 DELIVERIES = 3
 
 
@@ -26,6 +28,11 @@ def replay_rows(
     rows: DataFrame, arrival: str, inbox: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Deliver rows to an ``inbox``. After each delivery the stream resumes, drains and stops."""
+    spark = rows.sparkSession
+    # Every state partition commits in every micro-batch, so by default there is one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for delivery in deliveries(rows, arrival):
         delivery.write.mode("append").parquet(inbox)
-        start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        with scoped_settings(spark, partitions):
+            query = start(spark.readStream.schema(rows.schema).parquet(inbox))
+        query.awaitTermination()

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from framelake.session import build_session
 from framelake.sources.ledger import Ledger
 from framelake.sources.table import DetectionTable
 from tests.support import datasets
+from tests.support.plans import QUERIES, Answer
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            # Tiny jobs are over before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -28,13 +32,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -48,9 +47,32 @@ def empty_dir(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def any_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def pending_answers(request, spark):
+    """Run the queries of a module's tests several at a time, as one cannot fill a machine."""
+
+    def run(name, folder):
+        result = QUERIES[name](spark.newSession(), folder)
+        return Answer(result.columns, result.collect())
+
+    items = (item for item in request.session.items if item.parent is request.node)
+    cases = [item.callspec.params for item in items if "answer" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, dataset): pool.submit(run, name, request.getfixturevalue(dataset))
+        for name, dataset in ((case["name"], case["dataset"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(pending_answers, name, dataset):
+    return pending_answers[name, dataset].result()
+
+
+@pytest.fixture
+def folder(request, dataset):
+    return request.getfixturevalue(dataset)
 
 
 @pytest.fixture

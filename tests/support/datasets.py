@@ -133,7 +133,7 @@ def _staging_files(rng):
         "crlf reversed.csv": csv_bytes(rows(60), columns[::-1], "\r\n"),
         "_extra 10:15.csv": csv_bytes(rows(30), ["note, free", *columns[:20], columns[-1]]),
         "late/numbers%20+.csv": csv_bytes([row | odd for row, odd in zip(rows(8), numbers * 2)]),
-        "blank lines.csv": b"\n\r\n" + csv_bytes([record(f"b{n}") for n in range(4)], columns, "\n\n"),
+        "blank lines.csv": b"\n\r\n" + csv_bytes(map(record, "bcde"), columns, "\n\n"),
         "cut.csv": csv_bytes([record("whole")]) + b'cut,,video,"shop, ais',
         "refused.csv": csv_bytes([*rows(5), record("no time", timestamp_sec=INF)]),
         "header only.csv": csv_bytes([]),
@@ -147,7 +147,8 @@ def _staging_files(rng):
 def _image_files():
     tall = media.picture(12, 10, (2, 1, 5, 9, (0, 0, 255)), (4, 9, 6, 11, (9, 9, 9)))
     clear = np.dstack([tall, np.zeros((12, 10), np.uint8)])
-    names = ["a.png", "A.JPG", "_DSC1.jpeg", ".b.png", "at 10:15 %3A.png", "[x]{y}*+%20.Png", "写.png"]
+    names = ["a.png", "A.JPG", "_DSC1.jpeg", ".b.png", "at 10:15 %3A.png"]
+    names += ["[x]{y}*+%20.Png", "写.png"]
     return dict.fromkeys([*names, "lane=2/a.png", "a.png.bak"], media.png(tall)) | {
         "grey.png": media.png(tall[:, :, 2].T),
         "clear.png": media.png(clear),
@@ -160,7 +161,8 @@ def _image_files():
 
 
 def _video_files():
-    frames = [media.picture(6, 7, (n % 5, 1, n % 5 + n % 3, 3, (n % 256, 9, 9))) for n in range(600)]
+    patches = ((n % 5, 1, n % 5 + n % 3, 3, (n % 256, 9, 9)) for n in range(600))
+    frames = [media.picture(6, 7, patch) for patch in patches]
     short = media.avi(frames[:5])
     return dict.fromkeys(["a b.mp4", "a_b.MOV", "_c 10:15.avi", "old/a.avi", "a.txt"], short) | {
         "long.avi": media.avi(frames, rate=30000, scale=1001),

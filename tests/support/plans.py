@@ -3,6 +3,11 @@
 import importlib
 import inspect
 import pkgutil
+from itertools import product
+from typing import NamedTuple
+
+import pytest
+from pyspark.sql import Row
 
 from framelake import plans
 
@@ -18,3 +23,18 @@ def _queries():
 
 QUERIES = {name: function for name, function, _ in _queries()}
 STATEMENTS = {name: sql for name, _, sql in _queries() if sql}
+
+
+def answers_of(*names, datasets=("data_dir", "awkward_dir")):
+    """Run a test for each query and dataset, with the fixtures ``answer`` and ``folder``."""
+    return pytest.mark.parametrize(("name", "dataset"), list(product(names, datasets)))
+
+
+class Answer(NamedTuple):
+    """A query's collected result."""
+
+    columns: list[str]
+    rows: list[Row]
+
+    def collect(self):
+        return self.rows

@@ -81,19 +81,17 @@ def dicts(frame):
 
 
 def values(frame, *columns):
-    """Collect one column as a sorted list, or several as sorted tuples."""
-    rows = sorted(map(tuple, frame.select(*columns).collect()), key=_sort_key)
-    return [row[0] for row in rows] if len(columns) == 1 and columns != ("*",) else rows
+    """Collect one column as a sorted list, or several, or all with ``*``, as sorted tuples."""
+    if columns == ("*",):
+        return _sorted_tuples(frame.collect(), frame.columns)
+    rows = _sorted_tuples(frame.collect(), columns)
+    return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
 def assert_same_rows(frame, expected, ignore=()):
     """Compare a result with dictionaries on its own columns, in any order, floats to 9 digits."""
-    assert_same_values([c for c in frame.columns if c not in ignore], frame.collect(), expected)
-
-
-def assert_same_values(columns, rows, expected):
-    got = sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key)
-    want = sorted((tuple(row[name] for name in columns) for row in expected), key=_sort_key)
+    columns = [name for name in frame.columns if name not in ignore]
+    got, want = _sorted_tuples(frame.collect(), columns), _sorted_tuples(expected, columns)
     assert len(got) == len(want), f"{len(got)} rows instead of {len(want)}"
     for ours, theirs in zip(got, want):
         assert all(map(_alike, ours, theirs)), f"{columns}: {ours} instead of {theirs}"
@@ -105,10 +103,11 @@ def _alike(a, b):
     return a == b
 
 
-def _sort_key(row):
+def _sorted_tuples(rows, columns):
     def key(value):
         if value is None or value != value:
             return (0 if value is None else 2, 0)
         return (1, round(value, 7) if isinstance(value, float) else value)
 
-    return tuple(map(key, row))
+    tuples = (tuple(row[name] for name in columns) for row in rows)
+    return sorted(tuples, key=lambda row: tuple(map(key, row)))

@@ -35,7 +35,8 @@ def test_from_media_to_a_report(spark, run, tmp_path, capsys):
     run("export-windows @table --target ~/windows")
     run("compact --source ~/windows --target ~/compacted")
     run("report objects_per_window --table ~/compacted --output ~/report")
-    assert values(spark.read.parquet(f"{tmp_path}/report"), "*") == [("b.avi", 0, 20), ("b.avi", 1, 5)]
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert values(report, "*") == [("b.avi", 0, 20), ("b.avi", 1, 5)]
 
     run(f"skipped @images @videos {DECODER}")
     assert "notes.txt|suffix" in capsys.readouterr().out

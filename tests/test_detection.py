@@ -113,7 +113,8 @@ def test_the_foreground_detector_calls_a_square_a_car():
 
 def protobuf(*fields):
     def varint(number):
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
+        rest, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(rest) if rest else bytes([low])
 
     return b"".join(
         varint(tag << 3) + varint(value)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from framelake.learning import palette, plausibility
 from framelake.operators import sketches
-from framelake.plans import estimates
 from framelake.sources.dataset import read_table
 from framelake.sources.ledger_summary import LedgerSummary
 from tests.support.brute_force import grouped, video_rows
+from tests.support.plans import answers_of
 from tests.support.rows import detections_of, dicts, record, stored, values
 
 
@@ -33,8 +33,9 @@ def check_quantiles(result, rows):
         assert lines == sorted(lines, key=lambda line: line["estimate"])
 
 
-def test_quantiles_of_a_dataset(spark, any_dir):
-    check_quantiles(estimates.approx_box_quantiles(spark, any_dir), stored(any_dir, "detections"))
+@answers_of("approx_box_quantiles")
+def test_quantiles_of_a_dataset(answer, folder):
+    check_quantiles(answer, stored(folder, "detections"))
 
 
 def test_quantiles_of_more_values_than_a_sketch_keeps(spark):
@@ -44,14 +45,15 @@ def test_quantiles_of_more_values_than_a_sketch_keeps(spark):
     check_quantiles(sketches.box_quantiles(rows), dicts(rows))
 
 
-def test_reach_is_exact_for_small_classes(spark, any_dir):
-    rows = [row for row in stored(any_dir, "detections") if row["source_id"] is not None]
+@answers_of("approx_class_reach")
+def test_reach_is_exact_for_small_classes(answer, folder):
+    rows = [row for row in stored(folder, "detections") if row["source_id"] is not None]
     extents = ((), ("window_10s",), ("frame_number",))
     expected = {
         (*name, len(boxes), *(len(grouped(boxes, "source_type", "source_id", *e)) for e in extents))
         for name, boxes in grouped(rows, "class_name").items()
     }
-    assert set(values(estimates.approx_class_reach(spark, any_dir), "*")) == expected
+    assert set(values(answer, "*")) == expected
 
 
 def test_reach_of_a_large_class_is_close_and_ignores_repeats(spark):
@@ -79,9 +81,9 @@ def check_heavy_sources(result, rows):
         assert abs(estimate - counts[pair]) <= thousandth
 
 
-def test_heavy_sources_of_a_dataset(spark, any_dir):
-    result = estimates.approx_heavy_sources(spark, any_dir)
-    check_heavy_sources(result, stored(any_dir, "staged_detections"))
+@answers_of("approx_heavy_sources")
+def test_heavy_sources_of_a_dataset(answer, folder):
+    check_heavy_sources(answer, stored(folder, "staged_detections"))
 
 
 def test_heavy_sources_among_more_pairs_than_a_sketch_keeps(spark):
@@ -92,10 +94,11 @@ def test_heavy_sources_among_more_pairs_than_a_sketch_keeps(spark):
     check_heavy_sources(sketches.heavy_sources(rows), dicts(rows))
 
 
-def test_ledger_screen_of_a_dataset(spark, any_dir):
-    ledger = {(row["detection_id"] or "").strip() for row in stored(any_dir, "processed_ids")}
-    staged = {row["detection_id"] for row in stored(any_dir, "staged_detections")} - {None, ""}
-    result = estimates.approx_ledger_screen(spark, any_dir).collect()
+@answers_of("approx_ledger_screen")
+def test_ledger_screen_of_a_dataset(answer, folder):
+    ledger = {(row["detection_id"] or "").strip() for row in stored(folder, "processed_ids")}
+    staged = {row["detection_id"] for row in stored(folder, "staged_detections")} - {None, ""}
+    result = answer.collect()
     flagged = {detection_id for detection_id, maybe in result if maybe}
     assert sorted(row[0] for row in result) == sorted(staged)
     assert flagged >= staged & ledger
@@ -121,13 +124,14 @@ def spread(points):
     return float(((points - np.mean(points, axis=0)) ** 2).sum())
 
 
-def test_palette_halves_the_error_of_the_fixed_names(spark, any_dir):
+@answers_of("learn_color_palette")
+def test_palette_halves_the_error_of_the_fixed_names(answer, folder):
     def points_of(rows):
         return np.array([[row[channel] for channel in palette.CHANNELS] for row in rows])
 
-    rows = stored(any_dir, "detections")
+    rows = stored(folder, "detections")
     rows = [row for row in rows if all(row[channel] is not None for channel in palette.CHANNELS)]
-    colors = np.array(values(estimates.learn_color_palette(spark, any_dir), "*"))
+    colors = np.array(values(answer, "*"))
     errors = ((points_of(rows)[:, None] - colors[None, :, 1:4]) ** 2).sum(axis=2)
     nearest = errors.argmin(axis=1)
     assert len(colors) <= 12
@@ -146,10 +150,11 @@ def test_a_colour_between_two_centres_goes_to_the_smaller_id(spark):
     assert values(assigned, "detection_id", "color_id") == [("tie", 3), ("unknown", None)]
 
 
-def test_video_clusters_are_tight_and_settled(spark, any_dir):
-    rows = video_rows(stored(any_dir, "detections"))
+@answers_of("cluster_videos_by_content")
+def test_video_clusters_are_tight_and_settled(answer, folder):
+    rows = video_rows(stored(folder, "detections"))
     classes, by_video = sorted({row["class_id"] for row in rows}), grouped(rows, "source_id")
-    result = values(estimates.cluster_videos_by_content(spark, any_dir), "*")
+    result = values(answer, "*")
     assert [line[:2] for line in result] == sorted((*v, len(r)) for v, r in by_video.items())
 
     mixes = [Counter(row["class_id"] for row in by_video[line[:1]]) for line in result]
@@ -163,13 +168,14 @@ def test_video_clusters_are_tight_and_settled(spark, any_dir):
     assert own.sum() <= 0.85 * spread(profiles)
 
 
-def test_plausibility_model_beats_the_commonest_class_on_unseen_files(spark, data_dir):
-    trained_on, staged = stored(data_dir, "detections"), stored(data_dir, "staged_detections")
+@answers_of("class_plausibility_model", datasets=["data_dir"])
+def test_plausibility_model_beats_the_commonest_class_on_unseen_files(answer, folder):
+    trained_on, staged = stored(folder, "detections"), stored(folder, "staged_detections")
     seen = {row["source_id"] for row in trained_on} | {None}
     unseen = {(row["batch_id"], row["line_no"]) for row in staged if row["source_id"] not in seen}
     ((commonest, _),) = Counter(row["class_id"] for row in trained_on).most_common(1)
 
-    result = dicts(estimates.class_plausibility_model(spark, data_dir))
+    result = dicts(answer)
     held_out = [row for row in result if (row["batch_id"], row["line_no"]) in unseen]
     right = np.mean([row["predicted_class_id"] == row["class_id"] for row in held_out])
     assert len(grouped(result, "batch_id", "line_no")) == len(result)
@@ -188,3 +194,8 @@ def test_plausibility_model_scores_exactly_the_usable_rows(spark, awkward_dir):
     assert values(scored, "detection_id") == ["usable"]
     assert values(scored, "predicted_class_id")[0] in (0, 2, 2**40)
     assert plausibility.held_out_accuracy(scored, model, trained_on)[::2] == (1, 1.0)
+
+
+def test_plausibility_model_needs_something_to_learn_from(spark):
+    with pytest.raises(ValueError, match="learns from"):
+        plausibility.train(detections_of(spark, [record("without sizes")]))

@@ -107,6 +107,6 @@ def test_batch_names(spark):
 
 def test_all_unicode_white_space_is_stripped(spark):
     separators = "\x1c\x1d\x1e\x1f"
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
+    spaces = "".join(set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - set(separators))
     cases = [(f"{spaces}a b{spaces}", "a b"), ("\N{ZERO WIDTH SPACE}a", "\N{ZERO WIDTH SPACE}a")]
     check(spark, naming.strip_white_space(F.col("line")), cases, line="string")

@@ -44,7 +44,7 @@ def test_a_crowded_frame_yields_each_overlap_once(spark, monkeypatch, broadcast_
     left, right = rows[::2], rows[::3]
     sides = (detections_of(spark, side) for side in (left, right))
     pairs = overlapping_pairs(*sides, ["frame_number"], direct_limit=20)
-    assert values(pairs, "a.detection_id", "b.detection_id") == sorted(
+    assert values(pairs.selectExpr("a.detection_id AS a", "b.detection_id AS b"), "*") == sorted(
         (a["detection_id"], b["detection_id"])
         for a in left
         for b in right
@@ -157,7 +157,8 @@ def test_spans_merge_across_chunks(spark, max_gap, chunk_frames):
     for span in sorted(spans, key=lambda span: (span["key"], span["first_frame"])):
         before = expected[-1] if expected and expected[-1]["key"] == span["key"] else None
         if before and span["first_frame"] - before["last_frame"] <= max_gap:
-            before.update(last_frame=max(before["last_frame"], span["last_frame"]), n=before["n"] + 1)
+            before["last_frame"] = max(before["last_frame"], span["last_frame"])
+            before["n"] += 1
         else:
             expected.append(dict(span))
     columns = {"key": "string", "first_frame": "bigint", "last_frame": "bigint", "n": "bigint"}

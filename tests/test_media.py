@@ -46,7 +46,7 @@ def test_photos_are_turned_upright(spark, tmp_path):
     files["1 untagged grey.jpeg"] = media.jpeg(spark, UPRIGHT[:, :, 0])
     files["1 damaged tags.jpg"] = files["1 big.JPG"].replace(b"MM\0*\0\0\0\x08", b"MM\0*\0\0\x7f\0")
     cut_off = {"cut in the scan.jpg": files["1 big.JPG"][:-8]}
-    packed = [{"file_name": name, "content": content} for name, content in (files | cut_off).items()]
+    packed = [{"file_name": name, "content": data} for name, data in (files | cut_off).items()]
 
     photos = decode_phone_photos(spark, datasets.write(tmp_path, {"photo_files": packed})).collect()
     assert sorted(photo.source_id for photo in photos) == sorted(files)
@@ -117,15 +117,16 @@ def test_a_storage_error_is_not_taken_for_bad_content(spark, tmp_path):
         frames.collect()
 
 
-def test_the_opencv_decoder_reads_segments_and_releases_its_captures(monkeypatch):
+@pytest.mark.parametrize("declared", [0, 5, 7, 9])
+def test_the_opencv_decoder_reads_segments_and_releases_its_captures(monkeypatch, declared):
     frames, open_captures = numbered_frames(7), []
 
     class Capture:
-        """Stands in for OpenCV's, on a video that declares nine frames and has seven."""
+        """Stands in for OpenCV's, on a video that has seven frames whatever it declares."""
 
         def __init__(self, path):
             self.isOpened = lambda: path == "/videos/a.mov"
-            self.get = {"fps": 29.97, "count": 9.0}.get
+            self.get = {"fps": 29.97, "count": float(declared)}.get
             self.position = 0
             open_captures.append(self)
 
@@ -142,13 +143,18 @@ def test_the_opencv_decoder_reads_segments_and_releases_its_captures(monkeypatch
         def release(self):
             open_captures.remove(self)
 
-    names = {"CAP_PROP_FPS": "fps", "CAP_PROP_FRAME_COUNT": "count", "CAP_PROP_POS_FRAMES": "position"}
-    monkeypatch.setitem(sys.modules, "cv2", SimpleNamespace(VideoCapture=Capture, **names))
+    opencv = SimpleNamespace(
+        VideoCapture=Capture,
+        CAP_PROP_FPS="fps",
+        CAP_PROP_FRAME_COUNT="count",
+        CAP_PROP_POS_FRAMES="position",
+    )
+    monkeypatch.setitem(sys.modules, "cv2", opencv)
     decoder = OpenCvDecoder(segment_frames=3)
     info = decoder.probe("file:/videos/a.mov")
-    assert (info.fps, info.declared_frames, len(info.segments)) == (29.97, 9, 3)
-    decoded = [frame for part in info.segments for frame in decoder.read("file:/videos/a.mov", part)]
-    np.testing.assert_array_equal(decoded, frames)
+    assert (info.fps, info.declared_frames, len(info.segments)) == (29.97, declared, 3)
+    decoded = [list(decoder.read("file:/videos/a.mov", segment)) for segment in info.segments]
+    np.testing.assert_array_equal(np.concatenate(decoded), frames)
     with pytest.raises(UnreadableVideo):
         decoder.probe("file:/videos/junk.mov")
     assert not open_captures

@@ -1,32 +1,10 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import duckdb
-import pytest
 
 from framelake.sources.dataset import TABLES
-from tests.support.plans import QUERIES, STATEMENTS
-from tests.support.rows import assert_same_values
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """Run the selected tests' queries several at a time, as each is too small to fill a machine."""
-
-    def run(name, folder):
-        result = QUERIES[name](spark.newSession(), folder)
-        return result.columns, result.collect()
-
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["dataset"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+from tests.support.plans import QUERIES, STATEMENTS, answers_of
+from tests.support.rows import assert_same_rows
 
 
 def run_sql(folder, statement):
@@ -38,22 +16,14 @@ def run_sql(folder, statement):
         return columns, [dict(zip(columns, row)) for row in result.fetchall()]
 
 
-@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(request, results, name, dataset):
-    expected_columns, expected = run_sql(request.getfixturevalue(dataset), STATEMENTS[name])
-    columns, rows = results[name, dataset].result()
+@answers_of(*STATEMENTS)
+def test_query_agrees_with_its_sql(name, answer, folder):
+    columns, expected = run_sql(folder, STATEMENTS[name])
     assert expected
-    assert columns == expected_columns
-    assert_same_values(columns, rows, expected)
-
-
-@pytest.mark.parametrize("dataset", ["empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(empty_dir, results, name, dataset):
-    if name == "class_plausibility_model":
-        with pytest.raises(ValueError, match="learns from"):
-            results[name, dataset].result()
-        return
-    expected = run_sql(empty_dir, STATEMENTS[name])[1] if name in STATEMENTS else []
-    assert_same_values(*results[name, dataset].result(), expected)
+    assert answer.columns == columns
+    assert_same_rows(answer, expected)
+
+
+@answers_of(*sorted(QUERIES.keys() - {"class_plausibility_model"}), datasets=["empty_dir"])
+def test_query_on_empty_tables(name, answer, folder):
+    assert_same_rows(answer, run_sql(folder, STATEMENTS[name])[1] if name in STATEMENTS else [])

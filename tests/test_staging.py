@@ -30,7 +30,8 @@ def test_numbers_are_read_by_their_column(spark, tmp_path):
         '"4",1e2,-Infinity,""\n'
     )
     rows = read_staging(spark, media.fill(tmp_path, {"a.csv": content.encode()})).rows
-    assert values(rows, "line_no", "dom_r", "frame_number", "x_min", "detection_id", "class_id") == [
+    columns = ("line_no", "dom_r", "frame_number", "x_min", "detection_id", "class_id")
+    assert values(rows, *columns) == [
         (1, 1, 9007199254740993, 0.001, "007", None),
         (2, None, -1, None, "1.0", None),
         (3, None, None, None, "NaN", None),
@@ -65,4 +66,5 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
 def test_unfinished_output_is_not_read(spark, tmp_path):
     content = csv_bytes([record("a")])
     files = dict.fromkeys(["_temporary/0/part-0.csv", ".a.csv.part", "day/_b.csv"], content)
-    assert values(read_staging(spark, media.fill(tmp_path, files)).rows, "file_name") == ["day/_b.csv"]
+    rows = read_staging(spark, media.fill(tmp_path, files)).rows
+    assert values(rows, "file_name") == ["day/_b.csv"]

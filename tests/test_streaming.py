@@ -83,7 +83,8 @@ def test_window_counts_survive_a_repeated_batch(spark, tmp_path, deliver, monkey
     fail_once_after(monkeypatch, ReportTable, "add")
     with pytest.raises(Exception, match="lights out"):
         run(stream)
-    assert run(deliver(record("late"), record("c", timestamp_sec=10), batch_id=3)) == [(0, 3), (1, 1)]
+    stream = deliver(record("late"), record("c", timestamp_sec=10), batch_id=3)
+    assert run(stream) == [(0, 3), (1, 1)]
 
 
 def test_the_class_report_catches_up_with_its_sums(spark, tmp_path, deliver, monkeypatch):
@@ -112,7 +113,7 @@ def test_a_late_frame_joins_two_intervals_in_a_running_stream(spark, tmp_path, d
     assert values(report.read(), "*") == [("clip.mp4", 0, 70, 4), ("clip.mp4", 101, 101, 1)]
 
 
-def test_the_streaming_load_reports_refusals_and_resumes(spark, tmp_path, table, ledger, monkeypatch):
+def test_the_load_reports_refusals_and_resumes(spark, tmp_path, table, ledger, monkeypatch):
     def run(files):
         inbox = media.fill(tmp_path / "inbox", files)
         wait_for([ingest.start_load(inbox, table, ledger, str(tmp_path / "progress"))])
@@ -122,7 +123,8 @@ def test_the_streaming_load_reports_refusals_and_resumes(spark, tmp_path, table,
         run({"1.csv": csv_bytes([record("a")]), "2.csv": csv_bytes([record("b", class_id=None)])})
     assert ledger.read().isEmpty()
     run({"3.csv": csv_bytes([record("a"), record("c")])})
-    assert values(table.read(), "detection_id") == values(ledger.read(), "detection_id") == ["a", "c"]
+    assert values(table.read(), "detection_id") == ["a", "c"]
+    assert values(ledger.read(), "detection_id") == ["a", "c"]
     refused = spark.read.parquet(str(tmp_path / "progress/refused"))
     assert values(refused, "file_name", "column_name") == [("2.csv", "class_id")]
 

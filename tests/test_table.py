@@ -72,7 +72,10 @@ def test_compaction_keeps_every_value_in_few_sorted_files(spark, awkward_dir, tm
 
 
 def test_a_rewrite_that_lost_rows_does_not_take_over(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(DetectionTable, "append_compacted", lambda t, rows, _: t.append(rows.limit(1)))
+    def lossy_write(table, rows, row_count):
+        table.append(rows.limit(1))
+
+    monkeypatch.setattr(DetectionTable, "append_compacted", lossy_write)
     with pytest.raises(RuntimeError, match="1 rows instead of"):
         maintenance.compact(read_table(spark, awkward_dir, "detections"), str(tmp_path / "table"))
     assert not (tmp_path / "table").exists()
@@ -113,7 +116,7 @@ def test_repairing_names_changes_nothing_else(spark, awkward_dir, table):
 
 def test_reprocessed_rows_are_removed_in_one_run(spark, awkward_dir, table, tmp_path):
     detections = read_table(spark, awkward_dir, "detections")
-    removed = sum(values(maintenance.remove_reprocessed(detections, table.location), "copies_removed"))
-    assert table.read().count() + removed == detections.count()
+    removed = values(maintenance.remove_reprocessed(detections, table.location), "copies_removed")
+    assert table.read().count() + sum(removed) == detections.count()
     assert table.read().exceptAll(detections).isEmpty()
     assert maintenance.remove_reprocessed(table.read(), str(tmp_path / "again")).isEmpty()
