@@ -30,18 +30,15 @@ def null_if_missing(value: Column, data_type: str) -> Column:
 
 
 def has_keys() -> Column:
-    confidence = F.col("confidence")
-    return (F.col("detection_id") != "") & confidence.isNotNull() & ~F.isnan(confidence)
+    return F.expr("detection_id != '' AND confidence IS NOT NULL AND NOT isnan(confidence)")
 
 
 def has_valid_confidence() -> Column:
-    return F.col("confidence").between(0, 1)
+    return F.expr("confidence >= 0 AND confidence <= 1")
 
 
 def has_valid_box() -> Column:
-    wide = (F.col("x_max") > F.col("x_min")) & ~F.isnan("x_max")
-    tall = (F.col("y_max") > F.col("y_min")) & ~F.isnan("y_max")
-    return wide & tall
+    return F.expr("x_max > x_min AND y_max > y_min AND NOT isnan(x_max) AND NOT isnan(y_max)")
 
 
 def is_valid() -> Column:

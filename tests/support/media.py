@@ -2,9 +2,15 @@
 
 import struct
 import zlib
+from collections import defaultdict
+from itertools import accumulate, batched, islice, product
 
 import numpy as np
 
+_BY_DIAGONAL = sorted(product(range(8), range(8)), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
+_ZIGZAG = tuple(zip(*_BY_DIAGONAL))
+_COSINES = np.cos(np.outer(range(8), np.arange(8) + 0.5) * np.pi / 8) / ([[8**0.5]] + [[2]] * 7)
+
 
 def picture(height, width, *patches):
     """Return a black BGR frame with patches of (x_min, y_min, x_max, y_max, colour)."""
@@ -66,6 +72,58 @@ def jpeg(spark, pixels, orientation=None, byte_order=">"):
     return content[:20] + b"\xff\xe1" + struct.pack(">H", len(exif) + 2) + exif + content[20:]
 
 
+def read_jpeg(content):
+    """Decode a baseline JPEG without subsampling to BGR, as stored; None unless it is whole."""
+    if not (content.startswith(b"\xff\xd8") and content.endswith(b"\xff\xd9")):
+        return None
+    segments, offset = defaultdict(bytes), 2
+    while 0xDA not in segments:
+        marker, size = struct.unpack_from(">xBH", content, offset)
+        segments[marker] += content[offset + 4 : offset + 2 + size]
+        offset += 2 + size
+    quantizers = {table[0]: table[1:] for table in batched(segments[0xDB], 65)}
+    codes = _huffman_codes(iter(segments[0xC4]))
+    bits = iter("".join(f"{byte:08b}" for byte in content[offset:].replace(b"\xff\0", b"\xff")))
+
+    height, width, channels = struct.unpack_from(">xHHB", segments[0xC0])
+    planes = np.full((3, height + 7, width + 7), 128.0)
+    for y, x, channel in product(range(0, height, 8), range(0, width, 8), range(channels)):
+        dc, ac = divmod(segments[0xDA][2 + 2 * channel], 16)
+        steps = quantizers[segments[0xC0][8 + 3 * channel]]
+        coefficients = np.zeros((8, 8))
+        coefficients[_ZIGZAG] = _jpeg_block(bits, codes[dc], codes[16 + ac]) * steps
+        before = (y, x - 8) if x else (y - 8, (width - 1) // 8 * 8)
+        level = planes[channel, before[0] :, before[1] :][:8, :8].mean() if x or y else 128
+        planes[channel, y : y + 8, x : x + 8] = _COSINES.T @ coefficients @ _COSINES + level
+    luma, blue, red = planes[:, :height, :width].clip(0, 255) - np.reshape([0, 128, 128], (3, 1, 1))
+    green = luma - 0.344136 * blue - 0.714136 * red
+    return np.dstack([luma + 1.772 * blue, green, luma + 1.402 * red]).clip(0, 255)
+
+
+def _huffman_codes(data):
+    codes = {}
+    for name in data:
+        codes[name], code = {}, 0
+        for length, count in enumerate(list(islice(data, 16)), 1):
+            for symbol in islice(data, count):
+                codes[name][f"{code:0{length}b}"] = symbol
+                code += 1
+            code *= 2
+    return codes
+
+
+def _jpeg_block(bits, dc_codes, ac_codes):
+    block = []
+    while len(block) < 64:
+        codes = ac_codes if block else dc_codes
+        zeros, size = divmod(next(codes[code] for code in accumulate(bits) if code in codes), 16)
+        if block and not zeros and not size:
+            break
+        value = int("0" + "".join(islice(bits, size)), 2)
+        block += [0] * zeros + [value if 2 * value >= 2**size else value - 2**size + 1]
+    return np.array(block + [0] * (64 - len(block)))
+
+
 def riff(name, body):
     return name + struct.pack("<I", len(body)) + body + b"\0" * (len(body) % 2)
 
