@@ -232,6 +232,4 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _print_load(report: load.LoadReport) -> int:
     print(report)
-    for file_name, column_name, rows in report.refusals.toLocalIterator():
-        print(f"refused {file_name}: {rows} valid rows lack {column_name}")
     return 1 if report.rows_refused else 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.functions.validity import REQUIRED_NUMBERS, has_destination
-from framelake.operators.accounting import census, file_census
+from framelake.operators.accounting import census, file_census, refusals
 from framelake.operators.bloom import narrow_to
 from framelake.operators.cleaning import first_valid_rows, valid_rows
 from framelake.operators.joins import broadcast_if_small, row_bytes
@@ -93,11 +93,9 @@ def load_files(files: StagingFiles, table: DetectionTable, ledger: Ledger) -> Lo
         refused_rows=F.sum(F.when(refused, F.col("data_rows"))),
         refused_bytes=F.sum(F.when(refused, row_bytes(per_file))),
     )
-    faults = F.create_map(*(c for n in REQUIRED_NUMBERS for c in (F.lit(n), F.col(f"lacking_{n}"))))
-    listed = per_file.select("file_name", F.explode(faults).alias("column_name", "blocking_rows"))
-    refusals = listed.filter(F.col("blocking_rows") > 0)
     if totals["refused_rows"]:
-        logger.warning("Refused files with %d rows in all.", totals["refused_rows"])
+        for refusal in refusals(per_file).toLocalIterator():
+            logger.warning("Refused %s: %s is missing in %d valid rows.", *refusal)
         names = per_file.filter(refused).select("file_name")
         rows = rows.join(broadcast_if_small(names, totals["refused_bytes"]), "file_name", "anti")
 
@@ -106,7 +104,7 @@ def load_files(files: StagingFiles, table: DetectionTable, ledger: Ledger) -> Lo
         prepared.report,
         rows_read=totals["data_rows"] + totals["refused_rows"],
         rows_refused=totals["refused_rows"],
-        refusals=refusals,
+        refusals=refusals(per_file),
     )
     return replace(prepared, report=report).commit()
 

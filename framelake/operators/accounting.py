@@ -45,6 +45,13 @@ def file_census(rows: DataFrame, *more: Column) -> DataFrame:
     return files.withColumn("refused", F.col("blocking_rows") > 0)
 
 
+def refusals(per_file: DataFrame) -> DataFrame:
+    """List from a file census each refused ``file_name`` with every ``column_name`` at fault."""
+    lacking = [F.col(f"lacking_{name}").alias(name) for name in REQUIRED_NUMBERS]
+    listed = per_file.unpivot("file_name", lacking, "column_name", "blocking_rows")
+    return listed.filter(F.col("blocking_rows") > 0)
+
+
 def preflight(listing: DataFrame, headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Report on every listed staging file, empty ones included, what a load would make of it."""
     counts = ("data_rows", "short_rows", "valid_rows", "blocking_rows")

@@ -48,6 +48,25 @@ def overlapping_pairs(
     return candidates.filter(overlap & in_column & in_row).select(*keys, "a", "b")
 
 
+def matching_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_overlap: float, strict: bool = False
+) -> DataFrame:
+    """Pair the boxes that share at least ``min_overlap`` of their union, or more if ``strict``.
+
+    Such a partner reaches well into a box, so only the box's core goes into the join. In a crowded
+    frame that leaves far fewer boxes to compare.
+    """
+    box, inset = Box.of(), 0.9 * min(min_overlap, 0.5)
+    dx, dy = inset * box.width, inset * box.height
+    core = Box(box.x_min + dx, box.y_min + dy, box.x_max - dx, box.y_max - dy)
+    whole = F.struct(*(name for name in right.columns if name not in keys)).alias("whole")
+    cores = right.select(*keys, whole, *(side.alias(name) for side, name in zip(core, CORNERS)))
+    pairs = overlapping_pairs(left, cores, keys).withColumn("b", F.col("b.whole"))
+    a, b = Box.of("a"), Box.of("b")
+    shared, needed = a.intersection(b).area, min_overlap * a.union_area(b)
+    return pairs.filter(shared > needed if strict else shared >= needed)
+
+
 def _packed(boxes: DataFrame, keys: list[str], name: str) -> DataFrame:
     return boxes.select(*keys, F.struct(*(c for c in boxes.columns if c not in keys)).alias(name))
 

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.detectors.greedy import KEPT, suppressors
-from framelake.functions.geometry import Box
 from framelake.operators.joins import measured_side
-from framelake.operators.overlap import overlapping_pairs
+from framelake.operators.overlap import matching_pairs
 from framelake.schema import CORNERS, FRAME_KEY
 from framelake.session import ship_package
 
@@ -85,10 +84,8 @@ def _decide(boxes: DataFrame, max_overlap: float) -> DataFrame:
 
 
 def _beaten(boxes: DataFrame, winners: DataFrame, max_overlap: float) -> DataFrame:
-    box, winner = Box.of("a"), Box.of("b")
     return (
-        overlapping_pairs(boxes, winners, _FRAME)
-        .filter(box.intersection(winner).area > max_overlap * box.union_area(winner))
+        matching_pairs(boxes, winners, _FRAME, max_overlap, strict=True)
         .groupBy(F.col("a.detection_id").alias("detection_id"))
         .agg(F.min(_rank("b."))["id"].alias("suppressed_by"))
     )

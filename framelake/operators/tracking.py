@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake import storage
-from framelake.functions.geometry import Box
 from framelake.functions.timing import round_down
 from framelake.functions.validity import is_named_video, is_person
 from framelake.operators.components import connected_components, with_node_ids
 from framelake.operators.joins import measured_side
-from framelake.operators.overlap import overlapping_pairs
+from framelake.operators.overlap import matching_pairs
 from framelake.schema import CORNERS
 
 _OF_CLASS = ("source_id", "class_id")
@@ -126,12 +125,11 @@ def _links(boxes: DataFrame, keys: Sequence[str], rule: LinkRule) -> DataFrame:
         F.lit(_STRETCH_FRAMES),
     )
     nodes = boxes.select(*keys, "node", "frame_number", *CORNERS)
-    pairs = overlapping_pairs(
+    pairs = matching_pairs(
         nodes.withColumn("stretch", F.explode(reach)),
         nodes.withColumn("stretch", own),
         [*keys, "stretch"],
+        rule.min_overlap,
     )
-    earlier, later = Box.of("a"), Box.of("b")
     follows = (F.col("b.frame_number") - F.col("a.frame_number")).between(1, rule.max_gap)
-    matches = earlier.intersection(later).area >= rule.min_overlap * earlier.union_area(later)
-    return pairs.filter(follows & matches).selectExpr("a.node AS src", "b.node AS dst")
+    return pairs.filter(follows).selectExpr("a.node AS src", "b.node AS dst")

@@ -1,5 +1,6 @@
 """Sketches and learnt models. Their results are approximate, so no SQL states them."""
 
+import json
 import logging
 
 from pyspark.ml import PipelineModel
@@ -64,7 +65,9 @@ def class_plausibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     plausibility.train(detections).save(work.path("model"))
     model = PipelineModel.load(work.path("model"))
     scored = plausibility.score(work.read("staged_detections"), model)
-    logger.info("On unseen files: %s", plausibility.held_out_accuracy(scored, model, detections))
+    accuracy = plausibility.held_out_accuracy(scored, model, detections)
+    logger.info("On unseen files: %s", accuracy)
+    storage.write_bytes(spark, work.path("accuracy.json"), json.dumps(accuracy._asdict()).encode())
     return scored.select(*STAGED_ORDER, "class_id", "predicted_class_id", "doubtful").distinct()
 
 

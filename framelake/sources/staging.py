@@ -26,6 +26,9 @@ _BLOCK = ["escaped_name", "block"]
 # A comma and the field after it, which may hold commas of its own within quotes.
 _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
+# A line whose last field begins with a quote that is not closed.
+_OPEN_FIELD = r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+
 # Outside quotes, from_csv takes this character for the end of the line.
 _PARSER_LINE_END = chr(0xFFFF)
 
@@ -149,13 +152,14 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     The offset holds for a regular block: one whose records take one line each and follow each
     other without blank lines.
     """
-    filled = F.when(~_is_blank(), F.col("position"))
+    filled, toggle = F.when(~_is_blank(), F.col("position")), _toggles_quoting()
     blocks = lines.groupBy(*_BLOCK, "modified_at").agg(
         F.count(filled).alias("records"),
         F.min(filled).alias("first"),
         F.max(filled).alias("last"),
         F.min_by("value", filled).alias("first_line"),
-        F.sum(_toggles_quoting()).alias("toggles"),
+        F.sum(toggle).alias("toggles"),
+        F.bool_or((toggle == 1) & F.col("value").rlike(_OPEN_FIELD)).alias("spans_lines"),
     )
     so_far = Window.partitionBy("escaped_name").orderBy("block")
     header = _without_line_end(F.first("first_line", ignorenulls=True).over(so_far))
@@ -173,7 +177,8 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         unescape_path(F.col("escaped_name")).alias("file_name"),
         "modified_at",
         "toggles_before",
-        ((toggles > 0) | (F.col("last") - F.col("first") >= records)).alias("irregular"),
+        "spans_lines",
+        (F.col("spans_lines") | (F.col("last") - F.col("first") >= records)).alias("irregular"),
         ((F.col("records_before") == 0) & (records > 0)).alias("has_header"),
         (F.col("records_before") - F.col("first")).alias("line_offset"),
         F.size("header").alias("header_width"),
@@ -185,9 +190,10 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 def _one_record_per_line(lines: DataFrame, blocks: DataFrame, blocks_size: int) -> DataFrame:
     """Rejoin records that span lines and close the gaps of blank lines, in the files with any."""
-    affected = F.bool_or("irregular").over(Window.partitionBy("escaped_name"))
-    starts = blocks.withColumn("affected", affected).filter("affected")
-    starts = broadcast_if_small(starts.select(*_BLOCK, "toggles_before"), blocks_size)
+    in_file = Window.partitionBy("escaped_name")
+    flags = {name: F.bool_or(name).over(in_file) for name in ("irregular", "spans_lines")}
+    starts = blocks.select(*_BLOCK, "toggles_before", *flags).withColumns(flags).filter("irregular")
+    starts = broadcast_if_small(starts, blocks_size)
 
     in_block = Window.partitionBy(_BLOCK).orderBy("position")
     toggle = _toggles_quoting()
@@ -195,8 +201,9 @@ def _one_record_per_line(lines: DataFrame, blocks: DataFrame, blocks_size: int)
         "toggles", F.col("toggles_before") + F.sum(toggle).over(in_block) - toggle
     )
     # A record's first line opens a quote and its last line closes it, so the lines of the n-th
-    # such record in a file come after 2n or 2n + 1 toggles.
-    is_piece = (toggle == 1) | (F.col("toggles") % 2 == 1)
+    # such record in a file come after 2n or 2n + 1 toggles. In a file where no field is left
+    # open, a lone quote is just a character.
+    is_piece = F.col("spans_lines") & ((toggle == 1) | (F.col("toggles") % 2 == 1))
     rejoined = (
         pieces.filter(is_piece)
         .groupBy("escaped_name", "modified_at", F.shiftright("toggles", 1))

@@ -108,6 +108,9 @@ class DetectionTable:
 
     def _save(self, writer: DataFrameWriter) -> None:
         if not self.exists():
+            # Spark would stop reading such files as soon as partition folders stood beside them.
+            if storage.count_children(self.spark, self.location, "[!_.]*"):
+                raise FileExistsError(f"{self.location} holds files but is no table. Compact it.")
             layout = json.dumps({"buckets": self.initial_buckets})
             storage.write_bytes(self.spark, self._layout_file, layout.encode())
         writer = writer.option("maxRecordsPerFile", 2 * ROWS_PER_FILE)

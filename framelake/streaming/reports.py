@@ -3,6 +3,7 @@
 None uses a watermark: rows may be weeks late and an id may return at any time, so no window ever
 closes. Spark's state remembers which ids or frames it has seen. Each micro-batch then carries
 only what is new, and is merged into a :class:`ReportTable` under its batch number, exactly once.
+A report therefore belongs to one progress folder: to start over, take a new location for both.
 """
 
 from collections.abc import Callable, Sequence

@@ -57,14 +57,13 @@ def test_the_two_streams_hand_over_through_staging(run, capsys):
     assert "|person    |26 " in capsys.readouterr().out
 
 
-def test_a_load_names_refused_files_and_honours_an_imported_ledger(run, tmp_path, capsys):
+def test_a_load_names_refused_files_and_honours_an_imported_ledger(run, tmp_path, capsys, caplog):
     files = {"a.csv": csv_bytes([record("a")]), "b.csv": csv_bytes([record("b", class_id=None)])}
     media.fill(tmp_path / "staging", files)
     media.fill(tmp_path, {"ids.txt": b"a\n"})
     run("import-ledger --source ~/ids.txt @ledger")
     assert run("load @staging @table @ledger") == 1
-    output = capsys.readouterr().out
-    assert "removed_by_deduplication=1" in output
-    assert "refused b.csv: 1 valid rows lack class_id" in output
+    assert "removed_by_deduplication=1" in capsys.readouterr().out
+    assert "Refused b.csv: class_id is missing in 1 valid rows." in caplog.messages
     with pytest.raises(SystemExit, match="no detection table"):
         run("report detections_by_class @table")

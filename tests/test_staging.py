@@ -68,3 +68,10 @@ def test_unfinished_output_is_not_read(spark, tmp_path):
     files = dict.fromkeys(["_temporary/0/part-0.csv", ".a.csv.part", "day/_b.csv"], content)
     rows = read_staging(spark, media.fill(tmp_path, files)).rows
     assert values(rows, "file_name") == ["day/_b.csv"]
+
+
+def test_a_lone_quote_within_a_field_swallows_no_lines(spark, tmp_path):
+    content = b'detection_id,class_name,class_id\na,5" nail,1\n\nb,"nut, ""big""",2\nc,2" bolt,3\n'
+    rows = read_staging(spark, media.fill(tmp_path, {"a.csv": content})).rows
+    expected = [(1, '5" nail', 1), (2, 'nut, "big"', 2), (3, '2" bolt', 3)]
+    assert values(rows, "line_no", "class_name", "class_id") == expected

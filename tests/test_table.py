@@ -29,6 +29,12 @@ def test_a_long_video_spreads_over_the_buckets_that_the_table_was_created_with(s
     assert len(list(tmp_path.glob("source_type=video/bucket=*"))) == 3
 
 
+def test_a_folder_of_other_files_is_not_taken_for_a_table(spark, table):
+    detections_of(spark, [record("a")]).write.parquet(table.location)
+    with pytest.raises(FileExistsError, match="no table"):
+        table.append(detections_of(spark, [record("b")]))
+
+
 def test_the_catalog_sees_later_loads_and_does_not_own_the_files(spark, table, database):
     name = register_table(spark, database, table.location)
     assert set(spark.table(name).dtypes) >= set(DETECTION.items())
