@@ -70,7 +70,11 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def plug_in(name: str) -> Any:
     """Build a detector or decoder by calling what ``module:factory`` names."""
     module, _, factory = name.partition(":")
-    return getattr(importlib.import_module(module), factory)()
+    try:
+        build = getattr(importlib.import_module(module), factory)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"{name} is no module:factory ({error})") from error
+    return build()
 
 
 OPTIONS: dict[str, dict[str, Any]] = {

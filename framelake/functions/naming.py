@@ -15,6 +15,8 @@ MEDIA_SUFFIXES = {IMAGE: (".jpg", ".jpeg", ".png"), VIDEO: (".mp4", ".avi", ".mo
 IMAGE_BATCH = "images_batch"
 WINDOW_INFIX = "_window_"
 
+NON_ASCII = r"[^\x00-\x7F]"
+
 # The characters that have the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"

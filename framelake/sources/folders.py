@@ -1,8 +1,9 @@
 """Folders of files on shared storage: listing them, reading them with Spark and filling them.
 
-Spark's file readers pass over names that begin with ``_`` or ``.`` and cannot always open a name
-with a colon. Cameras write both (``_DSC0001.JPG``, ``gate 10:15:00.png``), so such files are
-copied to a mirror folder under escaped names and read from there. All others are read in place.
+Spark's file readers pass over names that begin with ``_`` or ``.``, cannot always open a name with
+a colon, and miss all but ASCII names if Java runs without a UTF-8 locale. Cameras and people write
+such names (``_DSC0001.JPG``, ``jardín 10:15.png``), so those files are copied to a mirror folder
+under escaped names and read from there. All others are read in place.
 """
 
 import io
@@ -21,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from framelake import storage
-from framelake.functions.naming import is_media_file, unescape_path
+from framelake.functions.naming import NON_ASCII, is_media_file, unescape_path
 from framelake.session import ship_package
 
 _LISTING = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_BATCH_ROWS = 10_000
 
 _AWKWARD_NAME = r"(^|/)([_.]|[^/]*:)[^/]*$"
-_ESCAPES = (("%", "%25"), (":", "%3A"), ("(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E"))
+_AWKWARD_CHARACTER = r"[%:]|(?<![^/])[_.]"
 
 # Spark gives a task 32 files at most, which is too little work if the files are small.
 _FILES_PER_TASK = 1000
@@ -80,18 +81,22 @@ def read_folder(
     """
     reader = reader.option("recursiveFileLookup", True)
     name = F.col("_metadata.file_name")
-    in_place = reader.load(folder).filter(~name.startswith("_") & ~name.contains(":"))
-    rows = _with_origin(in_place, folder)
+    is_plain = ~name.startswith("_") & ~name.contains(":")
+    also_awkward = ""
+    if storage.is_ascii_only(spark, folder):
+        is_plain &= ~F.col("_metadata.file_path").rlike(NON_ASCII)
+        also_awkward = f"|{NON_ASCII}"
+    rows = _with_origin(reader.load(folder).filter(is_plain), folder)
 
     listing = list_files(spark, folder, recursive=True).filter(wanted)
-    is_awkward = F.col("file_name").rlike(_AWKWARD_NAME)
+    is_awkward = F.col("file_name").rlike(_AWKWARD_NAME + also_awkward)
     work = F.sum(F.col("size_bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK)
     awkward, tasks = listing.agg(F.count_if(is_awkward), F.ceil(work)).first()
     if awkward or rows.isStreaming:
         mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
         storage.make_folder(spark, mirror)
         if awkward:
-            _copy_to_mirror(listing.filter(is_awkward), mirror)
+            _copy_to_mirror(listing.filter(is_awkward), mirror, _AWKWARD_CHARACTER + also_awkward)
         mirrored = _with_origin(reader.load(mirror), mirror)
         rows = rows.union(mirrored.withColumn("escaped_name", unescape_path(F.col("escaped_name"))))
     if not rows.isStreaming:
@@ -157,24 +162,22 @@ def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _copy_to_mirror(files: DataFrame, mirror: str) -> None:
-    """Copy the listed files that the mirror lacks, under names that Spark will read."""
-    alias = F.col("file_name")
-    for pattern, escaped in _ESCAPES:
-        alias = F.regexp_replace(alias, pattern, escaped)
+def _copy_to_mirror(files: DataFrame, mirror: str, to_escape: str) -> None:
+    """Copy the listed files that the mirror lacks, with some characters of their names escaped."""
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _arrow_location(mirror)
         for batch in batches:
             for file in batch.to_pylist():
-                if not file_system.get_file_info(f"{path}/{file['alias']}").is_file:
+                alias = re.sub(to_escape, lambda m: "%" + m[0].encode().hex("%"), file["file_name"])
+                if not file_system.get_file_info(f"{path}/{alias}").is_file:
                     with open_file(file["location"]) as content:
-                        _write_whole(f"{mirror}/{file['alias']}", content)
-            yield batch.select(["alias"])
+                        _write_whole(f"{mirror}/{alias}", content)
+            yield batch.select(["file_name"])
 
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("location", alias.alias("alias")).repartition(tasks, "alias")
-    spread.mapInArrow(copy, "alias string").write.format("noop").mode("append").save()
+    spread = files.select("file_name", "location").repartition(tasks, "file_name")
+    spread.mapInArrow(copy, "file_name string").write.format("noop").mode("append").save()
 
 
 def _write_whole(location: str, content: BinaryIO) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import storage
-from framelake.functions.naming import batch_name
+from framelake.functions.naming import NON_ASCII, batch_name
 from framelake.schema import DETECTION, ddl
 from framelake.session import scoped_settings
 
@@ -34,7 +34,8 @@ def write_window_batches(detections: DataFrame, folder: str) -> None:
     rows. The windows of video rows without a ``source_id`` are named as for an empty one.
     """
     rows = detections.select(*DETECTION).withColumn("batch_name", _full_name())
-    named = rows.withColumn("batch_name", _folder_name(F.col("batch_name")))
+    ascii_only = storage.is_ascii_only(detections.sparkSession, folder)
+    named = rows.withColumn("batch_name", _folder_name(F.col("batch_name"), ascii_only))
     # Rebalancing gathers each small batch in one task and splits large ones, such as the images.
     arranged = named.hint("rebalance", "batch_name")
     with scoped_settings(detections.sparkSession, _SMALL_TASKS):
@@ -55,9 +56,11 @@ def _full_name() -> Column:
     return batch_name(F.coalesce("source_id", F.lit("")))
 
 
-def _folder_name(name: Column) -> Column:
-    """Shorten a name that no folder can have to its beginning, a digest and a tilde."""
-    stored_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
-    beginning = F.substring(name, 1, _SHORTENED_CHARACTERS)
+def _folder_name(name: Column, ascii_only: bool) -> Column:
+    """Replace a name that no folder can have by its beginning, a digest and a tilde."""
+    fits = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED)) <= _FOLDER_NAME_BYTES
+    if ascii_only:
+        fits &= ~name.rlike(NON_ASCII)
+    beginning = F.regexp_replace(F.substring(name, 1, _SHORTENED_CHARACTERS), NON_ASCII, "-")
     shortened = F.concat(beginning, F.lit("~"), F.sha2(name, 256), F.lit("~"))
-    return F.when(stored_bytes <= _FOLDER_NAME_BYTES, name).otherwise(shortened)
+    return F.when(fits, name).otherwise(shortened)

@@ -84,6 +84,12 @@ def escaped(spark: SparkSession, location: str) -> str:
     return _resolve(spark, qualified(spark, location))[1].toUri().toString()
 
 
+def is_ascii_only(spark: SparkSession, location: str) -> bool:
+    """Tell whether Spark is blind to other names here, as on mounted storage in the C locale."""
+    is_mounted = qualified(spark, location).startswith("file:")
+    return is_mounted and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

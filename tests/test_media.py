@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from framelake import storage
 from framelake.plans.media import decode_phone_photos
 from framelake.sources.dataset import PACKED_FILE
 from framelake.sources.decoders import (
@@ -61,6 +62,14 @@ def test_a_folder_with_an_awkward_name_is_read(spark, tmp_path):
     assert values(read_images(spark, folder + "/").headers(), "source_id") == sorted(names)
 
 
+def test_names_that_java_cannot_see_are_read_through_the_mirror(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "is_ascii_only", lambda *_: True)
+    names = ["a.png", "jardín 50%.png", "写真.png"]
+    images = read_images(spark, media.fill(tmp_path, dict.fromkeys(names, media.png(UPRIGHT))))
+    assert all(map(str.isascii, values(images.items, "location")))
+    assert values(images.headers(), "source_id") == names
+
+
 def test_a_listing_has_every_file(spark, tmp_path):
     folder = media.fill(tmp_path, {"_a": b"1", ".b": b"22", "empty": b"", "sub/c": b"333"})
     top = [(".b", 2), ("_a", 1), ("empty", 0)]
