@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framelake import storage
 from framelake.jobs import detect, end_to_end, load, maintenance
 from framelake.operators import (
     accounting,
@@ -26,7 +27,7 @@ from framelake.sources.catalog import register_table
 from framelake.sources.ledger import Ledger, read_text_ledger
 from framelake.sources.staging import list_staging_files, read_staging
 from framelake.sources.table import MIN_BUCKETS, DetectionTable
-from framelake.sources.window_batches import write_window_batches
+from framelake.sources.window_batches import WindowBatches
 from framelake.streaming import ingest
 from framelake.streaming.runner import wait_for
 
@@ -93,6 +94,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
         "default": MIN_BUCKETS,
         "help": "buckets of a new table; allow one per 100 million rows",
     },
+    "--as-windows": {"action": "store_true", "help": "store window batches at --table"},
     "--detector": {
         "type": plug_in,
         "required": True,
@@ -164,7 +166,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_windows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the table as one batch for the images and one for each video window."""
-    write_window_batches(_existing_table(spark, args.table), args.target)
+    if storage.exists(spark, args.target):
+        raise SystemExit(f"{args.target} exists already.")
+    WindowBatches(spark, args.target).append(_existing_table(spark, args.table))
 
 
 def _import_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -186,7 +190,7 @@ def _watch_staging(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS = {
     "detect": (_detect, _DETECTION),
-    "load": (_load, ("--staging", *_STORES)),
+    "load": (_load, ("--staging", *_STORES, "--as-windows")),
     "register": (_register, ("--database", "--table")),
     "run-all": (_run_all, (*_DETECTION, *_STORES, "--database")),
     "report": (_report, ("name", "--table", *_RESULT)),
@@ -196,7 +200,7 @@ COMMANDS = {
     "export-windows": (_export_windows, ("--table", "--target")),
     "import-ledger": (_import_ledger, ("--source", "--ledger")),
     "watch-media": (_watch_media, (*_DETECTION, *_STREAM)),
-    "watch-staging": (_watch_staging, ("--staging", *_STORES, *_STREAM)),
+    "watch-staging": (_watch_staging, ("--staging", *_STORES, "--as-windows", *_STREAM)),
 }
 
 
@@ -216,8 +220,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return run(spark or build_session(f"framelake {args.command}"), args) or 0
 
 
-def _stores(spark: SparkSession, args: argparse.Namespace) -> tuple[DetectionTable, Ledger]:
-    return DetectionTable(spark, args.table, args.buckets), Ledger(spark, args.ledger)
+def _stores(spark: SparkSession, args: argparse.Namespace) -> tuple[load.Destination, Ledger]:
+    ledger = Ledger(spark, args.ledger)
+    if getattr(args, "as_windows", False):
+        return WindowBatches(spark, args.table), ledger
+    return DetectionTable(spark, args.table, args.buckets), ledger
 
 
 def _existing_table(spark: SparkSession, location: str) -> DataFrame:

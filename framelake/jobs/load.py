@@ -22,11 +22,14 @@ from framelake.schema import DETECTION, RECORD
 from framelake.sources.ledger import Ledger
 from framelake.sources.staging import StagingFiles, read_staging
 from framelake.sources.table import DetectionTable
+from framelake.sources.window_batches import WindowBatches
 
 logger = logging.getLogger(__name__)
 
 FILE_ORDER = ("modified_at", "file_name", "line_no")
 
+Destination = DetectionTable | WindowBatches
+
 
 class UnloadableRows(ValueError):
     """Valid rows lack a frame number, a class or a time. Nothing has been written."""
@@ -55,7 +58,7 @@ class PreparedLoad:
     """The new rows of a load, fixed on shared storage, and the two writes that they await."""
 
     batch: DataFrame
-    table: DetectionTable
+    table: Destination
     ledger: Ledger
     report: LoadReport
 
@@ -75,13 +78,13 @@ class PreparedLoad:
 
 
 def load_folder(
-    staging: str, table: DetectionTable, ledger: Ledger, manifest: DataFrame | None = None
+    staging: str, table: Destination, ledger: Ledger, manifest: DataFrame | None = None
 ) -> LoadReport:
     """Load the new rows of all CSV files in and below the ``staging`` folder."""
     return load_files(read_staging(table.spark, staging, manifest), table, ledger)
 
 
-def load_files(files: StagingFiles, table: DetectionTable, ledger: Ledger) -> LoadReport:
+def load_files(files: StagingFiles, table: Destination, ledger: Ledger) -> LoadReport:
     """Load CSV files, the oldest first. A file with an unloadable row is refused whole."""
     # Storing the parsed rows costs less than parsing them for each of the passes that follow.
     rows = storage.checkpoint(files.rows.select(*FILE_ORDER, *RECORD))
@@ -110,14 +113,14 @@ def load_files(files: StagingFiles, table: DetectionTable, ledger: Ledger) -> Lo
 
 
 def load_rows(
-    staged: DataFrame, order: Sequence[str], table: DetectionTable, ledger: Ledger
+    staged: DataFrame, order: Sequence[str], table: Destination, ledger: Ledger
 ) -> LoadReport:
     """Load parsed rows. Of several with one id, the first valid one in ``order`` counts."""
     return prepare_load(staged, order, table, ledger).commit()
 
 
 def prepare_load(
-    staged: DataFrame, order: Sequence[str], table: DetectionTable, ledger: Ledger
+    staged: DataFrame, order: Sequence[str], table: Destination, ledger: Ledger
 ) -> PreparedLoad:
     """Work out what a load would write, without touching the table or the ledger."""
     return _prepare(staged, order, table, ledger, require_loadable(staged))
@@ -137,7 +140,7 @@ def require_loadable(staged: DataFrame) -> dict[str, int]:
 def _prepare(
     staged: DataFrame,
     order: Sequence[str],
-    table: DetectionTable,
+    table: Destination,
     ledger: Ledger,
     totals: Mapping[str, int],
 ) -> PreparedLoad:

@@ -20,9 +20,10 @@ from framelake.plans.shared_sql import (
 )
 from framelake.plans.workspace import Workspace
 from framelake.schema import FRAME_KEY, VIDEO
-from framelake.sources import catalog, window_batches
+from framelake.sources import catalog
 from framelake.sources.dataset import STAGED_ORDER, read_table
 from framelake.sources.ledger import clean_lines, ledger_ids, read_text_ledger
+from framelake.sources.window_batches import WindowBatches
 from framelake.streaming.replay import deliveries
 
 _ROW_SUMMARY = (*FRAME_KEY, "class_name", "confidence", "window_10s")
@@ -213,9 +214,9 @@ def _declare_then_extend(work: Workspace) -> str:
 
 
 def _through_batches(work: Workspace, rows: DataFrame) -> DataFrame:
-    window_batches.write_window_batches(rows, work.path("batches"))
-    stored = window_batches.read_window_batches(work.spark, work.path("batches"))
-    return stored.select("detection_id", "batch_name", *_ROW_SUMMARY)
+    batches = WindowBatches(work.spark, work.path("batches"))
+    batches.append(rows)
+    return batches.read().select("detection_id", "batch_name", *_ROW_SUMMARY)
 
 
 def _flag_ids(rows: DataFrame, distinct_ids: DataFrame, flag: str) -> DataFrame:

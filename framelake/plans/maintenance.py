@@ -11,7 +11,7 @@ from framelake.schema import CORNERS, FRAME_KEY, SOURCE_KEY, VIDEO
 from framelake.sources.dataset import STAGED_ORDER, read_table
 from framelake.sources.ledger import clean_lines, ledger_ids
 from framelake.sources.table import DetectionTable
-from framelake.sources.window_batches import read_window_batches, write_window_batches
+from framelake.sources.window_batches import WindowBatches
 
 LOADED_COLUMNS = (
     "detection_id",
@@ -151,9 +151,9 @@ FROM detections GROUP BY ALL"""
 def compact_window_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per window, read from the table that the per-window batches were compacted to."""
     work = Workspace(spark, data_dir)
-    write_window_batches(work.read("detections"), work.path("batches"))
-    batches = read_window_batches(spark, work.path("batches"))
-    compacted = maintenance.compact(batches, work.path("compacted")).table.read()
+    batches = WindowBatches(spark, work.path("batches"))
+    batches.append(work.read("detections"))
+    compacted = maintenance.compact(batches.read(), work.path("compacted")).table.read()
     return compacted.groupBy(*SOURCE_KEY, "window_10s").agg(
         F.count("*").alias("total"),
         F.min("detection_id").alias("min_id"),

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python line behind every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop checkpoints that are no longer in use, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

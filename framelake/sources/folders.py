@@ -76,10 +76,11 @@ def read_folder(
     Of the files that Spark would pass over, those whose ``file_name`` meets ``wanted`` are read
     too. A stream must name a lasting ``mirror`` for them, which is brought up to date now.
 
-    Adds to the reader's columns ``file_name``, the same as the cheaper ``escaped_name``,
-    ``location``, ``modified_at`` and ``block``, the byte offset of a row's split.
+    Adds ``file_name``, ``location``, ``modified_at`` and ``block``, the byte offset of a row's
+    split. Readers of many rows per file should take ``escaped_name``, which needs no decoding.
     """
-    reader = reader.option("recursiveFileLookup", True)
+    # By default a stream ignores a file that is a week older than the newest it has seen.
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     name = F.col("_metadata.file_name")
     is_plain = ~name.startswith("_") & ~name.contains(":")
     also_awkward = ""

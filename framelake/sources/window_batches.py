@@ -4,6 +4,8 @@ This layout serves consumers that pick up one window at a time. Its files are ti
 that scans should read the detection table, into which batches can be compacted.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from framelake.functions.naming import NON_ASCII, batch_name
 from framelake.schema import DETECTION, ddl
 from framelake.session import scoped_settings
 
+_SCHEMA = ddl({**DETECTION, "batch_name": "string"})
+
 # File systems allow 255 bytes in a name, and Spark puts "batch_name=" before the batch's.
 _FOLDER_NAME_BYTES = 244
 _SHORTENED_CHARACTERS = 40
@@ -27,40 +31,48 @@ _SMALL_TASKS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_window_batches(detections: DataFrame, folder: str) -> None:
-    """Add rows to their batches, with all their columns, so that a batch can be read alone.
+@dataclass(frozen=True)
+class WindowBatches:
+    """The batches in a folder. A load can write to them in place of the detection table."""
 
-    Videos whose names differ only in space against underscore share batches and keep all their
-    rows. The windows of video rows without a ``source_id`` are named as for an empty one.
-    """
-    rows = detections.select(*DETECTION).withColumn("batch_name", _full_name())
-    ascii_only = storage.is_ascii_only(detections.sparkSession, folder)
-    named = rows.withColumn("batch_name", _folder_name(F.col("batch_name"), ascii_only))
-    # Rebalancing gathers each small batch in one task and splits large ones, such as the images.
-    arranged = named.hint("rebalance", "batch_name")
-    with scoped_settings(detections.sparkSession, _SMALL_TASKS):
-        storage.appender(arranged).partitionBy("batch_name").parquet(folder)
+    spark: SparkSession
+    location: str
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their batches, with all their columns, so that a batch can be read alone.
 
-def read_window_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all batches with the declared types, and the ``batch_name`` each row was found under."""
-    # Left alone, Spark would start one listing task for each batch.
-    tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {_LISTING_TASKS: tasks}):
-        rows = spark.read.schema(ddl({**DETECTION, "batch_name": "string"})).parquet(folder)
-    found = F.col("batch_name")
-    return rows.withColumn("batch_name", F.when(found.endswith("~"), _full_name()).otherwise(found))
+        Videos whose names differ only in space against underscore share batches and keep all
+        their rows. A video row without a ``source_id`` is named as if that were empty.
+        """
+        if storage.count_children(self.spark, self.location, "source_type=*"):
+            raise FileExistsError(f"{self.location} is a detection table.")
+        named = rows.select(*DETECTION, _full_name().alias("batch_name"))
+        placed = named.withColumn("batch_name", self._folder_name(F.col("batch_name")))
+        # Rebalancing gathers a small batch in one task and splits large ones, such as the images.
+        arranged = placed.hint("rebalance", "batch_name")
+        with scoped_settings(self.spark, _SMALL_TASKS):
+            storage.appender(arranged).partitionBy("batch_name").parquet(self.location)
 
+    def read(self) -> DataFrame:
+        """Read all batches with the declared types, and the ``batch_name`` that holds each row."""
+        # Left alone, Spark would start one listing task for each batch.
+        tasks = 4 * self.spark.sparkContext.defaultParallelism
+        with scoped_settings(self.spark, {_LISTING_TASKS: str(tasks)}):
+            rows = storage.read_parquet_or_empty(self.spark, self.location, _SCHEMA)
+        folder = F.col("batch_name")
+        name = F.when(folder.endswith("~"), _full_name()).otherwise(folder)
+        return rows.withColumn("batch_name", name)
 
-def _full_name() -> Column:
-    return batch_name(F.coalesce("source_id", F.lit("")))
+    def _folder_name(self, name: Column) -> Column:
+        """Replace a name that no folder can have by its beginning, a digest and a tilde."""
+        stored_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
+        fits = stored_bytes <= _FOLDER_NAME_BYTES
+        if storage.is_ascii_only(self.spark, self.location):
+            fits &= ~name.rlike(NON_ASCII)
+        beginning = F.regexp_replace(F.substring(name, 1, _SHORTENED_CHARACTERS), NON_ASCII, "-")
+        shortened = F.concat(beginning, F.lit("~"), F.sha2(name, 256), F.lit("~"))
+        return F.when(fits, name).otherwise(shortened)
 
 
-def _folder_name(name: Column, ascii_only: bool) -> Column:
-    """Replace a name that no folder can have by its beginning, a digest and a tilde."""
-    fits = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED)) <= _FOLDER_NAME_BYTES
-    if ascii_only:
-        fits &= ~name.rlike(NON_ASCII)
-    beginning = F.regexp_replace(F.substring(name, 1, _SHORTENED_CHARACTERS), NON_ASCII, "-")
-    shortened = F.concat(beginning, F.lit("~"), F.sha2(name, 256), F.lit("~"))
-    return F.when(fits, name).otherwise(shortened)
+def _full_name() -> Column:
+    return batch_name(F.coalesce("source_id", F.lit("")))

@@ -1,7 +1,8 @@
 """Detection and the load, driven by arriving files.
 
-Spark remembers which files it has seen, by name, so every delivery needs new names. Files whose
-names Spark passes over (see :mod:`framelake.sources.folders`) are picked up whenever a run starts.
+Spark reads each file once and remembers it by name, so files must arrive complete, as by a rename,
+and under new names. Those whose names Spark passes over (see :mod:`framelake.sources.folders`) are
+picked up whenever a run starts.
 """
 
 from collections.abc import Callable
@@ -13,20 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from framelake import storage
 from framelake.detectors import Detector
 from framelake.jobs.detect import detect_records
-from framelake.jobs.load import load_files
+from framelake.jobs.load import Destination, load_files
 from framelake.sources.decoders import VideoDecoder
 from framelake.sources.frames import FrameSource
 from framelake.sources.images import image_frames, stream_images
 from framelake.sources.ledger import Ledger
 from framelake.sources.staging import parse_lines, stream_staging_lines, write_staging
-from framelake.sources.table import DetectionTable
 from framelake.sources.videos import stream_videos, video_frames
 from framelake.streaming.runner import start
 
 
 def start_load(
     staging: str,
-    table: DetectionTable,
+    table: Destination,
     ledger: Ledger,
     progress: str,
     every: str | None = None,

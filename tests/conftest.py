@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Tiny jobs are over before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Lets the sessions of concurrent queries share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

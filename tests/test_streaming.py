@@ -1,5 +1,8 @@
 """Streams keep their results current, and neither lose nor double anything after a failure."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from framelake.detectors.foreground import ForegroundDetector
@@ -114,15 +117,17 @@ def test_a_late_frame_joins_two_intervals_in_a_running_stream(spark, tmp_path, d
 
 
 def test_the_load_reports_refusals_and_resumes(spark, tmp_path, table, ledger, monkeypatch):
-    def run(files):
+    def run(files, modified=None):
         inbox = media.fill(tmp_path / "inbox", files)
+        for name in files if modified else []:
+            os.utime(f"{inbox}/{name}", (0, modified.timestamp()))
         wait_for([ingest.start_load(inbox, table, ledger, str(tmp_path / "progress"))])
 
     fail_once_after(monkeypatch, type(table), "append")
     with pytest.raises(Exception, match="lights out"):
         run({"1.csv": csv_bytes([record("a")]), "2.csv": csv_bytes([record("b", class_id=None)])})
     assert ledger.read().isEmpty()
-    run({"3.csv": csv_bytes([record("a"), record("c")])})
+    run({"3.csv": csv_bytes([record("a"), record("c")])}, modified=datetime(2001, 1, 1))
     assert values(table.read(), "detection_id") == ["a", "c"]
     assert values(ledger.read(), "detection_id") == ["a", "c"]
     refused = spark.read.parquet(str(tmp_path / "progress/refused"))

@@ -10,8 +10,16 @@ from framelake.schema import DETECTION
 from framelake.sources.catalog import register_table
 from framelake.sources.dataset import STAGED_ORDER, read_table
 from framelake.sources.table import DetectionTable
-from framelake.sources.window_batches import read_window_batches, write_window_batches
-from tests.support.rows import assert_same_rows, detections_of, record, staged_of, stored, values
+from framelake.sources.window_batches import WindowBatches
+from tests.support.rows import (
+    arrow_table,
+    assert_same_rows,
+    detections_of,
+    record,
+    staged_of,
+    stored,
+    values,
+)
 
 
 @pytest.fixture
@@ -54,7 +62,7 @@ def test_a_name_that_points_elsewhere_is_refused(spark, tmp_path, database):
 def test_a_window_batch_can_be_read_alone(spark, tmp_path):
     rows = [record(name, source_id=name) for name in ("a b.mp4", "a_b.mp4")]
     rows += [record("later", window_10s=4), record("photo", source_type="image")]
-    write_window_batches(detections_of(spark, rows), str(tmp_path))
+    WindowBatches(spark, str(tmp_path)).append(detections_of(spark, rows))
     batches = {folder.name: pq.read_table(folder) for folder in tmp_path.glob("batch_name=*")}
     assert {name: batch.num_rows for name, batch in batches.items()} == {
         "batch_name=a_b.mp4_window_0": 2,
@@ -65,9 +73,9 @@ def test_a_window_batch_can_be_read_alone(spark, tmp_path):
 
 
 def test_compaction_keeps_every_value_in_few_sorted_files(spark, awkward_dir, tmp_path):
-    write_window_batches(read_table(spark, awkward_dir, "detections"), str(tmp_path / "batches"))
-    batches = read_window_batches(spark, str(tmp_path / "batches"))
-    outcome = maintenance.compact(batches, str(tmp_path / "table"))
+    batches = WindowBatches(spark, str(tmp_path / "batches"))
+    batches.append(read_table(spark, awkward_dir, "detections"))
+    outcome = maintenance.compact(batches.read(), str(tmp_path / "table"))
     assert_same_rows(outcome.table.read(), stored(awkward_dir, "detections"))
     files = list((tmp_path / "table").rglob("*.parquet"))
     assert outcome.files_before == len(list((tmp_path / "batches").rglob("*.parquet")))
@@ -77,6 +85,15 @@ def test_compaction_keeps_every_value_in_few_sorted_files(spark, awkward_dir, tm
         assert rows == sorted(rows, key=lambda row: tuple(row.values()))
 
 
+def test_loose_files_with_wider_integers_can_be_compacted(spark, tmp_path):
+    wide = {name: "bigint" if kind == "int" else kind for name, kind in DETECTION.items()}
+    (tmp_path / "loose").mkdir()
+    for name in ("a", "b"):
+        pq.write_table(arrow_table([record(name, dom_r=7)], wide), tmp_path / "loose" / name)
+    outcome = maintenance.compact(spark.read.parquet(f"{tmp_path}/loose"), f"{tmp_path}/table")
+    assert values(outcome.table.read(), "detection_id", "dom_r") == [("a", 7), ("b", 7)]
+
+
 def test_a_rewrite_that_lost_rows_does_not_take_over(spark, awkward_dir, tmp_path, monkeypatch):
     def lossy_write(table, rows, row_count):
         table.append(rows.limit(1))
