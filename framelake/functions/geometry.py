@@ -22,9 +22,8 @@ class Box(NamedTuple):
     y_max: Column
 
     @classmethod
-    def of(cls, struct: str | None = None) -> "Box":
-        """Take the corner columns of the row, or the corner fields of a struct column."""
-        prefix = f"{struct}." if struct else ""
+    def of(cls, prefix: str = "") -> "Box":
+        """Take the corner columns whose names follow a prefix, such as ``a.`` for a struct's."""
         return cls(*(F.col(prefix + corner) for corner in CORNERS))
 
     @property
@@ -47,6 +46,13 @@ class Box(NamedTuple):
     def center_y(self) -> Column:
         return (self.y_min + self.y_max) / 2
 
+    def shrunk(self, inset: float) -> "Box":
+        """Move each edge inwards by a fraction of the box's extent."""
+        if not inset:
+            return self
+        dx, dy = inset * self.width, inset * self.height
+        return Box(self.x_min + dx, self.y_min + dy, self.x_max - dx, self.y_max - dy)
+
     def overlaps(self, other: "Box") -> Column:
         """Tell whether two upright boxes share a positive area. Touching edges do not count."""
         across = (self.x_min < other.x_max) & (other.x_min < self.x_max)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from framelake.functions.geometry import Box
 from framelake.operators.joins import measured_side
-from framelake.schema import CORNERS
 
 DIRECT_LIMIT = 1024
 
@@ -23,29 +22,37 @@ _CELL = ("cell_x", "cell_y")
 
 
 def overlapping_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], direct_limit: int = DIRECT_LIMIT
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    inset: float = 0.0,
+    direct_limit: int = DIRECT_LIMIT,
 ) -> DataFrame:
     """Pair the upright boxes that have equal ``keys`` and share a positive area.
 
-    Returns the keys, and the other columns of each side as the structs ``a`` and ``b``. Collapse
-    identical boxes beforehand, since each copy would get its own pairs.
+    With an ``inset``, that fraction of a right box is disregarded on each of its sides. Returns
+    the keys, and the other columns of each side as the structs ``a`` and ``b``. Collapse identical
+    boxes beforehand, on one side at least, since each copy gets its own pairs.
     """
     keys = list(keys)
-    a, b = _packed(left, keys, "a"), _packed(right, keys, "b")
-    overlap = Box.of("a").overlaps(Box.of("b"))
-    boxes = left.select(*keys, *CORNERS).union(right.select(*keys, *CORNERS))
+    a, b = _prefixed(left, keys, "a"), _prefixed(right, keys, "b")
+    box_a, box_b = Box.of("a_"), Box.of("b_").shrunk(inset)
+    overlap = box_a.overlaps(box_b)
+    pair = [*keys, _packed(left, keys, "a"), _packed(right, keys, "b")]
+    boxes = a.select(*keys, *_sides(box_a)).union(b.select(*keys, *_sides(box_b)))
     crowded, totals = measured_side(_crowded_groups(boxes, keys, direct_limit))
     if not totals["rows"]:
-        return a.join(b, keys).filter(overlap)
+        return a.join(b, keys).filter(overlap).select(pair)
 
     grids, _ = measured_side(_grids(boxes.join(crowded, keys, "left_semi"), keys))
-    a, b = _in_cells(a.join(grids, keys, "left"), "a"), _in_cells(b.join(grids, keys, "left"), "b")
-    candidates = _salted_join(a, b.drop("cell_width", "cell_height"), [*keys, *_CELL], direct_limit)
+    a = _in_cells(a.join(grids, keys, "left"), box_a)
+    b = _in_cells(b.join(grids, keys, "left"), box_b).drop("cell_width", "cell_height")
+    candidates = _salted_join(a, b, [*keys, *_CELL], direct_limit)
     # Boxes can meet in several cells. The one with the corner of their overlap reports them.
-    shared = Box.of("a").intersection(Box.of("b"))
+    shared = box_a.intersection(box_b)
     in_column = F.col("cell_x") == _cell_index(shared.x_min, "cell_width")
     in_row = F.col("cell_y") == _cell_index(shared.y_min, "cell_height")
-    return candidates.filter(overlap & in_column & in_row).select(*keys, "a", "b")
+    return candidates.filter(overlap & in_column & in_row).select(pair)
 
 
 def matching_pairs(
@@ -53,22 +60,27 @@ def matching_pairs(
 ) -> DataFrame:
     """Pair the boxes that share at least ``min_overlap`` of their union, or more if ``strict``.
 
-    Such a partner reaches well into a box, so only the box's core goes into the join. In a crowded
+    Such a partner reaches well into a box, so only the box's core has to be searched. In a crowded
     frame that leaves far fewer boxes to compare.
     """
-    box, inset = Box.of(), 0.9 * min(min_overlap, 0.5)
-    dx, dy = inset * box.width, inset * box.height
-    core = Box(box.x_min + dx, box.y_min + dy, box.x_max - dx, box.y_max - dy)
-    whole = F.struct(*(name for name in right.columns if name not in keys)).alias("whole")
-    cores = right.select(*keys, whole, *(side.alias(name) for side, name in zip(core, CORNERS)))
-    pairs = overlapping_pairs(left, cores, keys).withColumn("b", F.col("b.whole"))
-    a, b = Box.of("a"), Box.of("b")
+    pairs = overlapping_pairs(left, right, keys, inset=0.9 * min(min_overlap, 0.5))
+    a, b = Box.of("a."), Box.of("b.")
     shared, needed = a.intersection(b).area, min_overlap * a.union_area(b)
     return pairs.filter(shared > needed if strict else shared >= needed)
 
 
-def _packed(boxes: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return boxes.select(*keys, F.struct(*(c for c in boxes.columns if c not in keys)).alias(name))
+def _prefixed(boxes: DataFrame, keys: list[str], side: str) -> DataFrame:
+    return boxes.toDF(*(name if name in keys else f"{side}_{name}" for name in boxes.columns))
+
+
+def _packed(boxes: DataFrame, keys: list[str], side: str) -> Column:
+    """Gather a side's columns after the join. Spark sees through this, and compares flat ones."""
+    fields = ", ".join(f"{side}_{name} AS {name}" for name in boxes.columns if name not in keys)
+    return F.expr(f"struct({fields}) AS {side}")
+
+
+def _sides(box: Box) -> tuple[Column, Column]:
+    return box.width.alias("width"), box.height.alias("height")
 
 
 def _crowded_groups(boxes: DataFrame, keys: list[str], limit: int) -> DataFrame:
@@ -87,10 +99,9 @@ def _grids(boxes: DataFrame, keys: list[str]) -> DataFrame:
     With the root mean square of the box sides, a box covers at most nine cells on average, even
     if a few boxes are far larger than the rest.
     """
-    box = Box.of()
     return boxes.groupBy(keys).agg(
-        F.sqrt(F.avg(box.width**2)).alias("cell_width"),
-        F.sqrt(F.avg(box.height**2)).alias("cell_height"),
+        F.expr("sqrt(avg(width * width)) AS cell_width"),
+        F.expr("sqrt(avg(height * height)) AS cell_height"),
     )
 
 
@@ -99,8 +110,7 @@ def _cell_index(coordinate: Column, cell_size: str) -> Column:
     return F.coalesce(F.floor(F.try_divide(coordinate, cell_size)), F.lit(0))
 
 
-def _in_cells(boxes: DataFrame, name: str) -> DataFrame:
-    box = Box.of(name)
+def _in_cells(boxes: DataFrame, box: Box) -> DataFrame:
     across = F.sequence(_cell_index(box.x_min, "cell_width"), _cell_index(box.x_max, "cell_width"))
     down = F.sequence(_cell_index(box.y_min, "cell_height"), _cell_index(box.y_max, "cell_height"))
     return boxes.withColumn("cell_x", F.explode(across)).withColumn("cell_y", F.explode(down))
@@ -124,7 +134,7 @@ def _salted_join(a: DataFrame, b: DataFrame, cell: list[str], limit: int) -> Dat
         counted = boxes.join(full, cell, "left").fillna(1, ["slices_a", "slices_b"])
         return (
             counted.filter(F.col(f"slices_{other}") > 0)
-            .withColumn(f"slice_{own}", F.pmod(F.xxhash64(own), f"slices_{own}") + 1)
+            .withColumn(f"slice_{own}", F.pmod(F.xxhash64(*boxes.columns), f"slices_{own}") + 1)
             .withColumn(f"slice_{other}", F.explode(F.sequence(F.lit(1), f"slices_{other}")))
             .drop("slices_a", "slices_b")
             .repartition(tasks, *salted_cell)

@@ -49,10 +49,10 @@ def person_object_overlaps(detections: DataFrame) -> DataFrame:
     rows = detections.filter(F.col("source_id").isNotNull() & ~is_person())
     objects = rows.select(*_PLACE, "detection_id", "class_name")
     pairs = overlapping_pairs(objects, storage.checkpoint(_persons(detections)), _FRAME)
-    shared = Box.of("a").intersection(Box.of("b")).area
+    shared = Box.of("a.").intersection(Box.of("b.")).area
     attached = pairs.groupBy(*_FRAME, "a.detection_id", "a.class_name").agg(
         F.min(F.struct(-shared, "b.person_id"))["person_id"].alias("person_id"),
-        F.max(F.try_divide(shared, Box.of("a").area)).alias("covered"),
+        F.max(F.try_divide(shared, Box.of("a.").area)).alias("covered"),
         F.sum("b.copies").alias("persons"),
     )
     return attached.select(

@@ -4,7 +4,7 @@ One recording may hold a large part of the table, so rows are first reduced by f
 which spreads it over the cluster, and only those counts are brought together by video.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framelake.functions.timing import round_down
@@ -17,6 +17,7 @@ from framelake.schema import CORNERS, SOURCE_KEY, WINDOW_KEY
 PRESENCE_GAP = 30
 
 _SERIES_CHUNK_WINDOWS = 4096
+_MASK_FRAMES = 64
 
 
 def video_summary(detections: DataFrame) -> DataFrame:
@@ -36,12 +37,15 @@ def video_summary(detections: DataFrame) -> DataFrame:
         F.max("last_sec").alias("last_sec"),
         F.min(lead)["class_name"].alias("top_class"),
     )
-    extent = videos.groupBy("source_id").agg(
-        F.count_distinct("frame_number").alias("frames"),
-        F.count_distinct("window_10s").alias("windows"),
+    frames = (
+        videos.groupBy("source_id", round_down(F.col("frame_number"), _MASK_FRAMES))
+        .agg(_distinct_frames().alias("frames"))
+        .groupBy("source_id")
+        .agg(F.sum("frames").alias("frames"))
     )
+    windows = videos.groupBy("source_id").agg(F.count_distinct("window_10s").alias("windows"))
     counts = ("total", "persons", "frames", "windows", "classes")
-    summary = content.join(extent, "source_id")
+    summary = content.join(frames, "source_id").join(windows, "source_id")
     return summary.select("source_id", *counts, "first_sec", "last_sec", "top_class")
 
 
@@ -116,13 +120,13 @@ def presence_intervals(detections: DataFrame, max_gap: int = PRESENCE_GAP) -> Da
     keys = ["source_id", "class_name"]
     sightings = detections.filter(is_named_video() & F.col("class_name").isNotNull())
     # Frames within so short a stretch are always in one interval, and can be merged unsorted.
-    stretch = round_down(F.col("frame_number"), max_gap + 1).alias("stretch")
+    stretch = round_down(F.col("frame_number"), min(max_gap + 1, _MASK_FRAMES)).alias("stretch")
     spans = sightings.groupBy(*keys, stretch).agg(
         F.min("frame_number").alias("first_frame"),
         F.max("frame_number").alias("last_frame"),
         F.min("timestamp_sec").alias("start_sec"),
         F.max("timestamp_sec").alias("end_sec"),
-        F.count_distinct("frame_number").alias("frames"),
+        _distinct_frames().alias("frames"),
         F.count("*").alias("total"),
     )
     measures = {"start_sec": F.min, "end_sec": F.max, "frames": F.sum, "total": F.sum}
@@ -151,3 +155,8 @@ def detection_yield(frames: DataFrame) -> DataFrame:
     runs = merge_spans(empty, SOURCE_KEY, 1, {"frames": F.sum})
     longest = runs.groupBy(*SOURCE_KEY).agg(F.max("frames").alias("longest_empty_run"))
     return files.join(longest, list(SOURCE_KEY), "left").fillna({"longest_empty_run": 0})
+
+
+def _distinct_frames() -> Column:
+    """Count the frames of a group that spans at most 64, by shuffling one word and not each."""
+    return F.expr(f"bit_count(bit_or(shiftleft(1L, int(pmod(frame_number, {_MASK_FRAMES})))))")

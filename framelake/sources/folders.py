@@ -32,8 +32,10 @@ _AWKWARD_NAME = r"(^|/)([_.]|[^/]*:)[^/]*$"
 _AWKWARD_CHARACTER = r"[%:]|(?<![^/])[_.]"
 
 # Spark gives a task 32 files at most, which is too little work if the files are small.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 _FILES_PER_TASK = 1000
 _BYTES_PER_TASK = 64 * 2**20
+_SMALL_FILE_BYTES = 2**20
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -92,7 +94,9 @@ def read_folder(
     listing = list_files(spark, folder, recursive=True).filter(wanted)
     is_awkward = F.col("file_name").rlike(_AWKWARD_NAME + also_awkward)
     work = F.sum(F.col("size_bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK)
-    awkward, tasks = listing.agg(F.count_if(is_awkward), F.ceil(work)).first()
+    # Merging partitions would put the largest files together, so it is done only if all are small.
+    merged_tasks = F.when(F.max("size_bytes") <= _SMALL_FILE_BYTES, F.ceil(work))
+    awkward, tasks = listing.agg(F.count_if(is_awkward), merged_tasks).first()
     if awkward or rows.isStreaming:
         mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
         storage.make_folder(spark, mirror)
@@ -100,8 +104,8 @@ def read_folder(
             _copy_to_mirror(listing.filter(is_awkward), mirror, _AWKWARD_CHARACTER + also_awkward)
         mirrored = _with_origin(reader.load(mirror), mirror)
         rows = rows.union(mirrored.withColumn("escaped_name", unescape_path(F.col("escaped_name"))))
-    if not rows.isStreaming:
-        rows = rows.coalesce(max(tasks or 0, spark.sparkContext.defaultParallelism))
+    if tasks and not rows.isStreaming:
+        rows = rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
     return rows.withColumn("file_name", unescape_path(F.col("escaped_name")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from framelake.session import scoped_settings
+from framelake.sources.folders import SMALL_FILE_SETTINGS
 
 # State here never expires, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -29,7 +30,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with scoped_settings(stream.sparkSession, STATE_SETTINGS):
+    with scoped_settings(stream.sparkSession, STATE_SETTINGS | SMALL_FILE_SETTINGS):
         return writer.option("checkpointLocation", f"{progress}/stream").start()
 
 
