@@ -20,7 +20,7 @@ from framelake.operators.cleaning import first_valid_rows, valid_rows
 from framelake.operators.joins import broadcast_if_small, row_bytes
 from framelake.schema import DETECTION, RECORD
 from framelake.sources.ledger import Ledger
-from framelake.sources.staging import StagingFiles, read_staging
+from framelake.sources.staging import StagingFiles, list_staging_files, read_staging
 from framelake.sources.table import DetectionTable
 from framelake.sources.window_batches import WindowBatches
 
@@ -80,7 +80,13 @@ class PreparedLoad:
 def load_folder(
     staging: str, table: Destination, ledger: Ledger, manifest: DataFrame | None = None
 ) -> LoadReport:
-    """Load the new rows of all CSV files in and below the ``staging`` folder."""
+    """Load the new rows of all CSV files in and below the ``staging`` folder.
+
+    A ``manifest`` of ``file_name`` and ``modified_at`` overrides the files' own times.
+    """
+    if manifest is None:
+        # A file that is read through the mirror would otherwise take the time of its copy.
+        manifest = list_staging_files(table.spark, staging).hint("merge")
     return load_files(read_staging(table.spark, staging, manifest), table, ledger)
 
 

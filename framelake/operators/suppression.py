@@ -42,14 +42,15 @@ def suppress_duplicates(
     nobody = F.lit(None).cast("string").alias("suppressed_by")
     verdicts = [detections.filter(~in_a_frame).select("detection_id", nobody)]
     undecided = detections.filter(in_a_frame).select(*_FRAME, *_RANKED_BY, *CORNERS)
-    while (cuts := _head_cuts(undecided, head_boxes)) is not None:
-        beyond_head = F.coalesce(_rank() > F.col("cut"), F.lit(False))
-        marked = undecided.join(cuts, _FRAME, "left")
-        head = storage.checkpoint(_decide(marked.filter(~beyond_head).drop("cut"), max_overlap))
-        rest = marked.filter(beyond_head).drop("cut")
-        winners = head.filter(F.col("suppressed_by").isNull()).join(cuts, _FRAME, "left_semi")
+    while (cuts := _head_cuts(undecided, head_boxes, seed=len(verdicts))) is not None:
+        ordinary = _decide(undecided.join(cuts, _FRAME, "left_anti"), max_overlap)
+        oversized = storage.checkpoint(undecided.join(cuts, _FRAME))
+        in_head = _rank() <= F.col("cut")
+        head = storage.checkpoint(_decide(oversized.filter(in_head).drop("cut"), max_overlap))
+        rest = oversized.filter(~in_head).drop("cut")
+        winners = head.filter(F.col("suppressed_by").isNull())
         beaten = storage.checkpoint(_beaten(rest, winners, max_overlap))
-        verdicts += [head.select(*_VERDICT), beaten]
+        verdicts += [ordinary.select(*_VERDICT), head.select(*_VERDICT), beaten]
         undecided = storage.checkpoint(rest.join(beaten, "detection_id", "left_anti"))
     verdicts.append(_decide(undecided, max_overlap).select(*_VERDICT))
     kept = F.col("suppressed_by").isNull().alias("kept")
@@ -62,12 +63,12 @@ def _rank(prefix: str = "") -> Column:
     return F.struct(doubt, F.col(f"{prefix}detection_id").alias("id"))
 
 
-def _head_cuts(boxes: DataFrame, head_boxes: int) -> DataFrame | None:
+def _head_cuts(boxes: DataFrame, head_boxes: int, seed: int) -> DataFrame | None:
     """Find for each oversized frame the rank at which its head ends; None if there is no such.
 
     Any cut gives the same result, so a sample of the boxes is enough to choose one.
     """
-    sample = boxes.filter(F.xxhash64("detection_id") % _SAMPLE_STRIDE == 0)
+    sample = boxes.sample(1 / _SAMPLE_STRIDE, seed=seed)
     place = F.row_number().over(Window.partitionBy(_FRAME).orderBy("cut"))
     ranked = sample.select(*_FRAME, _rank().alias("cut")).withColumn("place", place)
     last_of_head = ranked.filter(F.col("place") == max(1, head_boxes // _SAMPLE_STRIDE))

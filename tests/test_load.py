@@ -78,7 +78,7 @@ def test_an_unloadable_row_stops_the_load_before_any_write(table, ledger, tmp_pa
 def test_files_load_oldest_first_and_faulty_ones_are_refused_whole(table, ledger, tmp_path):
     files = {
         "oldest.csv": csv_bytes([record("a", confidence=0.1), record("b", class_id=None)]),
-        "older.csv": csv_bytes([record("a", confidence=0.2), record(None, class_id=None)]),
+        "older 10:15.csv": csv_bytes([record("a", confidence=0.2), record(None, class_id=None)]),
         "newest.csv": csv_bytes([record("a", confidence=0.3)]),
     }
     folder = media.fill(tmp_path / "staging", files)

@@ -1,4 +1,4 @@
-"""Writing and reading staging CSV."""
+"""Writing and reading staging CSV. All lines, malformed ones too, are made up for the tests."""
 
 import pytest
 
