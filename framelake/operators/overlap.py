@@ -8,10 +8,12 @@ no pair is lost.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framelake import storage
 from framelake.functions.geometry import Box
 from framelake.operators.joins import measured_side
 
@@ -69,6 +71,47 @@ def matching_pairs(
     return pairs.filter(shared > needed if strict else shared >= needed)
 
 
+def touching_links(
+    boxes: DataFrame, keys: Sequence[str], direct_limit: int = DIRECT_LIMIT
+) -> DataFrame:
+    """Return ``src`` and ``dst`` nodes that connect the boxes just as all their overlaps would.
+
+    In a crowded group, the boxes around a common point form a pile. Each is linked to the pile's
+    leader, and only those on its outline can touch anything that the others do not. However high
+    the piles grow, few boxes enter the join.
+    """
+    keys = list(keys)
+    crowded, totals = measured_side(_crowded_groups(boxes, keys, direct_limit))
+    links = storage.empty(boxes.sparkSession, "src bigint, dst bigint")
+    if totals["rows"]:
+        piled = storage.checkpoint(_in_piles(boxes.join(crowded, keys, "left_semi"), keys))
+        links = piled.filter("node != leader").selectExpr("node AS src", "leader AS dst")
+        outlines = piled.filter("on_outline").select(boxes.columns)
+        boxes = boxes.join(crowded, keys, "left_anti").unionByName(outlines)
+    pairs = overlapping_pairs(boxes, boxes, keys, direct_limit=direct_limit)
+    return links.union(pairs.filter("a.node < b.node").select("a.node", "b.node"))
+
+
+def _in_piles(boxes: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each box's pile ``leader``, and whether it is ``on_outline`` of that pile."""
+
+    def inner_point(start: Column, extent: Column) -> Column:
+        step = F.pow(2.0, F.floor(F.log2(0.99 * extent)))
+        return (F.floor(start / step) + 1) * step
+
+    box = Box.of()
+    point = (inner_point(box.x_min, box.width), inner_point(box.y_min, box.height))
+    # Node ids are unique, so their high bits cut a pile into parts of a million boxes at most.
+    piles = boxes.withColumn("pile", F.struct(*point, F.shiftright("node", 20)))
+    pile = Window.partitionBy(*keys, "pile")
+    on_outline = F.lit(False)
+    for across, down in product((-box.x_min, box.x_max), (-box.y_min, box.y_max)):
+        outermost_first = pile.orderBy(across.desc(), down.desc(), "node")
+        covered_to = F.max(down).over(outermost_first.rowsBetween(Window.unboundedPreceding, -1))
+        on_outline |= covered_to.isNull() | (down > covered_to)
+    return piles.withColumns({"leader": F.min("node").over(pile), "on_outline": on_outline})
+
+
 def _prefixed(boxes: DataFrame, keys: list[str], side: str) -> DataFrame:
     return boxes.toDF(*(name if name in keys else f"{side}_{name}" for name in boxes.columns))
 

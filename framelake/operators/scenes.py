@@ -7,7 +7,7 @@ from framelake import storage
 from framelake.functions.geometry import Box
 from framelake.functions.validity import is_person
 from framelake.operators.components import connected_components, with_node_ids
-from framelake.operators.overlap import overlapping_pairs
+from framelake.operators.overlap import overlapping_pairs, touching_links
 from framelake.operators.reports import count_by
 from framelake.schema import CORNERS, FRAME_KEY
 
@@ -63,9 +63,7 @@ def person_object_overlaps(detections: DataFrame) -> DataFrame:
 def crowd_groups(detections: DataFrame, min_persons: int = 3) -> DataFrame:
     """Find the groups of people whose boxes touch, directly or through others, in each frame."""
     persons = with_node_ids(_persons(detections))
-    boxes = persons.select(*_PLACE, "node")
-    touching = overlapping_pairs(boxes, boxes, _FRAME).filter("a.node < b.node")
-    groups = connected_components(touching.selectExpr("a.node AS src", "b.node AS dst"))
+    groups = connected_components(touching_links(persons.select(*_PLACE, "node"), _FRAME))
     return (
         persons.join(groups, "node")
         .groupBy(*FRAME_KEY, "component")

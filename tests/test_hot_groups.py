@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from framelake.detectors.greedy import KEPT, suppressors
 from framelake.operators import joins
 from framelake.operators.components import connected_components
-from framelake.operators.overlap import overlapping_pairs
+from framelake.operators.overlap import overlapping_pairs, touching_links
 from framelake.operators.scenes import crowd_groups
 from framelake.operators.selection import exact_median
 from framelake.operators.spans import merge_spans
@@ -98,6 +98,25 @@ def test_a_queue_of_thousands_in_one_frame_is_one_group(spark):
     assert values(groups, "group_id", "persons", "x_max", "y_max") == [("0000", 3000, 27001, 20)]
 
 
+def test_piles_are_connected_by_far_fewer_links_than_they_have_overlaps(spark):
+    rng = random.Random(11)
+    boxes = []
+    for node in range(1500):
+        # Piles 40 apart touch only through their very widest boxes, and those 41 apart never.
+        x, y = rng.choices([0, 40, 81], k=2)
+        left, up, right, down = (rng.uniform(17, 20.025) for _ in CORNERS)
+        boxes.append(record("any", (x - left, y - up, x + right, y + down), node=node))
+    columns = {"frame_number": "bigint", "node": "bigint", **dict.fromkeys(CORNERS, "double")}
+    links = touching_links(frame_of(spark, boxes, columns), ["frame_number"], direct_limit=500)
+
+    found = brute_force.grouped(connected_components(links).collect(), "component").values()
+    expected = brute_force.connected(boxes, lambda a, b: brute_force.shared_area(a, b) > 0)
+    members = [{frozenset(box["node"] for box in group) for group in g} for g in (found, expected)]
+    assert 1 < len(expected) < 9
+    assert members[0] == members[1]
+    assert links.count() < 5 * len(boxes)
+
+
 def test_an_oversized_frame_is_suppressed_head_by_head(spark):
     rows = list(scattered_boxes(900, 40))
     result = suppress_duplicates(detections_of(spark, rows), head_boxes=160)
