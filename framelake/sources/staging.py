@@ -30,6 +30,9 @@ _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 # A line whose last field begins with a quote that is not closed.
 _OPEN_FIELD = r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
+# Quotes are doubled. Without the second option the parser would drop NUL within quotes.
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Outside quotes, from_csv takes this character for the end of the line.
 _PARSER_LINE_END = chr(0xFFFF)
 
@@ -112,7 +115,7 @@ def parse_lines(
         layouts = blocks.drop("modified_at").join(times, "file_name", "left")
     line = _without_line_end(F.col("value"))
     schema = ddl({name: _PARSED_AS.get(kind, kind) for name, kind in RECORD.items()})
-    record = F.from_csv(_in_record_order(line), schema, {"escape": '"'})
+    record = F.from_csv(_in_record_order(line), schema, _PARSER_OPTIONS)
     origin = ("file_name", "modified_at", "line_no", "is_short")
     rows = (
         lines.drop("modified_at")

@@ -1,11 +1,14 @@
 """Writing and reading staging CSV. All lines, malformed ones too, are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from framelake.schema import RECORD
 from framelake.sources.staging import read_staging, write_staging
 from tests.support import brute_force, media
-from tests.support.rows import assert_same_rows, csv_bytes, detections_of, record, values
+from tests.support.rows import assert_same_rows, csv_bytes, detections_of, dicts, record, values
 
 
 @pytest.mark.parametrize("block_bytes", [301, 4096])
@@ -20,6 +23,33 @@ def test_a_file_that_spans_many_blocks_keeps_its_lines(spark, tmp_path, block_by
     assert_same_rows(result, expected, ignore=["modified_at"])
 
 
+def hostile_records(count):
+    rng = random.Random(2)
+    alphabet = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "a", "😀"]
+    alphabet += [chr(0x85), chr(0x2028), chr(0xFEFF), chr(0xFFFF)]
+    draw = {
+        "string": lambda: "".join(rng.choices(alphabet, k=rng.randrange(5))) or None,
+        "double": lambda: rng.uniform(-1, 1) * 10.0 ** rng.randrange(-320, 308),
+        "bigint": lambda: rng.randrange(-(2**63), 2**63),
+        "int": lambda: rng.randrange(-(2**31), 2**31),
+    }
+    return [{name: draw[kind]() for name, kind in RECORD.items()} for _ in range(count)]
+
+
+def test_any_values_survive_an_export(spark, tmp_path):
+    rows = hostile_records(3000)
+    write_staging(detections_of(spark, rows), str(tmp_path))
+    read = read_staging(spark, str(tmp_path)).rows.select(*RECORD).collect()
+    assert Counter(map(tuple, read)) == Counter(tuple(row.values()) for row in rows)
+
+
+def test_any_values_from_another_producer_are_read(spark, tmp_path):
+    rows = hostile_records(3000)
+    folder = media.fill(tmp_path, {"a.csv": csv_bytes(rows, list(RECORD)[::-1], "\r\n")})
+    read = read_staging(spark, folder).rows.orderBy("line_no").select(*RECORD)
+    assert dicts(read) == rows
+
+
 def test_numbers_are_read_by_their_column(spark, tmp_path):
     content = (
         '\N{BYTE ORDER MARK}"dom_r",frame_number,x_min,detection_id,Class_id\n'
