@@ -180,12 +180,13 @@ def _watch_media(spark: SparkSession, args: argparse.Namespace) -> None:
     """Detect objects in media files as they arrive."""
     folders = (args.images, args.videos, args.staging)
     plug_ins = (args.detector, args.decoder)
-    wait_for(ingest.start_detection(spark, *folders, *plug_ins, args.progress, args.every))
+    wait_for(spark, ingest.start_detection(spark, *folders, *plug_ins, args.progress, args.every))
 
 
 def _watch_staging(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load staging files as they arrive."""
-    wait_for([ingest.start_load(args.staging, *_stores(spark, args), args.progress, args.every)])
+    query = ingest.start_load(args.staging, *_stores(spark, args), args.progress, args.every)
+    wait_for(spark, [query])
 
 
 COMMANDS = {

@@ -31,7 +31,7 @@ def incremental_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries(files, "modified_at"):
         inbox = unpack_files(delivery, work.path("inbox"))
         query = ingest.start_load(inbox, table, ledger, work.path("progress"), manifest=files)
-        query.awaitTermination()
+        wait_for(spark, [query])
     return table.read_added(before).select(*LOADED_COLUMNS)
 
 
@@ -47,7 +47,7 @@ def stream_media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         queries = ingest.start_detection(
             spark, *folders.values(), staging, ForegroundDetector(), RawAviDecoder(), progress
         )
-        wait_for(queries)
+        wait_for(spark, queries)
     return read_staging(spark, staging).rows.select("detection_id", *BOX_COLUMNS, "timestamp_sec")
 
 

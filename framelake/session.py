@@ -49,6 +49,18 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
             spark.conf.unset(name)
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Return settings under which a task takes many small files, and lists many paths.
+
+    By default Spark gives a task 32 files at most, and starts a listing task for every path.
+    """
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers that do not have it installed."""
     context = spark.sparkContext

@@ -32,7 +32,6 @@ _AWKWARD_NAME = r"(^|/)([_.]|[^/]*:)[^/]*$"
 _AWKWARD_CHARACTER = r"[%:]|(?<![^/])[_.]"
 
 # Spark gives a task 32 files at most, which is too little work if the files are small.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 _FILES_PER_TASK = 1000
 _BYTES_PER_TASK = 64 * 2**20
 _SMALL_FILE_BYTES = 2**20

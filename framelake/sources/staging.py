@@ -17,8 +17,8 @@ from framelake.functions.naming import has_suffix, unescape_path
 from framelake.functions.validity import null_if_missing
 from framelake.operators.joins import broadcast_if_small, row_bytes
 from framelake.schema import RECORD, ddl
-from framelake.session import scoped_settings
-from framelake.sources.folders import SMALL_FILE_SETTINGS, list_files, read_folder
+from framelake.session import scoped_settings, small_file_settings
+from framelake.sources.folders import list_files, read_folder
 
 ROWS_PER_FILE = 2_000_000
 
@@ -102,7 +102,7 @@ def parse_lines(
     one row per ``file_name`` supplies the original ``modified_at``.
     """
     # Positions depend on how the scan was split, so every later step must see the same scan.
-    with scoped_settings(text.sparkSession, SMALL_FILE_SETTINGS):
+    with scoped_settings(text.sparkSession, small_file_settings(text.sparkSession)):
         lines = storage.checkpoint(text.withColumn("position", F.monotonically_increasing_id()))
     blocks, totals = _summarize_blocks(lines)
     if totals["irregular"]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from framelake import storage
 from framelake.functions.naming import NON_ASCII, batch_name
 from framelake.schema import DETECTION, ddl
-from framelake.session import scoped_settings
+from framelake.session import scoped_settings, small_file_settings
 
 _SCHEMA = ddl({**DETECTION, "batch_name": "string"})
 
@@ -28,7 +28,6 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,7 @@ class WindowBatches:
 
     def read(self) -> DataFrame:
         """Read all batches with the declared types, and the ``batch_name`` that holds each row."""
-        # Left alone, Spark would start one listing task for each batch.
-        tasks = 4 * self.spark.sparkContext.defaultParallelism
-        with scoped_settings(self.spark, {_LISTING_TASKS: str(tasks)}):
+        with scoped_settings(self.spark, small_file_settings(self.spark)):
             rows = storage.read_parquet_or_empty(self.spark, self.location, _SCHEMA)
         folder = F.col("batch_name")
         name = F.when(folder.endswith("~"), _full_name()).otherwise(folder)

@@ -2,11 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from framelake.session import scoped_settings
-from framelake.sources.folders import SMALL_FILE_SETTINGS
+from framelake.session import scoped_settings, small_file_settings
 
 # State here never expires, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -30,16 +29,20 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with scoped_settings(stream.sparkSession, STATE_SETTINGS | SMALL_FILE_SETTINGS):
+    with scoped_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{progress}/stream").start()
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries end. If one fails, stop the others and raise its error."""
+def wait_for(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries end. If one fails, stop the others and raise its error.
+
+    A file source reads its settings anew for every micro-batch, so they are held for this long.
+    """
     running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
+    with scoped_settings(spark, small_file_settings(spark)):
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()

@@ -78,7 +78,7 @@ def test_window_counts_survive_a_repeated_batch(spark, tmp_path, deliver, monkey
     report = WindowReport(spark, str(tmp_path / "report"))
 
     def run(stream):
-        wait_for([reports.start_window_report(stream, STAGED_ORDER, report, str(tmp_path))])
+        wait_for(spark, [reports.start_window_report(stream, STAGED_ORDER, report, str(tmp_path))])
         return values(report.read(), "window_10s", "total_objetos")
 
     assert run(deliver(record("a"), record("a", timestamp_sec=50), record("b"))) == [(0, 2)]
@@ -95,8 +95,8 @@ def test_the_class_report_catches_up_with_its_sums(spark, tmp_path, deliver, mon
     stream = deliver(record("a", area_pixels=4, dominant_color_name="red"), record("b"))
     fail_once_after(monkeypatch, ReportTable, "add")
     with pytest.raises(Exception, match="lights out"):
-        wait_for([reports.start_class_report(stream, STAGED_ORDER, report, str(tmp_path))])
-    wait_for([reports.start_class_report(stream, STAGED_ORDER, report, str(tmp_path))])
+        wait_for(spark, [reports.start_class_report(stream, STAGED_ORDER, report, str(tmp_path))])
+    wait_for(spark, [reports.start_class_report(stream, STAGED_ORDER, report, str(tmp_path))])
     assert values(report.read(), "*") == [("person", 2, 4.0, "red")]
 
 
@@ -121,7 +121,7 @@ def test_the_load_reports_refusals_and_resumes(spark, tmp_path, table, ledger, m
         inbox = media.fill(tmp_path / "inbox", files)
         for name in files if modified else []:
             os.utime(f"{inbox}/{name}", (0, modified.timestamp()))
-        wait_for([ingest.start_load(inbox, table, ledger, str(tmp_path / "progress"))])
+        wait_for(spark, [ingest.start_load(inbox, table, ledger, str(tmp_path / "progress"))])
 
     fail_once_after(monkeypatch, type(table), "append")
     with pytest.raises(Exception, match="lights out"):
@@ -142,7 +142,7 @@ def test_media_is_detected_once_across_a_failure(spark, tmp_path, monkeypatch):
         images = media.fill(tmp_path / "images", {f"{name}.png": media.png(frame)})
         videos = media.fill(tmp_path / "videos", {f"{name}.avi": media.avi([frame])})
         folders = (images, videos, str(tmp_path / "staging"))
-        wait_for(ingest.start_detection(spark, *folders, *plug_ins, str(tmp_path / "progress")))
+        wait_for(spark, ingest.start_detection(spark, *folders, *plug_ins, f"{tmp_path}/progress"))
 
     fail_once_after(monkeypatch, ingest, "write_staging")
     with pytest.raises(Exception, match="lights out"):
