@@ -7,9 +7,13 @@ import pytest
 
 from framelake import storage
 from framelake.operators import joins
+from framelake.operators.bloom import narrow_to
 from framelake.operators.reports import detection_cube
 from framelake.sources.dataset import read_table
 from tests.support.plans import QUERIES
+from tests.support.rows import values
+
+WINDOW_WITHOUT_KEY = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
 
 
 @pytest.fixture
@@ -64,6 +68,40 @@ def test_the_cube_expands_groups_and_not_rows(spark, data_dir, plan_of):
     assert steps.index("Exchange") < steps.index("Expand")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "box_metrics_by_class",
+        "class_cooccurrence",
+        "confidence_threshold_sweep",
+        "detections_by_region",
+        "etl_metrics",
+        "person_object_overlaps",
+        "presence_intervals",
+        "weekly_class_drift",
+        "window_timeline",
+    ],
+)
+def test_every_join_and_window_has_a_key(plan_of, query):
+    plan = plan_of(query)
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
+    assert not WINDOW_WITHOUT_KEY.search(plan)
+
+
+@pytest.mark.parametrize("window", ["()", "(ORDER BY id)"])
+def test_a_window_without_a_key_would_be_noticed(spark, plan_of, window):
+    assert WINDOW_WITHOUT_KEY.search(plan_of(spark.range(9).selectExpr(f"sum(id) OVER {window}")))
+
+
+def test_little_of_a_long_history_reaches_the_join_with_a_delivery(spark):
+    history = spark.range(200_000).selectExpr("string(id) AS detection_id")
+    delivery = spark.range(199_000, 209_000).selectExpr("string(id) AS detection_id")
+    narrowed = set(values(narrow_to(history, delivery, 10_000), "detection_id"))
+    assert narrowed >= set(map(str, range(199_000, 200_000)))
+    assert len(narrowed) < 1_020
+    assert narrow_to(history, delivery, 10**9) is history
+
+
 def test_a_side_beyond_the_limit_is_never_broadcast(spark, plan_of):
     side = joins.broadcast_if_small(spark.range(1), joins.BROADCAST_LIMIT_BYTES + 1)
     assert "SortMergeJoin" in operators(plan_of(spark.range(9).join(side, "id")))
