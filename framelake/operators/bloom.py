@@ -1,4 +1,4 @@
-"""A Bloom filter of detection ids, kept as a table.
+"""A Bloom filter of ids, kept as a table.
 
 It is a blocked filter (Putze, Sanders and Singler, 2007): an id sets one bit in each of the eight
 words of one row. Building it is then an aggregation and probing it a join, so it works at any
@@ -20,10 +20,10 @@ _SPARSE_BLOCK_IDS, _CRAMMED_BLOCK_IDS = 8, 100
 _BROADCAST_BLOCK_BYTES = 104
 
 
-def entries(ids: DataFrame, blocks: int) -> DataFrame:
-    """Return the bits that each ``detection_id`` sets, as a filter row of its own."""
+def entries(ids: DataFrame, blocks: int, key: str = "detection_id") -> DataFrame:
+    """Return the bits that each id sets, as a filter row of its own."""
     words = (f"{_bit(index)} AS {word}" for index, word in enumerate(WORDS))
-    return _hashed(ids, blocks).selectExpr("block", *words)
+    return _hashed(ids, blocks, key).selectExpr("block", *words)
 
 
 def combine(filters: DataFrame) -> DataFrame:
@@ -31,14 +31,18 @@ def combine(filters: DataFrame) -> DataFrame:
     return filters.groupBy("block").agg(*(F.expr(f"bit_or({word}) AS {word}") for word in WORDS))
 
 
-def probe(rows: DataFrame, bloom_filter: DataFrame, blocks: int, flag: str) -> DataFrame:
+def probe(
+    rows: DataFrame, bloom_filter: DataFrame, blocks: int, flag: str, key: str = "detection_id"
+) -> DataFrame:
     """Add a ``flag`` that is true for every id in the filter, and for few others."""
     all_set = " AND ".join(f"({word} & {_bit(index)}) != 0" for index, word in enumerate(WORDS))
-    matched = _hashed(rows, blocks).join(bloom_filter, "block", "left")
+    matched = _hashed(rows, blocks, key).join(bloom_filter, "block", "left")
     return matched.selectExpr(*rows.columns, f"coalesce({all_set}, false) AS {flag}")
 
 
-def narrow_to(history: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
+def narrow_to(
+    history: DataFrame, ids: DataFrame, id_count: int, key: str = "detection_id"
+) -> DataFrame:
     """Ahead of an exact join with ``ids``, drop most rows of a far larger table that cannot match.
 
     A delivery of up to some 60 million ids then costs a scan of the history's ids but almost no
@@ -48,13 +52,14 @@ def narrow_to(history: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
     if id_count >= affordable * _CRAMMED_BLOCK_IDS:
         return history
     blocks = min(affordable, math.ceil(id_count / _SPARSE_BLOCK_IDS) + 1)
-    bloom_filter = F.broadcast(combine(entries(ids, blocks)))
-    return probe(history, bloom_filter, blocks, "may_match").filter("may_match").drop("may_match")
+    bloom_filter = F.broadcast(combine(entries(ids, blocks, key)))
+    probed = probe(history, bloom_filter, blocks, "may_match", key)
+    return probed.filter("may_match").drop("may_match")
 
 
-def _hashed(rows: DataFrame, blocks: int) -> DataFrame:
-    block = f"pmod(xxhash64(detection_id), {blocks}) AS block"
-    return rows.selectExpr("*", block, "xxhash64('bits', detection_id) AS bits")
+def _hashed(rows: DataFrame, blocks: int, key: str) -> DataFrame:
+    block = f"pmod(xxhash64({key}), {blocks}) AS block"
+    return rows.selectExpr("*", block, f"xxhash64('bits', {key}) AS bits")
 
 
 def _bit(word: int) -> str:

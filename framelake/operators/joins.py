@@ -1,5 +1,7 @@
 """Join strategies that are chosen from measured sizes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -11,6 +13,9 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 # What a row and each of its columns take in a broadcast hash table, besides their text.
 _ROW_BYTES, _COLUMN_BYTES = 48, 16
 
+# A large group is cut into slices so small that so many of them fill an average partition.
+_SLICES_PER_PARTITION = 8
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """Estimate the size that each of these rows would have in a broadcast."""
@@ -35,3 +40,24 @@ def measured_side(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[
     """
     stored, totals = storage.checkpoint_measured(rows, bytes=F.sum(row_bytes(rows)), **measures)
     return broadcast_if_small(stored, totals["bytes"]), totals
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join each row with the one row that describes its group, however large the group is.
+
+    ``groups`` tells in ``members`` how many of the rows have its ``keys``. A group that would
+    unbalance a partition is salted, by the hash of the column ``spread_by``. Only the keys of
+    those groups are broadcast, and there cannot be more than eight per shuffle partition.
+    """
+    groups, totals = storage.materialize_measured(groups, members=F.sum("members"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(100, totals["members"] / (_SLICES_PER_PARTITION * partitions))
+    slices = F.ceil(F.col("members") / slice_rows)
+
+    large = F.broadcast(groups.filter(slices > 1).select(*keys, slices.alias("slices")))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("slices", F.lit(1)))
+    salted_rows = rows.join(large, list(keys), "left").withColumn("salt", salt)
+    salted_groups = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted_rows.join(salted_groups, [*keys, "salt"], how).drop("slices", "salt")

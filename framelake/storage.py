@@ -7,6 +7,7 @@ outlives the loss of any executor. Nothing here deletes; expiring that folder is
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -44,10 +45,27 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
 
     The totals hold the row count under ``rows``. A sum over no rows is 0.
     """
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(rows.observe(observation, F.count("*").alias("rows"), *named))
-    return stored, {name: total or 0 for name, total in observation.get.items()}
+    return _measured(checkpoint, rows, measures)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them as a Parquet table on shared storage.
+
+    Unlike a checkpoint, the table is compact, is read column by column, and tells Spark its size.
+    """
+    location = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(location))
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize ``rows`` and compute totals in the same pass, as ``checkpoint_measured`` does."""
+    return _measured(materialize, rows, measures)
+
+
+def literal(location: str) -> str:
+    """Escape a location for Spark's readers, which would take ``cam[1]`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -147,6 +165,15 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     publish(spark, unfinished, location)
 
 
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, int]]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    stored = store(rows.observe(observation, F.count("*").alias("rows"), *named))
+    return stored, {name: total or 0 for name, total in observation.get.items()}
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
