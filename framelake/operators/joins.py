@@ -1,6 +1,7 @@
 """Join strategies that are chosen from measured sizes."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 _ROW_BYTES, _COLUMN_BYTES = 48, 16
 
 # A large group is cut into slices so small that so many of them fill an average partition.
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_PARTITION, _MAX_SLICES = 8, 2**14
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -48,16 +49,32 @@ def join_groups(
     """Join each row with the one row that describes its group, however large the group is.
 
     ``groups`` tells in ``members`` how many of the rows have its ``keys``. A group that would
-    unbalance a partition is salted, by the hash of the column ``spread_by``. Only the keys of
-    those groups are broadcast, and there cannot be more than eight per shuffle partition.
+    unbalance a partition is salted, by the hash of the column ``spread_by``.
     """
-    groups, totals = storage.materialize_measured(groups, members=F.sum("members"))
+    groups, totals = storage.materialize_measured(
+        groups, members=F.sum("members"), largest=F.max("members")
+    )
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(100, totals["members"] / (_SLICES_PER_PARTITION * partitions))
-    slices = F.ceil(F.col("members") / slice_rows)
+    slice_rows = max(100, totals["members"] / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
+    if totals["largest"] <= slice_rows:
+        return rows.join(groups, list(keys), how)
 
-    large = F.broadcast(groups.filter(slices > 1).select(*keys, slices.alias("slices")))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("slices", F.lit(1)))
-    salted_rows = rows.join(large, list(keys), "left").withColumn("salt", salt)
+    slices = _slices_by_key(groups, keys, slice_rows)
+    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), slices))
     salted_groups = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted_rows.join(salted_groups, [*keys, "salt"], how).drop("slices", "salt")
+    return salted_rows.join(salted_groups, [*keys, "salt"], how).drop("salt")
+
+
+def _slices_by_key(groups: DataFrame, keys: Sequence[str], slice_rows: float) -> Column:
+    """Return an expression for the number of slices of a key's group, a power of two.
+
+    It lists the groups of more than one slice, of which there are fewer than ``_MAX_SLICES``.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    doublings = F.ceil(F.log2(F.col("members") / slice_rows))
+    large = groups.filter(F.col("members") > slice_rows).select(doublings, F.expr(key_hash))
+    cases = (
+        f"WHEN {key_hash} IN ({', '.join(f'{row[1]}L' for row in alike)}) THEN {2**power}"
+        for power, alike in groupby(sorted(large.collect(), reverse=True), key=lambda row: row[0])
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
