@@ -50,7 +50,7 @@ class Settings:
     min_similarity: float = 0.8
     signatures: int = 20
     signature_shingles: int = 4
-    block_bytes: int = 2 * 2**20
+    block_bytes: int = 2**19
 
 
 def duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
