@@ -8,6 +8,7 @@ of keywords and menus, which lack the common words, move the second.
 Everything here is a Spark SQL expression. Judging a text needs no other row, and no shuffle.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,8 +24,13 @@ MINOR_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
     "punctuation": r""".,;:'"()?¿\p{Pd}\p{Pi}\p{Pf}、。，""",
 }
-_REMAINDER_AND_SPACE = r"a-z\x20\x09-\x0D\p{Ll}\p{Lm}\p{Lo}\p{M}\p{N}"
-_WORD = r"[^\x20\x09-\x0D]+"
+_REMAINDER_AND_SPACE = r"\s\p{Ll}\p{Lm}\p{Lo}\p{M}\p{N}"
+
+# Java matches listed characters by table but ranges one by one, so most of a text goes by these.
+_COMMONEST = f"{string.ascii_lowercase} "
+
+# In Java, \s is just the six white-space characters of ASCII.
+_WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -53,14 +59,14 @@ def fit_references(
     """
     sizes = docs.groupBy("lang").count()
     needed = max(min_documents, min_share * docs.count())
-    large = sizes.filter(F.col("count") >= needed).collect()
-    languages = sorted((row.lang for row in large), key=repr)
+    large = dict(sizes.filter(F.col("count") >= needed).collect())
+    languages = sorted(large, key=repr)
     known = F.transform(F.lit(languages).cast("array<string>"), lambda lang: F.array(lang))
     number = F.array_position(known, F.array("lang")).cast("int") - 1
     texts = docs.select(number.alias("language"), columns.valid_text().alias("text"))
     texts = texts.filter(F.col("language") >= 0)
 
-    words = _widespread_words(texts, len(languages), common_words)
+    words = _widespread_words(texts, [large[lang] for lang in languages], common_words)
     references = []
     for language, shares in sorted(_median_shares(texts, words).collect()):
         classes = len(shares) - len(words[language])
@@ -132,12 +138,14 @@ def judge(
     return columns.with_fields(rows, verdict)
 
 
-def _widespread_words(texts: DataFrame, languages: int, count: int) -> list[list[str]]:
-    """Return for each language the words that the most documents use."""
+def _widespread_words(texts: DataFrame, sizes: list[int], count: int) -> list[list[str]]:
+    """Return for each language the words that the most documents use, and a fifth at least."""
     uses = texts.select("language", F.explode(F.array_distinct(_words())).alias("word"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    ranked = uses.groupBy("language", "word").count().withColumn("rank", rank)
-    words: list[list[str]] = [[] for _ in range(languages)]
+    size = F.get(F.lit(sizes).cast("array<long>"), "language")
+    counts = uses.groupBy("language", "word").count()
+    ranked = counts.filter(5 * F.col("count") >= size).withColumn("rank", rank)
+    words: list[list[str]] = [[] for _ in sizes]
     for row in sorted(ranked.filter(F.col("rank") <= count).collect(), key=lambda row: row.rank):
         words[row.language].append(row.word)
     return words
@@ -172,11 +180,12 @@ def _count_class(column: str, members: str) -> Column:
 
 def _with_histograms(rows: DataFrame, vocabulary: set[str]) -> DataFrame:
     """Add ``words``, their sizes, ``class_shares``, and the ``word_counts`` of a vocabulary."""
+    rarer = F.regexp_replace("text", f"[{_COMMONEST}]+", "")
     rows = rows.withColumns(
         {
             "words": _words(),
             "n_chars": F.length("text"),
-            "minor": F.regexp_replace("text", f"[{_REMAINDER_AND_SPACE}]+", ""),
+            "minor": F.regexp_replace(rarer, f"[{_REMAINDER_AND_SPACE}]+", ""),
         }
     )
     classes = [_count_class("minor", members) for members in MINOR_CLASSES.values()]
