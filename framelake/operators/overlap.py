@@ -42,7 +42,7 @@ def overlapping_pairs(
     overlap = box_a.overlaps(box_b)
     pair = [*keys, _packed(left, keys, "a"), _packed(right, keys, "b")]
     boxes = a.select(*keys, *_sides(box_a)).union(b.select(*keys, *_sides(box_b)))
-    crowded, totals = measured_side(_crowded_groups(boxes, keys, direct_limit))
+    crowded, totals = measured_side(crowded_groups(boxes, keys, direct_limit))
     if not totals["rows"]:
         return a.join(b, keys).filter(overlap).select(pair)
 
@@ -81,7 +81,7 @@ def touching_links(
     the piles grow, few boxes enter the join.
     """
     keys = list(keys)
-    crowded, totals = measured_side(_crowded_groups(boxes, keys, direct_limit))
+    crowded, totals = measured_side(crowded_groups(boxes, keys, direct_limit))
     links = storage.empty(boxes.sparkSession, "src bigint, dst bigint")
     if totals["rows"]:
         piled = storage.checkpoint(_in_piles(boxes.join(crowded, keys, "left_semi"), keys))
@@ -126,7 +126,7 @@ def _sides(box: Box) -> tuple[Column, Column]:
     return box.width.alias("width"), box.height.alias("height")
 
 
-def _crowded_groups(boxes: DataFrame, keys: list[str], limit: int) -> DataFrame:
+def crowded_groups(boxes: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """Find the groups with more than about ``limit`` boxes.
 
     A group near the limit is joined correctly either way, so counting a sample is enough.

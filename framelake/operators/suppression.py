@@ -2,7 +2,8 @@
 
 Whether a box is kept depends on all better boxes of its frame, so a frame is decided in one task.
 That is safe for any frame that a detector produced. But a file name that was reused endlessly can
-pile up any number of boxes in one frame, so each pass decides only a bounded head of every frame.
+pile up any number of boxes in one frame. Such a frame is split into clusters of boxes that touch,
+which are decided apart. Of a cluster that is still too large, each pass decides a bounded head.
 The boxes it keeps then suppress the rest through a join, and the next pass takes what is left.
 """
 
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.detectors.greedy import KEPT, suppressors
+from framelake.operators.components import connected_components, with_node_ids
 from framelake.operators.joins import measured_side
-from framelake.operators.overlap import matching_pairs
+from framelake.operators.overlap import matching_pairs, touching_links
 from framelake.schema import CORNERS, FRAME_KEY
 from framelake.session import ship_package
 
-HEAD_BOXES = 16_384
+HEAD_BOXES = 2**19
 
 _SAMPLE_STRIDE = 32
 _FRAME = list(reversed(FRAME_KEY))
+_CLUSTER = [*_FRAME, "cluster"]
 _RANKED_BY = ("confidence", "detection_id")
 _VERDICT = ("detection_id", "suppressed_by")
 
@@ -41,10 +44,14 @@ def suppress_duplicates(
     in_a_frame = F.col("source_id").isNotNull()
     nobody = F.lit(None).cast("string").alias("suppressed_by")
     verdicts = [detections.filter(~in_a_frame).select("detection_id", nobody)]
-    undecided = detections.filter(in_a_frame).select(*_FRAME, *_RANKED_BY, *CORNERS)
-    while (cuts := _head_cuts(undecided, head_boxes, seed=len(verdicts))) is not None:
-        ordinary = _decide(undecided.join(cuts, _FRAME, "left_anti"), max_overlap)
-        oversized = storage.checkpoint(undecided.join(cuts, _FRAME))
+    whole_frame = F.lit(0).cast("bigint").alias("cluster")
+    undecided = detections.filter(in_a_frame).select(*_FRAME, whole_frame, *_RANKED_BY, *CORNERS)
+    if (cuts := _head_cuts(undecided, head_boxes, seed=0)) is not None:
+        undecided = _in_clusters(undecided, cuts)
+        cuts = _head_cuts(undecided, head_boxes, seed=1)
+    while cuts is not None:
+        ordinary = _decide(undecided.join(cuts, _CLUSTER, "left_anti"), max_overlap)
+        oversized = storage.checkpoint(undecided.join(cuts, _CLUSTER))
         in_head = _rank() <= F.col("cut")
         head = storage.checkpoint(_decide(oversized.filter(in_head).drop("cut"), max_overlap))
         rest = oversized.filter(~in_head).drop("cut")
@@ -52,11 +59,23 @@ def suppress_duplicates(
         beaten = storage.checkpoint(_beaten(rest, winners, max_overlap))
         verdicts += [ordinary.select(*_VERDICT), head.select(*_VERDICT), beaten]
         undecided = storage.checkpoint(rest.join(beaten, "detection_id", "left_anti"))
+        cuts = _head_cuts(undecided, head_boxes, seed=len(verdicts))
     verdicts.append(_decide(undecided, max_overlap).select(*_VERDICT))
     kept = F.col("suppressed_by").isNull().alias("kept")
     return reduce(DataFrame.unionByName, verdicts).select("detection_id", kept, "suppressed_by")
 
 
+def _in_clusters(boxes: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Split the oversized frames into clusters. A box that touches no other is one by itself."""
+    nodes = with_node_ids(boxes.join(oversized, _FRAME, "left_semi"))
+    touching = connected_components(touching_links(nodes.select(*_FRAME, "node", *CORNERS), _FRAME))
+    split = nodes.join(touching, "node", "left").withColumn(
+        "cluster", F.coalesce("component", "node")
+    )
+    ordinary = boxes.join(oversized, _FRAME, "left_anti")
+    return ordinary.unionByName(storage.checkpoint(split.select(boxes.columns)))
+
+
 def _rank(prefix: str = "") -> Column:
     """Return a value by which the better box sorts first."""
     doubt = (-F.col(f"{prefix}confidence")).alias("doubt")
@@ -64,53 +83,53 @@ def _rank(prefix: str = "") -> Column:
 
 
 def _head_cuts(boxes: DataFrame, head_boxes: int, seed: int) -> DataFrame | None:
-    """Find for each oversized frame the rank at which its head ends; None if there is no such.
+    """Find for each oversized cluster the rank at which its head ends; None if there is none.
 
     Any cut gives the same result, so a sample of the boxes is enough to choose one.
     """
     sample = boxes.sample(1 / _SAMPLE_STRIDE, seed=seed)
-    place = F.row_number().over(Window.partitionBy(_FRAME).orderBy("cut"))
-    ranked = sample.select(*_FRAME, _rank().alias("cut")).withColumn("place", place)
+    place = F.row_number().over(Window.partitionBy(_CLUSTER).orderBy("cut"))
+    ranked = sample.select(*_CLUSTER, _rank().alias("cut")).withColumn("place", place)
     last_of_head = ranked.filter(F.col("place") == max(1, head_boxes // _SAMPLE_STRIDE))
     cuts, totals = measured_side(last_of_head.drop("place"))
     return cuts if totals["rows"] else None
 
 
 def _decide(boxes: DataFrame, max_overlap: float) -> DataFrame:
-    """Add ``suppressed_by`` to boxes whose frames are all of bounded size."""
+    """Add ``suppressed_by`` to boxes whose clusters are all of bounded size."""
     ship_package(boxes.sparkSession)
-    ordered = boxes.repartition(*_FRAME).sortWithinPartitions(*_FRAME, _rank())
+    ordered = boxes.repartition(*_CLUSTER).sortWithinPartitions(*_CLUSTER, _rank())
     schema = boxes.withColumn("suppressed_by", F.lit(None).cast("string")).schema
-    return ordered.mapInArrow(partial(_decide_frames, max_overlap=max_overlap), schema)
+    return ordered.mapInArrow(partial(_decide_clusters, max_overlap=max_overlap), schema)
 
 
 def _beaten(boxes: DataFrame, winners: DataFrame, max_overlap: float) -> DataFrame:
     return (
-        matching_pairs(boxes, winners, _FRAME, max_overlap, strict=True)
+        matching_pairs(boxes, winners, _CLUSTER, max_overlap, strict=True)
         .groupBy(F.col("a.detection_id").alias("detection_id"))
         .agg(F.min(_rank("b."))["id"].alias("suppressed_by"))
     )
 
 
-def _decide_frames(
+def _decide_clusters(
     batches: Iterator[pa.RecordBatch], max_overlap: float
 ) -> Iterator[pa.RecordBatch]:
-    for boxes, frames in _whole_frames(batches):
+    for boxes, clusters in _whole_clusters(batches):
         corners = np.column_stack([boxes[corner].to_numpy() for corner in CORNERS])
-        winners = suppressors(corners, frames, max_overlap)
+        winners = suppressors(corners, clusters, max_overlap)
         ids = boxes["detection_id"].take(pa.array(winners, mask=winners == KEPT))
         yield from boxes.append_column("suppressed_by", ids).to_batches()
 
 
-def _whole_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Re-cut sorted batches between frames, and number the frame of each row."""
+def _whole_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Re-cut sorted batches between clusters, and number the cluster of each row."""
     held = []
     for batch in batches:
         boxes = pa.Table.from_batches([*held, batch])
-        changes = [pc.not_equal(boxes[key][1:], boxes[key][:-1]).to_numpy() for key in _FRAME]
-        frames = np.concatenate([[0], np.any(changes, axis=0).cumsum()])
-        last_start = np.searchsorted(frames, frames[-1])
-        yield boxes[:last_start], frames[:last_start]
+        changes = [pc.not_equal(boxes[key][1:], boxes[key][:-1]).to_numpy() for key in _CLUSTER]
+        clusters = np.concatenate([[0], np.any(changes, axis=0).cumsum()])
+        last_start = np.searchsorted(clusters, clusters[-1])
+        yield boxes[:last_start], clusters[:last_start]
         held = boxes[last_start:].to_batches()
     if held:
         boxes = pa.Table.from_batches(held)

@@ -5,8 +5,9 @@ connected group of links, so it may branch, and it may run through a whole recor
 without any link is a track of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from framelake import storage
 from framelake.functions.timing import round_down
 from framelake.functions.validity import is_named_video, is_person
+from framelake.operators import overlap, piles
 from framelake.operators.components import connected_components, with_node_ids
 from framelake.operators.joins import measured_side
-from framelake.operators.overlap import matching_pairs
 from framelake.schema import CORNERS
 
 _OF_CLASS = ("source_id", "class_id")
 _STRETCH_FRAMES = 16
+_CROWDED_FRAME_BOXES = 256
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,9 @@ def object_tracks(detections: DataFrame, rule: LinkRule = LinkRule()) -> DataFra
     details = ("detection_id", "source_id", "frame_number")
     singles = boxes.filter(F.col("copies") == 1).select(*details, "track")
     members = singles.union(rows.join(copied, same_box).select(*details, "track"))
-    return members.join(tracks, "track", "left").select(
-        *details,
-        F.coalesce("track_id", "detection_id").alias("track_id"),
-        F.coalesce("track_size", F.lit(1)).alias("track_size"),
-    )
+    linked = members.join(tracks, "track").select(*details, "track_id", "track_size")
+    lone = members.filter(F.col("track").isNull())
+    return linked.union(lone.selectExpr(*details, "detection_id AS track_id", "1L AS track_size"))
 
 
 def unique_persons(detections: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
@@ -107,11 +107,25 @@ def _tracked_boxes(
     Copies of a box have the same links, so they enter the graph as one node.
     """
     boxes = with_node_ids(rows.groupBy(*CORNERS, "frame_number", *keys).agg(*measures))
-    tracks = connected_components(_links(boxes, keys, rule)).toDF("node", "track")
+    tracks = connected_components(track_links(boxes, keys, rule)).toDF("node", "track")
     return boxes.join(tracks, "node", "left")
 
 
-def _links(boxes: DataFrame, keys: Sequence[str], rule: LinkRule) -> DataFrame:
+def track_links(boxes: DataFrame, keys: Sequence[str], rule: LinkRule) -> DataFrame:
+    """Return links that connect just the boxes of each track, through piles if any are high."""
+    of_frame = [*keys, "frame_number"]
+    nodes = boxes.select(*of_frame, "node", *CORNERS)
+    if overlap.crowded_groups(nodes, of_frame, _CROWDED_FRAME_BOXES).isEmpty():
+        matching = partial(overlap.matching_pairs, min_overlap=rule.min_overlap)
+        pairs = _successive_pairs(matching, keys, rule, nodes)
+        return pairs.selectExpr("a.node AS src", "b.node AS dst")
+    overlapping = partial(_successive_pairs, overlap.overlapping_pairs, keys, rule)
+    return piles.matching_links(nodes, of_frame, rule.min_overlap, overlapping)
+
+
+def _successive_pairs(
+    join: Callable[..., DataFrame], keys: Sequence[str], rule: LinkRule, boxes: DataFrame
+) -> DataFrame:
     """Join boxes within short stretches of frames, so that a long video spreads over all tasks.
 
     A box near the end of its stretch also visits the next. A task then holds many consecutive
@@ -124,12 +138,7 @@ def _links(boxes: DataFrame, keys: Sequence[str], rule: LinkRule) -> DataFrame:
         round_down(frame + rule.max_gap, _STRETCH_FRAMES),
         F.lit(_STRETCH_FRAMES),
     )
-    nodes = boxes.select(*keys, "node", "frame_number", *CORNERS)
-    pairs = matching_pairs(
-        nodes.withColumn("stretch", F.explode(reach)),
-        nodes.withColumn("stretch", own),
-        [*keys, "stretch"],
-        rule.min_overlap,
-    )
-    follows = (F.col("b.frame_number") - F.col("a.frame_number")).between(1, rule.max_gap)
-    return pairs.filter(follows).selectExpr("a.node AS src", "b.node AS dst")
+    earlier = boxes.withColumn("stretch", F.explode(reach))
+    pairs = join(earlier, boxes.withColumn("stretch", own), [*keys, "stretch"])
+    gap = F.col("b.frame_number") - F.col("a.frame_number")
+    return pairs.filter(gap.between(1, rule.max_gap))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from framelake.detectors.greedy import KEPT, suppressors
-from framelake.operators import joins
+from framelake.operators import joins, suppression
 from framelake.operators.components import connected_components
 from framelake.operators.overlap import overlapping_pairs, touching_links
 from framelake.operators.scenes import crowd_groups
@@ -19,7 +19,7 @@ from framelake.operators.selection import exact_median
 from framelake.operators.spans import merge_spans
 from framelake.operators.suppression import suppress_duplicates
 from framelake.operators.timeline import window_timeline
-from framelake.operators.tracking import LinkRule, object_tracks
+from framelake.operators.tracking import LinkRule, object_tracks, track_links
 from framelake.schema import CORNERS
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, detections_of, frame_of, record, values
@@ -123,6 +123,41 @@ def test_an_oversized_frame_is_suppressed_head_by_head(spark):
     assert_same_rows(result, brute_force.suppression(rows))
 
 
+def test_disjoint_boxes_of_one_frame_take_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(suppression, "_beaten", None)
+    rows = [record(f"{n}", (n % 70, n // 70, n % 70 + 1, n // 70 + 1)) for n in range(5000)]
+    result = suppress_duplicates(detections_of(spark, rows), head_boxes=160)
+    assert result.filter("kept").count() == len(rows)
+
+
+def test_a_large_group_is_suppressed_through_its_index(spark):
+    rows = [*scattered_boxes(1500, 150), record("giant", (-50, -50, 300, 300))]
+    assert_same_rows(suppress_duplicates(detections_of(spark, rows)), brute_force.suppression(rows))
+
+
+def jittered(rng, count, frames, places):
+    for number in range(count):
+        box = [edge + rng.uniform(-0.2, 0.2) for edge in rng.choice(places)]
+        yield record(f"{number:05}", box, frame_number=rng.choice(frames), node=number)
+
+
+def test_links_grow_with_the_boxes_of_a_pile_and_not_with_their_square(spark):
+    rows = list(jittered(random.Random(1), 20_000, [15, 16], [(0, 0, 40, 80)]))
+    columns = {"frame_number": "bigint", "node": "bigint", **dict.fromkeys(CORNERS, "double")}
+    assert track_links(frame_of(spark, rows, columns), [], LinkRule()).count() < 1.1 * len(rows)
+
+
+def test_tracks_through_piles_equal_those_of_all_pairs(spark):
+    rng = random.Random(2)
+    # Boxes that lie a third of their width apart share just about half their union.
+    rows = list(jittered(rng, 700, [15], [(0.5, 0.5, 30.5, 30.5), (100.5, 0.5, 130.5, 30.5)]))
+    later = [(10.5, 0.5, 40.5, 30.5), (102.5, 0.5, 132.5, 30.5), (20.5, 0.5, 50.5, 30.5)]
+    rows += [row | {"detection_id": f"b{row['node']}"} for row in jittered(rng, 9, [17, 19], later)]
+    expected = list(brute_force.object_tracks(rows))
+    assert 10 < len({row["track_id"] for row in expected}) < 340
+    assert_same_rows(object_tracks(detections_of(spark, rows)), expected)
+
+
 def test_a_suppressed_box_suppresses_nothing_along_a_chain(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
