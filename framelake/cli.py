@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from framelake import storage
-from framelake.jobs import detect, end_to_end, load, maintenance
+from framelake.jobs import detect, end_to_end, load, maintenance, sync
 from framelake.operators import (
     accounting,
     audit,
@@ -17,15 +17,16 @@ from framelake.operators import (
     reports,
     scenes,
     sketches,
+    sql_reports,
     suppression,
     timeline,
     tracking,
     trends,
 )
 from framelake.session import build_session
-from framelake.sources.catalog import register_table
+from framelake.sources.catalog import register_table, table_name
 from framelake.sources.ledger import Ledger, read_text_ledger
-from framelake.sources.staging import list_staging_files, read_staging
+from framelake.sources.staging import list_leftovers, list_staging_files, read_staging
 from framelake.sources.table import MIN_BUCKETS, DetectionTable
 from framelake.sources.window_batches import WindowBatches
 from framelake.streaming import ingest
@@ -81,7 +82,7 @@ def plug_in(name: str) -> Any:
 OPTIONS: dict[str, dict[str, Any]] = {
     "--images": {"required": True, "help": "folder of image files"},
     "--videos": {"required": True, "help": "folder of video files"},
-    "--staging": {"required": True, "help": "folder of staging CSV files"},
+    "--staging": {"required": True, "help": "folder of staging CSV files; load also takes one file"},
     "--table": {"required": True, "help": "location of the detection table"},
     "--ledger": {"required": True, "help": "location of the ledger of processed ids"},
     "--database": {"required": True, "help": "catalog database for the table 'detections'"},
@@ -106,6 +107,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
         "help": "module:factory (default: %(default)s)",
     },
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of: %(choices)s"},
+    "report": {"choices": sql_reports.SORTED_REPORTS},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 50, "help": "rows to print without --output"},
 }
@@ -125,7 +127,15 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the new rows of the staging CSV. Exits with 1 if files were refused."""
-    return _print_load(load.load_folder(args.staging, *_stores(spark, args)))
+    job = load.load_file if storage.is_file(spark, args.staging) else load.load_folder
+    return _print_load(job(args.staging, *_stores(spark, args)))
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the rows of the media files that are new, or whose bytes or model have changed."""
+    table = DetectionTable(spark, args.table, args.buckets)
+    outcome = sync.sync_media(args.images, args.videos, table, args.detector, args.decoder)
+    print(f"{outcome.changed_files} files were detected anew")
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,6 +156,16 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](_existing_table(spark, args.table)), args)
 
 
+def _sql_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a standard report as SQL on the table that is registered in a database."""
+    _deliver(sql_reports.sorted_report(spark, table_name(args.database), args.report), args)
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the markers, checksums and unfinished files in staging that a load passes over."""
+    _deliver(list_leftovers(spark, args.staging), args)
+
+
 def _skipped(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the media files that detection skips or reads only in part."""
     _deliver(detect.skipped_files(spark, args.images, args.videos, args.decoder), args)
@@ -160,7 +180,7 @@ def _preflight(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table, window batches or any Parquet detections as a table of large files."""
-    outcome = maintenance.compact(spark.read.parquet(args.source), args.target)
+    outcome = maintenance.compact(spark.read.parquet(storage.literal(args.source)), args.target)
     print(f"{outcome.rows} rows: {outcome.files_before} files before, {outcome.files_after} after")
 
 
@@ -195,6 +215,9 @@ COMMANDS = {
     "register": (_register, ("--database", "--table")),
     "run-all": (_run_all, (*_DETECTION, *_STORES, "--database")),
     "report": (_report, ("name", "--table", *_RESULT)),
+    "sql-report": (_sql_report, ("report", "--database", *_RESULT)),
+    "sync": (_sync, ("--images", "--videos", "--detector", "--decoder", "--table", "--buckets")),
+    "leftovers": (_leftovers, ("--staging", *_RESULT)),
     "skipped": (_skipped, ("--images", "--videos", "--decoder", *_RESULT)),
     "preflight": (_preflight, ("--staging", *_RESULT)),
     "compact": (_compact, ("--source", "--target")),
@@ -244,4 +267,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _print_load(report: load.LoadReport) -> int:
     print(report)
+    if report.rows_refused:
+        print("Some of the refused files; the command preflight lists them all:")
+        report.refusals.show(truncate=False)
     return 1 if report.rows_refused else 0

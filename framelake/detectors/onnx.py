@@ -1,7 +1,9 @@
-"""Running a pretrained single-stage detection network that was exported to ONNX."""
+"""Running pretrained detection networks that were exported to ONNX."""
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Any
 
@@ -15,36 +17,74 @@ _PADDING = 114
 
 
 @dataclass(frozen=True)
-class OnnxDetector:
-    """Detects with the network at ``location``, a qualified path on shared storage.
+class _Network:
+    """The network at ``location``, a qualified path on shared storage, known by its weights."""
+
+    location: str
+    class_names: Mapping[int, str]
+    digest: str = field(init=False)
+
+    def __post_init__(self) -> None:
+        with open_file(self.location) as file:
+            object.__setattr__(self, "digest", hashlib.file_digest(file, "sha256").hexdigest())
+
+    def _run(self, frames: np.ndarray) -> np.ndarray:
+        """Feed frames of one size as red, green and blue planes from 0 to 1."""
+        session = _session(self.location, self.digest)
+        planes = np.ascontiguousarray(frames[..., ::-1].transpose(0, 3, 1, 2), np.float32)
+        return session.run(None, {session.get_inputs()[0].name: planes / 255})[0]
+
+
+@dataclass(frozen=True)
+class EndToEndDetector(_Network):
+    """Detects with a network that takes frames of any size and returns their final boxes.
+
+    Its output has a row for each box: the frame's place in the input, x_min, y_min, x_max, y_max,
+    confidence and class. Frames of one size are run together.
+    """
+
+    @property
+    def model_id(self) -> str:
+        return self.digest
+
+    def __call__(self, frames: Sequence[np.ndarray]) -> list[np.ndarray]:
+        places_by_size, found = defaultdict(list), {}
+        for place, frame in enumerate(frames):
+            places_by_size[frame.shape].append(place)
+        for places in places_by_size.values():
+            boxes = self._run(np.stack([frames[place] for place in places])).astype(np.float64)
+            boxes = boxes[np.argsort(boxes[:, 0], kind="stable")]
+            cuts = np.searchsorted(boxes[:, 0], np.arange(1, len(places)))
+            found.update(zip(places, np.split(boxes[:, [6, 5, 1, 2, 3, 4]], cuts)))
+        return [found[place] for place in range(len(frames))]
+
+
+@dataclass(frozen=True)
+class OnnxDetector(_Network):
+    """Detects with a single-stage network of a fixed input size, and picks its best candidates.
 
     The network takes 1 x 3 x size x size (red, green, blue, from 0 to 1) and returns
     1 x (4 + classes) x candidates: centre, width and height in input pixels, then class scores.
     """
 
-    location: str
-    class_names: Mapping[int, str]
     input_size: int = 640
     min_confidence: float = 0.25
     max_overlap: float = 0.7
 
     @property
     def model_id(self) -> str:
-        name = self.location.rsplit("/", 1)[-1]
-        return f"{name}:{self.input_size}:{self.min_confidence}:{self.max_overlap}"
+        return f"{self.digest}:{self.input_size}:{self.min_confidence}:{self.max_overlap}"
 
     def __call__(self, frames: Sequence[np.ndarray]) -> list[np.ndarray]:
         return [self._detect(frame) for frame in frames]
 
     def _detect(self, frame: np.ndarray) -> np.ndarray:
-        session = _session(self.location)
         size = np.array(frame.shape[1::-1])
         fitted = np.maximum(1, np.rint(size * self.input_size / size.max())).astype(int)
         left, top = margin = (self.input_size - fitted) // 2
         canvas = np.full((self.input_size, self.input_size, 3), _PADDING, np.float32)
         canvas[top : top + fitted[1], left : left + fitted[0]] = _resize(frame, *fitted)
-        planes = np.ascontiguousarray(canvas[:, :, ::-1].transpose(2, 0, 1)[None] / 255)
-        candidates = session.run(None, {session.get_inputs()[0].name: planes})[0][0].T
+        candidates = self._run(canvas[None])[0].T
 
         candidates = candidates[candidates[:, 4:].max(axis=1) > self.min_confidence]
         classes, scores = candidates[:, 4:].argmax(axis=1), candidates[:, 4:].max(axis=1)
@@ -58,7 +98,7 @@ class OnnxDetector:
 
 
 @lru_cache(maxsize=2)
-def _session(location: str) -> Any:
+def _session(location: str, digest: str) -> Any:
     """Load a network once per worker, with one thread because Spark runs a worker per core."""
     try:
         import onnxruntime
@@ -69,7 +109,10 @@ def _session(location: str) -> Any:
     preferred = ("CUDAExecutionProvider", "CPUExecutionProvider")
     providers = [name for name in preferred if name in onnxruntime.get_available_providers()]
     with open_file(location) as file:
-        return onnxruntime.InferenceSession(file.read(), options, providers=providers)
+        weights = file.read()
+    if hashlib.sha256(weights).hexdigest() != digest:
+        raise OSError(f"{location} has changed since the detector was made.")
+    return onnxruntime.InferenceSession(weights, options, providers=providers)
 
 
 def _resize(pixels: np.ndarray, width: int, height: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from framelake.sources.folders import list_files
 from framelake.sources.frames import FrameSource
 from framelake.sources.images import read_images
 from framelake.sources.staging import write_staging
-from framelake.sources.videos import probe_videos, read_videos
+from framelake.sources.videos import read_videos, readable_frames
 
 
 def detect_records(
@@ -73,9 +73,7 @@ def skipped_files(
     pictures = decoded.selectExpr("source_id AS file_name", "1L AS frames", "1L AS declared_frames")
 
     video_listing = list_files(spark, videos, recursive=True)
-    probed = probe_videos(video_listing.filter(is_media_file(VIDEO)), decoder)
-    frames = F.aggregate("segments.frames", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    recordings = probed.select("file_name", frames.alias("frames"), "declared_frames")
+    recordings = readable_frames(video_listing.filter(is_media_file(VIDEO)), decoder)
 
     of_images = _problems(IMAGE, list_files(spark, images, recursive=True), pictures)
     return of_images.unionByName(_problems(VIDEO, video_listing, recordings))

@@ -16,11 +16,11 @@ from framelake import storage
 from framelake.functions.validity import REQUIRED_NUMBERS, has_destination
 from framelake.operators.accounting import census, file_census, refusals
 from framelake.operators.bloom import narrow_to
-from framelake.operators.cleaning import first_valid_rows, valid_rows
+from framelake.operators.cleaning import first_valid_rows, keep_first, valid_rows
 from framelake.operators.joins import broadcast_if_small, row_bytes
 from framelake.schema import DETECTION, RECORD
 from framelake.sources.ledger import Ledger
-from framelake.sources.staging import StagingFiles, list_staging_files, read_staging
+from framelake.sources.staging import StagingFiles, read_staging
 from framelake.sources.table import DetectionTable
 from framelake.sources.window_batches import WindowBatches
 
@@ -55,20 +55,21 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class PreparedLoad:
-    """The new rows of a load, fixed on shared storage, and the two writes that they await."""
+    """The new ids of a load, fixed on shared storage, and the two writes that they await."""
 
-    batch: DataFrame
+    new_ids: DataFrame
+    new_rows: DataFrame
     table: Destination
     ledger: Ledger
     report: LoadReport
 
     def write_rows(self) -> None:
         if self.report.rows_appended:
-            self.table.append(self.batch.filter("to_append"))
+            self.table.append(self.new_rows)
 
     def record_ids(self) -> None:
         if self.report.ids_recorded:
-            self.ledger.append(self.batch)
+            self.ledger.append(self.new_ids)
 
     def commit(self) -> LoadReport:
         self.write_rows()
@@ -84,27 +85,32 @@ def load_folder(
 
     A ``manifest`` of ``file_name`` and ``modified_at`` overrides the files' own times.
     """
-    if manifest is None:
-        # A file that is read through the mirror would otherwise take the time of its copy.
-        manifest = list_staging_files(table.spark, staging).hint("merge")
     return load_files(read_staging(table.spark, staging, manifest), table, ledger)
 
 
+def load_file(path: str, table: Destination, ledger: Ledger) -> LoadReport:
+    """Load the new rows of one CSV file, or raise :class:`UnloadableRows` before any write."""
+    if not storage.is_file(table.spark, path):
+        raise FileNotFoundError(f"There is no file at {path}.")
+    rows = read_staging(table.spark, path, with_leftovers=True).rows
+    return load_rows(storage.materialize(rows), ["line_no"], table, ledger)
+
+
 def load_files(files: StagingFiles, table: Destination, ledger: Ledger) -> LoadReport:
     """Load CSV files, the oldest first. A file with an unloadable row is refused whole."""
     # Storing the parsed rows costs less than parsing them for each of the passes that follow.
-    rows = storage.checkpoint(files.rows.select(*FILE_ORDER, *RECORD))
+    rows = storage.materialize(files.rows.select(*FILE_ORDER, *RECORD))
     refused = F.col("refused")
     per_file = file_census(rows)
     per_file, totals = storage.checkpoint_measured(
         per_file,
         **{name: F.sum(F.when(~refused, F.col(name))) for name in census()},
+        refused_files=F.count_if(refused),
         refused_rows=F.sum(F.when(refused, F.col("data_rows"))),
         refused_bytes=F.sum(F.when(refused, row_bytes(per_file))),
     )
     if totals["refused_rows"]:
-        for refusal in refusals(per_file).toLocalIterator():
-            logger.warning("Refused %s: %s is missing in %d valid rows.", *refusal)
+        logger.warning("Refused %(refused_files)d files with %(refused_rows)d rows.", totals)
         names = per_file.filter(refused).select("file_name")
         rows = rows.join(broadcast_if_small(names, totals["refused_bytes"]), "file_name", "anti")
 
@@ -157,14 +163,18 @@ def _prepare(
     known = history.groupBy("detection_id").agg(F.bool_or("recorded").alias("recorded"))
 
     unknown = F.col("recorded").isNull()
-    new_rows = (
-        first_valid_rows(staged, order)
+    new_ids = (
+        keep_first(valid_rows(staged), order)
         .join(known, "detection_id", "left")
         .filter(unknown | ~F.col("recorded"))
-        .select(*DETECTION, (unknown & has_destination()).alias("to_append"))
+        .select("detection_id", (unknown & has_destination()).alias("to_append"))
+    )
+    # The writes change what "new" means, so the ids must not be worked out again after the first.
+    new_ids, counts = storage.checkpoint_measured(
+        new_ids, to_append=F.count_if("to_append"), bytes=F.sum(row_bytes(new_ids))
     )
-    # The writes change what "new" means, so the batch must not be recomputed after the first.
-    batch, counts = storage.checkpoint_measured(new_rows, to_append=F.count_if("to_append"))
+    appended = broadcast_if_small(new_ids.filter("to_append"), counts["bytes"])
+    new_rows = first_valid_rows(valid_rows(staged).join(appended, "detection_id", "semi"), order)
     report = LoadReport(
         rows_read=totals["data_rows"],
         removed_by_cleaning=totals["data_rows"] - totals["valid_rows"],
@@ -172,4 +182,4 @@ def _prepare(
         ids_recorded=counts["rows"],
         rows_appended=counts["to_append"],
     )
-    return PreparedLoad(batch, table, ledger, report)
+    return PreparedLoad(new_ids, new_rows.select(*DETECTION), table, ledger, report)

@@ -18,7 +18,7 @@ from framelake.jobs.load import require_loadable
 from framelake.operators import audit
 from framelake.operators.cleaning import exclude_ids, first_valid_rows
 from framelake.operators.joins import measured_side
-from framelake.schema import DETECTION, WINDOW_KEY
+from framelake.schema import DETECTION, VIDEO, WINDOW_KEY
 from framelake.sources.table import DetectionTable, buckets_for
 
 logger = logging.getLogger(__name__)
@@ -59,15 +59,14 @@ def restore_lost_rows(
 def replace_windows(staged: DataFrame, order: Sequence[str], table: DetectionTable) -> DataFrame:
     """Overwrite each video window that a delivery touches, and return those windows.
 
-    Only the buckets of the touched windows are read and rewritten.
+    Only the files that hold a touched window are rewritten. A run that stops can be run again.
     """
     require_loadable(staged)
     delivered = first_valid_rows(staged, order).filter(is_named_video())
     incoming = storage.checkpoint(delivered.select(*DETECTION))
     windows, totals = measured_side(incoming.select(*WINDOW_KEY).distinct())
     if totals["rows"]:
-        neighbours = table.read_buckets_of(windows).join(windows, list(WINDOW_KEY), "left_anti")
-        table.overwrite_buckets(neighbours.unionByName(incoming))
+        table.replace(windows.withColumn("source_type", F.lit(VIDEO)), incoming)
     return windows
 
 
@@ -106,7 +105,7 @@ def compact(scan: DataFrame, target: str) -> Compaction:
     table = _write_checked(
         scan.sparkSession, target, count, lambda table: table.append_compacted(rows, count)
     )
-    outcome = Compaction(table, count, before["files"], len(table.files()))
+    outcome = Compaction(table, count, before["files"], table.files().count())
     logger.info("Compacted %d rows from %d files into %d.", *outcome[1:])
     return outcome
 

@@ -7,7 +7,7 @@ size and never leaves the JVM.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.operators import joins
@@ -17,13 +17,18 @@ SCHEMA = ", ".join(f"{name} bigint" for name in ["block", *WORDS])
 
 # With so many ids in a block, about 1 in a million other ids passes, and 1 in 6.
 _SPARSE_BLOCK_IDS, _CRAMMED_BLOCK_IDS = 8, 100
-_BROADCAST_BLOCK_BYTES = 104
+BROADCAST_BLOCK_BYTES = 104
 
 
-def entries(ids: DataFrame, blocks: int, key: str = "detection_id") -> DataFrame:
-    """Return the bits that each id sets, as a filter row of its own."""
+def block_among(blocks: int | Column, key: str = "detection_id") -> Column:
+    """Choose for each id one of so many blocks."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+
+def entries(ids: DataFrame, block: Column, key: str = "detection_id") -> DataFrame:
+    """Return the bits that each id sets in its ``block``, as a filter row of its own."""
     words = (f"{_bit(index)} AS {word}" for index, word in enumerate(WORDS))
-    return _hashed(ids, blocks, key).selectExpr("block", *words)
+    return _hashed(ids, block, key).selectExpr("block", *words)
 
 
 def combine(filters: DataFrame) -> DataFrame:
@@ -32,11 +37,11 @@ def combine(filters: DataFrame) -> DataFrame:
 
 
 def probe(
-    rows: DataFrame, bloom_filter: DataFrame, blocks: int, flag: str, key: str = "detection_id"
+    rows: DataFrame, bloom_filter: DataFrame, block: Column, flag: str, key: str = "detection_id"
 ) -> DataFrame:
     """Add a ``flag`` that is true for every id in the filter, and for few others."""
     all_set = " AND ".join(f"({word} & {_bit(index)}) != 0" for index, word in enumerate(WORDS))
-    matched = _hashed(rows, blocks, key).join(bloom_filter, "block", "left")
+    matched = _hashed(rows, block, key).join(bloom_filter, "block", "left")
     return matched.selectExpr(*rows.columns, f"coalesce({all_set}, false) AS {flag}")
 
 
@@ -48,18 +53,17 @@ def narrow_to(
     A delivery of up to some 60 million ids then costs a scan of the history's ids but almost no
     shuffle of them. Beyond that no useful filter can be broadcast, and the history stays whole.
     """
-    affordable = joins.BROADCAST_LIMIT_BYTES // _BROADCAST_BLOCK_BYTES
+    affordable = joins.BROADCAST_LIMIT_BYTES // BROADCAST_BLOCK_BYTES
     if id_count >= affordable * _CRAMMED_BLOCK_IDS:
         return history
-    blocks = min(affordable, math.ceil(id_count / _SPARSE_BLOCK_IDS) + 1)
-    bloom_filter = F.broadcast(combine(entries(ids, blocks, key)))
-    probed = probe(history, bloom_filter, blocks, "may_match", key)
+    block = block_among(min(affordable, math.ceil(id_count / _SPARSE_BLOCK_IDS) + 1), key)
+    bloom_filter = F.broadcast(combine(entries(ids, block, key)))
+    probed = probe(history, bloom_filter, block, "may_match", key)
     return probed.filter("may_match").drop("may_match")
 
 
-def _hashed(rows: DataFrame, blocks: int, key: str) -> DataFrame:
-    block = f"pmod(xxhash64({key}), {blocks}) AS block"
-    return rows.selectExpr("*", block, f"xxhash64('bits', {key}) AS bits")
+def _hashed(rows: DataFrame, block: Column, key: str) -> DataFrame:
+    return rows.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), key)})
 
 
 def _bit(word: int) -> str:

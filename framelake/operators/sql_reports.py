@@ -1,7 +1,27 @@
-"""The five standard reports in one SQL statement on the registered table."""
+"""The five standard reports as SQL on the registered table, one by one or all together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+SORTED_REPORTS = {
+    "detections_by_class": """
+        SELECT class_name, count(*) AS total_detecciones FROM IDENTIFIER(:table)
+        GROUP BY ALL ORDER BY 2 DESC, 1""",
+    "persons_per_video": """
+        SELECT source_id, count(*) AS total_personas FROM IDENTIFIER(:table)
+        WHERE source_type = 'video' AND class_name = 'person'
+        GROUP BY ALL ORDER BY 2 DESC, 1""",
+    "avg_area_by_class": """
+        SELECT class_name, avg(area_pixels) AS area_promedio FROM IDENTIFIER(:table)
+        GROUP BY ALL ORDER BY 2 DESC, 1""",
+    "colors_by_class": """
+        SELECT class_name, dominant_color_name, count(*) AS total FROM IDENTIFIER(:table)
+        GROUP BY ALL ORDER BY 1, 3 DESC, 2""",
+    "objects_per_window": """
+        SELECT source_id, window_10s, count(*) AS total_objetos FROM IDENTIFIER(:table)
+        WHERE source_type = 'video'
+        GROUP BY ALL ORDER BY 1, 2""",
+}
+
 # Two scans serve all five: the class reports are rolled up from counts per class and colour, and
 # the video reports from counts per window.
 STANDARD_REPORTS = """
@@ -36,6 +56,11 @@ STANDARD_REPORTS = """
 """
 
 
+def sorted_report(spark: SparkSession, table_name: str, report: str) -> DataFrame:
+    """Run one of the ``SORTED_REPORTS`` on a table of the catalog."""
+    return spark.sql(SORTED_REPORTS[report], args={"table": table_name})
+
+
 def standard_reports(spark: SparkSession, table_name: str) -> DataFrame:
     """Return one row for each ``report`` and group, with the groups as text and one ``measure``."""
     return spark.sql(STANDARD_REPORTS, args={"table": table_name})

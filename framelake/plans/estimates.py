@@ -2,12 +2,14 @@
 
 import json
 import logging
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import storage
+from framelake.functions.validity import is_valid
 from framelake.learning import palette, plausibility
 from framelake.learning.association import class_rules
 from framelake.learning.video_clusters import cluster_videos
@@ -40,7 +42,27 @@ def approx_ledger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     summary = LedgerSummary.build(clean_lines(work.read("processed_ids")), work.path("summary"))
     staged_ids = work.read("staged_detections").select("detection_id")
-    return summary.screen(staged_ids.filter(F.col("detection_id") != "").distinct())
+    return summary.screen(staged_ids.filter(F.col("detection_id") != ""))
+
+
+def extend_ledger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ids, screened by a stored summary of the ledger and of the days before."""
+    work = Workspace(spark, data_dir)
+    summary = LedgerSummary.build(clean_lines(work.read("processed_ids")), work.path("summary"))
+    staged = work.read("staged_detections").filter(F.col("detection_id") != "")
+    day = F.to_date("staged_at").alias("delivery_date")
+    ids = staged.select("detection_id", is_valid().alias("valid"), day)
+    # With a folder per day, each delivery reads only its own ids.
+    by_day = ids.hint("rebalance", "delivery_date").write.partitionBy("delivery_date")
+    by_day.parquet(work.path("deliveries"))
+    ids = spark.read.schema(ids.schema).parquet(storage.literal(work.path("deliveries")))
+
+    screened = [summary.screen(ids.select("delivery_date", "detection_id").limit(0))]
+    for (date,) in sorted(ids.select("delivery_date").distinct().collect()):
+        delivery = ids.filter(F.col("delivery_date") == date)
+        screened.append(summary.screen(delivery.select("delivery_date", "detection_id")))
+        summary = summary.extend(delivery.filter("valid"), work.path(f"summary-{date}"))
+    return reduce(DataFrame.union, screened)
 
 
 def learn_color_palette(spark: SparkSession, data_dir: str) -> DataFrame:

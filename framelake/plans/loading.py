@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake import storage
 from framelake.functions import naming
 from framelake.functions.validity import has_destination
 from framelake.jobs import load
@@ -19,10 +20,12 @@ from framelake.plans.shared_sql import (
     VIDEO_ROWS,
 )
 from framelake.plans.workspace import Workspace
-from framelake.schema import FRAME_KEY, VIDEO
+from framelake.schema import DETECTION, FRAME_KEY, RECORD, VIDEO
 from framelake.sources import catalog
 from framelake.sources.dataset import STAGED_ORDER, read_table
+from framelake.sources.folders import copy_files, list_files
 from framelake.sources.ledger import clean_lines, ledger_ids, read_text_ledger
+from framelake.sources.staging import ROWS_PER_FILE, read_staging, write_staging
 from framelake.sources.window_batches import WindowBatches
 from framelake.streaming.replay import deliveries
 
@@ -35,7 +38,32 @@ def incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table, ledger = work.copy_of_table(), work.copy_of_ledger()
     before = table.files()
-    load.load_folder(work.unpack("staging_files"), table, ledger, work.read("staging_files"))
+    folder, manifest = work.unpack("staging_files"), work.read("staging_files")
+    load.load_files(read_staging(spark, folder, manifest, with_leftovers=True), table, ledger)
+    return table.read_added(before)
+
+
+_AS_CSV = {"string": "nullif({0}, '')", "double": "if(isfinite({0}), {0}, NULL)"}
+_DELIVERED = ", ".join(f"{_AS_CSV.get(kind, '{0}').format(n)} AS {n}" for n, kind in RECORD.items())
+
+LOAD_CSV_FILE_SQL = f"""
+WITH delivered AS (SELECT {_DELIVERED}, batch_id, line_no FROM staged_detections)
+SELECT {", ".join(DETECTION)} FROM {NEW_ROWS.replace("staged_detections", "delivered")}"""
+
+
+def load_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the table gains while one CSV file is replaced and loaded again and again."""
+    work = Workspace(spark, data_dir)
+    table, ledger = work.copy_of_table(), work.copy_of_ledger()
+    before, staged, exports = table.files(), work.read("staged_detections"), work.path("exports")
+    count = 2 + staged.count() // ROWS_PER_FILE
+    ordered = staged.repartitionByRange(count, *STAGED_ORDER).sortWithinPartitions(*STAGED_ORDER)
+    write_staging(ordered, exports)
+    for name in sorted(storage.child_names(spark, exports)):
+        if name.endswith(".csv"):
+            delivery = list_files(spark, f"{exports}/{name}")
+            inbox = copy_files(delivery.withColumn("file_name", F.lit("new.csv")), work.path("in"))
+            load.load_file(f"{inbox}/new.csv", table, ledger)
     return table.read_added(before)
 
 

@@ -1,17 +1,26 @@
-"""From media files to frames and records, with the detector and decoder that need no model."""
+"""From media files to frames and records.
+
+The queries that do not read ``model_files`` use the detector that needs no model.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake import storage
 from framelake.detectors.foreground import ForegroundDetector
 from framelake.functions.timing import frame_timestamp
 from framelake.jobs import detect, end_to_end
+from framelake.jobs.sync import sync_media
 from framelake.operators import detection
-from framelake.operators.records import explode_boxes
+from framelake.operators.comparison import compare_detectors
+from framelake.operators.records import explode_boxes, name_classes
 from framelake.plans.workspace import Workspace
-from framelake.schema import BOX, CORNERS, FRAME_KEY, IMAGE, VIDEO
+from framelake.schema import BOX, CORNERS, FRAME_KEY, IMAGE, RECORD, VIDEO, ddl
 from framelake.sources.dataset import read_table
 from framelake.sources.decoders import RawAviDecoder
+from framelake.sources.folders import list_files, unpack_files
 from framelake.sources.frames import stored_frames
 from framelake.sources.images import read_images
 from framelake.sources.staging import read_staging
@@ -19,6 +28,8 @@ from framelake.sources.videos import read_videos
 
 BOX_COLUMNS = (*FRAME_KEY, "class_id", "class_name", "confidence", *CORNERS)
 
+_FOUND = {name: RECORD[name] for name in BOX_COLUMNS if name not in FRAME_KEY}
+_PLACE = {"source_id": "string", "frame_number": "bigint", "box_index": "int"}
 _SIZE = ("frame_height", "frame_width")
 _COLOR = ("dom_r", "dom_g", "dom_b")
 
@@ -68,7 +79,7 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_phone_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo turned upright. The colour of its top left quarter shows which way is up."""
     photos = read_images(spark, Workspace(spark, data_dir).unpack("photo_files"))
-    measured = detection.top_left_color(photos)
+    measured = detection.top_left_color(stored_frames(photos.to_table()))
     return measured.select("source_id", "orientation", *_SIZE, "mean_r", "mean_g", "mean_b")
 
 
@@ -143,9 +154,61 @@ def media_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(summary, args={"table": outcome.table_name})
 
 
+def detect_objects_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boxes that the newest network finds in every image, photo and video frame."""
+    work, columns = Workspace(spark, data_dir), {"folder": "string", **_PLACE, **_FOUND}
+    if not (models := work.oldest_and_newest_model()):
+        return storage.empty(spark, ddl(columns))
+    sources = {
+        "image_files": read_images(spark, work.unpack("image_files")),
+        "photo_files": read_images(spark, work.unpack("photo_files")),
+        "video_files": read_videos(spark, work.unpack("video_files"), RawAviDecoder()),
+    }
+    frames = (
+        detection.detect_objects(source, models[-1]).withColumn("folder", F.lit(folder))
+        for folder, source in sources.items()
+    )
+    boxes = explode_boxes(reduce(DataFrame.union, frames))
+    return name_classes(boxes, detection.class_dictionary(spark, models[-1])).select(*columns)
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boxes of each class that the newest network loses and gains against the oldest."""
+    work = Workspace(spark, data_dir)
+    if not (models := work.oldest_and_newest_model()):
+        counts = dict.fromkeys(["old_boxes", "new_boxes", "lost", "gained"], "bigint")
+        return storage.empty(spark, ddl({"class_name": "string", **counts}))
+    return compare_detectors(stored_frames(work.read("detector_frames")), *models)
+
+
+def redetect_changed_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after a first run, after the files were updated, and after the model was."""
+    work = Workspace(spark, data_dir)
+    origin = {"detected_in": "int", "detection_id": "string"}
+    columns = {"run_no": "int", "source_type": "string", **_PLACE, **origin, **_FOUND}
+    if not (models := work.oldest_and_newest_model()):
+        return storage.empty(spark, ddl(columns))
+    images, videos = work.unpack("image_files"), work.unpack("video_files")
+    table, stored_row = work.empty_table(), ["detection_id", "ingestion_date"]
+
+    states, detected = [], []
+    for run, model in enumerate([models[0], *models], 1):
+        if run == 2:
+            unpack_files(work.read("image_updates"), images)
+            unpack_files(work.read("video_updates"), videos)
+        rows = sync_media(images, videos, table, model, RawAviDecoder()).rows
+        detected.append(rows.select(*stored_row, "box_index", F.lit(run).alias("detected_in")))
+        state = table.read().select(F.lit(run).alias("run_no"), *stored_row, *BOX_COLUMNS)
+        states.append(storage.materialize(state))
+    history = reduce(DataFrame.union, states).join(reduce(DataFrame.union, detected), stored_row)
+    return history.select(*columns)
+
+
 def _listing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    size = F.octet_length("content").cast("bigint")
-    return read_table(spark, data_dir, name).withColumn("size_bytes", size)
+    """List an unpacked folder. Unpacking resets the files' times, so those come from the table."""
+    work = Workspace(spark, data_dir)
+    times = work.read(name).select("file_name", "modified_at").hint("merge")
+    return list_files(spark, work.unpack(name)).drop("modified_at").join(times, "file_name")
 
 
 def _pixel_digest() -> Column:

@@ -40,14 +40,16 @@ def write_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the staging files as a typed row, with its file and line number."""
     folder = Workspace(spark, data_dir).unpack("staging_files")
-    return read_staging(spark, folder).rows.select("file_name", "line_no", *RECORD)
+    rows = read_staging(spark, folder, with_leftovers=True).rows
+    return rows.select("file_name", "line_no", *RECORD)
 
 
 def staging_file_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staging file, its faults and whether a load would refuse it."""
     folder = Workspace(spark, data_dir).unpack("staging_files")
-    files = read_staging(spark, folder)
-    return accounting.preflight(list_staging_files(spark, folder), files.headers, files.rows)
+    files = read_staging(spark, folder, with_leftovers=True)
+    listing = list_staging_files(spark, folder, with_leftovers=True)
+    return accounting.preflight(listing, files.headers, files.rows)
 
 
 VALIDATE_DETECTIONS_SQL = f"""
@@ -129,7 +131,9 @@ SELECT * FROM staged_detections ANTI JOIN {LEDGER_LINES} USING (detection_id)"""
 def exclude_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose ids no earlier load has recorded."""
     recorded, _ = measured_side(_ledger(spark, data_dir))
-    return cleaning.exclude_ids(_staged(spark, data_dir), recorded)
+    staged, has_id = _staged(spark, data_dir), F.col("detection_id").isNotNull()
+    # Rows without an id go around the join, where they would all be one key.
+    return cleaning.exclude_ids(staged.filter(has_id), recorded).unionByName(staged.filter(~has_id))
 
 
 DEDUP_KEEP_FIRST_SQL = f"""

@@ -3,8 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framelake import storage
+from framelake.detectors.onnx import EndToEndDetector
 from framelake.sources import catalog
 from framelake.sources.dataset import read_table
 from framelake.sources.folders import unpack_files
@@ -31,6 +33,16 @@ class Workspace:
         """Write one of the dataset's packed folders out as files, and return its location."""
         return unpack_files(self.read(name), self.path(name))
 
+    def oldest_and_newest_model(self) -> list[EndToEndDetector]:
+        """Write out the lowest and the highest version in ``model_files``; none if it is empty."""
+        models = self.read("model_files")
+        described = F.struct("version", "class_names")
+        ends = list(filter(None, models.agg(F.min(described), F.max(described)).first()))
+        chosen = models.filter(F.col("version").isin([version for version, _ in ends]))
+        files = chosen.select(F.col("version").cast("string").alias("file_name"), "content")
+        folder = unpack_files(files, self.path("models"))
+        return [EndToEndDetector(f"{folder}/{n}", dict(enumerate(names))) for n, names in ends]
+
     def empty_table(self, expected_rows: int = 0) -> DetectionTable:
         return DetectionTable(self.spark, self.path("table"), buckets_for(expected_rows))
 

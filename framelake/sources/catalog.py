@@ -7,6 +7,10 @@ from framelake.schema import ddl
 from framelake.sources.table import PARTITIONING, STORED
 
 
+def table_name(database: str, table: str = "detections") -> str:
+    return f"{_identifier(database)}.{_identifier(table)}"
+
+
 def register_table(
     spark: SparkSession,
     database: str,
@@ -19,7 +23,7 @@ def register_table(
     The database and the table are created only if absent, so this can follow every load. The
     catalog does not own the files: dropping the table leaves them in place.
     """
-    name = f"{_identifier(database)}.{_identifier(table)}"
+    name = table_name(database, table)
     location = storage.qualified(spark, location)
     storage.make_folder(spark, location)
     place = f"LOCATION {_literal(database_location)}" if database_location else ""

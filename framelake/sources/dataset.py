@@ -2,6 +2,10 @@
 
 ``image_files``, ``photo_files``, ``video_files``, ``staging_files``
     Folders packed as tables, with one row per file.
+``image_updates``, ``video_updates``
+    Files, packed likewise, that later overwrite or join those of the media folders.
+``model_files``
+    The versions of a detection network as ONNX, each with its class names.
 ``detector_frames``, ``object_classes``
     Decoded frames with a detector's raw boxes, and that detector's dictionary.
 ``staged_detections``
@@ -12,6 +16,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framelake import storage
 from framelake.schema import BOX, DETECTION, FRAME_HEADER, RECORD, ddl
 
 STAGED_ORDER = ("batch_id", "line_no")
@@ -24,6 +29,9 @@ TABLES = {
     "photo_files": PACKED_FILE,
     "video_files": PACKED_FILE,
     "staging_files": PACKED_FILE,
+    "image_updates": PACKED_FILE,
+    "video_updates": PACKED_FILE,
+    "model_files": {"version": "bigint", "class_names": "array<string>", "content": "binary"},
     "detector_frames": {**FRAME_HEADER, "pixels": "binary", "boxes": f"array<struct<{ddl(BOX)}>>"},
     "object_classes": {"class_id": "bigint", "class_name": "string"},
     "staged_detections": STAGED,
@@ -34,4 +42,5 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset. Declaring the schema saves the job that would infer it."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    location = storage.literal(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(location)

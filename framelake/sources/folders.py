@@ -3,17 +3,23 @@
 Spark's file readers pass over names that begin with ``_`` or ``.``, cannot always open a name with
 a colon, and miss all but ASCII names if Java runs without a UTF-8 locale. Cameras and people write
 such names (``_DSC0001.JPG``, ``jardín 10:15.png``), so those files are copied to a mirror folder
-under escaped names and read from there. All others are read in place.
+and read from there. All others are read in place. In the mirror a file is stored as
+``<escaped name>/<modification time>``, so that it keeps both.
 """
 
+import hashlib
 import io
+import os
 import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
-from functools import lru_cache
-from typing import BinaryIO
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from datetime import datetime, timedelta
+from functools import lru_cache, reduce
+from itertools import batched
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,11 +31,16 @@ from framelake import storage
 from framelake.functions.naming import NON_ASCII, is_media_file, unescape_path
 from framelake.session import ship_package
 
-_LISTING = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
-_LISTING_BATCH_ROWS = 10_000
+_ENTRIES = "file_name string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+_ENTRY_TYPES = {
+    "file_name": pa.utf8(),
+    "size_bytes": pa.int64(),
+    "modified_at": pa.timestamp("us"),
+    "is_folder": pa.bool_(),
+}
+_PAGE_ENTRIES = 10_000
 
-_AWKWARD_NAME = r"(^|/)([_.]|[^/]*:)[^/]*$"
-_AWKWARD_CHARACTER = r"[%:]|(?<![^/])[_.]"
+_AWKWARD_PART = r":|(?<![^/])[_.]|(?<=\._COPYING)_(?![^/])"
 
 # Spark gives a task 32 files at most, which is too little work if the files are small.
 _FILES_PER_TASK = 1000
@@ -50,19 +61,28 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     """List every file of a folder, empty and hidden ones included, without opening any.
 
     Returns ``file_name`` (the path within the folder), ``size_bytes``, ``modified_at`` in UTC and
-    ``location``. An executor does the listing.
+    ``location``. Executors list the folders, a level at a time. The path of a file lists that file.
     """
-    folder = storage.qualified(spark, folder)
+    root, start = _root_and_start(spark, folder)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for location in batch["folder"].to_pylist():
-                yield from _listing(location, recursive).to_batches(_LISTING_BATCH_ROWS)
+        names = (name for batch in batches for name in batch["file_name"].to_pylist())
+        entries = (entry for name in names for entry in _entries(root, name))
+        for page in batched(entries, _PAGE_ENTRIES):
+            yield pa.record_batch(list(zip(*page)), pa.schema(_ENTRY_TYPES))
 
     ship_package(spark)
-    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
-    location = F.concat(F.lit(f"{folder}/"), "file_name")
-    return folders.mapInArrow(walk, _LISTING).withColumn("location", location)
+    top = spark.range(1, numPartitions=1).select(F.lit(start).alias("file_name"))
+    levels = [top.mapInArrow(walk, _ENTRIES)]
+    while recursive:
+        levels[-1], totals = storage.checkpoint_measured(levels[-1], more=F.count_if("is_folder"))
+        if not totals["more"]:
+            break
+        tasks = min(totals["more"], 4 * spark.sparkContext.defaultParallelism)
+        subfolders = levels[-1].filter("is_folder").repartition(tasks, "file_name")
+        levels.append(subfolders.mapInArrow(walk, _ENTRIES))
+    files = reduce(DataFrame.union, levels).filter("NOT is_folder").drop("is_folder")
+    return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_name"))
 
 
 def read_folder(
@@ -72,40 +92,58 @@ def read_folder(
     wanted: Column,
     mirror: str | None = None,
 ) -> DataFrame:
-    """Read the files in and below a folder with a batch or stream reader.
+    """Read the files in and below a folder, or one file, with a batch or stream reader.
 
     Of the files that Spark would pass over, those whose ``file_name`` meets ``wanted`` are read
-    too. A stream must name a lasting ``mirror`` for them, which is brought up to date now.
+    too. A stream must name a lasting ``mirror`` for them. It is brought up to date now, and by
+    :func:`refresh_mirror` later.
 
     Adds ``file_name``, ``location``, ``modified_at`` and ``block``, the byte offset of a row's
     split. Readers of many rows per file should take ``escaped_name``, which needs no decoding.
     """
     # By default a stream ignores a file that is a week older than the newest it has seen.
     reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    name = F.col("_metadata.file_name")
-    is_plain = ~name.startswith("_") & ~name.contains(":")
-    also_awkward = ""
-    if storage.is_ascii_only(spark, folder):
-        is_plain &= ~F.col("_metadata.file_path").rlike(NON_ASCII)
-        also_awkward = f"|{NON_ASCII}"
-    rows = _with_origin(reader.load(folder).filter(is_plain), folder)
+    is_stream = isinstance(reader, DataStreamReader)
+    root, only_file = _root_and_start(spark, folder)
+    mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
+    awkward, tasks = refresh_mirror(spark, folder, wanted, mirror)
+
+    parts = []
+    if not (only_file and awkward):
+        in_place = _with_origin(reader.load(storage.literal(folder)), root)
+        parts.append(in_place.filter(~F.col("escaped_name").rlike(_awkward_part(spark, root))))
+    if awkward or is_stream:
+        storage.make_folder(spark, mirror)
+        alias, time = (F.regexp_extract("escaped_name", r"(?s)(.*)/(-?\d+)", n) for n in (1, 2))
+        original = {
+            "escaped_name": unescape_path(alias),
+            "modified_at": F.timestamp_millis(time.cast("long")),
+        }
+        mirrored = _with_origin(reader.load(storage.literal(mirror)), mirror)
+        parts.append(mirrored.withColumns(original))
+    rows = reduce(DataFrame.union, parts)
+    if tasks and not is_stream:
+        rows = rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return rows.withColumn("file_name", unescape_path(F.col("escaped_name")))
 
+
+def refresh_mirror(
+    spark: SparkSession, folder: str, wanted: Column, mirror: str
+) -> tuple[int, int | None]:
+    """Copy the wanted files that Spark would pass over, unless the mirror has them already.
+
+    Returns their number and, if all wanted files are small, how many tasks should read them.
+    Merging partitions would otherwise put the largest files together.
+    """
     listing = list_files(spark, folder, recursive=True).filter(wanted)
-    is_awkward = F.col("file_name").rlike(_AWKWARD_NAME + also_awkward)
+    awkward_part = _awkward_part(spark, folder)
+    is_awkward = F.col("file_name").rlike(awkward_part)
     work = F.sum(F.col("size_bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK)
-    # Merging partitions would put the largest files together, so it is done only if all are small.
     merged_tasks = F.when(F.max("size_bytes") <= _SMALL_FILE_BYTES, F.ceil(work))
     awkward, tasks = listing.agg(F.count_if(is_awkward), merged_tasks).first()
-    if awkward or rows.isStreaming:
-        mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
-        storage.make_folder(spark, mirror)
-        if awkward:
-            _copy_to_mirror(listing.filter(is_awkward), mirror, _AWKWARD_CHARACTER + also_awkward)
-        mirrored = _with_origin(reader.load(mirror), mirror)
-        rows = rows.union(mirrored.withColumn("escaped_name", unescape_path(F.col("escaped_name"))))
-    if tasks and not rows.isStreaming:
-        rows = rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    return rows.withColumn("file_name", unescape_path(F.col("escaped_name")))
+    if awkward:
+        _copy_to_mirror(listing.filter(is_awkward), storage.qualified(spark, mirror), awkward_part)
+    return awkward, tasks
 
 
 def read_media_folder(
@@ -140,18 +178,66 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _listing(folder: str, recursive: bool) -> pa.Table:
-    file_system, path = _arrow_location(folder)
-    entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-    files = [entry for entry in entries if entry.is_file]
-    names = [file.path[len(path) :].lstrip("/") for file in files]
-    return pa.table(
-        {
-            "file_name": pa.array(names, pa.utf8()),
-            "size_bytes": pa.array([file.size for file in files], pa.int64()),
-            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-        }
-    )
+def copy_files(files: DataFrame, folder: str) -> str:
+    """Copy each ``location`` to its ``file_name`` within a folder, and return that folder."""
+    folder = storage.qualified(files.sparkSession, folder)
+    storage.make_folder(files.sparkSession, folder)
+
+    def copy(file: dict[str, Any]) -> None:
+        with open_file(file["location"]) as content:
+            _write_whole(f"{folder}/{file['file_name']}", content)
+
+    _for_each(files.select("file_name", "location"), copy)
+    return folder
+
+
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add to a listing the ``digest`` of each file's bytes, which are read in small pieces."""
+
+    def digest(location: str) -> str:
+        with open_file(location) as content:
+            return hashlib.file_digest(content, "sha256").hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [digest(location) for location in batch["location"].to_pylist()]
+            yield batch.append_column("digest", pa.array(digests))
+
+    files, totals = storage.checkpoint_measured(files, size=F.sum("size_bytes"))
+    work = totals["size"] // _BYTES_PER_TASK + totals["rows"] // _FILES_PER_TASK
+    tasks = max(min(work, totals["rows"]), files.sparkSession.sparkContext.defaultParallelism)
+    schema = files.withColumn("digest", F.col("location")).schema
+    return files.repartition(tasks, "location").mapInArrow(run, schema)
+
+
+def _root_and_start(spark: SparkSession, location: str) -> tuple[str, str]:
+    """Return a folder and an empty name, or the folder of a file and that file's name."""
+    location = storage.qualified(spark, location)
+    root, _, name = location.rpartition("/")
+    return (root, name) if storage.is_file(spark, location) else (location, "")
+
+
+def _awkward_part(spark: SparkSession, folder: str) -> str:
+    return _AWKWARD_PART + (f"|{NON_ASCII}" if storage.is_ascii_only(spark, folder) else "")
+
+
+def _entries(root: str, name: str) -> Iterator[tuple[str, int | None, int, bool]]:
+    """Describe a file, or all that is directly within a folder. A mounted folder is streamed."""
+    file_system, path = _arrow_location(posixpath.join(root, name).rstrip("/"))
+    if (info := file_system.get_file_info(path)).is_file:
+        yield name, info.size, info.mtime_ns // 1000, False
+    elif name and info.type == fs.FileType.NotFound:
+        return
+    elif isinstance(file_system, fs.LocalFileSystem):
+        for entry in os.scandir(path):
+            # A writer may rename its unfinished file at any moment.
+            with suppress(FileNotFoundError):
+                status, child = entry.stat(), posixpath.join(name, entry.name)
+                yield child, status.st_size, status.st_mtime_ns // 1000, entry.is_dir()
+    else:
+        for info in file_system.get_file_info(fs.FileSelector(path)):
+            child = posixpath.join(name, info.base_name)
+            yield child, info.size, (info.mtime_ns or 0) // 1000, not info.is_file
 
 
 def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
@@ -166,22 +252,31 @@ def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _copy_to_mirror(files: DataFrame, mirror: str, to_escape: str) -> None:
-    """Copy the listed files that the mirror lacks, with some characters of their names escaped."""
+def _copy_to_mirror(files: DataFrame, mirror: str, awkward_part: str) -> None:
+    def copy(file: dict[str, Any]) -> None:
+        name = file["file_name"]
+        alias = re.sub(f"%|{awkward_part}", lambda found: "%" + found[0].encode().hex("%"), name)
+        file_system, path = _arrow_location(f"{mirror}/{alias}")
+        held = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        if all(info.base_name.startswith(".") for info in held):
+            milliseconds = (file["modified_at"] - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+            suffix = re.search(r"(\.[A-Za-z0-9]+)?\Z", name)[0]
+            with open_file(file["location"]) as content:
+                _write_whole(f"{mirror}/{alias}/{milliseconds}{suffix}", content)
+
+    _for_each(files, copy)
+
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _arrow_location(mirror)
+def _for_each(files: DataFrame, action: Callable[[dict[str, Any]], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                alias = re.sub(to_escape, lambda m: "%" + m[0].encode().hex("%"), file["file_name"])
-                if not file_system.get_file_info(f"{path}/{alias}").is_file:
-                    with open_file(file["location"]) as content:
-                        _write_whole(f"{mirror}/{alias}", content)
+                action(file)
             yield batch.select(["file_name"])
 
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("file_name", "location").repartition(tasks, "file_name")
-    spread.mapInArrow(copy, "file_name string").write.format("noop").mode("append").save()
+    ship_package(files.sparkSession)
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
+    spread.mapInArrow(run, "file_name string").write.format("noop").mode("append").save()
 
 
 def _write_whole(location: str, content: BinaryIO) -> None:

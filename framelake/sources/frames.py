@@ -12,8 +12,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from framelake.schema import FRAME_HEADER, ddl
+from framelake import storage
+from framelake.operators.joins import measured_side
+from framelake.schema import FRAME_HEADER, SOURCE_KEY, ddl
 from framelake.session import ship_package
 
 BATCH_BYTES = 32 * 2**20
@@ -42,30 +47,56 @@ class Frame(NamedTuple):
         return self.pixels.shape[1]
 
 
+class Break(NamedTuple):
+    """The frame at which a read failed. Its file ends there, whatever other items deliver."""
+
+    source_type: str
+    source_id: str
+    frame_number: int
+
+
 @dataclass(frozen=True)
 class FrameSource:
-    """Work ``items``, and a function that turns one of their rows into frames on an executor."""
+    """Work ``items``, and a function that turns one of their rows into frames on an executor.
+
+    ``may_break`` says that a file has several items, of which one may end in a :class:`Break`.
+    Results are then stored once, to find the breaks before anything else sees later frames.
+    """
 
     items: DataFrame
-    decode: Callable[[dict[str, Any]], Iterable[Frame]]
+    decode: Callable[[dict[str, Any]], Iterable[Frame | Break]]
+    may_break: bool = False
 
     def map(
         self, compute: Callable[[Sequence[Frame]], dict[str, pa.Array]], columns: dict[str, str]
     ) -> DataFrame:
         """Return one row per frame: its header, and the ``columns`` computed for its batch."""
-        decode = self.decode
+        decode, may_break = self.decode, self.may_break
+        schema = StructType.fromDDL(ddl({**FRAME_HEADER, **columns}))
 
         def run(items: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            frames = (frame for rows in items for row in rows.to_pylist() for frame in decode(row))
-            for batch in _bounded_batches(frames):
+            breaks = []
+
+            def frames() -> Iterator[Frame]:
+                for item in (row for rows in items for row in rows.to_pylist()):
+                    for outcome in decode(item):
+                        if isinstance(outcome, Frame):
+                            yield outcome
+                        elif may_break:
+                            breaks.append(outcome._asdict())
+
+            for batch in _bounded_batches(frames()):
                 header = {
                     name: pa.array([getattr(frame, name) for frame in batch], ARROW_TYPES[kind])
                     for name, kind in FRAME_HEADER.items()
                 }
                 yield pa.record_batch({**header, **compute(batch)})
+            if breaks:
+                yield pa.RecordBatch.from_pylist(breaks, to_arrow_schema(schema))
 
         ship_package(self.items.sparkSession)
-        return self.items.mapInArrow(run, ddl({**FRAME_HEADER, **columns}))
+        results = self.items.mapInArrow(run, schema)
+        return _before_breaks(results) if may_break else results
 
     def headers(self) -> DataFrame:
         """Decode the frames and return them without their pixels."""
@@ -77,14 +108,28 @@ class FrameSource:
 
 
 def stored_frames(frames: DataFrame) -> FrameSource:
-    """Take frames from a table with the header columns and ``pixels``."""
-    return FrameSource(frames.select(*FRAME_HEADER, "pixels"), _decode_stored)
+    """Take frames from a table with the header columns, ``pixels`` and perhaps ``orientation``."""
+    optional = {"orientation"} & set(frames.columns)
+    return FrameSource(frames.select(*FRAME_HEADER, "pixels", *optional), _decode_stored)
+
+
+def _before_breaks(results: DataFrame) -> DataFrame:
+    """Drop the rows that stand for breaks, and all that follow the first break of their file."""
+    is_break = F.col("frame_height").isNull()
+    results, totals = storage.materialize_measured(results, breaks=F.count_if(is_break))
+    if not totals["breaks"]:
+        return results
+    ends = results.filter(is_break).groupBy(*SOURCE_KEY).agg(F.min("frame_number").alias("end"))
+    ended = results.join(measured_side(ends)[0], list(SOURCE_KEY), "left")
+    is_kept = F.col("end").isNull() | (F.col("frame_number") < F.col("end"))
+    return ended.filter(is_kept).select(results.columns)
 
 
 def _decode_stored(row: dict[str, Any]) -> Iterator[Frame]:
     shape = (row["frame_height"], row["frame_width"], 3)
     pixels = np.frombuffer(row["pixels"], np.uint8).reshape(shape)
-    yield Frame(row["source_type"], row["source_id"], row["frame_number"], row["fps"], pixels)
+    header = (row[name] for name in ("source_type", "source_id", "frame_number", "fps"))
+    yield Frame(*header, pixels, row.get("orientation", 1))
 
 
 def _pixel_columns(frames: Sequence[Frame]) -> dict[str, pa.Array]:

@@ -5,13 +5,15 @@ for transparent pictures, ignores EXIF orientation and fills in the missing part
 JPEG, so those three points are put right here.
 """
 
+import io
 import struct
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, BinaryIO
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from framelake.schema import IMAGE
 from framelake.sources.folders import open_file, read_media_folder
@@ -28,6 +30,8 @@ _JPEG_EXIF, _JPEG_SCAN = 0xE1, 0xDA
 _EXIF_START = b"Exif\0\0"
 _EXIF_ORIENTATION = 0x0112
 
+_TAIL_BYTES = 4096
+
 # For each EXIF orientation: quarter turns anticlockwise, then whether to mirror left to right.
 _UPRIGHT = {
     1: (0, False),
@@ -47,9 +51,11 @@ def read_images(spark: SparkSession, folder: str) -> FrameSource:
     return image_frames(read_media_folder(spark, reader, folder, IMAGE))
 
 
-def stream_images(spark: SparkSession, folder: str, mirror: str) -> DataFrame:
+def stream_images(
+    spark: SparkSession, reader: DataStreamReader, folder: str, mirror: str
+) -> DataFrame:
     """Stream the images that arrive in a folder. Pass each micro-batch to :func:`image_frames`."""
-    reader = spark.readStream.format("image").option("dropInvalid", True).schema(_DECODED)
+    reader = reader.format("image").option("dropInvalid", True).schema(_DECODED)
     return read_media_folder(spark, reader, folder, IMAGE, mirror)
 
 
@@ -63,33 +69,35 @@ def image_frames(decoded: DataFrame) -> FrameSource:
 
 
 def _upright_frame(image: dict[str, Any]) -> Iterator[Frame]:
-    # Reading the file again is cheaper than joining its bytes to the far larger decoded pixels.
+    # Spark has decoded the picture. Only the head and the tail of its file are read here.
     with open_file(image["location"]) as file:
-        content = file.read()
-    if _is_cut_off(content):
-        return
+        if _is_cut_off(file):
+            return
+        orientation = _exif_orientation(file)
     stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
     pixels = stored.repeat(3, axis=2) if stored.shape[2] == 1 else stored[:, :, :3]
-    orientation = _exif_orientation(content)
     turns, mirrored = _UPRIGHT.get(orientation, _UPRIGHT[1])
     turned = np.rot90(pixels, turns)
     upright = np.ascontiguousarray(turned[:, ::-1] if mirrored else turned)
     yield Frame(IMAGE, image["file_name"], 0, None, upright, orientation)
 
 
-def _is_cut_off(content: bytes) -> bool:
-    if content.startswith(_PNG_START):
-        return content.rfind(_PNG_END) < 0
-    scans = [start for marker, start, _ in _jpeg_segments(content) if marker == _JPEG_SCAN]
-    return bool(scans) and content.rfind(_JPEG_END, scans[0]) < 0
+def _is_cut_off(file: BinaryIO) -> bool:
+    scans = [start for marker, start, _ in _jpeg_segments(file) if marker == _JPEG_SCAN]
+    if not scans and _read_at(file, 0, len(_PNG_START)) != _PNG_START:
+        return False
+    start, ending = (scans[0], _JPEG_END) if scans else (0, _PNG_END)
+    tail = max(start, file.seek(0, io.SEEK_END) - _TAIL_BYTES)
+    # Some cameras append other data, so a tail without the marker calls for a full search.
+    return ending not in _read_at(file, tail) and ending not in _read_at(file, start)
 
 
-def _exif_orientation(content: bytes) -> int:
+def _exif_orientation(file: BinaryIO) -> int:
     """Return a JPEG's orientation tag; 1 if it has none or its EXIF block is damaged."""
-    for marker, start, end in _jpeg_segments(content):
-        if marker != _JPEG_EXIF or not content.startswith(_EXIF_START, start):
+    for marker, start, end in _jpeg_segments(file):
+        if marker != _JPEG_EXIF or _read_at(file, start, len(_EXIF_START)) != _EXIF_START:
             continue
-        tiff = content[start + len(_EXIF_START) : end]
+        tiff = file.read(max(0, end - file.tell()))
         order = "<" if tiff.startswith(b"II") else ">"
         try:
             (directory,) = struct.unpack_from(f"{order}I", tiff, 4)
@@ -103,13 +111,21 @@ def _exif_orientation(content: bytes) -> int:
     return 1
 
 
-def _jpeg_segments(content: bytes) -> Iterator[tuple[int, int, int]]:
+def _jpeg_segments(file: BinaryIO) -> Iterator[tuple[int, int, int]]:
     """Yield the marker and the payload's bounds of each segment up to the first scan."""
-    offset = len(_JPEG_START) if content.startswith(_JPEG_START) else len(content)
-    while offset + 4 <= len(content) and content[offset] == 0xFF:
-        marker, length = struct.unpack_from(">BH", content, offset + 1)
+    if _read_at(file, 0, len(_JPEG_START)) != _JPEG_START:
+        return
+    offset, marker = len(_JPEG_START), None
+    while marker != _JPEG_SCAN and len(head := _read_at(file, offset, 4)) == 4 and head[0] == 0xFF:
+        marker, length = struct.unpack(">xBH", head)
         if marker == 0xFF:
             offset += 1
             continue
         yield marker, offset + 4, offset + 2 + length
-        offset = len(content) if marker == _JPEG_SCAN else offset + 2 + length
+        offset += 2 + length
+
+
+def _read_at(file: BinaryIO, offset: int, size: int | None = None) -> bytes:
+    end = file.seek(0, io.SEEK_END)
+    start = file.seek(min(offset, end))
+    return file.read(end - start if size is None else size)

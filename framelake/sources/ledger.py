@@ -26,7 +26,8 @@ def read_text_ledger(spark: SparkSession, location: str) -> DataFrame:
     """Read the distinct ids of a text file, or a folder of them. A missing one is empty."""
     if not storage.exists(spark, location):
         return storage.empty(spark, _SCHEMA)
-    return ledger_ids(spark.read.text(location, lineSep="\n").toDF("detection_id"))
+    lines = spark.read.text(storage.literal(location), lineSep="\n")
+    return ledger_ids(lines.toDF("detection_id"))
 
 
 @dataclass(frozen=True)

@@ -1,59 +1,88 @@
-"""A small stored summary of the ledger that tells which ids are certainly new."""
+"""A small stored summary of the ledger that tells which ids are certainly new.
+
+It is a scalable Bloom filter (Almeida et al., 2007): when a layer is full, another is opened, with
+room for at least a quarter of all ids so far. So it never takes more than 4 bytes per id. A layer
+flags about 1 in 8,000 new ids, and ten trillion ids need fewer than a hundred layers.
+"""
 
 import json
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.operators import bloom
+from framelake.operators.joins import broadcast_if_small
+
+IDS_PER_BLOCK = 22
+MIN_BLOCKS = 256
+GROWTH = 0.25
 
-# A new summary takes about 3 bytes per id. At the fuller load, 1 in 100 new ids is flagged.
-IDS_PER_NEW_BLOCK = 24
-IDS_PER_FULL_BLOCK = 50
-MIN_BLOCKS = 64
+_BLOCKS_PER_FILE = 2**21
 
 
 @dataclass(frozen=True)
 class LedgerSummary:
-    """A Bloom filter of at most ``ids`` ids in ``blocks`` rows. It is never changed in place."""
+    """At most ``ids`` ids, in ``layers`` of so many blocks each. It is never changed in place."""
 
     spark: SparkSession
     location: str
-    blocks: int
+    layers: list[int]
     ids: int
 
     @classmethod
     def build(cls, ids: DataFrame, location: str) -> "LedgerSummary":
-        """Summarise a table of ``detection_id``, with room for as many again."""
-        count = ids.count()
-        blocks = max(MIN_BLOCKS, math.ceil(count / IDS_PER_NEW_BLOCK))
-        return cls(ids.sparkSession, location, blocks, count)._save(bloom.entries(ids, blocks))
+        """Summarise a table of ``detection_id`` in a new folder."""
+        return cls(ids.sparkSession, location, [], 0).extend(ids, location)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "LedgerSummary":
+        """Open a stored summary. One that does not exist is empty."""
+        if not storage.exists(spark, location):
+            return cls(spark, location, [], 0)
         return cls(spark, location, **json.loads(storage.read_bytes(spark, _size_file(location))))
 
     def extend(self, ids: DataFrame, location: str) -> "LedgerSummary":
-        """Store a summary of the old ids and a load's new ones, without reading the ledger."""
-        count = self.ids + ids.count()
-        if count > self.blocks * IDS_PER_FULL_BLOCK:
-            raise OverflowError("The summary is full. Build a new one from the ledger.")
-        extended = LedgerSummary(self.spark, location, self.blocks, count)
-        return extended._save(self._read().unionByName(bloom.entries(ids, self.blocks)))
+        """Store a summary of the old ids and any number of new ones, without reading the ledger."""
+        added = ids.count()
+        room = sum(self.layers) * IDS_PER_BLOCK - self.ids
+        layers = list(self.layers)
+        if added > room or not layers:
+            capacity = max(added - room, GROWTH * (self.ids + added))
+            layers.append(max(MIN_BLOCKS, math.ceil(capacity / IDS_PER_BLOCK)))
+        extended = LedgerSummary(self.spark, location, layers, self.ids + added)
+
+        *older, block = extended._blocks()
+        if 0 < room < added:
+            fills_up = F.pmod(F.xxhash64(F.lit("layer"), "detection_id"), F.lit(added)) < room
+            block = F.when(fills_up, older[-1]).otherwise(block)
+        return extended._save(self._read().unionByName(bloom.entries(ids, block)))
 
     def screen(self, ids: DataFrame) -> DataFrame:
-        """Add ``maybe_processed``: true for every summarised id, and for very few others."""
-        return bloom.probe(ids, self._read(), self.blocks, "maybe_processed")
+        """Return the distinct rows with ``maybe_processed``, which no summarised id lacks."""
+        if not self.layers:
+            return ids.distinct().withColumn("maybe_processed", F.lit(False))
+        blocks = broadcast_if_small(self._read(), sum(self.layers) * bloom.BROADCAST_BLOCK_BYTES)
+        probes = ids.distinct().withColumn("probed", F.explode(F.array(*self._blocks())))
+        found = bloom.probe(probes, blocks, F.col("probed"), "found")
+        return found.groupBy(ids.columns).agg(F.bool_or("found").alias("maybe_processed"))
+
+    def _blocks(self) -> list[Column]:
+        """Return an id's block in each layer. Blocks are numbered through all layers."""
+        firsts = accumulate(self.layers, initial=0)
+        return [first + bloom.block_among(size) for first, size in zip(firsts, self.layers)]
 
     def _read(self) -> DataFrame:
-        return self.spark.read.schema(bloom.SCHEMA).parquet(self.location)
+        return storage.read_parquet_or_empty(self.spark, self.location, bloom.SCHEMA)
 
     def _save(self, entries: DataFrame) -> "LedgerSummary":
-        combined = bloom.combine(entries).sortWithinPartitions("block")
+        files = math.ceil(sum(self.layers) / _BLOCKS_PER_FILE)
+        combined = bloom.combine(entries).repartition(files, "block").sortWithinPartitions("block")
         combined.write.parquet(self.location, compression="zstd")
-        size = json.dumps({"blocks": self.blocks, "ids": self.ids})
+        size = json.dumps({"layers": self.layers, "ids": self.ids})
         storage.write_bytes(self.spark, _size_file(self.location), size.encode())
         return self
 

@@ -8,20 +8,23 @@ file and then goes to Spark's CSV parser. Only one summary row per block is shuf
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from framelake import storage
-from framelake.functions.naming import has_suffix, unescape_path
+from framelake.functions.naming import unescape_path
 from framelake.functions.validity import null_if_missing
-from framelake.operators.joins import broadcast_if_small, row_bytes
+from framelake.operators.joins import broadcast_if_small, measured_side, row_bytes
 from framelake.schema import RECORD, ddl
 from framelake.session import scoped_settings, small_file_settings
 from framelake.sources.folders import list_files, read_folder
 
 ROWS_PER_FILE = 2_000_000
 
+# A quote that stays open for longer than this, or to the end of its file, was a stray one.
+MAX_RECORD_BYTES = 2**20
+
 _BLOCK = ["escaped_name", "block"]
 
 # A comma and the field after it, which may hold commas of its own within quotes.
@@ -39,6 +42,12 @@ _PARSER_LINE_END = chr(0xFFFF)
 # Producers write an integer column that has gaps as 1.0, 2.0 and so on, so none is parsed as one.
 _PARSED_AS = {"int": "double", "bigint": "string"}
 
+# What writers leave beside their data: markers, checksums, work folders and unfinished copies.
+_LEFTOVER = (
+    r"(^|/)(_temporary|_spark_metadata|\.spark-staging-[^/]*)/"
+    r"|(^|/)(_SUCCESS|\.[^/]*\.(crc|part|tmp|unfinished))\z|\._COPYING_\z"
+)
+
 # What a folder may hold for a new export to replace it.
 _OWN_OUTPUT = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
 
@@ -76,21 +85,38 @@ def write_staging(records: DataFrame, folder: str) -> None:
     )
 
 
-def list_staging_files(spark: SparkSession, folder: str) -> DataFrame:
+def is_staging_file(with_leftovers: bool = False) -> Column:
+    """Tell from ``file_name`` whether a file is read. All are, but for what writers leave."""
+    return F.lit(with_leftovers) | ~F.col("file_name").rlike(_LEFTOVER)
+
+
+def list_staging_files(spark: SparkSession, folder: str, with_leftovers: bool = False) -> DataFrame:
     """List the files that :func:`read_staging` reads, empty ones included."""
-    return list_files(spark, folder, recursive=True).filter(_is_staging_file())
+    return list_files(spark, folder, recursive=True).filter(is_staging_file(with_leftovers))
+
+
+def list_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files that :func:`read_staging` passes over unless it is told to read them."""
+    return list_files(spark, folder, recursive=True).filter(~is_staging_file())
 
 
 def read_staging(
-    spark: SparkSession, folder: str, manifest: DataFrame | None = None, keep_infinite: bool = False
+    spark: SparkSession,
+    folder: str,
+    manifest: DataFrame | None = None,
+    keep_infinite: bool = False,
+    with_leftovers: bool = False,
 ) -> StagingFiles:
-    """Read all CSV files in and below a folder. The options are those of :func:`parse_lines`."""
-    return parse_lines(_read_lines(spark, spark.read, folder), manifest, keep_infinite)
+    """Read all CSV files in and below a folder, or one file. See :func:`parse_lines`."""
+    lines = _read_lines(spark, spark.read, folder, is_staging_file(with_leftovers))
+    return parse_lines(lines, manifest, keep_infinite)
 
 
-def stream_staging_lines(spark: SparkSession, folder: str, mirror: str) -> DataFrame:
+def stream_staging_lines(
+    spark: SparkSession, reader: DataStreamReader, folder: str, mirror: str
+) -> DataFrame:
     """Stream the lines of arriving files. Pass each micro-batch to :func:`parse_lines`."""
-    return _read_lines(spark, spark.readStream, folder, mirror)
+    return _read_lines(spark, reader, folder, is_staging_file(), mirror)
 
 
 def parse_lines(
@@ -106,8 +132,11 @@ def parse_lines(
         lines = storage.checkpoint(text.withColumn("position", F.monotonically_increasing_id()))
     blocks, totals = _summarize_blocks(lines)
     if totals["irregular"]:
-        lines = storage.checkpoint(_one_record_per_line(lines, blocks, totals["size"]))
-        blocks, totals = _summarize_blocks(lines)
+        files, _ = measured_side(blocks.filter("irregular").select("escaped_name").distinct())
+        mended = storage.checkpoint(_one_record_per_line(lines.join(files, "escaped_name", "semi")))
+        mended_blocks, _ = _summarize_blocks(mended)
+        lines = lines.join(files, "escaped_name", "anti").unionByName(mended)
+        blocks = blocks.join(files, "escaped_name", "anti").unionByName(mended_blocks)
 
     layouts = blocks
     if manifest is not None:
@@ -132,22 +161,15 @@ def parse_lines(
     return StagingFiles(headers, rows)
 
 
-def _is_staging_file() -> Column:
-    """Tell data files from the markers, checksums and unfinished output that writers leave."""
-    name = F.col("file_name")
-    in_hidden_folder = name.rlike(r"(^|/)[_.][^/]*/")
-    hidden = name.rlike(r"(^|/)[_.]")
-    return ~in_hidden_folder & (~hidden | has_suffix(name, [".csv"]))
-
-
 def _read_lines(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
     folder: str,
+    wanted: Column,
     mirror: str | None = None,
 ) -> DataFrame:
     reader = reader.format("text").option("lineSep", "\n")
-    lines = read_folder(spark, reader, folder, _is_staging_file(), mirror)
+    lines = read_folder(spark, reader, folder, wanted, mirror)
     return lines.select(*_BLOCK, "modified_at", "value")
 
 
@@ -157,23 +179,21 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     The offset holds for a regular block: one whose records take one line each and follow each
     other without blank lines.
     """
-    filled, toggle = F.when(~_is_blank(), F.col("position")), _toggles_quoting()
+    filled = F.when(~_is_blank(), F.col("position"))
     blocks = lines.groupBy(*_BLOCK, "modified_at").agg(
         F.count(filled).alias("records"),
         F.min(filled).alias("first"),
         F.max(filled).alias("last"),
         F.min_by("value", filled).alias("first_line"),
-        F.sum(toggle).alias("toggles"),
-        F.bool_or((toggle == 1) & F.col("value").rlike(_OPEN_FIELD)).alias("spans_lines"),
+        F.bool_or(_ends_in_quotes(F.col("value"))).alias("spans_lines"),
     )
     so_far = Window.partitionBy("escaped_name").orderBy("block")
     header = _without_line_end(F.first("first_line", ignorenulls=True).over(so_far))
-    records, toggles = F.col("records"), F.col("toggles")
+    records = F.col("records")
     placed = blocks.withColumns(
         {
             "header": F.transform(_split_fields(header), lambda name: F.btrim(name, F.lit('"'))),
             "records_before": F.sum(records).over(so_far) - records,
-            "toggles_before": F.sum(toggles).over(so_far) - toggles,
         }
     )
     indexes = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in RECORD)
@@ -181,8 +201,6 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         *_BLOCK,
         unescape_path(F.col("escaped_name")).alias("file_name"),
         "modified_at",
-        "toggles_before",
-        "spans_lines",
         (F.col("spans_lines") | (F.col("last") - F.col("first") >= records)).alias("irregular"),
         ((F.col("records_before") == 0) & (records > 0)).alias("has_header"),
         (F.col("records_before") - F.col("first")).alias("line_offset"),
@@ -193,51 +211,103 @@ def _summarize_blocks(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return storage.checkpoint_measured(summary, irregular=F.count_if("irregular"), size=size)
 
 
-def _one_record_per_line(lines: DataFrame, blocks: DataFrame, blocks_size: int) -> DataFrame:
-    """Rejoin records that span lines and close the gaps of blank lines, in the files with any."""
-    in_file = Window.partitionBy("escaped_name")
-    flags = {name: F.bool_or(name).over(in_file) for name in ("irregular", "spans_lines")}
-    starts = blocks.select(*_BLOCK, "toggles_before", *flags).withColumns(flags).filter("irregular")
-    starts = broadcast_if_small(starts, blocks_size)
+def _one_record_per_line(lines: DataFrame) -> DataFrame:
+    """Rejoin the records that span lines, and close the gaps of blank lines.
+
+    A stray quote swallows nothing: the lines after it stay records of their own.
+    """
+    record = ["escaped_name", "record"]
+    placed = storage.checkpoint(_with_quoting(lines))
+    extents = placed.dropna(subset="record").groupBy(record)
+    extents = extents.agg(
+        F.bool_and("open_after").alias("unclosed"), F.sum(F.octet_length("value")).alias("size")
+    )
+    stray = extents.filter(F.col("unclosed") | (F.col("size") > MAX_RECORD_BYTES))
+    placed = placed.join(measured_side(stray)[0], record, "left")
+    is_piece = F.col("record").isNotNull() & F.col("size").isNull()
+
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    rejoined = placed.filter(is_piece).groupBy(*record, "modified_at")
+    rejoined = rejoined.agg(
+        pieces[0]["block"].alias("block"),
+        pieces[0]["position"].alias("position"),
+        F.array_join(pieces["value"], "\n").alias("value"),
+    )
+    line = F.col("value")
+    closed = F.when(_ends_in_quotes(line), F.concat(line, F.lit('"'))).otherwise(line)
+    single = placed.filter(~is_piece & ~_is_blank()).withColumn("value", closed)
+    records = single.select(lines.columns).unionByName(rejoined.select(lines.columns))
+    in_block = Window.partitionBy(_BLOCK).orderBy("position")
+    return records.withColumn("position", F.row_number().over(in_block))
+
+
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add whether quotes are ``open_after`` a line, and the ``record`` number if that spans lines.
 
+    A block may begin within quotes or outside them. Both cases are worked out for every block, and
+    the chain of a file's block summaries then tells which of them holds.
+    """
     in_block = Window.partitionBy(_BLOCK).orderBy("position")
-    toggle = _toggles_quoting()
-    pieces = lines.join(starts, _BLOCK).withColumn(
-        "toggles", F.col("toggles_before") + F.sum(toggle).over(in_block) - toggle
+    effect = [_ends_in_quotes(F.concat(F.lit(start), "value")) for start in ("", '"')]
+    outcomes = _chained(lines, *effect, in_block).withColumn(
+        "cases",
+        F.array(
+            *(
+                F.struct(
+                    F.lag(after, 1, bool(start)).over(in_block).alias("open_before"),
+                    F.col(after).alias("open_after"),
+                )
+                for start, after in enumerate(("if_closed", "if_open"))
+            )
+        ),
     )
-    # A record's first line opens a quote and its last line closes it, so the lines of the n-th
-    # such record in a file come after 2n or 2n + 1 toggles. In a file where no field is left
-    # open, a lone quote is just a character.
-    is_piece = F.col("spans_lines") & ((toggle == 1) | (F.col("toggles") % 2 == 1))
-    rejoined = (
-        pieces.filter(is_piece)
-        .groupBy("escaped_name", "modified_at", F.shiftright("toggles", 1))
-        .agg(F.sort_array(F.collect_list(F.struct("block", "position", "value"))).alias("pieces"))
-        .withColumns(
-            {
-                "block": F.col("pieces")[0]["block"],
-                "position": F.col("pieces")[0]["position"],
-                "value": F.array_join("pieces.value", "\n"),
-            }
-        )
-        # A file that was cut off within a field gets its closing quote back.
-        .withColumn("value", F.concat("value", F.repeat(F.lit('"'), toggle)))
+    opens = [~F.col("cases")[n]["open_before"] & F.col("cases")[n]["open_after"] for n in (0, 1)]
+    blocks = outcomes.groupBy(_BLOCK).agg(
+        F.max_by("cases.open_after", "position").alias("ends"),
+        F.array(*map(F.count_if, opens)).alias("openings"),
     )
-    records = pieces.filter(~is_piece & ~_is_blank()).select(lines.columns)
-    renumbered = records.unionByName(rejoined.select(lines.columns)).withColumn(
-        "position", F.row_number().over(in_block)
+    in_file = Window.partitionBy("escaped_name").orderBy("block")
+    blocks = _chained(blocks, F.col("ends")[0], F.col("ends")[1], in_file)
+    blocks = blocks.withColumn("start", F.lag("if_closed", 1, False).over(in_file).cast("int"))
+    openings = F.get("openings", "start")
+    earlier = (F.sum(openings).over(in_file) - openings).alias("earlier")
+    starts, _ = measured_side(blocks.select(*_BLOCK, "start", earlier))
+
+    before, after = (F.get("cases", "start")[name] for name in ("open_before", "open_after"))
+    number = F.col("earlier") + F.count_if(~before & after).over(in_block)
+    return outcomes.join(starts, _BLOCK).select(
+        *lines.columns, after.alias("open_after"), F.when(before | after, number).alias("record")
     )
-    return lines.join(starts, _BLOCK, "left_anti").unionByName(renumbered)
+
+
+def _chained(rows: DataFrame, if_closed: Column, if_open: Column, order: WindowSpec) -> DataFrame:
+    """Chain rows that each leave quotes open or not, depending on how they found them.
+
+    Adds ``if_closed`` and ``if_open``: whether quotes are open after a row, if they were closed or
+    open before the first. A row keeps the state, flips it or fixes it. So the state after a row is
+    the last fixed one, flipped as often as it has been since.
+    """
+    rows = rows.withColumns(
+        {
+            "flips": F.count_if(if_closed & ~if_open).over(order),
+            "fixed": F.when(if_closed == if_open, if_closed.cast("int")),
+        }
+    )
+    anchor = F.last(F.col("fixed") + F.col("flips"), ignorenulls=True).over(order)
+    states = {
+        name: (F.coalesce(anchor, F.lit(start)) + F.col("flips")) % 2 == 1
+        for start, name in enumerate(("if_closed", "if_open"))
+    }
+    return rows.withColumns(states)
 
 
 def _is_blank() -> Column:
     return F.ltrim("value", F.lit(" \t\r")) == ""
 
 
-def _toggles_quoting() -> Column:
-    """Return 1 for a line with an odd number of quotes, else 0."""
-    line = F.col("value")
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+def _ends_in_quotes(line: Column) -> Column:
+    """Tell whether a line leaves a field open. A quote within an unquoted field opens nothing."""
+    return line.contains('"') & line.rlike(_OPEN_FIELD)
 
 
 def _without_line_end(line: Column) -> Column:

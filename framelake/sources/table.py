@@ -1,12 +1,17 @@
 """The detection table: Parquet, partitioned by source type and bucket, sorted by video and window.
 
 Each hour of a video is hashed to one bucket. A long video thus spreads over many buckets, while
-the rows of a window always share one, so that replacing windows rewrites only their buckets.
-The table expects one writer at a time.
+the rows of a window always share one. The table expects one writer at a time.
+
+Replacing rows rewrites only the files that hold them. The new files are written under
+``_changes``, and a list of the files they replace marks them as complete. Then the new files move
+in, and the old ones move out to ``_history``, where they are kept. The next write finishes a
+switch that was interrupted; until then a reader may see both, but never misses a row.
 """
 
 import json
 import math
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -16,7 +21,8 @@ from pyspark.sql import functions as F
 from framelake import storage
 from framelake.functions.timing import round_down
 from framelake.functions.validity import is_image
-from framelake.schema import DETECTION, VIDEO, WINDOW_KEY, ddl
+from framelake.operators.joins import measured_side
+from framelake.schema import DETECTION, WINDOW_KEY, ddl
 
 STORED = {**DETECTION, "bucket": "int"}
 PARTITIONING = ("source_type", "bucket")
@@ -28,6 +34,7 @@ MIN_BUCKETS = 8
 _WINDOWS_PER_HOUR = 360
 _FILE_ORDER = (*PARTITIONING, *WINDOW_KEY, "frame_number")
 _LAYOUT_FILE = "_layout.json"
+_REPLACED_FILE = "replaced.json"
 
 
 def buckets_for(row_count: int) -> int:
@@ -55,22 +62,19 @@ class DetectionTable:
         """Read the table as it is now. One that was never written has no rows."""
         return self._read_stored().select(*DETECTION)
 
-    def files(self) -> frozenset[str]:
-        """Name the table's data files."""
-        return frozenset(self._read_stored().inputFiles())
-
-    def read_added(self, earlier_files: frozenset[str]) -> DataFrame:
-        """Read the rows appended since :meth:`files` was called, without opening older files."""
-        added = sorted(unquote(file) for file in self.files() - earlier_files)
-        reader = self.spark.read.schema(ddl(STORED)).option("basePath", self.location)
-        return reader.parquet(*added).select(*DETECTION)
+    def files(self) -> DataFrame:
+        """Name each data ``file`` that the table has now, without opening any."""
+        if not self.exists():
+            return storage.empty(self.spark, "file string")
+        listing = self.spark.read.format("binaryFile").load(storage.literal(self.location))
+        return listing.select(_file())
 
-    def read_buckets_of(self, windows: DataFrame) -> DataFrame:
-        """Read the video buckets that the given ``source_id`` and ``window_10s`` pairs fall in."""
-        # At most one value per bucket comes back. As literals they keep other folders unopened.
-        touched = [row[0] for row in windows.select(self._video_bucket()).distinct().collect()]
-        in_touched = (F.col("source_type") == VIDEO) & F.col("bucket").isin(touched)
-        return self._read_stored().filter(in_touched).select(*DETECTION)
+    def read_added(self, earlier_files: DataFrame) -> DataFrame:
+        """Read the rows of the files that were added since :meth:`files` was called."""
+        if not self.exists():
+            return self.read()
+        rows = self._read_stored().select(*DETECTION, _file())
+        return rows.join(measured_side(earlier_files)[0], "file", "anti").select(*DETECTION)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -82,10 +86,46 @@ class DetectionTable:
         ranges = self._place(rows).repartitionByRange(files, *_FILE_ORDER, "detection_id")
         self._save(storage.appender(ranges.sortWithinPartitions(*_FILE_ORDER)))
 
-    def overwrite_buckets(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the buckets they fall in. Other buckets stay."""
-        writer = self._arrange(rows).write.mode("overwrite")
-        self._save(writer.option("partitionOverwriteMode", "dynamic"))
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows that agree with one of ``keys`` in all its columns."""
+        if not self.exists():
+            return self.append(rows)
+        self._finish_changes()
+        keys, _ = measured_side(keys)
+        replaced, rows = self._files_holding(keys), rows.select(*DETECTION)
+        if replaced:
+            reader = self.spark.read.schema(ddl(STORED)).option("basePath", self.location)
+            held = reader.parquet(*(storage.literal(f"{self.location}/{f}") for f in replaced))
+            rows = held.join(keys, keys.columns, "anti").select(*DETECTION).unionByName(rows)
+
+        change = f"{self.location}/_changes/{uuid.uuid4().hex}"
+        _write_files(self._arrange(rows).write, f"{change}/new")
+        storage.write_bytes(self.spark, f"{change}/{_REPLACED_FILE}", json.dumps(replaced).encode())
+        self._finish_changes()
+
+    def _files_holding(self, keys: DataFrame) -> list[str]:
+        """Find the files with any of these keys, from the key columns alone."""
+        rows = self._read_stored()
+        if set(WINDOW_KEY) <= set(keys.columns):
+            # At most one value per bucket comes back. As literals they keep other folders unopened.
+            buckets = [row[0] for row in keys.select(self._video_bucket()).distinct().collect()]
+            rows = rows.filter(F.col("bucket").isin(buckets) | is_image())
+        matching = rows.select(*keys.columns, _file()).join(keys, keys.columns, "semi")
+        return sorted(unquote(row.file) for row in matching.select("file").distinct().collect())
+
+    def _finish_changes(self) -> None:
+        """Switch over to the files of every complete change. Each step may be done again."""
+        spark, root = self.spark, self.location
+        for name in storage.child_names(spark, f"{root}/_changes"):
+            change = f"{root}/_changes/{name}"
+            if not storage.exists(spark, f"{change}/{_REPLACED_FILE}"):
+                continue
+            for file in _data_files(spark, f"{change}/new", depth=len(PARTITIONING)):
+                storage.publish(spark, f"{change}/new/{file}", f"{root}/{file}")
+            for file in json.loads(storage.read_bytes(spark, f"{change}/{_REPLACED_FILE}")):
+                if storage.exists(spark, f"{root}/{file}"):
+                    storage.publish(spark, f"{root}/{file}", f"{change}/old/{file}")
+            storage.publish(spark, change, f"{root}/_history/{name}")
 
     @property
     def _layout_file(self) -> str:
@@ -113,5 +153,21 @@ class DetectionTable:
                 raise FileExistsError(f"{self.location} holds files but is no table. Compact it.")
             layout = json.dumps({"buckets": self.initial_buckets})
             storage.write_bytes(self.spark, self._layout_file, layout.encode())
-        writer = writer.option("maxRecordsPerFile", 2 * ROWS_PER_FILE)
-        writer.partitionBy(*PARTITIONING).parquet(self.location)
+        self._finish_changes()
+        _write_files(writer, self.location)
+
+
+def _file() -> Column:
+    """Return the path of a row's file within the table."""
+    return F.substring_index("_metadata.file_path", "/", -1 - len(PARTITIONING)).alias("file")
+
+
+def _data_files(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    names = [name for name in storage.child_names(spark, folder) if name[0] not in "_."]
+    if not depth:
+        return names
+    return [f"{n}/{file}" for n in names for file in _data_files(spark, f"{folder}/{n}", depth - 1)]
+
+
+def _write_files(writer: DataFrameWriter, folder: str) -> None:
+    writer.option("maxRecordsPerFile", 2 * ROWS_PER_FILE).partitionBy(*PARTITIONING).parquet(folder)

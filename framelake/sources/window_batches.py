@@ -4,6 +4,7 @@ This layout serves consumers that pick up one window at a time. Its files are ti
 that scans should read the detection table, into which batches can be compacted.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,16 @@ class WindowBatches:
         name = F.when(folder.endswith("~"), _full_name()).otherwise(folder)
         return rows.withColumn("batch_name", name)
 
+    def location_of(self, name: str) -> str:
+        """Return the folder of a batch, whose name may have had to be escaped or shortened."""
+        stored = self.spark.range(1).select(self._folder_name(F.lit(name))).first()[0]
+        escaped = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", stored)
+        return f"{self.location}/batch_name={escaped}"
+
+    def read_batch(self, name: str) -> DataFrame:
+        """Read one batch by its name, without listing the others. An unknown one has no rows."""
+        return storage.read_parquet_or_empty(self.spark, self.location_of(name), ddl(DETECTION))
+
     def _folder_name(self, name: Column) -> Column:
         """Replace a name that no folder can have by its beginning, a digest and a tilde."""
         stored_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))

@@ -78,7 +78,7 @@ def read_parquet_or_empty(spark: SparkSession, location: str, schema: str) -> Da
     """Read a Parquet folder with a declared schema. A folder that does not exist has no rows."""
     if not exists(spark, location):
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(location)
+    return spark.read.schema(schema).parquet(literal(location))
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:
@@ -113,6 +113,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
@@ -135,10 +140,11 @@ def count_children(spark: SparkSession, folder: str, glob: str = "*") -> int:
 
 
 def publish(spark: SparkSession, finished: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+    """Give a finished file or folder its final name, which must be free."""
     file_system, path = _resolve(spark, target)
     if file_system.exists(path):
         raise FileExistsError(target)
+    file_system.mkdirs(path.getParent())
     if not file_system.rename(_resolve(spark, finished)[1], path):
         raise OSError(f"Could not rename {finished} to {target}.")
 

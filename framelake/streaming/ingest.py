@@ -2,27 +2,45 @@
 
 Spark reads each file once and remembers it by name, so files must arrive complete, as by a rename,
 and under new names. Those whose names Spark passes over (see :mod:`framelake.sources.folders`) are
-picked up whenever a run starts.
+mirrored when a run starts and at every trigger interval, so they may come one micro-batch later.
 """
 
+import logging
+import threading
+import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from framelake import storage
 from framelake.detectors import Detector
+from framelake.functions.naming import is_media_file
 from framelake.jobs.detect import detect_records
 from framelake.jobs.load import Destination, load_files
+from framelake.schema import IMAGE, VIDEO
 from framelake.sources.decoders import VideoDecoder
+from framelake.sources.folders import refresh_mirror
 from framelake.sources.frames import FrameSource
 from framelake.sources.images import image_frames, stream_images
 from framelake.sources.ledger import Ledger
-from framelake.sources.staging import parse_lines, stream_staging_lines, write_staging
+from framelake.sources.staging import (
+    is_staging_file,
+    parse_lines,
+    stream_staging_lines,
+    write_staging,
+)
 from framelake.sources.videos import stream_videos, video_frames
 from framelake.streaming.runner import start
 
+logger = logging.getLogger(__name__)
+
+# A backlog is worked off, oldest files first, in micro-batches of at most this size.
+BATCH_BYTES = 256 * 2**30
+
 
 def start_load(
     staging: str,
@@ -31,11 +49,13 @@ def start_load(
     progress: str,
     every: str | None = None,
     manifest: DataFrame | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Load staging files as they arrive. Refused files are listed in ``<progress>/refused``.
 
     Each micro-batch is an ordinary load, so the ledger is the only state: no id is ever forgotten
     and no row is too late. A watermark could not work here, as every video's time starts at 0.
+    Spark cuts batches by the files' own times, so with a ``manifest`` a backlog is loaded whole.
     """
 
     def load(lines: DataFrame, batch: int) -> None:
@@ -43,8 +63,12 @@ def start_load(
         if report.rows_refused:
             report.refusals.write.mode("overwrite").parquet(f"{progress}/refused/batch={batch}")
 
-    lines = stream_staging_lines(table.spark, staging, f"{progress}/mirror")
-    return start(lines, load, progress, every)
+    spark, mirror = table.spark, f"{progress}/mirror"
+    bound = {"maxBytesPerTrigger": batch_bytes} if manifest is None else {}
+    lines = stream_staging_lines(spark, spark.readStream.options(**bound), staging, mirror)
+    query = start(lines, load, progress, every)
+    _keep_mirroring(spark, query, every, staging, is_staging_file(), mirror)
+    return query
 
 
 def start_detection(
@@ -56,26 +80,66 @@ def start_detection(
     decoder: VideoDecoder,
     progress: str,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> list[StreamingQuery]:
     """Detect in images and videos as they arrive, with one query for each folder.
 
-    Every micro-batch becomes a subfolder of ``staging``, which a repeat of it does not add to.
+    Every micro-batch becomes a subfolder of ``staging``, which a repeat of it does not add to. Its
+    name holds an id that is kept in ``progress``, so several streams can share a staging folder.
     """
+    stream_id = _lasting_id(spark, progress)
 
     def watch(
-        kind: str, arrivals: DataFrame, to_frames: Callable[[DataFrame], FrameSource]
+        source_type: str,
+        folder: str,
+        stream_files: Callable[..., DataFrame],
+        to_frames: Callable[[DataFrame], FrameSource],
     ) -> StreamingQuery:
         def detect(files: DataFrame, batch: int) -> None:
-            folder = f"{staging}/{kind}-{batch:08d}"
-            if not storage.exists(spark, f"{folder}/_SUCCESS"):
-                write_staging(detect_records(to_frames(files), detector), folder)
+            target = f"{staging}/{source_type}s-{stream_id}-{batch:08d}"
+            if not storage.exists(spark, f"{target}/_SUCCESS"):
+                write_staging(detect_records(to_frames(files), detector), target)
 
-        return start(arrivals, detect, f"{progress}/{kind}", every)
+        own = f"{progress}/{source_type}s"
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        query = start(stream_files(spark, reader, folder, f"{own}/mirror"), detect, own, every)
+        _keep_mirroring(spark, query, every, folder, is_media_file(source_type), f"{own}/mirror")
+        return query
 
     storage.make_folder(spark, staging)
-    new_images = stream_images(spark, images, f"{progress}/images/mirror")
-    new_videos = stream_videos(spark, videos, f"{progress}/videos/mirror")
     return [
-        watch("images", new_images, image_frames),
-        watch("videos", new_videos, partial(video_frames, decoder=decoder)),
+        watch(IMAGE, images, stream_images, image_frames),
+        watch(VIDEO, videos, stream_videos, partial(video_frames, decoder=decoder)),
     ]
+
+
+def _lasting_id(spark: SparkSession, progress: str) -> str:
+    location = f"{progress}/stream-id"
+    if not storage.exists(spark, location):
+        storage.write_bytes(spark, location, uuid.uuid4().hex.encode())
+    return storage.read_bytes(spark, location).decode()
+
+
+def _keep_mirroring(
+    spark: SparkSession,
+    query: StreamingQuery,
+    every: str | None,
+    folder: str,
+    wanted: Column,
+    mirror: str,
+) -> None:
+    """Refresh the mirror at the trigger interval for as long as the query runs."""
+    if not every:
+        return
+    trigger = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every)
+    seconds = max(1, trigger.intervalMs() // 1000)
+
+    def run() -> None:
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(seconds):
+                try:
+                    refresh_mirror(spark, folder, wanted, mirror)
+                except Exception:
+                    logger.exception("Could not mirror %s. Trying again shortly.", folder)
+
+    threading.Thread(target=run, name=f"mirror of {folder}", daemon=True).start()

@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,7 +57,7 @@ def pending_answers(request, spark):
 
     def run(name, folder):
         result = QUERIES[name](spark.newSession(), folder)
-        return Answer(result.columns, result.collect())
+        return Answer(result.dtypes, result.collect())
 
     items = (item for item in request.session.items if item.parent is request.node)
     cases = [item.callspec.params for item in items if "answer" in item.fixturenames]
@@ -69,7 +71,11 @@ def pending_answers(request, spark):
 
 @pytest.fixture
 def answer(pending_answers, name, dataset):
-    return pending_answers[name, dataset].result()
+    """A query's result, which must have the columns and types listed in result_columns.txt."""
+    result = pending_answers[name, dataset].result()
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    assert ", ".join(map(" ".join, result.dtypes)) == dict(line.split(": ") for line in lines)[name]
+    return result
 
 
 @pytest.fixture

@@ -38,7 +38,8 @@ def awkward_tables(seed=7):
     detections = [_detection(rng, f"{n:03}") for n in range(500)]
     detections += [row | {"detection_id": f"copy {n}"} for n, row in enumerate(detections[::4] * 2)]
     staged = [
-        _staged(rng) | {"batch_id": n % 5, "line_no": n, "staged_at": START + timedelta(minutes=n)}
+        _staged(rng)
+        | {"batch_id": n % 5, "line_no": n, "staged_at": START + timedelta(n // 200, minutes=n)}
         for n in range(1, 600)
     ]
     paddings = ["{}", "{}", " {}", "{}\r", "\t{}\xa0", "\N{IDEOGRAPHIC SPACE}{}"]

@@ -33,8 +33,12 @@ def answers_of(*names, datasets=("data_dir", "awkward_dir")):
 class Answer(NamedTuple):
     """A query's collected result."""
 
-    columns: list[str]
+    dtypes: list[tuple[str, str]]
     rows: list[Row]
 
+    @property
+    def columns(self):
+        return [name for name, _ in self.dtypes]
+
     def collect(self):
         return self.rows

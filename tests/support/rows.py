@@ -16,6 +16,7 @@ _TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "binary": pa.binary(),
+    "array<string>": pa.list_(pa.utf8()),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _TYPES[TABLES["detector_frames"]["boxes"]] = pa.list_(

@@ -31,6 +31,8 @@ def test_from_media_to_a_report(spark, run, tmp_path, capsys):
     assert run(f"run-all {stages} --database cli") == 0
     assert "rows_appended=26" in capsys.readouterr().out
     assert spark.table("cli.detections").count() == 26
+    run("sql-report persons_per_video --database cli")
+    assert "|b.avi    |25 " in capsys.readouterr().out
 
     run("export-windows @table --target ~/windows")
     run("compact --source ~/windows --target ~/compacted")
@@ -57,13 +59,24 @@ def test_the_two_streams_hand_over_through_staging(run, capsys):
     assert "|person    |26 " in capsys.readouterr().out
 
 
-def test_a_load_names_refused_files_and_honours_an_imported_ledger(run, tmp_path, capsys, caplog):
+def test_a_load_names_refused_files_and_honours_an_imported_ledger(run, tmp_path, capsys):
     files = {"a.csv": csv_bytes([record("a")]), "b.csv": csv_bytes([record("b", class_id=None)])}
     media.fill(tmp_path / "staging", files)
     media.fill(tmp_path, {"ids.txt": b"a\n"})
     run("import-ledger --source ~/ids.txt @ledger")
     assert run("load @staging @table @ledger") == 1
-    assert "removed_by_deduplication=1" in capsys.readouterr().out
-    assert "Refused b.csv: class_id is missing in 1 valid rows." in caplog.messages
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "removed_by_deduplication=1" in printed
+    assert "|b.csv|class_id|1|" in printed
     with pytest.raises(SystemExit, match="no detection table"):
         run("report detections_by_class @table")
+
+
+def test_a_sync_and_the_load_of_one_file(run, tmp_path, capsys):
+    run(f"sync @images @videos @table {DETECTOR} {DECODER}")
+    media.fill(tmp_path / "staging", {"a.csv": csv_bytes([record("a")]), "b.csv._COPYING_": b"x"})
+    assert run("load --staging ~/staging/a.csv @table @ledger") == 0
+    run("leftovers @staging")
+    run("report detections_by_class @table")
+    printed = capsys.readouterr().out
+    assert all(part in printed for part in ("2 files", "|b.csv._COPYING_", "|person    |27 "))

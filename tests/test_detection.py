@@ -175,3 +175,11 @@ def test_an_onnx_network_runs_on_a_folder(spark, tmp_path):
     boxes = values(found, "confidence", "class_id", "x_min", "y_min", "x_max", "y_max")
     expected = [(0.3, 0, 20, 0, 32, 16), (0.5, 1, 0, 0.4, 16, 15.6), (1, 0, 0, 0, 16, 16)]
     np.testing.assert_allclose(boxes, expected, atol=1e-5)
+
+
+def test_a_model_is_known_by_its_weights(tmp_path):
+    def model_id(name, weight):
+        (tmp_path / name).write_bytes(linear_network(np.full(3, weight), np.zeros(1)))
+        return OnnxDetector(f"file:{tmp_path}/{name}", {}).model_id
+
+    assert model_id("best.onnx", 1) != model_id("best.onnx", 2) == model_id("copy.onnx", 2)

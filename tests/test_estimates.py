@@ -11,7 +11,7 @@ from framelake.learning import palette, plausibility
 from framelake.operators import sketches
 from framelake.sources.dataset import read_table
 from framelake.sources.ledger_summary import LedgerSummary
-from tests.support.brute_force import grouped, video_rows
+from tests.support.brute_force import grouped, is_valid, video_rows
 from tests.support.plans import answers_of
 from tests.support.rows import detections_of, dicts, record, stored, values
 
@@ -105,19 +105,34 @@ def test_ledger_screen_of_a_dataset(answer, folder):
     assert len(flagged - ledger) <= 0.02 * len(staged - ledger) + 5
 
 
-def test_a_ledger_summary_is_small_and_can_be_extended(spark, tmp_path):
+def test_a_ledger_summary_grows_a_hundredfold_within_its_bounds(spark, tmp_path):
     def ids(start, stop):
         return spark.range(start, stop).select(F.col("id").cast("string").alias("detection_id"))
 
-    LedgerSummary.build(ids(0, 200_000), str(tmp_path / "old"))
-    assert sum(file.stat().st_size for file in (tmp_path / "old").iterdir()) <= 4 * 200_000
-
-    summary = LedgerSummary.open(spark, str(tmp_path / "old"))
-    doubled = summary.extend(ids(200_000, 400_000), str(tmp_path / "new"))
-    assert doubled.screen(ids(0, 400_000)).filter("NOT maybe_processed").isEmpty()
-    assert doubled.screen(ids(400_000, 500_000)).filter("maybe_processed").count() <= 2_000
-    with pytest.raises(OverflowError):
-        doubled.extend(ids(400_000, 500_000), str(tmp_path / "full"))
+    summary = LedgerSummary.open(spark, str(tmp_path / "missing"))
+    assert summary.screen(ids(0, 10)).filter("maybe_processed").isEmpty()
+    for total in (20_000, 20_001, 26_000, 33_000, 200_000, 200_100, 400_000, 2_000_000, 2_000_100):
+        folder = tmp_path / str(total)
+        summary.extend(ids(summary.ids, total), str(folder))
+        summary = LedgerSummary.open(spark, str(folder))
+        assert sum(file.stat().st_size for file in folder.iterdir()) <= 4 * total + 64_000
+    assert summary.screen(ids(0, total)).filter("NOT maybe_processed").isEmpty()
+    assert summary.screen(ids(-100_000, 0)).filter("maybe_processed").count() <= 200
+
+
+@answers_of("extend_ledger_screen", datasets=["awkward_dir"])
+def test_each_day_is_screened_against_all_before_it(answer, folder):
+    known = {(row["detection_id"] or "").strip() for row in stored(folder, "processed_ids")}
+    staged = [row for row in stored(folder, "staged_detections") if row["detection_id"]]
+    days = sorted({row["staged_at"].date() for row in staged})
+    assert len(days) > 2
+    for day in days:
+        delivery = [row for row in staged if row["staged_at"].date() == day]
+        ids, rows = {row["detection_id"] for row in delivery}, answer.collect()
+        assert sorted(row[1] for row in rows if row[0] == day) == sorted(ids)
+        flagged = {row[1] for row in rows if row[0] == day and row[2]}
+        assert flagged >= ids & known and len(flagged - known) <= 5
+        known |= {row["detection_id"] for row in delivery if is_valid(row)}
 
 
 def spread(points):

@@ -5,7 +5,14 @@ import shutil
 
 import pytest
 
-from framelake.jobs.load import LoadReport, UnloadableRows, load_folder, load_rows, prepare_load
+from framelake.jobs.load import (
+    LoadReport,
+    UnloadableRows,
+    load_file,
+    load_folder,
+    load_rows,
+    prepare_load,
+)
 from framelake.operators import cleaning, joins
 from framelake.sources.dataset import STAGED_ORDER
 from framelake.sources.ledger import read_text_ledger
@@ -108,3 +115,16 @@ def test_normalising_needs_only_its_own_columns(spark):
     rows[0]["timestamp_sec"] = float("nan")
     with pytest.raises(Exception, match="no finite timestamp_sec"):
         cleaning.normalize(frame_of(spark, rows, columns)).collect()
+
+
+@pytest.mark.parametrize("name", ["new[1].csv", "_at 10:15.csv"])
+def test_one_file_is_loaded_each_time_it_was_replaced(table, ledger, tmp_path, name):
+    def deliver(*rows):
+        files = {name: csv_bytes(rows), "new1.csv": csv_bytes([record("beside it")])}
+        return load_file(f"{media.fill(tmp_path / 'staging', files)}/{name}", table, ledger)
+
+    assert deliver(record("a")) == LoadReport(1, 0, 0, ids_recorded=1, rows_appended=1)
+    assert deliver(record("a"), record("b")).removed_by_deduplication == 1
+    with pytest.raises(UnloadableRows):
+        deliver(record("c"), record("d", class_id=None))
+    assert ids(table) == ids(ledger) == ["a", "b"]

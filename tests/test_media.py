@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from framelake import storage
+from framelake.detectors.foreground import ForegroundDetector
+from framelake.jobs.detect import detect_records, skipped_files
 from framelake.plans.media import decode_phone_photos
 from framelake.sources.dataset import PACKED_FILE
 from framelake.sources.decoders import (
@@ -56,6 +58,16 @@ def test_photos_are_turned_upright(spark, tmp_path):
         assert photo[4:] == pytest.approx((200, 200, 200), abs=2)
 
 
+def test_the_table_of_photos_holds_upright_pixels(spark, tmp_path):
+    files = {f"{tag}.jpg": media.jpeg(spark, pixels, tag) for tag, pixels in STORED.items()}
+    files["6 with a trailer.jpg"] = files["6.jpg"] + bytes(10_000)
+    photos = read_images(spark, media.fill(tmp_path, files)).to_table().collect()
+    assert len(photos) == len(files)
+    for photo in photos:
+        pixels = np.frombuffer(photo.pixels, np.uint8).reshape(photo.frame_height, -1, 3)
+        np.testing.assert_allclose(pixels.astype(int), UPRIGHT, atol=3)
+
+
 def test_a_folder_with_an_awkward_name_is_read(spark, tmp_path):
     names = ["a.png", "_b%41.png"]
     folder = media.fill(tmp_path / "día 1+%20", dict.fromkeys(names, media.png(UPRIGHT)))
@@ -119,6 +131,26 @@ def test_bad_content_ends_only_its_own_video(spark, tmp_path):
     assert values(frames.groupBy("source_id").count(), "*") == [("bad.mp4", 2), ("good.mp4", 3)]
 
 
+@pytest.mark.parametrize("segment_frames", [2, 3, 9])
+def test_a_video_ends_at_its_first_failed_read(spark, tmp_path, segment_frames):
+    class FailsAtFrameFour(RawAviDecoder):
+        def read(self, location, segment):
+            for number, pixels in enumerate(super().read(location, segment), segment.first_frame):
+                if number in (4, 7) and location.endswith("bad.avi"):
+                    raise UnreadableVideo(location)
+                yield pixels
+
+    decoder, video = FailsAtFrameFour(segment_frames), media.avi(numbered_frames(10)[1:])
+    folder = media.fill(tmp_path / "videos", {"bad.avi": video, "good.avi": video})
+    expected = [("bad.avi", n) for n in range(4)] + [("good.avi", n) for n in range(9)]
+    source = read_videos(spark, folder, decoder)
+    for rows in (source.to_table(), detect_records(source, ForegroundDetector())):
+        assert values(rows, "source_id", "frame_number") == expected
+    images = media.fill(tmp_path / "images", {"a.png": media.png(UPRIGHT)})
+    skipped = skipped_files(spark, images, folder, decoder)
+    assert values(skipped, "file_name", "reason", "frames_read") == [("bad.avi", "cut_short", 4)]
+
+
 def test_a_storage_error_is_not_taken_for_bad_content(spark, tmp_path):
     folder = media.fill(tmp_path, {"bad.mp4": b"?"})
     frames = read_videos(spark, folder, decoder_that_fails_with(OSError("timed out"))).headers()

@@ -6,7 +6,12 @@ from collections import Counter
 import pytest
 
 from framelake.schema import RECORD
-from framelake.sources.staging import read_staging, write_staging
+from framelake.sources.staging import (
+    list_leftovers,
+    list_staging_files,
+    read_staging,
+    write_staging,
+)
 from tests.support import brute_force, media
 from tests.support.rows import assert_same_rows, csv_bytes, detections_of, dicts, record, values
 
@@ -105,3 +110,39 @@ def test_a_lone_quote_within_a_field_swallows_no_lines(spark, tmp_path):
     rows = read_staging(spark, media.fill(tmp_path, {"a.csv": content})).rows
     expected = [(1, '5" nail', 1), (2, 'nut, "big"', 2), (3, '2" bolt', 3)]
     assert values(rows, "line_no", "class_name", "class_id") == expected
+
+
+@pytest.mark.parametrize("block_bytes", [64, 2**20])
+def test_lone_quotes_and_quoted_line_breaks_share_a_file(spark, tmp_path, block_bytes):
+    rng = random.Random(4)
+    fields = ['5" nail', '"two\nlines"', '"a ""b""\n,""\n"', '"\n"', 'x""y"', "plain", '"c,\n\nd"']
+    lines = (f"{n},{rng.choice(fields)},{rng.choice(fields)}\n" for n in range(103))
+    content = f"detection_id,class_name,source_id\n{''.join(lines)}".encode()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    result = read_staging(session, media.fill(tmp_path, {"a.csv": content})).rows
+    _, expected = brute_force.parse_csv({"file_name": "a.csv", "content": content})
+    assert len(expected) == 103
+    assert_same_rows(result, expected, ignore=["modified_at"])
+
+
+def test_a_quote_that_never_closes_swallows_no_lines(spark, tmp_path):
+    content = b'detection_id,class_name\na,"open\nb,nut\nc,bolt\n'
+    rows = read_staging(spark, media.fill(tmp_path, {"a.csv": content})).rows
+    assert values(rows, "line_no", "class_name") == [(1, "open"), (2, "nut"), (3, "bolt")]
+
+
+def test_only_leftovers_are_passed_over_and_they_are_reported(spark, tmp_path):
+    data = [".e/f.csv", "_c.txt", "_d", "_day=1/a.csv", "_late/b.csv", "t 10:15/g.csv"]
+    leftovers = [".a.csv.crc", "_SUCCESS", "_temporary/0/a.csv", "e.csv._COPYING_"]
+    folder = media.fill(tmp_path, dict.fromkeys(data + leftovers, csv_bytes([record("a")])))
+    assert values(read_staging(spark, folder).rows, "file_name") == data
+    assert values(list_staging_files(spark, folder), "file_name") == data
+    assert values(list_leftovers(spark, folder), "file_name") == leftovers
+    everything = read_staging(spark, folder, with_leftovers=True).rows
+    assert values(everything, "file_name") == sorted(data + leftovers)
+
+
+def test_a_folder_name_is_no_pattern(spark, tmp_path):
+    media.fill(tmp_path, {f"{name}/a.csv": csv_bytes([record(name)]) for name in ("c[1]", "c1")})
+    assert values(read_staging(spark, f"{tmp_path}/c[1]").rows, "detection_id") == ["c[1]"]

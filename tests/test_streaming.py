@@ -1,6 +1,7 @@
 """Streams keep their results current, and neither lose nor double anything after a failure."""
 
 import os
+import time
 from datetime import datetime
 
 import pytest
@@ -16,6 +17,7 @@ from framelake.sources.staging import read_staging
 from framelake.streaming import ingest, reports
 from framelake.streaming.runner import wait_for
 from tests.support import media
+from tests.support.failures import fail_once_after
 from tests.support.rows import csv_bytes, frame_of, record, staged_of, values
 
 COUNTS = {"name": "string", "total": "bigint"}
@@ -53,18 +55,6 @@ def test_an_unfinished_version_is_invisible_and_can_be_redone(spark, tmp_path):
     assert values(table.read(), "total") == [2]
 
 
-def fail_once_after(monkeypatch, owner, method):
-    """Make the next call of a method do its work and then fail, as a killed job would."""
-    original = getattr(owner, method)
-
-    def failing(*args, **kwargs):
-        monkeypatch.setattr(owner, method, original)
-        original(*args, **kwargs)
-        raise RuntimeError("lights out")
-
-    monkeypatch.setattr(owner, method, failing)
-
-
 @pytest.fixture
 def deliver(spark, tmp_path):
     def deliver(*rows, batch_id=1):
@@ -150,3 +140,58 @@ def test_media_is_detected_once_across_a_failure(spark, tmp_path, monkeypatch):
     run("b")
     staged = read_staging(spark, str(tmp_path / "staging")).rows
     assert values(staged, "source_id") == ["_a.avi", "_a.png", "b.avi", "b.png"]
+
+
+def arrive(folder, name, content):
+    """Put a file into a folder whole, as a writer must."""
+    unfinished = folder.parent / "unfinished"
+    unfinished.write_bytes(content)
+    unfinished.rename(folder / name)
+
+
+def wait_until(condition, queries):
+    deadline = time.monotonic() + 120
+    try:
+        while not condition():
+            assert time.monotonic() < deadline and all(query.isActive for query in queries)
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.processAllAvailable()
+            query.stop()
+
+
+def test_running_streams_see_names_that_spark_passes_over(spark, tmp_path, table, ledger):
+    images, videos, staging = (tmp_path / name for name in ("images", "videos", "staging[1]"))
+    images.mkdir(), videos.mkdir()
+    plug_ins = (ForegroundDetector(), RawAviDecoder())
+    queries = ingest.start_detection(
+        spark, str(images), str(videos), str(staging), *plug_ins, f"{tmp_path}/seen", "1 second"
+    )
+    queries.append(ingest.start_load(str(staging), table, ledger, f"{tmp_path}/loaded", "1 second"))
+    arrive(images, "_DSC0001.png", media.png(media.picture(4, 4, (0, 0, 2, 2, (1, 1, 1)))))
+    arrive(staging, "a 10:15.csv", csv_bytes([record("a")]))
+    wait_until(lambda: ledger.read().count() == 2, queries)
+    assert values(table.read(), "source_id") == ["_DSC0001.png", "clip.mp4"]
+
+
+def test_two_cameras_share_a_staging_folder(spark, tmp_path):
+    picture = media.png(media.picture(4, 4, (0, 0, 2, 2, (1, 1, 1))))
+    staging, plug_ins = str(tmp_path / "staging"), (ForegroundDetector(), RawAviDecoder())
+    for camera in ("a", "b"):
+        folder = media.fill(tmp_path / camera, {f"{camera}.png": picture})
+        progress = f"{tmp_path}/progress {camera}"
+        wait_for(spark, ingest.start_detection(spark, folder, folder, staging, *plug_ins, progress))
+    assert values(read_staging(spark, staging).rows, "source_id") == ["a.png", "b.png"]
+
+
+@pytest.mark.parametrize(("oldest", "batch_bytes", "batches"), [("z", 1, 2), ("_z", 2**20, 1)])
+def test_a_backlog_is_loaded_oldest_first(table, ledger, tmp_path, oldest, batch_bytes, batches):
+    files = {name: csv_bytes([record("a", source_id=name)]) for name in (oldest, "A")}
+    inbox = media.fill(tmp_path / "inbox", files)
+    for age, name in enumerate(files):
+        os.utime(f"{inbox}/{name}", (0, 1_700_000_000 + age))
+    query = ingest.start_load(inbox, table, ledger, f"{tmp_path}/progress", batch_bytes=batch_bytes)
+    wait_for(table.spark, [query])
+    assert query.lastProgress["batchId"] == batches - 1
+    assert values(table.read(), "source_id") == [oldest]

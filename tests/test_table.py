@@ -5,7 +5,9 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from framelake import storage
 from framelake.jobs import maintenance
+from framelake.operators import reports, sql_reports
 from framelake.schema import DETECTION
 from framelake.sources.catalog import register_table
 from framelake.sources.dataset import STAGED_ORDER, read_table
@@ -104,14 +106,15 @@ def test_a_rewrite_that_lost_rows_does_not_take_over(spark, awkward_dir, tmp_pat
     assert not (tmp_path / "table").exists()
 
 
-def test_replacing_a_window_rewrites_one_bucket_and_can_be_repeated(spark, table):
+def test_replacing_a_window_rewrites_one_file_and_can_be_repeated(spark, table):
     table.append(detections_of(spark, hours_of_video(40)))
+    table.append(detections_of(spark, [record("same bucket", window_10s=361)]))
     delivery = staged_of(spark, [record(name, timestamp_sec=3601) for name in ("new", "newer")])
     for _ in range(2):
-        before = table.files()
+        before = set(values(table.files(), "file"))
         maintenance.replace_windows(delivery, STAGED_ORDER, table)
-        assert len(before - table.files()) == 1
-        expected = {f"{hour}" for hour in range(40)} - {"1"} | {"new", "newer"}
+        assert len(before - set(values(table.files(), "file"))) == 1
+        expected = {f"{hour}" for hour in range(40)} - {"1"} | {"new", "newer", "same bucket"}
         assert values(table.read(), "detection_id") == sorted(expected)
 
 
@@ -143,3 +146,39 @@ def test_reprocessed_rows_are_removed_in_one_run(spark, awkward_dir, table, tmp_
     assert table.read().count() + sum(removed) == detections.count()
     assert table.read().exceptAll(detections).isEmpty()
     assert maintenance.remove_reprocessed(table.read(), str(tmp_path / "again")).isEmpty()
+
+
+@pytest.mark.parametrize("renames_done", range(4))
+def test_a_replacement_that_stops_anywhere_loses_no_row(spark, table, monkeypatch, renames_done):
+    table.append(detections_of(spark, [record("old"), record("neighbour", window_10s=1)]))
+    delivery, publish, allowed = staged_of(spark, [record("new")]), storage.publish, []
+
+    def interrupted(*arguments):
+        if len(allowed) == renames_done:
+            raise RuntimeError("lights out")
+        allowed.append(publish(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lights out"):
+        patch.setattr(storage, "publish", interrupted)
+        maintenance.replace_windows(delivery, STAGED_ORDER, table)
+    meanwhile = set(values(table.read(), "detection_id"))
+    assert "neighbour" in meanwhile and meanwhile & {"old", "new"}
+    maintenance.replace_windows(delivery, STAGED_ORDER, table)
+    assert values(table.read(), "detection_id") == ["neighbour", "new"]
+
+
+@pytest.mark.parametrize("video", ["plain.mp4", "50%=[x]:.mp4", "倉" * 120])
+def test_a_batch_is_found_by_its_name(spark, tmp_path, video):
+    batches = WindowBatches(spark, str(tmp_path))
+    batches.append(detections_of(spark, [record("wanted", source_id=video), record("other")]))
+    assert values(batches.read_batch(f"{video}_window_0"), "detection_id") == ["wanted"]
+    assert batches.read_batch(f"{video}_window_1").isEmpty()
+
+
+def test_the_reports_run_sorted_on_a_catalog_name(spark, awkward_dir, table, database):
+    table.append(read_table(spark, awkward_dir, "detections"))
+    name = register_table(spark, database, table.location)
+    for report in sql_reports.SORTED_REPORTS:
+        found, expected = sql_reports.sorted_report(spark, name, report), vars(reports)[report]
+        assert found.columns == expected(table.read()).columns
+        assert found.collect() == expected(table.read()).collect()
