@@ -5,6 +5,8 @@
    any size with a few comparisons per member.
 3. Where a bucket still holds several classes, the texts outside its largest class are compared
    with all others in it. So no link between two texts of a bucket is lost.
+4. A common passage can crowd a bucket with texts that are not similar. There, a count of shingles
+   first proves for most of them that they have too little in common with any other class.
 
 Comparisons run in tiles of bounded size, so a large bucket is spread over many tasks. A tile emits
 only links that join two classes, never all pairs. Classes are the connected components.
@@ -42,7 +44,8 @@ class Settings:
 
     Texts in the same order with an overlap of J share a signature with probability
     ``1 - (1 - J ** signature_shingles) ** signatures``: by default 0.99997 at 0.8. Use more or
-    shorter signatures with a lower ``min_overlap``. A tile holds two blocks of ``block_bytes``.
+    shorter signatures with a lower ``min_overlap``. A tile holds two blocks of ``block_bytes``,
+    and a bucket is crowded beyond ``crowded_texts``. Those two do not affect the result.
     """
 
     shingle_words: int = 5
@@ -51,6 +54,7 @@ class Settings:
     signatures: int = 20
     signature_shingles: int = 4
     block_bytes: int = 2**19
+    crowded_texts: int = 256
 
 
 def duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -82,16 +86,17 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
     """Return the ``row_key`` of each row, and that of the ``keeper`` of its class."""
     sketch = columns.map_texts(docs.sparkSession, partial(_sketches, settings), "array<long>")
-    digest = F.unhex(F.md5(columns.valid_text()))
+    digest = F.unhex(F.md5(columns.valid_text())).alias("digest")
+    weight = F.octet_length(columns.valid_text()).cast("long") + _TEXT_OVERHEAD_BYTES
     sketches = storage.materialize(
-        docs.select(columns.row_key(), digest.alias("digest"), sketch.alias("buckets"))
+        docs.select(columns.row_key(), digest, weight.alias("weight"), sketch.alias("buckets"))
     )
-    first = F.min(F.struct(_seniority(), "buckets")).alias("first")
+    first = F.min(F.struct(_seniority(), "weight", "buckets")).alias("first")
     texts = sketches.groupBy("digest").agg(_members(), first).select("digest", "members", "first.*")
     texts = storage.materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
     components = _components(docs, texts, settings)
-    linked = storage.materialize(texts.drop("buckets", "members").join(components, "node"))
+    linked = texts.select("node", "seniority").join(components, "node")
     eldest = linked.groupBy("component").agg(_members(), F.min("seniority").alias("eldest"))
     linked = join_groups(linked, eldest, ["component"], "node").select("node", "eldest")
     keepers = texts.join(linked, "node", "left").select(
@@ -104,7 +109,6 @@ def _components(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
     """Return the ``component`` of each text's ``node`` that is linked to another."""
     entries = _shared_buckets(texts)
     contents = _contents(docs, texts.join(entries, "node", "semi"))
-    entries = storage.materialize(entries.join(contents.drop("text"), "node"))
 
     # The text whose buckets are fullest is the likeliest to be the original of the others.
     leader = F.max(F.struct("popularity", "node"))["node"]
@@ -113,51 +117,94 @@ def _components(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
     followings = led.distinct().selectExpr(
         "leader AS bucket", "node", "weight", "node AS component", "node = leader AS side"
     )
-    first_links = _links(storage.materialize(followings), contents, settings)
+    first_links = _links(followings, contents, settings)
     components = storage.materialize(connected_components(first_links))
 
     component = F.coalesce("component", "node")
     placed = entries.join(components, "node", "left").select(
         "bucket", "node", "weight", component.alias("component"), component.alias("side")
     )
-    other_links = _links(storage.materialize(placed), contents, settings)
+    other_links = _links(_thinned(placed, contents, settings), contents, settings)
     return connected_components(other_links.union(components.select("node", "component")))
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Return ``bucket``, ``node`` and the node's ``popularity``, where a text is not alone."""
-    entries = texts.select("node", F.explode("buckets").alias("bucket"))
+    """Return ``bucket``, ``node``, ``weight`` and ``popularity``, where a text is not alone."""
+    entries = texts.select("node", "weight", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(_members()).filter(F.col("members") > 1)
     popularity = F.sum("members").over(Window.partitionBy("node"))
     entries = join_groups(entries, shared, ["bucket"], "node")
-    return storage.materialize(entries.select("bucket", "node", popularity.alias("popularity")))
+    return storage.materialize(entries.withColumn("popularity", popularity).drop("members"))
 
 
 def _contents(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``text`` and ``weight`` of these nodes, without shuffling most of the others."""
+    """Fetch the ``text`` of these nodes, without shuffling most of the others."""
     wanted, totals = storage.materialize_measured(texts.select("node", "seniority.row_key"))
     rows = docs.select(columns.row_key(), columns.valid_text().alias("text"))
     likely = bloom.narrow_to(rows, wanted, totals["rows"], "row_key").dropDuplicates(["row_key"])
-    weight = F.octet_length("text").cast("long") + _TEXT_OVERHEAD_BYTES
-    return storage.materialize(
-        likely.join(wanted, "row_key").select("node", "text", weight.alias("weight"))
-    )
+    return storage.materialize(likely.join(wanted, "row_key").select("node", "text"))
 
 
-def _links(entries: DataFrame, contents: DataFrame, settings: Settings) -> DataFrame:
-    """Compare the texts of each ``bucket`` that are not both on its heaviest ``side``.
+def _thinned(entries: DataFrame, contents: DataFrame, settings: Settings) -> DataFrame:
+    """Take out of the crowded buckets the texts that cannot be linked to another component there.
 
-    Those off that side are the probes. Probes and the rest are each dealt into blocks, and every
-    block of probes meets every other block in one tile.
+    A text can share only the shingles that some other component has too. To reach the overlap, they
+    must be a certain part of its own and of the bucket's shortest text together.
     """
+    crowded = _bucket_shapes(entries, settings).filter(F.col("probes") > settings.crowded_texts)
+    if crowded.isEmpty():
+        return entries
+    marked = join_groups(entries, crowded.select("bucket", "members"), ["bucket"], "node", "left")
+    marked, is_crowded = storage.materialize(marked), F.col("members").isNotNull()
+    texts = marked.filter(is_crowded).select("node", "component").distinct().join(contents, "node")
+    counted = marked.filter(is_crowded).join(_shareable(texts, settings), "node")
+
+    shortest = counted.groupBy("bucket").agg(_members(), F.min("size").alias("shortest"))
+    partner_size = F.greatest("shortest", settings.min_overlap * F.col("size"))
+    needed = (F.col("size") + partner_size) * settings.min_overlap / (1 + settings.min_overlap)
+    hopeful = join_groups(counted.drop("members"), shortest, ["bucket"], "node")
+    hopeful = hopeful.filter(F.col("shareable") >= needed - 1e-6).select(entries.columns)
+    return marked.filter(~is_crowded).select(entries.columns).union(hopeful)
+
+
+def _shareable(texts: DataFrame, settings: Settings) -> DataFrame:
+    """Return each node's ``size`` in shingles, and how many are ``shareable`` at most.
+
+    A shingle that only one component has is taken off the first and the last node that hold it.
+    That keeps this one pre-aggregated count, in which a common passage weighs nothing.
+    """
+    shingles = columns.map_texts(texts.sparkSession, partial(_shingles, settings), "array<long>")
+    uses = texts.select("node", "component", F.explode(shingles).alias("shingle"))
+    holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
+    private = uses.groupBy("shingle").agg(
+        F.when(F.min("component") == F.max("component"), holders).alias("holders")
+    )
+    sizes = texts.select("node", F.size(shingles).alias("size"), F.lit(0).alias("private"))
+    parts = sizes.union(private.select(F.explode("holders"), F.lit(0), F.lit(1)))
+    shareable = (F.sum("size") - F.sum("private")).alias("shareable")
+    return storage.materialize(parts.groupBy("node").agg(F.sum("size").alias("size"), shareable))
+
+
+def _bucket_shapes(entries: DataFrame, settings: Settings) -> DataFrame:
+    """Find each bucket's ``heaviest`` side. The texts on its other sides are its ``probes``."""
     sides = entries.groupBy("bucket", "side").agg(_members(), F.sum("weight").alias("weight"))
-    probe_weight = F.sum("weight") - F.max("weight")
-    buckets = sides.groupBy("bucket").agg(
-        F.sum("members").alias("members"),
-        F.max(F.struct("weight", "side"))["side"].alias("heaviest"),
-        F.ceil(probe_weight / settings.block_bytes).alias("probe_blocks"),
+    heaviest = F.max(F.struct("weight", "side", "members"))
+    return sides.groupBy("bucket").agg(
+        (F.sum("members") - heaviest["members"]).alias("probes"),
+        heaviest["side"].alias("heaviest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / settings.block_bytes).alias("probe_blocks"),
         F.ceil(F.max("weight") / settings.block_bytes).alias("other_blocks"),
+        F.sum("members").alias("members"),
     )
+
+
+def _links(entries: DataFrame, contents: DataFrame, settings: Settings) -> DataFrame:
+    """Compare the texts of each ``bucket`` that are not both on its heaviest ``side``.
+
+    Probes and the other texts are each dealt into blocks, and every block of probes meets every
+    other block in one tile.
+    """
+    buckets = _bucket_shapes(entries, settings)
     is_probe, probe_blocks = F.col("side") != F.col("heaviest"), F.col("probe_blocks")
     dealt = F.xxhash64("node", "bucket")
     block = F.when(is_probe, F.pmod(dealt, probe_blocks))
@@ -176,7 +223,7 @@ def _links(entries: DataFrame, contents: DataFrame, settings: Settings) -> DataF
         return _link_tile(settings, texts)
 
     tiles = seats.join(contents.drop("weight"), "node").groupBy("tile")
-    return tiles.applyInArrow(link_tile, "src long, dst long")
+    return storage.materialize(tiles.applyInArrow(link_tile, "src long, dst long"))
 
 
 def _members() -> Column:
@@ -192,6 +239,10 @@ def _words(texts: pa.Array) -> Sequences:
     return Words(pc.utf8_lower(texts)).hashes()
 
 
+def _shingles(settings: Settings, texts: pa.Array) -> pa.Array:
+    return order_minhash.labelled_shingles(_words(texts), settings.shingle_words).to_arrow()
+
+
 def _sketches(settings: Settings, texts: pa.Array) -> pa.Array:
     shingles = order_minhash.labelled_shingles(_words(texts), settings.shingle_words)
     table = order_minhash.signatures(shingles, settings.signatures, settings.signature_shingles)

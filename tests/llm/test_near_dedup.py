@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from framelake.llm import order_minhash
+from framelake.llm import near_dedup, order_minhash
 from framelake.llm.alignment import edit_distance_within
 from framelake.llm.near_dedup import Settings, drop_near_duplicates, duplicate_classes
 from framelake.llm.words import Words
@@ -81,6 +81,20 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     expected = plain_classes(texts)
     assert 20 < len(set(expected)) < len(texts) - 60
     assert classes_of(spark, texts, block_bytes=8000) == expected
+    assert classes_of(spark, texts, block_bytes=8000, crowded_texts=1) == expected
+
+
+def test_texts_that_share_only_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, links = [], near_dedup._links
+
+    def counting(entries, *arguments):
+        compared.append(entries.count())
+        return links(entries, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    texts = [words("passage", 170) + words(seed, 30) for seed in range(1500)]
+    assert classes_of(spark, texts, crowded_texts=4) == list(range(1500))
+    assert compared[-1] < 300
 
 
 def test_a_large_group_and_a_long_text(spark):
