@@ -54,14 +54,21 @@ def _components(edges: DataFrame, batch_edges: int, level: int) -> DataFrame:
     if not totals["rows"]:
         return labels
 
-    both_ways = bridges.union(bridges.select("dst", "src"))
-    tasks = math.ceil(2 * totals["rows"] / batch_edges)
-    neighbourhoods = both_ways.repartitionByRange(tasks, "src", "dst").sortWithinPartitions("src")
+    neighbourhoods = _neighbourhoods(bridges, totals["rows"], batch_edges)
     parents = _components(neighbourhoods, batch_edges, level + 1).toDF("component", "parent")
     merged = labels.join(parents, "component", "left")
     return merged.select("node", F.coalesce("parent", "component").alias("component"))
 
 
+def _neighbourhoods(edges: DataFrame, count: int, batch_edges: int) -> DataFrame:
+    """Bring the edges of each node together. A remainder that fits one batch needs no shuffle."""
+    if 2 * count <= batch_edges:
+        return edges.coalesce(1)
+    both_ways = edges.union(edges.select("dst", "src"))
+    tasks = math.ceil(2 * count / batch_edges)
+    return both_ways.repartitionByRange(tasks, "src", "dst").sortWithinPartitions("src")
+
+
 def _spanning_forests(
     batches: Iterator[pa.RecordBatch], batch_edges: int, level: int
 ) -> Iterator[pa.RecordBatch]:
