@@ -24,7 +24,9 @@ def valid_text(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """Identify a document by id and text. Unlike the id alone, this may be joined on safely."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # The hash is nullable, as it is once stored. A cast between the two would cost a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("row_key")
 
 
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:

@@ -28,11 +28,13 @@ from framelake.llm.alignment import edit_distance_within
 from framelake.llm.words import Sequences, Words
 from framelake.operators import bloom
 from framelake.operators.components import connected_components
-from framelake.operators.joins import join_groups
+from framelake.operators.joins import join_groups, measured_side
 
 # What a text weighs in a tile besides its bytes, so that short texts do not crowd one.
 _TEXT_OVERHEAD_BYTES = 1000
 
+_SKETCH = "struct<size long, buckets array<long>>"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -85,13 +87,13 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 
 def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
     """Return the ``row_key`` of each row, and that of the ``keeper`` of its class."""
-    sketch = columns.map_texts(docs.sparkSession, partial(_sketches, settings), "array<long>")
+    sketch = columns.map_texts(docs.sparkSession, partial(_sketches, settings), _SKETCH)
     digest = F.unhex(F.md5(columns.valid_text())).alias("digest")
     weight = F.octet_length(columns.valid_text()).cast("long") + _TEXT_OVERHEAD_BYTES
     sketches = storage.materialize(
-        docs.select(columns.row_key(), digest, weight.alias("weight"), sketch.alias("buckets"))
+        docs.select(columns.row_key(), digest, weight.alias("weight"), F.inline(F.array(sketch)))
     )
-    first = F.min(F.struct(_seniority(), "weight", "buckets")).alias("first")
+    first = F.min(F.struct(_seniority(), "weight", "size", "buckets")).alias("first")
     texts = sketches.groupBy("digest").agg(_members(), first).select("digest", "members", "first.*")
     texts = storage.materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
@@ -113,24 +115,24 @@ def _components(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
     # The text whose buckets are fullest is the likeliest to be the original of the others.
     leader = F.max(F.struct("popularity", "node"))["node"]
     leaders = entries.groupBy("bucket").agg(_members(), leader.alias("leader"))
-    led = join_groups(entries, leaders, ["bucket"], "node").select("leader", "node", "weight")
-    followings = led.distinct().selectExpr(
-        "leader AS bucket", "node", "weight", "node AS component", "node = leader AS side"
-    )
+    led = join_groups(entries, leaders, ["bucket"], "node")
+    followings = led.selectExpr(
+        "leader AS bucket", "node", "weight", "size", "node AS component", "node = leader AS side"
+    ).distinct()
     first_links = _links(followings, contents, settings)
     components = storage.materialize(connected_components(first_links))
 
     component = F.coalesce("component", "node")
     placed = entries.join(components, "node", "left").select(
-        "bucket", "node", "weight", component.alias("component"), component.alias("side")
+        "bucket", "node", "weight", "size", component.alias("component"), component.alias("side")
     )
     other_links = _links(_thinned(placed, contents, settings), contents, settings)
     return connected_components(other_links.union(components.select("node", "component")))
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Return ``bucket``, ``node``, ``weight`` and ``popularity``, where a text is not alone."""
-    entries = texts.select("node", "weight", F.explode("buckets").alias("bucket"))
+    """Return each text with its ``popularity``, for every ``bucket`` in which it is not alone."""
+    entries = texts.select("node", "weight", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(_members()).filter(F.col("members") > 1)
     popularity = F.sum("members").over(Window.partitionBy("node"))
     entries = join_groups(entries, shared, ["bucket"], "node")
@@ -154,23 +156,23 @@ def _thinned(entries: DataFrame, contents: DataFrame, settings: Settings) -> Dat
     crowded = _bucket_shapes(entries, settings).filter(F.col("probes") > settings.crowded_texts)
     if crowded.isEmpty():
         return entries
-    marked = join_groups(entries, crowded.select("bucket", "members"), ["bucket"], "node", "left")
-    marked, is_crowded = storage.materialize(marked), F.col("members").isNotNull()
-    texts = marked.filter(is_crowded).select("node", "component").distinct().join(contents, "node")
-    counted = marked.filter(is_crowded).join(_shareable(texts, settings), "node")
+    crowded = crowded.select("bucket", "members", "shortest")
+    marked = storage.materialize(join_groups(entries, crowded, ["bucket"], "node", "left"))
+    is_crowded = F.col("members").isNotNull()
+    nodes, _ = measured_side(marked.filter(is_crowded).select("node", "component").distinct())
+    private = _private_shingles(contents.join(nodes, "node"), settings)
 
-    shortest = counted.groupBy("bucket").agg(_members(), F.min("size").alias("shortest"))
     partner_size = F.greatest("shortest", settings.min_overlap * F.col("size"))
     needed = (F.col("size") + partner_size) * settings.min_overlap / (1 + settings.min_overlap)
-    hopeful = join_groups(counted.drop("members"), shortest, ["bucket"], "node")
-    hopeful = hopeful.filter(F.col("shareable") >= needed - 1e-6).select(entries.columns)
-    return marked.filter(~is_crowded).select(entries.columns).union(hopeful)
+    is_hopeless = is_crowded & (F.col("size") - F.col("private") < needed - 1e-6)
+    hopeful = marked.join(private, "node", "left").filter(~is_hopeless.eqNullSafe(True))
+    return hopeful.select(entries.columns)
 
 
-def _shareable(texts: DataFrame, settings: Settings) -> DataFrame:
-    """Return each node's ``size`` in shingles, and how many are ``shareable`` at most.
+def _private_shingles(texts: DataFrame, settings: Settings) -> DataFrame:
+    """Return for each ``node`` how many of its shingles, at least, are ``private``.
 
-    A shingle that only one component has is taken off the first and the last node that hold it.
+    A shingle that only one component has counts for the first and the last node that hold it.
     That keeps this one pre-aggregated count, in which a common passage weighs nothing.
     """
     shingles = columns.map_texts(texts.sparkSession, partial(_shingles, settings), "array<long>")
@@ -179,15 +181,18 @@ def _shareable(texts: DataFrame, settings: Settings) -> DataFrame:
     private = uses.groupBy("shingle").agg(
         F.when(F.min("component") == F.max("component"), holders).alias("holders")
     )
-    sizes = texts.select("node", F.size(shingles).alias("size"), F.lit(0).alias("private"))
-    parts = sizes.union(private.select(F.explode("holders"), F.lit(0), F.lit(1)))
-    shareable = (F.sum("size") - F.sum("private")).alias("shareable")
-    return storage.materialize(parts.groupBy("node").agg(F.sum("size").alias("size"), shareable))
+    holders = private.select(F.explode("holders").alias("node"))
+    return storage.materialize(holders.groupBy("node").agg(F.count("*").alias("private")))
 
 
 def _bucket_shapes(entries: DataFrame, settings: Settings) -> DataFrame:
     """Find each bucket's ``heaviest`` side. The texts on its other sides are its ``probes``."""
-    sides = entries.groupBy("bucket", "side").agg(_members(), F.sum("weight").alias("weight"))
+    sides = entries.groupBy("bucket", "side").agg(
+        _members(),
+        F.sum("weight").alias("weight"),
+        F.min("size").alias("shortest"),
+        F.bit_xor(F.xxhash64("node")).alias("membership"),
+    )
     heaviest = F.max(F.struct("weight", "side", "members"))
     return sides.groupBy("bucket").agg(
         (F.sum("members") - heaviest["members"]).alias("probes"),
@@ -195,6 +200,8 @@ def _bucket_shapes(entries: DataFrame, settings: Settings) -> DataFrame:
         F.ceil((F.sum("weight") - F.max("weight")) / settings.block_bytes).alias("probe_blocks"),
         F.ceil(F.max("weight") / settings.block_bytes).alias("other_blocks"),
         F.sum("members").alias("members"),
+        F.min("shortest").alias("shortest"),
+        F.bit_xor("membership").alias("membership"),
     )
 
 
@@ -202,9 +209,9 @@ def _links(entries: DataFrame, contents: DataFrame, settings: Settings) -> DataF
     """Compare the texts of each ``bucket`` that are not both on its heaviest ``side``.
 
     Probes and the other texts are each dealt into blocks, and every block of probes meets every
-    other block in one tile.
+    other block in one tile. Of several buckets with the same texts, one is enough.
     """
-    buckets = _bucket_shapes(entries, settings)
+    buckets = _bucket_shapes(entries, settings).filter("probes > 0").dropDuplicates(["membership"])
     is_probe, probe_blocks = F.col("side") != F.col("heaviest"), F.col("probe_blocks")
     dealt = F.xxhash64("node", "bucket")
     block = F.when(is_probe, F.pmod(dealt, probe_blocks))
@@ -246,7 +253,8 @@ def _shingles(settings: Settings, texts: pa.Array) -> pa.Array:
 def _sketches(settings: Settings, texts: pa.Array) -> pa.Array:
     shingles = order_minhash.labelled_shingles(_words(texts), settings.shingle_words)
     table = order_minhash.signatures(shingles, settings.signatures, settings.signature_shingles)
-    return Sequences(table.ravel(), np.arange(len(texts) + 1) * settings.signatures).to_arrow()
+    buckets = Sequences(table.ravel(), np.arange(len(texts) + 1) * settings.signatures)
+    return pa.StructArray.from_arrays([shingles.lengths, buckets.to_arrow()], ["size", "buckets"])
 
 
 def _link_tile(settings: Settings, tile: pa.Table) -> pa.Table:
