@@ -87,7 +87,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
         "struct<words array<long>, places array<long>, seeds array<long>>",
     )
     excerpts = docs.select(columns.row_key(), F.inline(F.array(excerpt)))
-    excerpts = storage.materialize(excerpts.filter(F.size("seeds") > 0))
+    excerpts = storage.materialize(excerpts.filter(F.size("seeds") > 0).distinct())
 
     pairs = storage.materialize(_candidates(excerpts, items, min_match, min_coverage))
     wanted = pairs.groupBy("item").agg(F.count("*").alias("members"))

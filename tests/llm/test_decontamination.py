@@ -54,9 +54,10 @@ def test_leaks_equal_those_of_tiling_every_pair(spark):
             expected.add((doc_id, item_id, tuple(sorted(tiles))))
 
     docs = documents(spark, [*map(" ".join, texts)])
-    leaks = find_leaks(docs, benchmark(spark, map(" ".join, items)))
-    found = {(row.doc_id, row.item_id, tuple(map(tuple, row.tiles))) for row in leaks.collect()}
-    assert len(expected) > 50 and found == expected
+    listed = benchmark(spark, map(" ".join, items))
+    leaks = find_leaks(docs.union(docs), listed.union(listed))
+    found = [(row.doc_id, row.item_id, tuple(map(tuple, row.tiles))) for row in leaks.collect()]
+    assert len(expected) > 50 and sorted(found) == sorted(expected)
 
 
 def test_reordered_and_restyled_passages_are_caught(spark):
