@@ -56,7 +56,7 @@ class Settings:
     signatures: int = 20
     signature_shingles: int = 4
     block_bytes: int = 2**19
-    crowded_texts: int = 256
+    crowded_texts: int = 512
 
 
 def duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
