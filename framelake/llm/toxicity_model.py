@@ -33,6 +33,9 @@ _MARKER_ODDS = 100
 _CHANCE_RATIO, _STRONG_RATIO = 4, 12
 _CREDITED_SHARE = 0.4
 
+# Harmless words hold short pieces of insults, so one word vouches for such a piece only so often.
+_SHORT_GRAM_BYTES, _SHORT_GRAM_USES = 5, 2
+
 
 class Block:
     """A block of texts as windows of word numbers, with the codes of each distinct word.
@@ -211,9 +214,11 @@ def _weigh(block: Block, samples: list[np.ndarray], toxic_share: float) -> list[
     """Turn each sample's clean and toxic uses per word into log-likelihood ratios per code."""
     per_use = np.log(1 + toxic_share * (_MARKER_ODDS - 1))
     tables: list[list[pd.Series]] = [[] for _ in samples]
-    for codes in [block.words, *block.grams]:
+    limits = [_SHORT_GRAM_USES if size <= _SHORT_GRAM_BYTES else np.inf for size in GRAM_BYTES]
+    for codes, limit in zip([block.words, *block.grams], [np.inf, *limits]):
         numbers, distinct = pd.factorize(codes.values)
-        for table, uses in zip(tables, samples):
+        for table, (clean_uses, toxic_uses) in zip(tables, samples):
+            uses = clean_uses, np.minimum(toxic_uses, limit)
             clean, toxic = (np.bincount(numbers, codes.spread(row)) for row in uses)
             ratio = toxic * np.log(_MARKER_ODDS) - (clean + toxic) * per_use - _CHANCE_RATIO
             table.append(pd.Series(ratio[ratio > 0], distinct[ratio > 0], np.float32))
