@@ -25,7 +25,9 @@ _SCORING_BATCH, _TRAINING_BATCH = 512, 64
 _FOLDS = 10
 _RATES = (0.02, 0.01, 0.004)
 _STEPS_PER_RATE = 120
-_EMBEDDING_RATE = 0.05
+
+# Faster embeddings learn the words of wrongly labelled examples by heart.
+_EMBEDDING_RATE = 0.002
 
 # A marker is so many times likelier in toxic text. Log-likelihood ratios in favour of that count
 # as no evidence up to the first value, and as nearly certain from about twice the second.
@@ -153,7 +155,8 @@ def train(texts: pa.Array, labels: np.ndarray, toxic_share: float, seed: int = 0
             # Rotating the windows and hiding whole words teaches every position and both inputs.
             words = np.roll(worst[batch].T, random.integers(WINDOW_WORDS), axis=0)
             shown = channels[folds[batch], words]
-            shown[:, : _TRAINING_BATCH // 3, 0] = 0
+            as_if_unseen = shown[:, : _TRAINING_BATCH // 3]
+            as_if_unseen[..., 0] *= as_if_unseen[..., 1] < as_if_unseen[..., 0]
             optimizer.step(_learn(model, rows, words, shown, labels[batch]), rate)
 
     model.network.weights["output_bias"] += np.log(toxic_share / (1 - toxic_share))
