@@ -65,6 +65,13 @@ class Element:
     layout: list[str] = field(default_factory=list)
     children: "dict[str, list[Element]]" = field(default_factory=dict)
 
+    @property
+    def is_story(self) -> bool:
+        """Tell whether this looks like a whole article: declared one, or a title with text."""
+        return not self.is_furniture and (
+            self.label.startswith("article") or {"h1", "p"} <= set(self.layout)
+        )
+
 
 @dataclass(slots=True)
 class TextBlock:
@@ -83,6 +90,7 @@ class Page:
         self._open: list[tuple[str, Element | None]] = [("", self.elements[0])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._owner = self.elements[0]
         self._linked_chars, self._in_link = 0, False
 
         position = 0
@@ -129,11 +137,12 @@ class Page:
         element = self._open[-1][1]
         if element:
             names, is_furniture, is_content = _describe(tag, attributes, element.is_content)
+            is_container = tag in _CONTAINERS and not element.is_content
             if tag not in _BLOCKS:
                 if not is_furniture:
                     return
                 element = None
-            elif names or is_furniture or (tag in _CONTAINERS and not element.is_content):
+            elif names or is_furniture or is_content or is_container:
                 element = self._child(element, tag + names, is_furniture, is_content)
             else:
                 element.layout.append(tag)

@@ -9,7 +9,8 @@ entropies, with the site's number of pages as the base of the logarithm:
 
 Entropy cannot tell reader comments or rotating adverts from an article, and knows nothing of a
 site with one page. So importance is also scaled by the share of the node's text that is neither
-a link nor declared furniture by the markup (see ``dom``).
+a link nor declared furniture by the markup (see ``dom``). And where a site's main node holds
+its own title, the branches beside it are no part of the article.
 
 Pages are parsed once. No task sees a whole site: every count is a two-level aggregate.
 """
@@ -31,13 +32,16 @@ ATTENUATION = 0.9
 # Even wholly repeated text is a site's main content if it is so many times longer than the rest.
 _BULK_FACTOR = 10
 
-_ELEMENT = {"node": pa.int64(), "parent": pa.int64(), "label": pa.string(), "style": pa.int64()}
+# Where an element lies relative to those of its page that look like a whole article.
+_BESIDE_STORY, _NO_STORY, _IN_STORY = -1, 0, 1
+
+_ELEMENT = {"label": pa.string(), **dict.fromkeys(["node", "parent", "style", "place"], pa.int64())}
 _BLOCK = {"node": pa.int64(), "text": pa.string(), "plain": pa.float64()}
 _PAGE = pa.struct(
     {"elements": pa.list_(pa.struct(_ELEMENT)), "blocks": pa.list_(pa.struct(_BLOCK))}
 )
 _PARSED = """struct<
-    elements array<struct<node long, parent long, label string, style long>>,
+    elements array<struct<label string, node long, parent long, style long, place long>>,
     blocks array<struct<node long, text string, plain double>>>"""
 
 
@@ -108,22 +112,23 @@ def _style_tree(parsed: DataFrame, min_importance: float) -> DataFrame:
     }
     nodes = storage.materialize(join_groups(nodes, sizes, ["site"], "node").withColumns(measures))
 
-    main = F.max(F.struct("information", "importance"))["importance"]
-    mains = nodes.groupBy("site").agg(members, main.alias("main_importance"))
-    is_important = F.col("importance") >= min_importance * F.col("main_importance")
+    main = F.max(F.struct("information", "importance", "place"))
+    mains = nodes.groupBy("site").agg(members, main.alias("main"))
+    is_important = F.col("importance") >= min_importance * F.col("main.importance")
+    is_aside = (F.col("main.place") == _IN_STORY) & (F.col("place") == _BESIDE_STORY)
     return join_groups(nodes, mains, ["site"], "node").select(
         *("site", "node", "parent", "label", "pages", "presentation", "content", "importance"),
-        (is_important & (F.col("plain_chars") > 0)).alias("kept"),
+        (is_important & ~is_aside & (F.col("plain_chars") > 0)).alias("kept"),
     )
 
 
 def _merge(parsed: DataFrame) -> DataFrame:
     """Count on how many pages of its site each node has each layout and each block of text."""
     styles = """transform(elements, e -> struct(
-        e.node, e.style AS feature, 0 AS chars, 0D AS plain, e.parent, e.label))"""
+        e.node, e.style AS feature, 0 AS chars, 0D AS plain, e.parent, e.label, e.place))"""
     texts = """array_distinct(transform(blocks, b -> struct(
         b.node, xxhash64(b.text) AS feature, length(b.text) AS chars, b.plain,
-        bigint(NULL) AS parent, string(NULL) AS label)))"""
+        bigint(NULL) AS parent, string(NULL) AS label, bigint(NULL) AS place)))"""
     described = parsed.selectExpr("site", f"concat({styles}, {texts}) AS features")
     article = F.expr("xxhash64(sort_array(filter(features, f -> f.plain > 0)))")
     distinct_pages = described.groupBy("site", article).agg(F.min("features").alias("features"))
@@ -136,6 +141,7 @@ def _merge(parsed: DataFrame) -> DataFrame:
     return features.groupBy("site", "node").agg(
         F.max("parent").alias("parent"),
         F.max("label").alias("label"),
+        F.max("place").alias("place"),
         F.sum(styled_pages).alias("pages"),
         F.count_if(is_style).alias("styles"),
         (F.log(F.sum(styled_pages)) - mean_log_pages).alias("style_entropy"),
@@ -155,12 +161,13 @@ def _flatten(page: dom.Page) -> tuple[list[tuple], list[tuple]]:
     Where a page declares its article, all text outside it counts as furniture.
     """
     declares_content = any(block.element.is_content for block in page.blocks)
-    nodes: dict[dom.Element, int] = {}
-    elements = []
+    outside = _BESIDE_STORY if any(element.is_story for element in page.elements) else _NO_STORY
+    nodes, places, elements = {}, {None: outside}, []
     for element in page.elements:
         parent = nodes.get(element.parent)
-        nodes[element] = _hash(f"{declares_content}/{parent}/{element.label}")
-        elements.append((nodes[element], parent, element.label, _hash(" ".join(element.layout))))
+        node = nodes[element] = _hash(f"{declares_content}/{outside}/{parent}/{element.label}")
+        place = places[element] = _IN_STORY if element.is_story else places[element.parent]
+        elements.append((element.label, node, parent, _hash(" ".join(element.layout)), place))
 
     blocks = []
     for block in page.blocks:

@@ -48,6 +48,17 @@ def test_entropy_alone_cleans_a_site(spark):
     assert (notice.pages, notice.content, notice.presentation, notice.kept) == (41, 0, 0, False)
 
 
+def test_unmarked_comments_go_but_a_masthead_is_no_article(spark):
+    comments = "<div><h1>{}</h1><p>{}</p></div><div class=k><div><p>{}</p></div></div>"
+    masthead = "<div><h1>The site</h1><p>Its motto</p></div><div><h2>{}</h2><p>{}</p></div>"
+    parts = [(prose(-i, 5), prose(i, 60), prose(100 + i, 20)) for i in range(1, 6)]
+    sites = {
+        host: [template.format(*part) for part in parts]
+        for host, template in (("a.example", comments), ("b.example", masthead))
+    }
+    assert extracted(pages(spark, sites)) == 2 * ["\n\n".join(part[:2]) for part in parts]
+
+
 def test_small_sites_and_odd_pages(spark):
     copy = f"<div><p>{prose(1)}</p></div>"
     sites = {
