@@ -96,18 +96,37 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode_ids(lists: pa.Array) -> pa.Array:
-        decoded = [
-            shared.value.decode(ids.values.to_numpy().tolist())
-            if ids.is_valid and not ids.values.null_count
-            else None
-            for ids in lists
-        ]
-        return pa.array(decoded, pa.binary())
+        return _decode_lists(shared, lists)
 
     decoder = columns.vectorized(rows.sparkSession, decode_ids, "binary")
     return rows.withColumn("decoded", decoder("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Do what ``encode`` and then ``decode`` do, with one Python worker per task instead of two."""
+    spark = docs.sparkSession
+    both = partial(_encode_and_decode, spark.sparkContext.broadcast(tokenizer))
+    result_type = "struct<token_ids array<int>, decoded binary>"
+    result = columns.map_texts(spark, both, result_type, "row.text")
+    return columns.with_fields(columns.packed(docs), result)
+
+
+def _encode_and_decode(tokenizer: Broadcast, texts: pa.Array) -> pa.Array:
+    ids = _encode_texts(tokenizer, texts)
+    decoded = _decode_lists(tokenizer, ids)
+    return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+
+def _decode_lists(tokenizer: Broadcast, lists: pa.Array) -> pa.Array:
+    decoded = [
+        tokenizer.value.decode(ids.values.to_numpy().tolist())
+        if ids.is_valid and not ids.values.null_count
+        else None
+        for ids in lists
+    ]
+    return pa.array(decoded, pa.binary())
+
+
 def _encode_texts(tokenizer: Broadcast, texts: pa.Array) -> pa.Array:
     ids = [tokenizer.value.encode(text).view(np.int32) for text in texts.to_pylist()]
     return pa.array(ids, pa.list_(pa.int32()))

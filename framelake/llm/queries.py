@@ -111,9 +111,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Return each document's ``token_ids``, with digests of them and of what they decode to."""
-    tokenizer = bpe.Tokenizer()
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), bpe.Tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
