@@ -31,7 +31,7 @@ from framelake.operators.components import connected_components
 from framelake.operators.joins import join_groups, measured_side
 
 # What a text weighs in a tile besides its bytes, so that short texts do not crowd one.
-_TEXT_OVERHEAD_BYTES = 1000
+_TEXT_OVERHEAD_BYTES = 2000
 
 _SKETCH = "struct<size long, buckets array<long>>"
 
