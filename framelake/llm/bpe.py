@@ -84,7 +84,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     spark = docs.sparkSession
     encoder = partial(_encode_texts, spark.sparkContext.broadcast(tokenizer))
-    return docs.withColumn("token_ids", columns.map_texts(spark, encoder, "array<int>"))
+    ids = columns.map_texts(spark, encoder, "array<int>", "row.text")
+    return columns.with_fields(columns.packed(docs), F.struct(ids.alias("token_ids")))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
