@@ -202,8 +202,9 @@ def _with_histograms(rows: DataFrame, vocabulary: set[str]) -> DataFrame:
     run_lengths = """map_from_entries(transform(
         slice(runs, 2, size(runs)), (next, i) -> struct(common[runs[i]], next - runs[i])))"""
     shares = F.array(*(count / F.greatest("n_chars", F.lit(1)) for count in counts))
-    rows = rows.withColumns({"class_shares": shares, "runs": F.expr(run_starts)})
-    return rows.withColumn("word_counts", F.expr(run_lengths))
+    histograms = F.struct(shares.alias("class_shares"), F.expr(run_lengths).alias("word_counts"))
+    # Without the generator, the optimizer would move both into the loops that read them.
+    return rows.withColumn("runs", F.expr(run_starts)).select("*", F.inline(F.array(histograms)))
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
