@@ -82,7 +82,7 @@ def plug_in(name: str) -> Any:
 OPTIONS: dict[str, dict[str, Any]] = {
     "--images": {"required": True, "help": "folder of image files"},
     "--videos": {"required": True, "help": "folder of video files"},
-    "--staging": {"required": True, "help": "folder of staging CSV files; load also takes one file"},
+    "--staging": {"required": True, "help": "folder of staging CSV files, or one file to load"},
     "--table": {"required": True, "help": "location of the detection table"},
     "--ledger": {"required": True, "help": "location of the ledger of processed ids"},
     "--database": {"required": True, "help": "catalog database for the table 'detections'"},

@@ -91,12 +91,13 @@ def read_folder(
     folder: str,
     wanted: Column,
     mirror: str | None = None,
+    recursive: bool = True,
 ) -> DataFrame:
     """Read the files in and below a folder, or one file, with a batch or stream reader.
 
     Of the files that Spark would pass over, those whose ``file_name`` meets ``wanted`` are read
-    too. A stream must name a lasting ``mirror`` for them. It is brought up to date now, and by
-    :func:`refresh_mirror` later.
+    too, from subfolders only if ``recursive``. A stream must name a lasting ``mirror`` for them. It
+    is brought up to date now, and by :func:`refresh_mirror` later.
 
     Adds ``file_name``, ``location``, ``modified_at`` and ``block``, the byte offset of a row's
     split. Readers of many rows per file should take ``escaped_name``, which needs no decoding.
@@ -106,7 +107,7 @@ def read_folder(
     is_stream = isinstance(reader, DataStreamReader)
     root, only_file = _root_and_start(spark, folder)
     mirror = storage.qualified(spark, mirror or storage.work_folder(spark, "mirror"))
-    awkward, tasks = refresh_mirror(spark, folder, wanted, mirror)
+    awkward, tasks = refresh_mirror(spark, folder, wanted, mirror, recursive)
 
     parts = []
     if not (only_file and awkward):
@@ -128,14 +129,14 @@ def read_folder(
 
 
 def refresh_mirror(
-    spark: SparkSession, folder: str, wanted: Column, mirror: str
+    spark: SparkSession, folder: str, wanted: Column, mirror: str, recursive: bool
 ) -> tuple[int, int | None]:
     """Copy the wanted files that Spark would pass over, unless the mirror has them already.
 
     Returns their number and, if all wanted files are small, how many tasks should read them.
     Merging partitions would otherwise put the largest files together.
     """
-    listing = list_files(spark, folder, recursive=True).filter(wanted)
+    listing = list_files(spark, folder, recursive).filter(wanted)
     awkward_part = _awkward_part(spark, folder)
     is_awkward = F.col("file_name").rlike(awkward_part)
     work = F.sum(F.col("size_bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK)
@@ -155,7 +156,7 @@ def read_media_folder(
 ) -> DataFrame:
     """Read the images or the videos directly within a folder. Other files are never opened."""
     wanted = is_media_file(source_type)
-    return read_folder(spark, reader, folder, wanted, mirror).filter(wanted)
+    return read_folder(spark, reader, folder, wanted, mirror, recursive=False).filter(wanted)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:

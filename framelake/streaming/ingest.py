@@ -13,7 +13,7 @@ from contextlib import suppress
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from framelake import storage
@@ -67,7 +67,8 @@ def start_load(
     bound = {"maxBytesPerTrigger": batch_bytes} if manifest is None else {}
     lines = stream_staging_lines(spark, spark.readStream.options(**bound), staging, mirror)
     query = start(lines, load, progress, every)
-    _keep_mirroring(spark, query, every, staging, is_staging_file(), mirror)
+    refresh = partial(refresh_mirror, spark, staging, is_staging_file(), mirror, recursive=True)
+    _keep_mirroring(spark, query, every, refresh)
     return query
 
 
@@ -100,10 +101,11 @@ def start_detection(
             if not storage.exists(spark, f"{target}/_SUCCESS"):
                 write_staging(detect_records(to_frames(files), detector), target)
 
-        own = f"{progress}/{source_type}s"
+        own, wanted = f"{progress}/{source_type}s", is_media_file(source_type)
         reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         query = start(stream_files(spark, reader, folder, f"{own}/mirror"), detect, own, every)
-        _keep_mirroring(spark, query, every, folder, is_media_file(source_type), f"{own}/mirror")
+        refresh = partial(refresh_mirror, spark, folder, wanted, f"{own}/mirror", recursive=False)
+        _keep_mirroring(spark, query, every, refresh)
         return query
 
     storage.make_folder(spark, staging)
@@ -121,12 +123,7 @@ def _lasting_id(spark: SparkSession, progress: str) -> str:
 
 
 def _keep_mirroring(
-    spark: SparkSession,
-    query: StreamingQuery,
-    every: str | None,
-    folder: str,
-    wanted: Column,
-    mirror: str,
+    spark: SparkSession, query: StreamingQuery, every: str | None, refresh: Callable[[], object]
 ) -> None:
     """Refresh the mirror at the trigger interval for as long as the query runs."""
     if not every:
@@ -138,8 +135,8 @@ def _keep_mirroring(
         with suppress(StreamingQueryException):
             while not query.awaitTermination(seconds):
                 try:
-                    refresh_mirror(spark, folder, wanted, mirror)
+                    refresh()
                 except Exception:
-                    logger.exception("Could not mirror %s. Trying again shortly.", folder)
+                    logger.exception("Could not refresh a mirror. Trying again shortly.")
 
-    threading.Thread(target=run, name=f"mirror of {folder}", daemon=True).start()
+    threading.Thread(target=run, name=f"mirror of {query.id}", daemon=True).start()
