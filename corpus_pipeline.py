@@ -24,7 +24,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Nulls in other columns do no harm, and repeated rows share their verdict.
     """
-    judged = quality.judge(docs, quality.fit_references(docs))
+    judged = quality.fit_and_judge(docs.select(DOCUMENT_COLUMNS))
     return judged.filter("kept").select(DOCUMENT_COLUMNS)
 
 

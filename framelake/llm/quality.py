@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framelake import storage
 from framelake.llm import columns
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
+COMMON_WORDS, MIN_DOCUMENTS, MIN_SHARE = 16, 10, 0.001
 
 # Character classes besides white space and symbols. The remainder is digits and other letters.
 MINOR_CLASSES = {
@@ -29,8 +31,21 @@ _REMAINDER_AND_SPACE = r"\s\p{Ll}\p{Lm}\p{Lo}\p{M}\p{N}"
 # Java matches listed characters by table but ranges one by one, so most of a text goes by these.
 _COMMONEST = f"{string.ascii_lowercase} "
 
-# In Java, \s is just the six white-space characters of ASCII.
-_WORD = r"\S+"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How far a text may lie from a reference.
+
+    A histogram of fewer than ``min_chars`` characters or ``min_words`` words is mostly noise. Its
+    distance is null and counts as small.
+    """
+
+    max_class_distance: float = 0.16
+    max_word_distance: float = 0.28
+    min_chars: int = 200
+    min_words: int = 120
 
 
 @dataclass(frozen=True)
@@ -47,8 +62,17 @@ class Reference:
     word_shares: Sequence[float]
 
 
+@dataclass(frozen=True)
+class _Language:
+    lang: str | None
+    common_words: list[str]
+
+
 def fit_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, min_share: float = 0.001
+    docs: DataFrame,
+    common_words: int = COMMON_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+    min_share: float = MIN_SHARE,
 ) -> list[Reference]:
     """Learn a reference for each ``lang`` from all documents, in two passes.
 
@@ -57,34 +81,13 @@ def fit_references(
     it little even if it is a third of the corpus. A language needs ``min_documents`` and
     ``min_share`` of all documents, which bounds the result. Null is a language like any other.
     """
-    sizes = docs.groupBy("lang").count()
-    needed = max(min_documents, min_share * docs.count())
-    large = dict(sizes.filter(F.col("count") >= needed).collect())
-    languages = sorted(large, key=repr)
-    known = F.transform(F.lit(languages).cast("array<string>"), lambda lang: F.array(lang))
-    number = F.array_position(known, F.array("lang")).cast("int") - 1
-    texts = docs.select(number.alias("language"), columns.valid_text().alias("text"))
-    texts = texts.filter(F.col("language") >= 0)
+    languages = _languages(docs, common_words, min_documents, min_share)
+    texts = docs.select("lang", columns.valid_text().alias("text"))
+    return _references(_with_histograms(texts, languages), languages)
 
-    words = _widespread_words(texts, [large[lang] for lang in languages], common_words)
-    references = []
-    for language, shares in sorted(_median_shares(texts, words).collect()):
-        classes = len(shares) - len(words[language])
-        references.append(
-            Reference(languages[language], shares[:classes], words[language], shares[classes:])
-        )
-    return references
 
-
-def judge(
-    docs: DataFrame,
-    references: Sequence[Reference],
-    max_class_distance: float = 0.16,
-    max_word_distance: float = 0.28,
-    min_chars: int = 200,
-    min_words: int = 120,
-) -> DataFrame:
-    """Add the measures of each whole text and the verdict ``kept``.
+def judge(docs: DataFrame, references: Sequence[Reference], **limits: float) -> DataFrame:
+    """Add the measures of each whole text and the verdict ``kept``, by the fields of ``Limits``.
 
     - ``n_words`` and ``word_chars``: the runs between white space, and their code points.
     - ``n_symbols``: the characters among ``#*$%&|<>``.
@@ -94,13 +97,47 @@ def judge(
     - ``nearest_lang``, ``class_distance`` and ``word_distance``: the reference that fits best,
       the first on a tie, and the distances from it, from 0 to 1. The row's ``lang`` is not read.
 
-    A histogram of fewer than ``min_chars`` characters or ``min_words`` words is mostly noise. Its
-    distance is null and counts as small, as do both if there are no references. A null text has
-    no words and so fails. Each row is judged alone, and keeps its other columns.
+    Without references both distances are null and count as small. A null text has no words and so
+    fails. Each row is judged alone, and keeps its other columns.
     """
     rows = columns.packed(docs, columns.valid_text().alias("text"))
-    vocabulary = {word for reference in references for word in reference.common_words}
-    rows = _with_repeats(_with_histograms(rows, vocabulary))
+    return _verdicts(_measured(rows, references), references, Limits(**limits))
+
+
+def fit_and_judge(docs: DataFrame, without: Sequence[str] = (), **limits: float) -> DataFrame:
+    """Return ``judge(docs, fit_references(docs))``, measuring each text once instead of twice.
+
+    The measures are stored with the rows, and both the references and the verdicts are read from
+    there. The columns named in ``without`` are neither stored nor returned.
+    """
+    languages = _languages(docs, COMMON_WORDS, MIN_DOCUMENTS, MIN_SHARE)
+    rows = columns.packed(docs, F.col("lang"), columns.valid_text().alias("text"))
+    if without:
+        rows = rows.withColumn("row", F.col("row").dropFields(*without))
+    measured = storage.materialize(_measured(rows, languages))
+    return _verdicts(measured, _references(measured, languages), Limits(**limits))
+
+
+def _measured(rows: DataFrame, languages: Sequence[_Language | Reference]) -> DataFrame:
+    """Replace ``text`` by its counts and histograms."""
+    others = [name for name in rows.columns if name != "text"]
+    filled_lines = F.filter(
+        F.split("text", "\n"), lambda line: F.btrim(line, F.lit(columns.WHITE_SPACE)) != ""
+    )
+    counts = {
+        "n_symbols": _count_class("minor", "#*$%&|<>").cast("long"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+    }
+    return (
+        _with_repeats(_with_histograms(rows, languages))
+        .withColumn("lines", filled_lines)
+        .withColumns(counts)
+        .select(*others, *_COUNTS, "n_chars", "class_shares", "word_counts")
+    )
+
+
+def _verdicts(measured: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
+    n_words, repeats = F.col("n_words"), F.col("n_repeat_words")
 
     def compare(reference: Column, number: Column) -> Column:
         by_class = _distance(F.col("class_shares"), reference["class_shares"])
@@ -108,34 +145,52 @@ def judge(
         return F.struct(
             number.alias("number"),
             reference["lang"].alias("nearest_lang"),
-            F.when(F.col("n_chars") >= min_chars, by_class).alias("class_distance"),
-            F.when(F.col("n_words") >= min_words, by_word).alias("word_distance"),
+            F.when(F.col("n_chars") >= limits.min_chars, by_class).alias("class_distance"),
+            F.when(n_words >= limits.min_words, by_word).alias("word_distance"),
         )
 
     def rate(fit: Column) -> Column:
-        by_class = fit["class_distance"] / max_class_distance
-        excess = F.greatest(by_class, fit["word_distance"] / max_word_distance, F.lit(0.0))
+        by_class = fit["class_distance"] / limits.max_class_distance
+        excess = F.greatest(by_class, fit["word_distance"] / limits.max_word_distance, F.lit(0.0))
         return F.struct(excess.alias("excess"), fit.alias("fit"))
 
     best = F.array_min(F.transform(F.transform(_literal(references), compare), rate))
-    is_filled = F.filter(
-        F.split("text", "\n"), lambda line: F.btrim(line, F.lit(columns.WHITE_SPACE)) != ""
-    )
-    rows = rows.withColumns({"best": best, "lines": is_filled})
-
-    n_words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
     verdict = F.struct(
-        n_words,
-        "word_chars",
-        _count_class("minor", "#*$%&|<>").cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeats,
+        *_COUNTS,
         failed.alias("base_failed"),
         (~failed & F.coalesce(F.col("best.excess") <= 1, F.lit(True))).alias("kept"),
         *(f"best.fit.{name}" for name in ("nearest_lang", "class_distance", "word_distance")),
     )
-    return columns.with_fields(rows, verdict)
+    return columns.with_fields(measured.withColumn("best", best), verdict)
+
+
+def _languages(
+    docs: DataFrame, common_words: int, min_documents: int, min_share: float
+) -> list[_Language]:
+    """Return the languages that are large enough to have a reference, with their common words."""
+    needed = max(min_documents, min_share * docs.count())
+    sizes = dict(docs.groupBy("lang").count().filter(F.col("count") >= needed).collect())
+    langs = sorted(sizes, key=repr)
+    texts = docs.select(_place_among(langs).alias("language"), columns.valid_text().alias("text"))
+    texts = texts.filter(F.col("language") >= 0)
+    words = _widespread_words(texts, [sizes[lang] for lang in langs], common_words)
+    return [_Language(*language) for language in zip(langs, words)]
+
+
+def _place_among(langs: list[str | None]) -> Column:
+    """Number a row's ``lang``, which may be null. One that is not listed gets -1."""
+    known = F.lit([[lang] for lang in langs]).cast("array<array<string>>")
+    return F.array_position(known, F.array("lang")).cast("int") - 1
+
+
+def _references(histograms: DataFrame, languages: Sequence[_Language]) -> list[Reference]:
+    references = []
+    for number, shares in sorted(_median_shares(histograms, languages).collect()):
+        lang, words = languages[number].lang, languages[number].common_words
+        classes = len(shares) - len(words)
+        references.append(Reference(lang, shares[:classes], words, shares[classes:]))
+    return references
 
 
 def _widespread_words(texts: DataFrame, sizes: list[int], count: int) -> list[list[str]]:
@@ -151,15 +206,16 @@ def _widespread_words(texts: DataFrame, sizes: list[int], count: int) -> list[li
     return words
 
 
-def _median_shares(texts: DataFrame, words: list[list[str]]) -> DataFrame:
+def _median_shares(histograms: DataFrame, languages: Sequence[_Language]) -> DataFrame:
     """Return each language with the median of every bin: the classes, and then its words."""
+    number = _place_among([language.lang for language in languages])
+    known = histograms.withColumn("language", number).filter(F.col("language") >= 0)
+    words = [language.common_words for language in languages]
     own_words = F.get(F.lit(words).cast("array<array<string>>"), "language")
     shares = F.concat("class_shares", _word_shares(own_words))
     used = F.size(F.array_intersect(own_words, F.map_keys("word_counts")))
     is_typical = (F.col("n_words") >= MIN_WORDS) & (4 * used >= F.size(own_words))
-    bins = _with_histograms(texts, set().union(*words)).select(
-        "language", F.posexplode(F.when(is_typical, shares)).alias("bin", "share")
-    )
+    bins = known.select("language", F.posexplode(F.when(is_typical, shares)).alias("bin", "share"))
     return (
         bins.groupBy("language", "bin", F.round("share", 4).alias("share"))
         .count()
@@ -171,15 +227,20 @@ def _median_shares(texts: DataFrame, words: list[list[str]]) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+    """Split at spaces alone, which Java does without a regular expression and twice as fast."""
+    spaced = F.col("text")
+    for blank in columns.WHITE_SPACE.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _count_class(column: str, members: str) -> Column:
     return F.length(F.regexp_replace(column, f"[^{members}]+", ""))
 
 
-def _with_histograms(rows: DataFrame, vocabulary: set[str]) -> DataFrame:
-    """Add ``words``, their sizes, ``class_shares``, and the ``word_counts`` of a vocabulary."""
+def _with_histograms(rows: DataFrame, languages: Sequence[_Language | Reference]) -> DataFrame:
+    """Add ``words``, their sizes, ``class_shares``, and the ``word_counts`` of common words."""
+    vocabulary = {word for language in languages for word in language.common_words}
     rarer = F.regexp_replace("text", f"[{_COMMONEST}]+", "")
     rows = rows.withColumns(
         {
@@ -214,11 +275,12 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     position, and only those that meet an equal hash there are sorted again as text.
     """
     codes = """sort_array(transform(slice(words, 3, size(words)),
-        (third, i) -> shiftleft(bigint(hash(words[i], words[i + 1], third)), 32) | i))"""
-    suspects = """transform(
-        filter(codes, (code, i) -> shiftright(code ^ get(codes, i - 1), 32) = 0
-            OR shiftright(code ^ get(codes, i + 1), 32) = 0),
-        code -> int(code & 2147483647))"""
+        (third, i) -> shiftleft(bigint(hash(words[i], words[i + 1], third)), 31) | i))"""
+    close = """IF(size(codes) < 2, array(),
+        filter(sequence(1, size(codes) - 1), (next, i) -> codes[next] - codes[i] < 2147483648))"""
+    suspects = f"""array_distinct(transform(
+        flatten(transform({close}, next -> array(codes[next - 1], codes[next]))),
+        code -> int(code & 2147483647)))"""
     windows = f"""sort_array(transform({suspects},
         i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS run, i AS start)))"""
     covered = """flatten(transform(

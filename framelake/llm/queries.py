@@ -144,8 +144,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against language references that are learnt from the corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality.judge(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.fit_and_judge(docs, without=["text", "lang"])
 
 
 QUALITY_COUNTS_SQL = r"""

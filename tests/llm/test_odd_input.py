@@ -39,6 +39,7 @@ OPERATORS = {
     "bpe": lambda docs: bpe.decode(bpe.encode(docs, bpe.Tokenizer()), bpe.Tokenizer()),
     "suffix_tree": lambda docs: suffix_tree.score(docs, suffix_tree.fit(docs)),
     "quality": lambda docs: quality.judge(docs, quality.fit_references(docs)),
+    "quality_of_corpus": quality.fit_and_judge,
     "near_dedup": near_dedup.duplicate_classes,
 }
 

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 
 import duckdb
@@ -47,6 +48,17 @@ def test_references_withstand_a_flood_of_junk(spark):
     rows = by_id(quality.judge(docs, references))
     assert [i for i in sorted(rows) if rows[i].kept] == list(range(60))
     assert [rows[i].nearest_lang for i in (0, 30)] == ["en", None]
+    assert by_id(quality.fit_and_judge(docs)) == rows
+
+
+def test_repeats_equal_a_plain_count(spark):
+    chance = random.Random(0)
+    texts = [chance.choices("abcd", k=length % 40) for length in range(200)]
+    rows = by_id(quality.judge(documents(spark, [" ".join(text) for text in texts]), []))
+    for number, text in enumerate(texts):
+        runs = list(zip(text, text[1:], text[2:]))
+        starts = [start for start, run in enumerate(runs) if runs.count(run) > 1]
+        assert rows[number].n_repeat_words == len({at + i for at in starts for i in range(3)})
 
 
 def test_distances_and_length_guards(spark):
