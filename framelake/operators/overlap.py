@@ -10,14 +10,23 @@ no pair is lost.
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.functions.geometry import Box
+from framelake.operators.box_tree import BoxTree
 from framelake.operators.joins import measured_side
+from framelake.schema import CORNERS
+from framelake.session import ship_package
 
 DIRECT_LIMIT = 1024
+TREE_BOXES = 2**17
+
+# A cell that is searched by a tree is so many boxes wide, so that few boxes lie in several.
+_TREE_CELL_BOXES = 32
 
 _SAMPLED_AT_LIMIT = 64
 _CELL = ("cell_x", "cell_y")
@@ -49,7 +58,8 @@ def overlapping_pairs(
     grids, _ = measured_side(_grids(boxes.join(crowded, keys, "left_semi"), keys))
     a = _in_cells(a.join(grids, keys, "left"), box_a)
     b = _in_cells(b.join(grids, keys, "left"), box_b).drop("cell_width", "cell_height")
-    candidates = _salted_join(a, b, [*keys, *_CELL], direct_limit)
+    a, b, tile = _tiled(a, b, [*keys, *_CELL], direct_limit)
+    candidates = a.join(b.hint("merge"), tile)
     # Boxes can meet in several cells. The one with the corner of their overlap reports them.
     shared = box_a.intersection(box_b)
     in_column = F.col("cell_x") == _cell_index(shared.x_min, "cell_width")
@@ -92,6 +102,88 @@ def touching_links(
     return links.union(pairs.filter("a.node < b.node").select("a.node", "b.node"))
 
 
+def best_covers(
+    boxes: DataFrame,
+    covers: DataFrame,
+    keys: Sequence[str],
+    direct_limit: int = DIRECT_LIMIT,
+    tree_boxes: int = TREE_BOXES,
+) -> DataFrame:
+    """Find for each box the cover with equal ``keys`` that shares the largest area with it.
+
+    ``boxes`` are distinct rows, and ``covers`` have a ``cover_id`` and a number of ``copies``. A
+    box that overlaps any is returned with the ``cover_id``, the smallest on a tie, the ``shared``
+    area, and the ``copies`` of all that it overlaps. Where covers are crowded no pairs are formed:
+    they go into trees of about ``tree_boxes`` at most, each of which answers with a row per box.
+    """
+    keys, names = list(keys), boxes.columns
+
+    def paired(boxes: DataFrame, covers: DataFrame) -> DataFrame:
+        shared = Box.of("a.").intersection(Box.of("b.")).area.alias("shared")
+        pairs = overlapping_pairs(boxes, covers, keys, direct_limit=direct_limit)
+        return pairs.select(*keys, "a.*", "b.cover_id", shared, "b.copies")
+
+    crowded, totals = measured_side(crowded_groups(covers, keys, direct_limit))
+    if totals["rows"]:
+        sparse, dense = (
+            [side.join(crowded, keys, how) for side in (boxes, covers)] for how in ("anti", "semi")
+        )
+        found = paired(*sparse).unionByName(_searched(*dense, keys, tree_boxes))
+    else:
+        found = paired(boxes, covers)
+    return found.groupBy(names).agg(
+        F.min(F.struct(-F.col("shared"), "cover_id"))["cover_id"].alias("cover_id"),
+        F.max("shared").alias("shared"),
+        F.sum("copies").alias("copies"),
+    )
+
+
+def _searched(boxes: DataFrame, covers: DataFrame, keys: list[str], tree_boxes: int) -> DataFrame:
+    """Return each box with its best cover in every tree that overlaps it.
+
+    Two boxes count only in the cell whose column and whose row one of them begins in. So a cell's
+    covers are parted by that, and a box that began earlier visits only those that did not.
+    """
+    box = Box.of()
+    sizes = boxes.select(*keys, *_sides(box)).union(covers.select(*keys, *_sides(box)))
+    widened = {size: F.col(size) * _TREE_CELL_BOXES for size in ("cell_width", "cell_height")}
+    grids, _ = measured_side(_grids(sizes, keys).withColumns(widened))
+    a, b = (_in_cells(side.join(grids, keys), box) for side in (boxes, covers))
+    beginnings = {
+        "begins_in_column": F.col("cell_x") == _cell_index(box.x_min, "cell_width"),
+        "begins_in_row": F.col("cell_y") == _cell_index(box.y_min, "cell_height"),
+    }
+    for name, begins in beginnings.items():
+        a = a.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(True), ~begins))))
+        b = b.withColumn(name, begins)
+    cell = [*keys, *_CELL, *beginnings]
+    a, b, tile = _tiled(a.drop(*widened), b.drop(*widened), cell, tree_boxes)
+
+    names = boxes.columns
+    types = [*boxes.dtypes, *covers.select("cover_id", "copies").dtypes, ("shared", "double")]
+
+    def search_tile(boxes: pa.Table, covers: pa.Table) -> pa.Table:
+        return _search_tile(boxes.select(names), covers.sort_by("cover_id"))
+
+    ship_package(boxes.sparkSession)
+    # Both sides may stem from one table. Unless their columns are named anew, Spark confuses them.
+    a, b = (side.toDF(*side.columns).groupBy(tile) for side in (a, b))
+    return a.cogroup(b).applyInArrow(search_tile, ", ".join(map(" ".join, types)))
+
+
+def _search_tile(boxes: pa.Table, covers: pa.Table) -> pa.Table:
+    sought, held = (np.column_stack([side[name] for name in CORNERS]) for side in (boxes, covers))
+    copies = best = np.zeros(len(boxes), np.int64)
+    shared = np.zeros(len(boxes))
+    if len(boxes) and len(covers):
+        tree = BoxTree(held, covers["copies"].to_numpy(), np.arange(len(covers)))
+        copies, (shared, best) = tree.overlapping_weight(sought), tree.largest_overlaps(sought)
+    found = np.flatnonzero(copies)
+    results = [covers["cover_id"].take(best[found]), copies[found], shared[found]]
+    names = [*boxes.column_names, "cover_id", "copies", "shared"]
+    return pa.table([*boxes.take(found).columns, *results], names)
+
+
 def _in_piles(boxes: DataFrame, keys: list[str]) -> DataFrame:
     """Add each box's pile ``leader``, and whether it is ``on_outline`` of that pile."""
 
@@ -159,8 +251,13 @@ def _in_cells(boxes: DataFrame, box: Box) -> DataFrame:
     return boxes.withColumn("cell_x", F.explode(across)).withColumn("cell_y", F.explode(down))
 
 
-def _salted_join(a: DataFrame, b: DataFrame, cell: list[str], limit: int) -> DataFrame:
-    """Join by cell. Each side of a full cell is cut into slices, and every two slices meet once."""
+def _tiled(
+    a: DataFrame, b: DataFrame, cell: list[str], limit: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Return both sides partitioned by tile, and the columns that name a tile.
+
+    Each side of a full cell is cut into slices, and every two slices meet in one tile.
+    """
     sides = a.select(*cell, F.lit("a").alias("side")).union(b.select(*cell, F.lit("b")))
     slices = [
         F.ceil(F.count_if(F.col("side") == name) / limit).alias(f"slices_{name}") for name in "ab"
@@ -183,4 +280,4 @@ def _salted_join(a: DataFrame, b: DataFrame, cell: list[str], limit: int) -> Dat
             .repartition(tasks, *salted_cell)
         )
 
-    return salted(a, "a", "b").join(salted(b, "b", "a").hint("merge"), salted_cell)
+    return salted(a, "a", "b"), salted(b, "b", "a"), salted_cell

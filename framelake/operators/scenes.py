@@ -7,7 +7,7 @@ from framelake import storage
 from framelake.functions.geometry import Box
 from framelake.functions.validity import is_person
 from framelake.operators.components import connected_components, with_node_ids
-from framelake.operators.overlap import overlapping_pairs, touching_links
+from framelake.operators.overlap import best_covers, touching_links
 from framelake.operators.reports import count_by
 from framelake.schema import CORNERS, FRAME_KEY
 
@@ -48,15 +48,12 @@ def person_object_overlaps(detections: DataFrame) -> DataFrame:
     """Attach each object to the person who covers most of it, and count all who overlap it."""
     rows = detections.filter(F.col("source_id").isNotNull() & ~is_person())
     objects = rows.select(*_PLACE, "detection_id", "class_name")
-    pairs = overlapping_pairs(objects, storage.checkpoint(_persons(detections)), _FRAME)
-    shared = Box.of("a.").intersection(Box.of("b.")).area
-    attached = pairs.groupBy(*_FRAME, "a.detection_id", "a.class_name").agg(
-        F.min(F.struct(-shared, "b.person_id"))["person_id"].alias("person_id"),
-        F.max(F.try_divide(shared, Box.of("a.").area)).alias("covered"),
-        F.sum("b.copies").alias("persons"),
-    )
-    return attached.select(
-        "detection_id", "source_id", "frame_number", "class_name", "person_id", "covered", "persons"
+    persons = storage.checkpoint(_persons(detections)).withColumnRenamed("person_id", "cover_id")
+    return best_covers(objects, persons, _FRAME).select(
+        *("detection_id", "source_id", "frame_number", "class_name"),
+        F.col("cover_id").alias("person_id"),
+        F.try_divide("shared", Box.of().area).alias("covered"),
+        F.col("copies").alias("persons"),
     )
 
 

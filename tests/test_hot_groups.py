@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from framelake.detectors.greedy import KEPT, suppressors
-from framelake.operators import joins, suppression
+from framelake.operators import box_tree, joins, suppression
 from framelake.operators.components import connected_components
-from framelake.operators.overlap import overlapping_pairs, touching_links
-from framelake.operators.scenes import crowd_groups
+from framelake.operators.overlap import best_covers, overlapping_pairs, touching_links
+from framelake.operators.scenes import crowd_groups, person_object_overlaps
 from framelake.operators.selection import exact_median
 from framelake.operators.spans import merge_spans
 from framelake.operators.suppression import suppress_duplicates
@@ -52,6 +52,61 @@ def test_a_crowded_frame_yields_each_overlap_once(spark, monkeypatch, broadcast_
     )
 
 
+def test_trees_find_the_covers_that_all_pairs_would(spark):
+    rows = [*scattered_boxes(700, 90), *scattered_boxes(200, -7, seed=1)]
+    rows += [record("giant", (-900, -900, 1, 900)), record("giant", (-900, -3, 900, 900))]
+    rows = [row | {"cover_id": f"{n}", "copies": 1 + n % 3} for n, row in enumerate(rows)]
+    boxes, covers = [row | {"name": row["cover_id"]} for row in rows[::2]], rows[1::2]
+    expected = []
+    for box in boxes:
+        beside = (cover for cover in covers if cover["frame_number"] == box["frame_number"])
+        met = [(-brute_force.shared_area(box, c), c["cover_id"], c["copies"]) for c in beside]
+        if met := [cover for cover in met if cover[0] < 0]:
+            expected.append((box["name"], min(met)[1], -min(met)[0], sum(n for *_, n in met)))
+
+    place = {"frame_number": "bigint", **dict.fromkeys(CORNERS, "double")}
+    boxes = frame_of(spark, boxes, place | {"name": "string"})
+    covers = frame_of(spark, covers, place | {"cover_id": "string", "copies": "bigint"})
+    found = best_covers(boxes, covers, ["frame_number"], direct_limit=60, tree_boxes=100)
+    assert values(found, "name", "cover_id", "shared", "copies") == sorted(expected)
+
+
+def test_the_work_on_a_pile_grows_far_slower_than_its_pairs(monkeypatch):
+    compared, overlap, shared_area = Counter(), box_tree._overlap, box_tree._shared_area
+
+    def counting(compare):
+        def counted(a, b):
+            compared[count] += np.broadcast(a, b).size // len(CORNERS)
+            return compare(a, b)
+
+        return counted
+
+    monkeypatch.setattr(box_tree, "_overlap", counting(overlap))
+    monkeypatch.setattr(box_tree, "_shared_area", counting(shared_area))
+    for count in (4096, 16_384):
+        covers, boxes = np.random.default_rng(0).uniform(-1, 1, (2, count, 4)) + [0, 0, 40, 80]
+        tree = box_tree.BoxTree(covers, np.ones(count, int), np.arange(count))
+        assert (tree.overlapping_weight(boxes) == count).all()
+        assert (tree.largest_overlaps(boxes)[1] != box_tree.NONE).all()
+    assert compared[16_384] < 8 * compared[4096] < 16_384**2 / 10
+
+
+def test_objects_are_attached_in_a_frame_with_billions_of_overlaps(spark):
+    rows = spark.range(100_000).selectExpr(
+        "format_string('%05d', id) AS detection_id",
+        "'image' AS source_type",
+        "'crowd.png' AS source_id",
+        "0L AS frame_number",
+        "if(id < 50000, 'person', 'bag') AS class_name",
+        "if(id < 50000, 0d, 30d) AS x_min",
+        "id / 1e6 AS y_min",
+        "if(id < 50000, 40 + id / 1e4, 50d) AS x_max",
+        "80d AS y_max",
+    )
+    attached = person_object_overlaps(rows).groupBy("person_id", "persons").count()
+    assert values(attached, "*") == [("49999", 50_000, 50_000)]
+
+
 def test_components_are_found_across_many_small_batches(spark):
     rng = random.Random(3)
     names = rng.sample(range(-(2**62), 2**62, 2**40), 700)
