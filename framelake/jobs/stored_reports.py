@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import storage
+from framelake.functions.timing import round_down
 from framelake.functions.validity import is_named_video
 from framelake.operators.joins import measured_side
 from framelake.operators.reports import count_by
@@ -16,6 +17,9 @@ from framelake.operators.timeline import PRESENCE_GAP, single_frame_spans
 from framelake.schema import WINDOW_KEY
 from framelake.sources.report_table import ReportTable
 
+# New frames are summed up as one range for each stretch of so many frames.
+_STRETCH_FRAMES = 2**16
+
 
 class WindowReport:
     """The number of boxes in each window of each video."""
@@ -96,11 +100,27 @@ class PersonIntervals:
 
     def merge(self, version: int, new_frames: DataFrame) -> None:
         """Add distinct ``source_id`` and ``frame_number`` pairs, which may join intervals."""
-        videos, _ = measured_side(new_frames.select("source_id").distinct())
-        before = storage.checkpoint(self._table.read(videos))
+        before = storage.checkpoint(self.within_reach(new_frames))
         spans = before.unionByName(single_frame_spans(new_frames, "source_id"))
         merged = merge_spans(spans, ["source_id"], self._max_gap, {"frames": F.sum})
         after = storage.checkpoint(merged)
         changed = after.join(before, after.columns, "left_anti")
         superseded = before.join(after, list(self._table.keys), "left_anti")
         self._table.upsert(version, changed, deleted=superseded)
+
+    def within_reach(self, frames: DataFrame) -> DataFrame:
+        """Read the intervals near these frames, and not the rest of a long video.
+
+        Intervals only grow, so if an old version of one is within reach, so is the newest.
+        """
+        stretch = round_down(F.col("frame_number"), _STRETCH_FRAMES).alias("stretch")
+        first, last, gap = F.min("frame_number"), F.max("frame_number"), F.lit(self._max_gap)
+        reaches = frames.groupBy("source_id", stretch).agg(
+            F.coalesce(F.try_subtract(first, gap), F.lit(-(2**63))).alias("reach_from"),
+            F.coalesce(F.try_add(last, gap), F.lit(2**63 - 1)).alias("reach_to"),
+        )
+        return self._table.read(
+            measured_side(reaches)[0],
+            F.col("last_frame") >= F.col("reach_from"),
+            F.col("first_frame") <= F.col("reach_to"),
+        )

@@ -106,6 +106,19 @@ def test_a_late_frame_joins_two_intervals_in_a_running_stream(spark, tmp_path, d
     assert values(report.read(), "*") == [("clip.mp4", 0, 70, 4), ("clip.mp4", 101, 101, 1)]
 
 
+def test_new_frames_touch_only_the_intervals_near_them(spark, tmp_path):
+    def frames(*numbers):
+        rows = ({"source_id": "long.mp4", "frame_number": number} for number in numbers)
+        return frame_of(spark, rows, {"source_id": "string", "frame_number": "bigint"})
+
+    report = PersonIntervals(spark, str(tmp_path))
+    report.merge(0, frames(0, 60, 121, 70_000, 200_000))
+    report.merge(1, frames(30))
+    near = report.within_reach(frames(90, 199_970))
+    assert values(near, "first_frame", "last_frame") == [(0, 60), (200_000, 200_000)]
+    assert values(report.read(), "first_frame") == [0, 121, 70_000, 200_000]
+
+
 def test_the_load_reports_refusals_and_resumes(spark, tmp_path, table, ledger, monkeypatch):
     def run(files, modified=None):
         inbox = media.fill(tmp_path / "inbox", files)
