@@ -71,3 +71,9 @@ def exclude_ids(rows: DataFrame, *known: DataFrame) -> DataFrame:
 def split_by_source(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the image rows and the rows of named videos. Other rows have no destination."""
     return rows.filter(is_image()), rows.filter(is_named_video())
+
+
+def with_destination(rows: DataFrame) -> DataFrame:
+    """Return both parts of ``split_by_source`` from one scan, marked by their ``destination``."""
+    destination = F.when(is_image(), "images").otherwise("videos").alias("destination")
+    return rows.filter(is_image() | is_named_video()).select(destination, "*")

@@ -102,9 +102,7 @@ SELECT source_type || 's' AS destination, * FROM staged_detections WHERE {HAS_DE
 
 def split_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that the table has a place for, each with its ``destination``."""
-    images, videos = cleaning.split_by_source(_staged(spark, data_dir))
-    to_images = images.select(F.lit("images").alias("destination"), "*")
-    return to_images.unionByName(videos.withColumn("destination", F.lit("videos")))
+    return cleaning.with_destination(_staged(spark, data_dir))
 
 
 def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
