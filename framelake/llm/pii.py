@@ -30,7 +30,10 @@ Span = tuple[str, int, int, float]
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``score`` is that of a confirmed span with neutral context."""
+    """One kind of personal data. ``score`` is that of a confirmed span with neutral context.
+
+    A pattern that ``overreaches`` may take the words after a spaced number for more of its groups.
+    """
 
     kind: str
     pattern: str
@@ -38,12 +41,19 @@ class Recognizer:
     score: float
     supporting: str
     opposing: str = "order invoice serial sku isbn tracking"
+    overreaches: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """Yield the leftmost matches that do not overlap, less those that are not confirmed."""
         for match in regex.finditer(self.pattern, text):
-            if self.confirms(match[0]):
-                yield self.kind, *match.span(), self._score(text, *match.span())
+            if confirmed := self._confirmed(match[0]):
+                start, end = match.start(), match.start() + len(confirmed)
+                yield self.kind, start, end, self._score(text, start, end)
+
+    def _confirmed(self, proposed: str) -> str:
+        while proposed and not self.confirms(proposed):
+            proposed = proposed.rpartition(" ")[0] if self.overreaches else ""
+        return proposed
 
     def _score(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
@@ -89,6 +99,7 @@ RECOGNIZERS = (
         checksums.is_iban,
         0.85,
         "iban account bank konto compte cuenta",
+        overreaches=True,
     ),
     Recognizer(
         "ssn",

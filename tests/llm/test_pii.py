@@ -65,3 +65,12 @@ def test_checksums_confirm_and_context_decides(spark):
     rows = pii.find_personal_data(documents(spark, list(REDACTIONS))).collect()
     expected = {text: redacted or text for text, redacted in REDACTIONS.items()}
     assert {row.text: row.redacted for row in rows} == expected
+
+
+def test_a_spaced_iban_is_found_before_a_word_that_looks_like_a_group(spark):
+    # The example number of the standard, which belongs to no one.
+    texts = [f"Pay BE68 5390 0754 7034 {word}" for word in ("EUR", "2024 BIC", "now")]
+    rows = pii.find_personal_data(documents(spark, [*texts, "BE68 5390 0754 7035 EUR"])).collect()
+    expected = ["Pay <IBAN> EUR", "Pay <IBAN> 2024 BIC", "Pay <IBAN> now"]
+    assert [row.redacted for row in rows[:3]] == expected
+    assert "iban" not in [span.kind for span in rows[3].spans]
