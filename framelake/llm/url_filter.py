@@ -18,7 +18,8 @@ from framelake.operators.joins import join_groups
 # Of entries that a list dates to the same instant, the later one in this order holds.
 ACTIONS = ("remove", "allow", "block")
 
-_DAY_MICROSECONDS = 86_400 * 10**6
+# A time cell is 2 ** level microseconds long. The top level has one cell, for open intervals.
+_LEVEL_STEP, _ALL_TIME = 4, 64
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -49,6 +50,25 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.filter(F.col("action") != "remove")
 
 
+def time_cells(intervals: DataFrame) -> DataFrame:
+    """Index validity intervals by ``pattern``, ``level`` and ``cell``, as lists named ``held``.
+
+    An interval lies in one or two cells of the lowest level whose cells are longer than it. It then
+    takes a sixteenth of a cell at least, and those of a list do not overlap. So a cell holds 17 per
+    list at most, however long the history is and however fast it changes.
+    """
+    length = F.try_subtract(F.unix_micros("valid_to"), F.unix_micros("valid_from"))
+    level = F.least(F.ceil(F.length(F.bin(length)) / _LEVEL_STEP) * _LEVEL_STEP, F.lit(_ALL_TIME))
+    touched = F.array_distinct(F.array(_cell("valid_from"), _cell("valid_to")))
+    entry = F.struct("list_name", "action", "valid_from", "valid_to")
+    return (
+        intervals.withColumn("level", level.cast("int"))
+        .withColumn("cell", F.explode(touched))
+        .groupBy("pattern", "level", "cell")
+        .agg(F.collect_list(entry).alias("held"))
+    )
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Return a verdict for each distinct ``page_id``, ``url`` and ``fetched_at``.
 
@@ -69,7 +89,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("fetched_at").cast("timestamp").alias("time"),
         F.split(urls.host(F.col("url")), r"\.").alias("labels"),
         urls.path_segments(F.col("url")).alias("segments"),
-    ).select("capture", "time", _day("time").alias("day"), F.explode(patterns).alias("pattern"))
+    ).select("capture", "time", F.explode(patterns).alias("pattern"))
 
     active = _as_of(lookups, intervals)
     precedence = F.struct(
@@ -92,29 +112,29 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
     """Join each lookup with the intervals of its pattern that hold its time.
 
-    A lookup meets only the intervals that touch its day, not the pattern's whole history, and the
-    lookups of a much-fetched site are salted.
+    A lookup reads one time cell at each level that its pattern has, never the whole history.
     """
-    asked = lookups.dropna(subset="day").groupBy("pattern", "day")
-    entry = F.struct("list_name", "action", "valid_from", "valid_to")
-    touching = (
-        asked.agg(F.count("*").alias("members"))
-        .join(intervals, "pattern")
-        .filter(F.col("valid_from").isNull() | (_day("valid_from") <= F.col("day")))
-        .filter(F.col("valid_to").isNull() | (F.col("day") <= _day("valid_to")))
-        .groupBy("pattern", "day", "members")
-        .agg(F.collect_list(entry).alias("held"))
-    )
+    cells = storage.materialize(time_cells(intervals))
+    levels = cells.groupBy("pattern").agg(F.collect_set("level").alias("levels"))
+    listed = _look_up(lookups.dropna(subset="time"), levels, ["pattern"])
+    probes = listed.select(*lookups.columns, F.explode("levels").alias("level"))
+    probes = storage.materialize(probes.withColumn("cell", _cell("time")))
     return (
-        join_groups(lookups, touching, ["pattern", "day"], "capture")
-        .select("capture", "time", "pattern", F.inline("held"))
+        _look_up(probes, cells, ["pattern", "level", "cell"])
+        .select(*lookups.columns, F.inline("held"))
         .filter(F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("time")))
         .filter(F.col("valid_to").isNull() | (F.col("time") < F.col("valid_to")))
     )
 
 
-def _day(column: str) -> Column:
-    return F.expr(f"unix_micros({column}) DIV {_DAY_MICROSECONDS}")
+def _look_up(lookups: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join with a table of one row per key. The lookups of a much-fetched site are salted."""
+    asked = lookups.groupBy(keys).agg(F.count("*").alias("members"))
+    return join_groups(lookups, asked.join(table, keys), keys, "capture")
+
+
+def _cell(column: str) -> Column:
+    return F.expr(f"IF(level < {_ALL_TIME}, shiftright(unix_micros({column}), level), 0)")
 
 
 def _covering_patterns(max_labels: int, max_segments: int) -> Column:

@@ -1,7 +1,7 @@
 import random
 from datetime import datetime, timedelta
 
-from framelake.llm.url_filter import ACTIONS, judge_captures, validity_intervals
+from framelake.llm.url_filter import ACTIONS, judge_captures, time_cells, validity_intervals
 from tests.llm.corpus import by_id
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp"
@@ -61,6 +61,24 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
     assert found == {i: replay(*capture) for i, capture in enumerate(captures)}
 
 
+def test_a_long_and_restless_history_is_never_gathered(spark):
+    # The entry flips 30,000 times around 1970, at gaps from months down to a microsecond.
+    entries = spark.range(-15_000, 15_000).selectExpr(
+        "'l' AS list_name",
+        "'a.example' AS pattern",
+        "if(id % 2 = 0, 'block', 'allow') AS action",
+        "timestamp_micros(id * id * id * abs(id)) AS effective_at",
+        "id",
+    )
+    assert time_cells(validity_intervals(entries)).selectExpr("max(size(held))").first()[0] <= 17
+
+    at_once = entries.selectExpr("id AS page_id", "pattern AS url", "effective_at AS fetched_at")
+    just_before = at_once.selectExpr("page_id - 1", "url", "fetched_at - INTERVAL 1 MICROSECOND")
+    captures = at_once.union(just_before).distinct()
+    verdicts = judge_captures(captures, entries)
+    assert verdicts.filter("blocked = (page_id % 2 = 0)").count() == captures.count()
+
+
 def test_odd_captures(spark):
     entries = spark.createDataFrame([("l", "a.example/x y", "block", None)], ENTRIES)
     # The user and password are made up for the test.
