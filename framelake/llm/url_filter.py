@@ -21,6 +21,9 @@ ACTIONS = ("remove", "allow", "block")
 # A time cell is 2 ** level microseconds long. The top level has one cell, for open intervals.
 _LEVEL_STEP, _ALL_TIME = 4, 64
 
+# A history is sorted within stretches of 2 ** level microseconds, from short ones to long ones.
+_STRETCH_LEVELS = (20, 40)
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Return ``list_name``, ``pattern``, ``action``, ``valid_from`` and ``valid_to``.
@@ -39,14 +42,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.array_position(actions, F.lower(F.trim("action"))).cast("int").alias("strength"),
     )
     changes = changes.filter(F.col("strength") > 0).groupBy("list_name", "pattern", "valid_from")
-    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
-    intervals = changes.agg(F.element_at(actions, F.max("strength")).alias("action")).select(
-        "list_name",
-        "pattern",
-        "action",
-        "valid_from",
-        F.lead("valid_from").over(history).alias("valid_to"),
-    )
+    changes = changes.agg(F.element_at(actions, F.max("strength")).alias("action"))
+    intervals = _with_ends(changes.select("list_name", "pattern", "action", "valid_from"))
     return intervals.filter(F.col("action") != "remove")
 
 
@@ -109,6 +106,29 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return verdicts.select("capture.*", blocked.alias("blocked"), "entry.*")
 
 
+def _with_ends(changes: DataFrame) -> DataFrame:
+    """Add ``valid_to``, the date of the next change, without sorting a whole history in one task.
+
+    Only the first and the last change of a stretch of time go on to the next longer stretch. So no
+    sorted group exceeds about two million rows, even if a pattern changes every microsecond.
+    """
+    start, is_inner = F.col("valid_from"), F.col("is_inner")
+    stretches = [F.shiftright(F.unix_micros(start), level) for level in _STRETCH_LEVELS]
+    no_end = F.lit(None).cast("timestamp")
+    rows = changes.withColumns({"valid_to": no_end, "is_inner": F.lit(False)})
+    for stretch in [*stretches, F.lit(0)]:
+        set_aside = F.when(is_inner, start)
+        history = Window.partitionBy("list_name", "pattern", stretch, set_aside).orderBy(start)
+        previous, following = F.lag(start).over(history), F.lead(start).over(history)
+        rows = rows.withColumns(
+            {
+                "valid_to": F.coalesce("valid_to", following),
+                "is_inner": is_inner | (previous.isNotNull() & following.isNotNull()),
+            }
+        )
+    return rows.drop("is_inner")
+
+
 def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
     """Join each lookup with the intervals of its pattern that hold its time.
 

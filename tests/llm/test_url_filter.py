@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from framelake.llm.url_filter import ACTIONS, judge_captures, time_cells, validity_intervals
 from tests.llm.corpus import by_id
@@ -79,6 +81,20 @@ def test_a_long_and_restless_history_is_never_gathered(spark):
     assert verdicts.filter("blocked = (page_id % 2 = 0)").count() == captures.count()
 
 
+def test_an_entry_ends_at_the_next_however_near_or_far(spark):
+    chance = random.Random(3)
+    bursts = [0, 2**20, -(2**20), 2**40, 2**41 + 2**20, -(2**50)]
+    dates = {at + chance.randint(-(2**bits), 2**bits) for at in bursts for bits in [*range(44)] * 3}
+    history = [None, *sorted(dates)]
+    rows = [(name, date) for name in ("l", None) for date in history]
+    entries = spark.createDataFrame(rows, "list_name string, at long").selectExpr(
+        "*", "'a.example' AS pattern", "'block' AS action", "timestamp_micros(at) AS effective_at"
+    )
+    intervals = validity_intervals(entries)
+    found = intervals.selectExpr("unix_micros(valid_from)", "unix_micros(valid_to)").collect()
+    assert Counter(map(tuple, found)) == Counter([*pairwise([*history, None])] * 2)
+
+
 def test_odd_captures(spark):
     entries = spark.createDataFrame([("l", "a.example/x y", "block", None)], ENTRIES)
     # The user and password are made up for the test.
