@@ -21,32 +21,31 @@ _MASK_FRAMES = 64
 
 
 def video_summary(detections: DataFrame) -> DataFrame:
-    """Give each video one line: its activity, its time span and its leading class."""
-    videos = detections.filter(is_named_video())
-    per_class = videos.groupBy("source_id", "class_name").agg(
+    """Give each video one line: its activity, its time span and its leading class.
+
+    One scan reduces the rows in three ways at once: by class, by stretch of frames and by window.
+    """
+    stretch = round_down(F.col("frame_number"), _MASK_FRAMES)
+    videos = detections.filter(is_named_video()).withColumn("stretch", stretch)
+    ways = ("class_name", "stretch", "window_10s")
+    groups = videos.groupingSets([["source_id", way] for way in ways], "source_id", *ways).agg(
+        (F.grouping("class_name") == 0).alias("by_class"),
         F.count("*").alias("boxes"),
+        _distinct_frames().alias("frames"),
         F.min("timestamp_sec").alias("first_sec"),
         F.max("timestamp_sec").alias("last_sec"),
     )
     lead = F.when(F.col("class_name").isNotNull(), F.struct(-F.col("boxes"), "class_name"))
-    content = per_class.groupBy("source_id").agg(
-        F.sum("boxes").alias("total"),
+    return groups.groupBy("source_id").agg(
+        F.sum(F.when(F.col("by_class"), F.col("boxes"))).alias("total"),
         F.sum(F.when(is_person(), F.col("boxes")).otherwise(0)).alias("persons"),
+        F.sum(F.when(F.col("stretch").isNotNull(), F.col("frames"))).alias("frames"),
+        F.count("window_10s").alias("windows"),
         F.count("class_name").alias("classes"),
         F.min("first_sec").alias("first_sec"),
         F.max("last_sec").alias("last_sec"),
         F.min(lead)["class_name"].alias("top_class"),
     )
-    frames = (
-        videos.groupBy("source_id", round_down(F.col("frame_number"), _MASK_FRAMES))
-        .agg(_distinct_frames().alias("frames"))
-        .groupBy("source_id")
-        .agg(F.sum("frames").alias("frames"))
-    )
-    windows = videos.groupBy("source_id").agg(F.count_distinct("window_10s").alias("windows"))
-    counts = ("total", "persons", "frames", "windows", "classes")
-    summary = content.join(frames, "source_id").join(windows, "source_id")
-    return summary.select("source_id", *counts, "first_sec", "last_sec", "top_class")
 
 
 def window_timeline(detections: DataFrame, average_over: int = 6) -> DataFrame:

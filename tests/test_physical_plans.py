@@ -63,6 +63,12 @@ def test_ranks_are_cut_before_the_shuffle(plan_of, query):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_the_video_summary_takes_one_scan_and_no_join(plan_of):
+    steps = operators(plan_of("video_summary"))
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
+    assert not any("Join" in step for step in steps)
+
+
 def test_the_cube_expands_groups_and_not_rows(spark, data_dir, plan_of):
     steps = operators(plan_of(detection_cube(read_table(spark, data_dir, "detections"))))
     assert steps.index("Exchange") < steps.index("Expand")
