@@ -4,114 +4,100 @@ A text is its words, with A-Z in lower case, and then an end token, which also s
 context of a first word. Each token is predicted by the longest run of tokens before it that is a
 state of the tree. A context becomes a state only if it predicts differently from its own suffix.
 
-The root knows every word of the corpus. That table grows with the corpus and stays distributed.
-Deeper nodes concern n-grams with an empirical probability of at least ``min_probability``. There
-can be no more than its inverse of each length, so they are broadcast. Scoring therefore shuffles
-only rare words, and no frequent word becomes a hot key. Words are told apart by 64-bit hashes.
+Every level of the tree grows with the corpus and is a distributed table. A text's score is a sum
+over its n-grams: the commonest are broadcast, and all others are looked up by a salted join.
+Words and longer n-grams are told apart by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.llm import columns
-from framelake.llm.words import Words
+from framelake.llm.words import GOLDEN, Sequences, Words, mix
 from framelake.operators.joins import join_groups
 from framelake.session import ship_package
 
 # Smoothing takes so much off each count, and adds so many draws from the suffix's distribution.
 DISCOUNT, PRIOR_DRAWS = 0.75, 32
 
+# These bound what is broadcast. They decide how much is shuffled, and never change a score.
+BROADCAST_ROWS, SCREEN_CELLS = 2**19, 2**22
+
 _END = 0
+_TOKENS_PER_BUCKET, _BUCKETS_PER_PARTITION = 2**20, 8
+_ROWS_PER_PROBE = 32
+_PARTIAL_COUNTS = "bucket long, context array<long>, suffix array<long>, count array<long>"
 _PARTIAL_SCORES = """struct<
     n_tokens long, n_frequent long, log_counts double, context_gain double,
-    rare_words array<long>>"""
+    rare_keys array<long>>"""
 
 
 @dataclass
-class Level:
-    """The frequent n-grams of one length, numbered by their place in ``keys``.
-
-    A word's key is its hash. A longer key holds the numbers of two n-grams of the level before:
-    its context, which lacks the last token, and its suffix, which lacks the first.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-
-    @property
-    def contexts(self) -> np.ndarray:
-        return self.keys.to_numpy() >> 32
-
-    @property
-    def suffixes(self) -> np.ndarray:
-        return self.keys.to_numpy() & 0xFFFFFFFF
-
-
-@dataclass
-class States:
-    """The contexts of one length: which are states, and how their predictions differ.
+class SuffixTree:
+    """A fitted model, whose longest n-grams have ``order`` tokens.
 
-    Both are log10 ratios to the prediction of the context's suffix: ``gains`` for each frequent
-    n-gram that continues a context, and ``backoffs`` for all other tokens after each context.
+    ``ngrams`` has the ``key``, ``count``, ``is_word`` and ``gain`` of every word, and of every
+    longer n-gram that is or continues a state. Each occurrence adds its gain to the root's score.
     """
 
-    retained: np.ndarray
-    gains: np.ndarray
-    backoffs: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    """A fitted model. ``vocabulary`` has the ``count`` of every ``word``."""
-
-    vocabulary: DataFrame
+    ngrams: DataFrame
     train_tokens: int
     distinct_tokens: int
-    levels: list[Level]
-    states: list[States]
+    order: int
 
 
 def fit(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_probability: float = 1e-6,
-    min_count: int = 8,
-    min_divergence: float = 2.0,
+    docs: DataFrame, max_depth: int = 3, min_count: int = 8, min_divergence: float = 2.0
 ) -> SuffixTree:
     """Count all texts and grow the tree, with one pass over them per length of n-gram.
 
-    An n-gram needs ``min_probability`` and ``min_count``. Rarer continuations of a context are
-    still counted, together, and share their mass as the suffix predicts. A context is retained if
-    its count times its Kullback-Leibler divergence from its suffix exceeds ``min_divergence`` nats
-    per frequent continuation, or if a longer context that ends in it is retained.
+    An n-gram needs ``min_count``, whatever the size of the corpus. Rarer continuations of a context
+    are still counted, together, and share their mass as the suffix predicts. A context is retained
+    if its count times its Kullback-Leibler divergence from its suffix exceeds ``min_divergence``
+    nats per frequent continuation, or if a longer context that ends in it is retained.
 
     A null text is empty, and repeated rows count each time. No rows give a model that knows no
     token and scores every text 0.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(columns.valid_text().alias("text"))
-    words, totals = storage.materialize_measured(_count(texts, []), tokens=F.sum("count"))
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_probability * totals["tokens"]))
+    is_frequent = F.col("count") >= min_count
+    words, totals = storage.materialize_measured(
+        _count_words(texts), tokens=F.sum("count"), frequent=F.count_if(is_frequent)
+    )
+    root = (F.col("count") + 1) / (totals["tokens"] + totals["rows"] + 1)
+    level = words.filter(is_frequent).withColumns(
+        {"predicted": root, "suffix": F.lit(None).cast("long")}
+    )
 
-    levels = [_collect(words.filter(is_frequent))]
-    while len(levels) <= max_depth and len(levels[-1].keys):
-        levels.append(_collect(_count(texts, levels).filter(is_frequent)))
+    levels, size = [], totals["frequent"]
+    while len(levels) < max_depth and size:
+        screen = _Screen.of(level, size)
+        longer = _count_ngrams(texts, len(levels) + 2, screen, min_count, totals["tokens"])
+        _release_shuffles(docs.sparkSession)
+        level, measured = storage.materialize_measured(_smoothed(longer, level, size))
+        levels.append(level)
+        size = measured["rows"]
 
-    root = (levels[0].counts + 1) / (totals["tokens"] + totals["rows"] + 1)
-    states = _retain(levels, root, min_divergence)
-    vocabulary = words.withColumnRenamed("key", "word")
-    return SuffixTree(vocabulary, totals["tokens"], totals["rows"], levels, states)
+    ngrams = words.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})
+    if levels:
+        gains = _gains(levels, min_divergence).withColumn("is_word", F.lit(False))
+        merged = [F.max(name).alias(name) for name in ("count", "is_word")]
+        ngrams = ngrams.unionByName(gains).groupBy("key").agg(*merged, F.sum("gain").alias("gain"))
+        ngrams = storage.materialize(ngrams)
+    return SuffixTree(ngrams, totals["tokens"], totals["rows"], len(levels) + 1)
 
 
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -122,129 +108,242 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     text is the end token alone. Ids may be null or repeated, and other columns are not read.
     """
     spark = docs.sparkSession
-    scorer = partial(_partial_scores, spark.sparkContext.broadcast((tree.levels, tree.states)))
+    _release_shuffles(spark)
+    longer = tree.ngrams.filter("NOT is_word")
+    model = _commonest(tree.ngrams), _Screen.of(longer, longer.count()), tree.order
+    scorer = partial(_partial_scores, spark.sparkContext.broadcast(model))
     scores = columns.map_texts(spark, scorer, _PARTIAL_SCORES)
     partly = docs.select("doc_id", F.inline(F.array(scores)))
     partly = storage.materialize(partly.withColumn("row", F.monotonically_increasing_id()))
 
-    # A word that was rare in training may be frequent in these texts, so this join is salted.
-    rare = partly.select("row", F.explode("rare_words").alias("word"))
-    uses = rare.groupBy("word").agg(F.count("*").alias("members"))
-    counted = join_groups(rare, uses.join(tree.vocabulary, "word", "left"), ["word"], "row")
-    looked_up = counted.groupBy("row").agg(
-        F.count("count").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-    )
+    # An n-gram that was rare in training may be frequent in these texts, so this join is salted.
+    rare = partly.select("row", F.explode("rare_keys").alias("key"))
+    word_count = F.when(F.col("is_word"), F.col("count"))
+    sums = {
+        "rare_known": F.count(word_count),
+        "rare_logs": F.sum(F.log10(word_count + 1)),
+        "rare_gain": F.sum("gain"),
+    }
+    looked_up = _join_salted(rare, tree.ngrams, "key", "row").groupBy("row")
+    looked_up = looked_up.agg(*(total.alias(name) for name, total in sums.items()))
 
     per_token = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
     base = F.col("log_counts") + F.col("rare_logs") - F.col("n_tokens") * per_token
-    rows = partly.join(looked_up, "row", "left").fillna(0, ["rare_known", "rare_logs"])
+    rows = partly.join(looked_up, "row", "left").fillna(0, list(sums))
     return rows.select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.col("rare_known")).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("context_gain")).alias("score"),
+        (base + F.col("context_gain") + F.col("rare_gain")).alias("score"),
     )
 
 
-def _count(texts: DataFrame, levels: list[Level]) -> DataFrame:
-    """Count the n-grams one longer than the last level whose context and suffix are frequent."""
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
-
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in columns.blocks(batch["text"]):
-                walk = _Walk(block)
-                for level in shared.value:
-                    walk.descend(level)
-                keys, counts = np.unique(walk.keys, return_counts=True)
-                yield pa.record_batch({"key": keys, "count": counts})
-
-    partial_counts = texts.mapInArrow(count_ngrams, "key long, count long")
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
-
+@dataclass
+class _Screen:
+    """A Bloom filter that sets three bits of one cell per key. It turns none of its keys away."""
 
-def _collect(frequent: DataFrame) -> Level:
-    table = frequent.toArrow().sort_by("key")
-    return Level(pd.Index(table["key"].to_numpy()), table["count"].to_numpy())
+    cells: np.ndarray
 
+    _SHIFTS = (46, 52, 58)
 
-def _retain(levels: list[Level], root: np.ndarray, min_divergence: float) -> list[States]:
-    """Test and smooth every frequent context. The suffix of a state is always a state."""
-    predicted, states = root, []
-    for contexts, level in zip(levels, levels[1:]):
-        by_context = partial(np.bincount, level.contexts, minlength=len(contexts.keys))
-        seen, inherited = contexts.counts[level.contexts], predicted[level.suffixes]
-        predicted = (level.counts - DISCOUNT + PRIOR_DRAWS * inherited) / (seen + PRIOR_DRAWS)
+    @classmethod
+    def of(cls, table: DataFrame, rows: int) -> Self:
+        cells = np.zeros(min(SCREEN_CELLS, 1 << (rows // 4).bit_length()), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in cls._SHIFTS)
+        cell = F.col("key").bitwiseAND(len(cells) - 1).cast("int")
+        filled = table.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(cells)
 
-        others = contexts.counts - by_context(level.counts)
-        inherited_rest = 1 - by_context(inherited)
-        divergence = by_context(level.counts * np.log(level.counts / (seen * inherited)))
-        divergence = divergence + others * np.log(
-            np.maximum(others, 1) / (contexts.counts * inherited_rest)
-        )
-        states.append(
-            States(
-                retained=divergence > min_divergence * np.maximum(by_context(), 1),
-                gains=np.log10(predicted / inherited),
-                backoffs=np.log10((1 - by_context(predicted)) / inherited_rest),
-            )
-        )
-    for depth in range(len(states) - 1, 0, -1):
-        states[depth - 1].retained[levels[depth].suffixes[states[depth].retained]] = True
-    return states
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << (keys >> by & 63) for by in self._SHIFTS))
+        return self.cells[keys & (len(self.cells) - 1)] & bits == bits
 
 
 class _Walk:
-    """Follows every token of a block down the tree at once, one level at a time.
+    """The n-grams of one length that end at each token of a block, from single words onwards.
 
-    ``keys`` are those of the n-grams that end at ``places`` and may be in the next level. After
-    a descent, ``found`` numbers the n-gram that ends at each token, or is -1, and ``before``
-    numbers the one that ends just before it.
+    ``is_whole`` tells which of the ``keys`` reach back no further than the start of their text.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         self.tokens = Words(pc.ascii_lower(texts)).hashes().padded(1, _END)
         self.keys = self.tokens.values.view(np.int64)
-        self.places = np.arange(len(self.keys))
-        self._depth = 0
+        self._places = Sequences.counting(self.tokens.lengths).values
+        self._length = 1
 
-    def descend(self, level: Level) -> None:
-        self.found = np.full(len(self.tokens.values), -1)
-        self.found[self.places] = level.keys.get_indexer(self.keys)
-        self.before = np.roll(self.found, 1)
-        if self._depth:
-            self.before[self.tokens.starts] = -1
-        self._depth += 1
-        self.places = np.flatnonzero((self.found >= 0) & (self.before >= 0))
-        self.keys = self.before[self.places] << 32 | self.found[self.places]
+    def lengthen(self) -> None:
+        self.contexts, self.suffixes = np.roll(self.keys, 1), self.keys
+        self.keys = _key(self.contexts, self.suffixes)
+        self._length += 1
+        self.is_whole = self._places >= self._length - 2
 
 
-def _partial_scores(model: Broadcast, texts: pa.Array) -> pa.Array:
-    """Score all but the root's counts of rare words.
+def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Hash n-grams from their context, which lacks the last token, and their suffix."""
+    scrambled = (contexts.view(np.uint64) + GOLDEN) * GOLDEN
+    return mix(scrambled + suffixes.view(np.uint64)).view(np.int64)
+
+
+def _walks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Walk]:
+    return (_Walk(block) for batch in batches for block in columns.blocks(batch["text"]))
+
 
-    The ratios along a token's path multiply to that of its longest state over the root.
+def _count_words(texts: DataFrame) -> DataFrame:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for walk in _walks(batches):
+            keys, counts = np.unique(walk.keys, return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
+
+    partial_counts = texts.mapInArrow(count_words, "key long, count long")
+    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _count_ngrams(
+    texts: DataFrame, length: int, shorter: _Screen, min_count: int, tokens: int
+) -> DataFrame:
+    """Store the ``key``, ``context``, ``suffix`` and ``count`` of the frequent n-grams of a length.
+
+    Only those whose context and suffix pass the screen can be frequent. Most are still rare, so a
+    block sends its counts as one row of arrays per bucket of keys, and not as a row each.
     """
-    (words, *longer), all_states = model.value
-    walk = _Walk(texts)
-    walk.descend(words)
-    tokens, is_frequent = walk.tokens, walk.found >= 0
-    frequent = tokens.holding(walk.found).where(is_frequent)
-
-    gains = np.zeros(len(tokens.values))
-    for level, states in zip(longer, all_states):
-        in_state = np.flatnonzero(np.append(states.retained, False)[walk.before])
-        step = states.backoffs[walk.before[in_state]]
-        walk.descend(level)
-        ngrams = walk.found[in_state]
-        step[ngrams >= 0] = states.gains[ngrams[ngrams >= 0]]
-        gains[in_state] += step
+    spark = texts.sparkSession
+    screen = spark.sparkContext.broadcast(shorter)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_BUCKETS_PER_PARTITION * partitions, tokens // _TOKENS_PER_BUCKET)
+
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for walk in _walks(batches):
+            for _ in range(length - 1):
+                walk.lengthen()
+            passed = screen.value.passes(walk.suffixes)
+            places = np.flatnonzero(walk.is_whole & passed & np.roll(passed, 1))
+            numbers, keys = pd.factorize(walk.keys[places])
+            seen_at = np.empty(len(keys), np.int64)
+            seen_at[numbers] = places
+            homes = (keys % buckets).astype(np.min_scalar_type(buckets))
+            order, sizes = np.argsort(homes, kind="stable"), np.bincount(homes)
+            filled = np.flatnonzero(sizes)
+            fields = {
+                "context": walk.contexts[seen_at],
+                "suffix": walk.suffixes[seen_at],
+                "count": np.bincount(numbers),
+            }
+            bounds = np.append(0, np.cumsum(sizes[filled]))
+            lists = {name: Sequences(of[order], bounds).to_arrow() for name, of in fields.items()}
+            yield pa.record_batch({"bucket": filled, **lists})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        contexts, suffixes, counts = (
+            pc.list_flatten(bucket[name]).to_numpy() for name in ("context", "suffix", "count")
+        )
+        numbers, keys = pd.factorize(_key(contexts, suffixes))
+        seen_at = np.empty(len(keys), np.int64)
+        seen_at[numbers] = np.arange(len(numbers))
+        sums = np.bincount(numbers, counts).astype(np.int64)
+        fields = {"context": contexts[seen_at], "suffix": suffixes[seen_at], "count": sums}
+        return pa.table({"key": keys, **fields}).filter(sums >= min_count)
+
+    by_bucket = texts.mapInArrow(count_ngrams, _PARTIAL_COUNTS).groupBy("bucket")
+    frequent = by_bucket.applyInArrow(add_up, "key long, context long, suffix long, count long")
+    return storage.materialize(frequent.hint("rebalance"))
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished shuffles, which Spark keeps until a garbage collection."""
+    spark._jvm.System.gc()
+
+
+def _join_salted(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """Join all rows with the table. An estimate of each key's uses decides only on its salt."""
+    probes = rows.select(on).sample(1 / _ROWS_PER_PROBE, seed=0)
+    uses = probes.groupBy(on).agg((_ROWS_PER_PROBE * F.count("*")).alias("members"))
+    groups = table.withColumn("is_known", F.lit(True)).join(uses, on, "full")
+    return join_groups(rows, groups, [on], spread_by).filter("is_known").drop("members", "is_known")
+
 
+def _look_up(ngrams: DataFrame, table: DataFrame, size: int, on: str) -> DataFrame:
+    """Join with a table of ``size`` rows, one of which may serve very many n-grams."""
+    if size <= BROADCAST_ROWS:
+        return ngrams.join(F.broadcast(table), on)
+    return _join_salted(ngrams, table, on, "key")
+
+
+def _smoothed(level: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
+    """Add each n-gram's probability, ``predicted`` by its context and ``inherited`` from less."""
+    contexts = shorter.selectExpr("key AS context", "count AS seen", "suffix AS parent")
+    suffixes = shorter.selectExpr("key AS suffix", "predicted AS inherited")
+    level = _look_up(_look_up(level, contexts, size, "context"), suffixes, size, "suffix")
+    draws = F.col("count") - DISCOUNT + PRIOR_DRAWS * F.col("inherited")
+    return level.withColumn("predicted", draws / (F.col("seen") + PRIOR_DRAWS))
+
+
+def _gains(levels: list[DataFrame], min_divergence: float) -> DataFrame:
+    """Test every frequent context, and return log10 ratios to the predictions of its suffix.
+
+    A state gains the ratio of all its rare continuations, and each frequent one the difference to
+    its own. The ratios along a token's path multiply to that of its longest state over the root.
+    """
+    ngrams = reduce(DataFrame.unionByName, levels)
+    count, seen, inherited = F.col("count"), F.col("seen"), F.col("inherited")
+    others, inherited_rest = seen - F.sum(count), 1 - F.sum(inherited)
+    divergence = F.sum(count * F.log(count / (seen * inherited)))
+    divergence += others * F.log(F.greatest(others, F.lit(1)) / (seen * inherited_rest))
+    contexts = ngrams.groupBy("context", "seen", "parent").agg(
+        (divergence > min_divergence * F.count("*")).alias("diverges"),
+        F.log10((1 - F.sum("predicted")) / inherited_rest).alias("backoff"),
+    )
+    contexts = storage.materialize(contexts)
+
+    # The suffix of a state is always a state.
+    states = contexts.filter("diverges")
+    for _ in levels[1:]:
+        parents = states.selectExpr("parent AS context", "true AS is_parent").distinct()
+        states = contexts.join(parents, "context", "left").filter("diverges OR is_parent")
+    states, totals = storage.materialize_measured(states.select("context", "seen", "backoff"))
+
+    continued = _look_up(ngrams, states.drop("seen"), totals["rows"], "context")
+    gains = continued.selectExpr("key", "count", "log10(predicted / inherited) - backoff AS gain")
+    return gains.union(states)
+
+
+def _commonest(ngrams: DataFrame) -> pd.DataFrame:
+    """Collect as many narrow bands of counts, from the highest down, as fit in a broadcast."""
+    band = F.floor(16 * F.log2("count"))
+    room, too_rare = BROADCAST_ROWS, -1
+    for number, rows in sorted(ngrams.groupBy(band).count().collect(), reverse=True):
+        room -= rows
+        if room < 0:
+            too_rare = number
+            break
+    return ngrams.filter(band > too_rare).toArrow().to_pandas().set_index("key")
+
+
+def _partial_scores(model: Broadcast, texts: pa.Array) -> pa.Array:
+    """Score the commonest n-grams, and list all others that the tree may know."""
+    head, screen, order = model.value
+    walk = _Walk(texts)
+    keys, wanted = [walk.keys], [np.ones(len(walk.keys), bool)]
+    for _ in range(order - 1):
+        walk.lengthen()
+        keys.append(walk.keys)
+        # The tree knows the suffix of every n-gram that it knows.
+        wanted.append(wanted[-1] & walk.is_whole)
+        candidates = np.flatnonzero(wanted[-1])
+        wanted[-1][candidates] = screen.passes(walk.keys[candidates])
+    ngrams = Sequences(np.column_stack(keys).ravel(), order * walk.tokens.bounds)
+    ngrams = ngrams.where(np.column_stack(wanted).ravel())
+
+    places = head.index.get_indexer(ngrams.values)
+    found = ngrams.holding(places).where(places >= 0)
+    words = found.where(head["is_word"].to_numpy()[found.values])
+    log_counts = np.log10(head["count"].to_numpy()[words.values] + 1)
     fields = {
-        "n_tokens": tokens.lengths,
-        "n_frequent": frequent.lengths,
-        "log_counts": frequent.holding(np.log10(words.counts + 1)[frequent.values]).reduce(np.add),
-        "context_gain": tokens.holding(gains).reduce(np.add),
-        "rare_words": tokens.where(~is_frequent).to_arrow(),
+        "n_tokens": walk.tokens.lengths,
+        "n_frequent": words.lengths,
+        "log_counts": words.holding(log_counts).reduce(np.add),
+        "context_gain": found.holding(head["gain"].to_numpy()[found.values]).reduce(np.add),
+        "rare_keys": ngrams.where(places < 0).to_arrow(),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

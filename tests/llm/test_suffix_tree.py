@@ -91,3 +91,26 @@ def test_base_scores_are_exact_and_context_helps_on_held_out_texts(spark, tables
         assert rows[doc_id][1:6] == expected
     if len(held_out) > 100:
         assert sum(rows[i].score > rows[i].base_score for i in held_out) > 0.8 * len(held_out)
+
+
+def test_a_phrase_keeps_its_state_in_a_large_corpus(spark):
+    filler = spark.range(900).selectExpr("repeat('x ', 10000) AS text")
+    phrases = documents(spark, ["open sesame"] * 8)
+    tree = suffix_tree.fit(filler.union(phrases.select("text")))
+    assert tree.train_tokens > 9_000_000
+    root = 9 / (tree.train_tokens + tree.distinct_tokens + 1)
+    row = suffix_tree.score(phrases, tree).first()
+    assert row.score - row.base_score > math.log10((8 - DISCOUNT) / (8 + PRIOR_DRAWS) / root)
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch):
+    chance = random.Random(5)
+    phrases = ["a b c d", "e b c f", *(f"w{i}" for i in range(20))]
+    texts = [" ".join(chance.choices(phrases, k=chance.randrange(40))) for _ in range(300)]
+    docs, scored = documents(spark, texts), documents(spark, [*texts, "unknown a b c f " * 500])
+    expected = by_id(suffix_tree.score(scored, suffix_tree.fit(docs)))
+    monkeypatch.setattr(suffix_tree, "BROADCAST_ROWS", 4)
+    monkeypatch.setattr(suffix_tree, "SCREEN_CELLS", 1)
+    rows = by_id(suffix_tree.score(scored, suffix_tree.fit(docs)))
+    for doc_id, row in expected.items():
+        assert tuple(rows[doc_id]) == pytest.approx(tuple(row))
