@@ -1,25 +1,29 @@
 """Quality rules: counts of repetition, and the divergence of a text from ordinary language.
 
 A text is described by two histograms, of its character classes and of a language's common words
-against all others. It is ordinary if, for some language, both lie within a Jensen-Shannon
-distance of that language's reference. Symbol noise and shouting move the first histogram; lists
-of keywords and menus, which lack the common words, move the second.
+against all others. It is ordinary if both lie within a Jensen-Shannon distance of its language's
+reference. Symbol noise and shouting move the first histogram; lists of keywords and menus, which
+lack the common words, move the second.
 
-Everything here is a Spark SQL expression. Judging a text needs no other row, and no shuffle.
+Everything here is a Spark SQL expression. The references are a table with a row for each language,
+and judging a text needs only that row.
 """
 
+import json
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from framelake import storage
 from framelake.llm import columns
+from framelake.operators.joins import measured_side
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-COMMON_WORDS, MIN_DOCUMENTS, MIN_SHARE = 16, 10, 0.001
+COMMON_WORDS, MIN_DOCUMENTS = 16, 10
 
 # Character classes besides white space and symbols. The remainder is digits and other letters.
 MINOR_CLASSES = {
@@ -32,6 +36,12 @@ _REMAINDER_AND_SPACE = r"\s\p{Ll}\p{Lm}\p{Lo}\p{M}\p{N}"
 _COMMONEST = f"{string.ascii_lowercase} "
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_CLASS_BINS = len(MINOR_CLASSES) + 2
+_REFERENCE = """lang string, class_shares array<double>,
+    common_words array<string>, word_shares array<double>"""
+
+# A table of up to so many languages is written into the plan. A larger one is joined.
+INLINED_LANGUAGES = 32
 
 
 @dataclass(frozen=True)
@@ -62,28 +72,20 @@ class Reference:
     word_shares: Sequence[float]
 
 
-@dataclass(frozen=True)
-class _Language:
-    lang: str | None
-    common_words: list[str]
-
-
 def fit_references(
-    docs: DataFrame,
-    common_words: int = COMMON_WORDS,
-    min_documents: int = MIN_DOCUMENTS,
-    min_share: float = MIN_SHARE,
+    docs: DataFrame, common_words: int = COMMON_WORDS, min_documents: int = MIN_DOCUMENTS
 ) -> list[Reference]:
-    """Learn a reference for each ``lang`` from all documents, in two passes.
+    """Learn a reference for each ``lang`` from all documents, in two passes, and collect them.
 
     A language's common words are those that the most documents use. Each bin is the median over
     its documents that have ``MIN_WORDS`` words and use a quarter of the common ones, so junk moves
-    it little even if it is a third of the corpus. A language needs ``min_documents`` and
-    ``min_share`` of all documents, which bounds the result. Null is a language like any other.
+    it little even if it is a third of the corpus. A language needs ``min_documents``, whatever the
+    size of the corpus. Null is a language like any other.
     """
-    languages = _languages(docs, common_words, min_documents, min_share)
+    languages = _languages(docs, common_words, min_documents)
     texts = docs.select("lang", columns.valid_text().alias("text"))
-    return _references(_with_histograms(texts, languages), languages)
+    rows = _references(_with_histograms(texts, languages), languages).collect()
+    return [Reference(**row.asDict()) for row in sorted(rows, key=lambda row: repr(row.lang))]
 
 
 def judge(docs: DataFrame, references: Sequence[Reference], **limits: float) -> DataFrame:
@@ -94,14 +96,19 @@ def judge(docs: DataFrame, references: Sequence[Reference], **limits: float) ->
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words within runs of three that occur twice or more.
     - ``base_failed``: there are fewer than ``MIN_WORDS`` words, or more than half are repeats.
-    - ``nearest_lang``, ``class_distance`` and ``word_distance``: the reference that fits best,
-      the first on a tie, and the distances from it, from 0 to 1. The row's ``lang`` is not read.
+    - ``nearest_lang``, ``class_distance`` and ``word_distance``: the first reference of the row's
+      ``lang``, and the distances from it, from 0 to 1.
 
-    Without references both distances are null and count as small. A null text has no words and so
-    fails. Each row is judged alone, and keeps its other columns.
+    If a language has no reference, ``nearest_lang`` and ``word_distance`` are null, and its classes
+    are held against the median of all references. Without any, both distances are null. A null
+    distance counts as small. A null text has no words and so fails. Each row is judged alone, and
+    keeps its other columns.
     """
-    rows = columns.packed(docs, columns.valid_text().alias("text"))
-    return _verdicts(_measured(rows, references), references, Limits(**limits))
+    firsts = {reference.lang: asdict(reference) for reference in reversed(references)}
+    entries = _literal(list(firsts.values()), StructType.fromDDL(_REFERENCE))
+    table = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(F.inline(entries)))
+    rows = columns.packed(docs, F.col("lang"), columns.valid_text().alias("text"))
+    return _verdicts(_measured(rows, table), table, Limits(**limits))
 
 
 def fit_and_judge(docs: DataFrame, without: Sequence[str] = (), **limits: float) -> DataFrame:
@@ -110,7 +117,7 @@ def fit_and_judge(docs: DataFrame, without: Sequence[str] = (), **limits: float)
     The measures are stored with the rows, and both the references and the verdicts are read from
     there. The columns named in ``without`` are neither stored nor returned.
     """
-    languages = _languages(docs, COMMON_WORDS, MIN_DOCUMENTS, MIN_SHARE)
+    languages = _languages(docs, COMMON_WORDS, MIN_DOCUMENTS)
     rows = columns.packed(docs, F.col("lang"), columns.valid_text().alias("text"))
     if without:
         rows = rows.withColumn("row", F.col("row").dropFields(*without))
@@ -118,7 +125,7 @@ def fit_and_judge(docs: DataFrame, without: Sequence[str] = (), **limits: float)
     return _verdicts(measured, _references(measured, languages), Limits(**limits))
 
 
-def _measured(rows: DataFrame, languages: Sequence[_Language | Reference]) -> DataFrame:
+def _measured(rows: DataFrame, languages: DataFrame) -> DataFrame:
     """Replace ``text`` by its counts and histograms."""
     others = [name for name in rows.columns if name != "text"]
     filled_lines = F.filter(
@@ -132,50 +139,45 @@ def _measured(rows: DataFrame, languages: Sequence[_Language | Reference]) -> Da
         _with_repeats(_with_histograms(rows, languages))
         .withColumn("lines", filled_lines)
         .withColumns(counts)
-        .select(*others, *_COUNTS, "n_chars", "class_shares", "word_counts")
+        .select(*others, *_COUNTS, "n_chars", "class_shares", "word_shares")
     )
 
 
-def _verdicts(measured: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
+def _verdicts(measured: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
     n_words, repeats = F.col("n_words"), F.col("n_repeat_words")
-
-    def compare(reference: Column, number: Column) -> Column:
-        by_class = _distance(F.col("class_shares"), reference["class_shares"])
-        by_word = _distance(_word_shares(reference["common_words"]), reference["word_shares"])
-        return F.struct(
-            number.alias("number"),
-            reference["lang"].alias("nearest_lang"),
-            F.when(F.col("n_chars") >= limits.min_chars, by_class).alias("class_distance"),
-            F.when(n_words >= limits.min_words, by_word).alias("word_distance"),
-        )
-
-    def rate(fit: Column) -> Column:
-        by_class = fit["class_distance"] / limits.max_class_distance
-        excess = F.greatest(by_class, fit["word_distance"] / limits.max_word_distance, F.lit(0.0))
-        return F.struct(excess.alias("excess"), fit.alias("fit"))
-
-    best = F.array_min(F.transform(F.transform(_literal(references), compare), rate))
+    medians = (F.median(F.get("class_shares", number)) for number in range(_CLASS_BINS))
+    usual = references.agg(F.when(F.count("*") > 0, F.array(*medians))).first()[0]
+    classes = F.coalesce("own.class_shares", F.lit(usual).cast("array<double>"))
+    by_class = _distance(F.col("class_shares"), classes)
+    by_word = _distance(F.col("word_shares"), F.col("own.word_shares"))
+    distances = {
+        "class_distance": F.when(F.col("n_chars") >= limits.min_chars, by_class),
+        "word_distance": F.when(n_words >= limits.min_words, by_word),
+    }
+    excess = F.greatest(
+        F.col("class_distance") / limits.max_class_distance,
+        F.col("word_distance") / limits.max_word_distance,
+        F.lit(0.0),
+    )
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
     verdict = F.struct(
         *_COUNTS,
         failed.alias("base_failed"),
-        (~failed & F.coalesce(F.col("best.excess") <= 1, F.lit(True))).alias("kept"),
-        *(f"best.fit.{name}" for name in ("nearest_lang", "class_distance", "word_distance")),
+        (~failed & (excess <= 1)).alias("kept"),
+        F.col("own.lang").alias("nearest_lang"),
+        *distances,
     )
-    return columns.with_fields(measured.withColumn("best", best), verdict)
+    return columns.with_fields(_with_own(measured, references).withColumns(distances), verdict)
 
 
-def _languages(
-    docs: DataFrame, common_words: int, min_documents: int, min_share: float
-) -> list[_Language]:
-    """Return the languages that are large enough to have a reference, with their common words."""
-    needed = max(min_documents, min_share * docs.count())
-    sizes = dict(docs.groupBy("lang").count().filter(F.col("count") >= needed).collect())
-    langs = sorted(sizes, key=repr)
-    texts = docs.select(_place_among(langs).alias("language"), columns.valid_text().alias("text"))
-    texts = texts.filter(F.col("language") >= 0)
-    words = _widespread_words(texts, [sizes[lang] for lang in langs], common_words)
-    return [_Language(*language) for language in zip(langs, words)]
+def _with_own(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """Add the struct ``own``: the row of ``languages`` with the same ``lang``, or null."""
+    first = languages.take(INLINED_LANGUAGES + 1)
+    if len(first) > INLINED_LANGUAGES:
+        side = languages.select(F.col("lang").alias("own_lang"), F.struct("*").alias("own"))
+        return rows.join(side, F.col("lang").eqNullSafe(F.col("own_lang")), "left").drop("own_lang")
+    entries = _literal([row.asDict() for row in first], languages.schema)
+    return rows.withColumn("own", F.get(entries, _place_among([row.lang for row in first])))
 
 
 def _place_among(langs: list[str | None]) -> Column:
@@ -184,46 +186,49 @@ def _place_among(langs: list[str | None]) -> Column:
     return F.array_position(known, F.array("lang")).cast("int") - 1
 
 
-def _references(histograms: DataFrame, languages: Sequence[_Language]) -> list[Reference]:
-    references = []
-    for number, shares in sorted(_median_shares(histograms, languages).collect()):
-        lang, words = languages[number].lang, languages[number].common_words
-        classes = len(shares) - len(words)
-        references.append(Reference(lang, shares[:classes], words, shares[classes:]))
-    return references
-
-
-def _widespread_words(texts: DataFrame, sizes: list[int], count: int) -> list[list[str]]:
-    """Return for each language the words that the most documents use, and a fifth at least."""
-    uses = texts.select("language", F.explode(F.array_distinct(_words())).alias("word"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    size = F.get(F.lit(sizes).cast("array<long>"), "language")
-    counts = uses.groupBy("language", "word").count()
-    ranked = counts.filter(5 * F.col("count") >= size).withColumn("rank", rank)
-    words: list[list[str]] = [[] for _ in sizes]
-    for row in sorted(ranked.filter(F.col("rank") <= count).collect(), key=lambda row: row.rank):
-        words[row.language].append(row.word)
-    return words
-
-
-def _median_shares(histograms: DataFrame, languages: Sequence[_Language]) -> DataFrame:
-    """Return each language with the median of every bin: the classes, and then its words."""
-    number = _place_among([language.lang for language in languages])
-    known = histograms.withColumn("language", number).filter(F.col("language") >= 0)
-    words = [language.common_words for language in languages]
-    own_words = F.get(F.lit(words).cast("array<array<string>>"), "language")
-    shares = F.concat("class_shares", _word_shares(own_words))
-    used = F.size(F.array_intersect(own_words, F.map_keys("word_counts")))
-    is_typical = (F.col("n_words") >= MIN_WORDS) & (4 * used >= F.size(own_words))
-    bins = known.select("language", F.posexplode(F.when(is_typical, shares)).alias("bin", "share"))
-    return (
-        bins.groupBy("language", "bin", F.round("share", 4).alias("share"))
+def _languages(docs: DataFrame, common_words: int, min_documents: int) -> DataFrame:
+    """Return each ``lang`` with enough documents, and its ``common_words``.
+
+    Those are the words that the most of its documents use, and a fifth at least.
+    """
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("documents"))
+    sizes, _ = measured_side(sizes.filter(F.col("documents") >= min_documents))
+    texts = docs.select("lang", columns.valid_text().alias("text"))
+    uses = texts.select("lang", F.explode(F.array_distinct(_words())).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = (
+        _with_own(uses.groupBy("lang", "word").count(), sizes)
+        .filter(5 * F.col("count") >= F.col("own.documents"))
+        .withColumn("rank", rank)
+        .filter(F.col("rank") <= common_words)
+        .select("lang", F.struct("rank", "word").alias("entry"))
+    )
+    words = F.sort_array(F.collect_list("entry"))["word"].alias("common_words")
+    entries = ranked.unionByName(sizes.select("lang"), allowMissingColumns=True)
+    return measured_side(entries.groupBy("lang").agg(words))[0]
+
+
+def _references(histograms: DataFrame, languages: DataFrame) -> DataFrame:
+    """Return the fields of a ``Reference`` for each language, from the median of every bin."""
+    used = F.size(F.array_remove("word_shares", 0.0))
+    is_typical = (F.col("n_words") >= MIN_WORDS) & (4 * used >= F.size("word_shares"))
+    shares = F.when(is_typical, F.concat("class_shares", "word_shares"))
+    medians = (
+        histograms.select("lang", F.posexplode(shares).alias("bin", "share"))
+        .groupBy("lang", "bin", F.round("share", 4).alias("share"))
         .count()
-        .groupBy("language", "bin")
+        .groupBy("lang", "bin")
         .agg(F.percentile("share", 0.5, F.col("count")).alias("share"))
-        .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"])
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"].alias("shares"))
+    )
+    references = _with_own(medians, languages).select(
+        "lang",
+        F.slice("shares", 1, _CLASS_BINS).alias("class_shares"),
+        "own.common_words",
+        F.slice("shares", _CLASS_BINS + 1, F.size("shares")).alias("word_shares"),
     )
+    return measured_side(references)[0]
 
 
 def _words() -> Column:
@@ -238,10 +243,12 @@ def _count_class(column: str, members: str) -> Column:
     return F.length(F.regexp_replace(column, f"[^{members}]+", ""))
 
 
-def _with_histograms(rows: DataFrame, languages: Sequence[_Language | Reference]) -> DataFrame:
-    """Add ``words``, their sizes, ``class_shares``, and the ``word_counts`` of common words."""
-    vocabulary = {word for language in languages for word in language.common_words}
+def _with_histograms(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """Add ``words``, their sizes, ``class_shares``, and the ``word_shares`` of common words."""
     rarer = F.regexp_replace("text", f"[{_COMMONEST}]+", "")
+    # The generator looks the common words up once for a text, and not once for each of its words.
+    own_words = F.explode(F.array("own.common_words")).alias("own_words")
+    rows = _with_own(rows, languages).select("*", own_words)
     rows = rows.withColumns(
         {
             "words": _words(),
@@ -254,7 +261,7 @@ def _with_histograms(rows: DataFrame, languages: Sequence[_Language | Reference]
         {
             "n_words": F.size("words").cast("long"),
             "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
-            "common": F.sort_array(F.filter("words", lambda word: word.isin(sorted(vocabulary)))),
+            "common": F.sort_array(F.filter("words", lambda w: F.array_contains("own_words", w))),
         }
     )
     counts = [F.col("n_chars") - F.col("word_chars"), *classes, F.length("minor") - sum(classes)]
@@ -265,7 +272,8 @@ def _with_histograms(rows: DataFrame, languages: Sequence[_Language | Reference]
     shares = F.array(*(count / F.greatest("n_chars", F.lit(1)) for count in counts))
     histograms = F.struct(shares.alias("class_shares"), F.expr(run_lengths).alias("word_counts"))
     # Without the generator, the optimizer would move both into the loops that read them.
-    return rows.withColumn("runs", F.expr(run_starts)).select("*", F.inline(F.array(histograms)))
+    rows = rows.withColumn("runs", F.expr(run_starts)).select("*", F.inline(F.array(histograms)))
+    return rows.withColumn("word_shares", _word_shares(F.col("own_words")))
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -316,17 +324,5 @@ def _distance(shares: Column, expected: Column) -> Column:
     return F.aggregate(pairs, F.lit([1.0, 1.0, 0.0]), add, finish)
 
 
-def _literal(references: Sequence[Reference]) -> Column:
-    structs = (
-        F.struct(
-            F.lit(reference.lang),
-            F.lit(list(reference.class_shares)),
-            F.lit(list(reference.common_words)),
-            F.lit(list(reference.word_shares)),
-        )
-        for reference in references
-    )
-    return F.array(*structs).cast(
-        """array<struct<lang string, class_shares array<double>,
-        common_words array<string>, word_shares array<double>>>"""
-    )
+def _literal(rows: list[dict], schema: StructType) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), ArrayType(schema))

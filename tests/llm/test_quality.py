@@ -51,6 +51,30 @@ def test_references_withstand_a_flood_of_junk(spark):
     assert by_id(quality.fit_and_judge(docs)) == rows
 
 
+def test_a_small_language_keeps_its_reference_in_a_large_corpus(spark):
+    langs = ["en"] * 30 + ["de"] * 12
+    docs = documents(spark, [prose(i, lang=lang) for i, lang in enumerate(langs)], langs=langs)
+    filler = spark.range(100, 20_000).selectExpr("id", "'the of and to a'", "'en'", "'web'", "15")
+    rows = by_id(quality.fit_and_judge(docs.union(filler)).filter("lang = 'de'"))
+    assert [(row.kept, row.nearest_lang) for row in rows.values()] == [(True, "de")] * 12
+
+
+def test_a_language_without_a_reference_is_judged_by_its_characters(spark):
+    texts = [*(prose(i) for i in range(30)), prose("lone", lang="de"), *JUNK[:2]]
+    rows = by_id(quality.fit_and_judge(documents(spark, texts, langs=["en"] * 30 + ["de"] * 3)))
+    assert [rows[i].kept for i in (30, 31, 32)] == [True, False, False]
+    assert (rows[30].nearest_lang, rows[30].word_distance) == (None, None)
+
+
+def test_joined_references_give_the_verdicts_of_inlined_ones(spark, monkeypatch):
+    langs = [None, *(f"l{i}" for i in range(quality.INLINED_LANGUAGES + 5))] * 10 + ["lone"]
+    docs = documents(spark, [prose(i) for i in range(len(langs))], langs=langs)
+    joined = by_id(quality.fit_and_judge(docs))
+    assert [joined[i].nearest_lang for i in range(len(langs))] == [*langs[:-1], None]
+    monkeypatch.setattr(quality, "INLINED_LANGUAGES", len(langs))
+    assert by_id(quality.fit_and_judge(docs)) == joined
+
+
 def test_repeats_equal_a_plain_count(spark):
     chance = random.Random(0)
     texts = [chance.choices("abcd", k=length % 40) for length in range(200)]
