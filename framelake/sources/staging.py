@@ -22,8 +22,9 @@ from framelake.sources.folders import list_files, read_folder
 
 ROWS_PER_FILE = 2_000_000
 
-# A quote that stays open for longer than this, or to the end of its file, was a stray one.
-MAX_RECORD_BYTES = 2**20
+# A quote was a stray one if it stays open to the end of its file, or if it stays open for longer
+# than this and is then closed in the middle of a field. A well-quoted record may have any size.
+MAX_MISQUOTED_BYTES = 2**20
 
 _BLOCK = ["escaped_name", "block"]
 
@@ -33,6 +34,9 @@ _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 # A line whose last field begins with a quote that is not closed.
 _OPEN_FIELD = r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
+# A line that begins within quotes, and whose field goes on after the quote that closes them.
+_CLOSED_MID_FIELD = r'^[^"]*+"(?:"[^"]*+")*+[^",\r]'
+
 # Quotes are doubled. Without the second option the parser would drop NUL within quotes.
 _PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -218,11 +222,15 @@ def _one_record_per_line(lines: DataFrame) -> DataFrame:
     """
     record = ["escaped_name", "record"]
     placed = storage.checkpoint(_with_quoting(lines))
+    closes_badly = F.col("open_before") & F.col("value").rlike(_CLOSED_MID_FIELD)
     extents = placed.dropna(subset="record").groupBy(record)
     extents = extents.agg(
-        F.bool_and("open_after").alias("unclosed"), F.sum(F.octet_length("value")).alias("size")
+        F.bool_and("open_after").alias("unclosed"),
+        F.bool_or(closes_badly).alias("misquoted"),
+        F.sum(F.octet_length("value")).alias("size"),
     )
-    stray = extents.filter(F.col("unclosed") | (F.col("size") > MAX_RECORD_BYTES))
+    is_runaway = F.col("misquoted") & (F.col("size") > MAX_MISQUOTED_BYTES)
+    stray = extents.filter(F.col("unclosed") | is_runaway)
     placed = placed.join(measured_side(stray)[0], record, "left")
     is_piece = F.col("record").isNotNull() & F.col("size").isNull()
 
@@ -242,7 +250,7 @@ def _one_record_per_line(lines: DataFrame) -> DataFrame:
 
 
 def _with_quoting(lines: DataFrame) -> DataFrame:
-    """Add whether quotes are ``open_after`` a line, and the ``record`` number if that spans lines.
+    """Add a line's ``open_before`` and ``open_after``, and its ``record`` if that spans lines.
 
     A block may begin within quotes or outside them. Both cases are worked out for every block, and
     the chain of a file's block summaries then tells which of them holds.
@@ -276,7 +284,10 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
     before, after = (F.get("cases", "start")[name] for name in ("open_before", "open_after"))
     number = F.col("earlier") + F.count_if(~before & after).over(in_block)
     return outcomes.join(starts, _BLOCK).select(
-        *lines.columns, after.alias("open_after"), F.when(before | after, number).alias("record")
+        *lines.columns,
+        before.alias("open_before"),
+        after.alias("open_after"),
+        F.when(before | after, number).alias("record"),
     )
 
 

@@ -132,6 +132,20 @@ def test_a_quote_that_never_closes_swallows_no_lines(spark, tmp_path):
     assert values(rows, "line_no", "class_name") == [(1, "open"), (2, "nut"), (3, "bolt")]
 
 
+def test_a_well_quoted_record_may_have_any_size(spark, tmp_path):
+    name = "\n".join(['a "b", ' + "c" * 1000] * 1500)
+    content = csv_bytes([record("a", class_name=name), record("b", class_name="nut")])
+    rows = read_staging(spark, media.fill(tmp_path, {"a.csv": content})).rows
+    assert rows.count() == 2
+    assert values(rows, "line_no", "class_name") == [(1, name), (2, "nut")]
+
+
+def test_a_stray_quote_is_not_closed_by_a_distant_quoted_field(spark, tmp_path):
+    between = f"b,{'c' * 1000}\n" * 1500
+    content = f'detection_id,class_name\na,"open\n{between}d,"nut"\n'.encode()
+    assert read_staging(spark, media.fill(tmp_path, {"a.csv": content})).rows.count() == 1502
+
+
 def test_only_leftovers_are_passed_over_and_they_are_reported(spark, tmp_path):
     data = [".e/f.csv", "_c.txt", "_d", "_day=1/a.csv", "_late/b.csv", "t 10:15/g.csv"]
     leftovers = [".a.csv.crc", "_SUCCESS", "_temporary/0/a.csv", "e.csv._COPYING_"]
