@@ -62,14 +62,18 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
 
     Returns ``file_name`` (the path within the folder), ``size_bytes``, ``modified_at`` in UTC and
     ``location``. Executors list the folders, a level at a time. The path of a file lists that file.
+    Sizes and times that do not come with a folder's names are fetched by many tasks.
     """
     root, start = _root_and_start(spark, folder)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (name for batch in batches for name in batch["file_name"].to_pylist())
         entries = (entry for name in names for entry in _entries(root, name))
-        for page in batched(entries, _PAGE_ENTRIES):
-            yield pa.record_batch(list(zip(*page)), pa.schema(_ENTRY_TYPES))
+        return _pages(entries)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in zip(*batch.to_pydict().values()))
+        return _pages(_with_status(root, files))
 
     ship_package(spark)
     top = spark.range(1, numPartitions=1).select(F.lit(start).alias("file_name"))
@@ -81,7 +85,9 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
         tasks = min(totals["more"], 4 * spark.sparkContext.defaultParallelism)
         subfolders = levels[-1].filter("is_folder").repartition(tasks, "file_name")
         levels.append(subfolders.mapInArrow(walk, _ENTRIES))
-    files = reduce(DataFrame.union, levels).filter("NOT is_folder").drop("is_folder")
+    files = reduce(DataFrame.union, levels).filter("NOT is_folder")
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    files = spread.mapInArrow(describe, _ENTRIES).drop("is_folder")
     return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_name"))
 
 
@@ -222,8 +228,24 @@ def _awkward_part(spark: SparkSession, folder: str) -> str:
     return _AWKWARD_PART + (f"|{NON_ASCII}" if storage.is_ascii_only(spark, folder) else "")
 
 
-def _entries(root: str, name: str) -> Iterator[tuple[str, int | None, int, bool]]:
-    """Describe a file, or all that is directly within a folder. A mounted folder is streamed."""
+def _pages(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    for page in batched(entries, _PAGE_ENTRIES):
+        yield pa.record_batch(list(zip(*page)), pa.schema(_ENTRY_TYPES))
+
+
+def _with_status(root: str, files: Iterator[tuple]) -> Iterator[tuple]:
+    """Add the size and time of each mounted file that was listed by name alone."""
+    for name, size, modified_at, is_folder in files:
+        # A writer may rename its unfinished file at any moment.
+        with suppress(FileNotFoundError):
+            if modified_at is None:
+                status = os.stat(_arrow_location(posixpath.join(root, name))[1])
+                size, modified_at = status.st_size, status.st_mtime_ns // 1000
+            yield name, size, modified_at, is_folder
+
+
+def _entries(root: str, name: str) -> Iterator[tuple[str, int | None, int | None, bool]]:
+    """Describe a file, or all that is directly within a folder. A mounted one streams its names."""
     file_system, path = _arrow_location(posixpath.join(root, name).rstrip("/"))
     if (info := file_system.get_file_info(path)).is_file:
         yield name, info.size, info.mtime_ns // 1000, False
@@ -231,10 +253,7 @@ def _entries(root: str, name: str) -> Iterator[tuple[str, int | None, int, bool]
         return
     elif isinstance(file_system, fs.LocalFileSystem):
         for entry in os.scandir(path):
-            # A writer may rename its unfinished file at any moment.
-            with suppress(FileNotFoundError):
-                status, child = entry.stat(), posixpath.join(name, entry.name)
-                yield child, status.st_size, status.st_mtime_ns // 1000, entry.is_dir()
+            yield posixpath.join(name, entry.name), None, None, entry.is_dir()
     else:
         for info in file_system.get_file_info(fs.FileSelector(path)):
             child = posixpath.join(name, info.base_name)

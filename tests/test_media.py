@@ -89,6 +89,17 @@ def test_a_listing_has_every_file(spark, tmp_path):
     assert list_files(spark, folder, recursive=True).count() == 4
 
 
+def test_the_files_of_a_flat_folder_are_described_by_many_tasks(spark, tmp_path):
+    folder = media.fill(tmp_path, {f"{size}.png": b"x" * size for size in range(200)})
+    time = "unix_micros(timestamp(modified_at))"
+    listing = list_files(spark, folder)
+    rows = listing.selectExpr("file_name", "size_bytes", time, "spark_partition_id()").collect()
+    statuses = {file.name: file.stat() for file in tmp_path.iterdir()}
+    expected = [(name, of.st_size, of.st_mtime_ns // 1000) for name, of in statuses.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    assert len({row[3] for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("name", ["../outside", "/absolute"])
 def test_unpacking_stays_within_its_folder(spark, tmp_path, name):
     files = frame_of(spark, [{"file_name": name, "content": b""}], PACKED_FILE)
