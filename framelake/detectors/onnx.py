@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -15,6 +16,9 @@ from framelake.sources.folders import open_file
 # The grey with which such networks are trained to see a frame padded to their input size.
 _PADDING = 114
 
+# A network's layers take hundreds of bytes per pixel, so only so many pixels are run together.
+RUN_PIXELS = 2**15
+
 
 @dataclass(frozen=True)
 class _Network:
@@ -40,7 +44,8 @@ class EndToEndDetector(_Network):
     """Detects with a network that takes frames of any size and returns their final boxes.
 
     Its output has a row for each box: the frame's place in the input, x_min, y_min, x_max, y_max,
-    confidence and class. Frames of one size are run together.
+    confidence and class. Small frames of one size are run together, up to ``RUN_PIXELS``; a larger
+    frame is run alone and whole.
     """
 
     @property
@@ -51,7 +56,12 @@ class EndToEndDetector(_Network):
         places_by_size, found = defaultdict(list), {}
         for place, frame in enumerate(frames):
             places_by_size[frame.shape].append(place)
-        for places in places_by_size.values():
+        runs = (
+            places
+            for (height, width, _), alike in places_by_size.items()
+            for places in batched(alike, max(1, RUN_PIXELS // max(1, height * width)))
+        )
+        for places in runs:
             boxes = self._run(np.stack([frames[place] for place in places])).astype(np.float64)
             boxes = boxes[np.argsort(boxes[:, 0], kind="stable")]
             cuts = np.searchsorted(boxes[:, 0], np.arange(1, len(places)))
@@ -106,6 +116,8 @@ def _session(location: str, digest: str) -> Any:
         raise ImportError("ONNX models need onnxruntime on every executor.") from error
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
+    # Otherwise a memory plan is kept for every shape of input that the worker has ever seen.
+    options.enable_mem_pattern = False
     preferred = ("CUDAExecutionProvider", "CPUExecutionProvider")
     providers = [name for name in preferred if name in onnxruntime.get_available_providers()]
     with open_file(location) as file:

@@ -8,6 +8,7 @@ import onnxruntime
 import pytest
 
 from framelake.detectors.foreground import ForegroundDetector
+from framelake.detectors.onnx import EndToEndDetector
 from framelake.jobs.sync import sync_media
 from framelake.schema import CORNERS
 from framelake.sources.decoders import RawAviDecoder
@@ -115,3 +116,27 @@ def test_a_sync_recovers_from_a_stop_and_then_writes_nothing(table, tmp_path, mo
     assert sync(patch).changed_files == 0
     assert set(tmp_path.rglob("*")) == written
     assert values(table.read(), "source_id", "x_max", "window_10s") == [("a.png", 2, 0)]
+
+
+@pytest.fixture
+def cramped_network(tmp_path):
+    """A made-up network that has room for only one of the frames of ``plain_frames`` at a time."""
+
+    class Cramped(EndToEndDetector):
+        def _run(self, frames):
+            if len(frames) > 1 and frames.size > 3 * 256 * 256:
+                raise MemoryError(f"{len(frames)} frames at once")
+            return np.array([[n, 0, 0, frame.max(), 1, 0.5, 0] for n, frame in enumerate(frames)])
+
+    (tmp_path / "weights").write_bytes(b"none")
+    return Cramped(f"file:{tmp_path}/weights", {0: "person"})
+
+
+def plain_frames(side=256, count=3):
+    return [np.full((side, side, 3), shade, np.uint8) for shade in range(1, count + 1)]
+
+
+def test_a_network_is_fed_few_pixels_at_a_time(cramped_network):
+    frames = [*plain_frames(32, 100), *plain_frames(), *plain_frames(32, 5)]
+    found = cramped_network(frames)
+    assert [boxes.tolist() for boxes in found] == [[[0, 0.5, 0, 0, f.max(), 1]] for f in frames]
