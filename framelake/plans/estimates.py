@@ -2,7 +2,6 @@
 
 import json
 import logging
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +56,15 @@ def extend_ledger_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     by_day.parquet(work.path("deliveries"))
     ids = spark.read.schema(ids.schema).parquet(storage.literal(work.path("deliveries")))
 
-    screened = [summary.screen(ids.select("delivery_date", "detection_id").limit(0))]
+    # Each delivery's verdicts are stored at once, so that no plan grows with the number of days.
+    screened = work.path("screened")
     for (date,) in sorted(ids.select("delivery_date").distinct().collect()):
         delivery = ids.filter(F.col("delivery_date") == date)
-        screened.append(summary.screen(delivery.select("delivery_date", "detection_id")))
+        verdicts = summary.screen(delivery.select("delivery_date", "detection_id"))
+        storage.appender(verdicts).parquet(screened)
         summary = summary.extend(delivery.filter("valid"), work.path(f"summary-{date}"))
-    return reduce(DataFrame.union, screened)
+    columns = "delivery_date date, detection_id string, maybe_processed boolean"
+    return storage.read_parquet_or_empty(spark, screened, columns)
 
 
 def learn_color_palette(spark: SparkSession, data_dir: str) -> DataFrame:

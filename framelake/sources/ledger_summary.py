@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.operators import bloom
-from framelake.operators.joins import broadcast_if_small
 
 IDS_PER_BLOCK = 22
 MIN_BLOCKS = 256
@@ -65,7 +64,8 @@ class LedgerSummary:
         """Return the distinct rows with ``maybe_processed``, which no summarised id lacks."""
         if not self.layers:
             return ids.distinct().withColumn("maybe_processed", F.lit(False))
-        blocks = broadcast_if_small(self._read(), sum(self.layers) * bloom.BROADCAST_BLOCK_BYTES)
+        # A broadcast would keep the whole summary on the driver for as long as the result lives.
+        blocks = self._read().hint("merge")
         probes = ids.distinct().withColumn("probed", F.explode(F.array(*self._blocks())))
         found = bloom.probe(probes, blocks, F.col("probed"), "found")
         return found.groupBy(ids.columns).agg(F.bool_or("found").alias("maybe_processed"))

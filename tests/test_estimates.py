@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from framelake.learning import palette, plausibility
 from framelake.operators import sketches
+from framelake.plans.estimates import extend_ledger_screen
 from framelake.sources.dataset import read_table
 from framelake.sources.ledger_summary import LedgerSummary
 from tests.support.brute_force import grouped, is_valid, video_rows
@@ -135,6 +136,17 @@ def test_each_day_is_screened_against_all_before_it(answer, folder):
         known |= {row["detection_id"] for row in delivery if is_valid(row)}
 
 
+def test_a_summary_is_not_sent_through_the_driver(spark, tmp_path, capsys):
+    ids = spark.range(10).selectExpr("string(id) AS detection_id")
+    LedgerSummary.build(ids, str(tmp_path / "summary")).screen(ids).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_verdicts_of_all_days_hold_on_to_no_summary(spark, awkward_dir, capsys):
+    extend_ledger_screen(spark, awkward_dir).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def spread(points):
     return float(((points - np.mean(points, axis=0)) ** 2).sum())
 
