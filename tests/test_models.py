@@ -140,3 +140,10 @@ def test_a_network_is_fed_few_pixels_at_a_time(cramped_network):
     frames = [*plain_frames(32, 100), *plain_frames(), *plain_frames(32, 5)]
     found = cramped_network(frames)
     assert [boxes.tolist() for boxes in found] == [[[0, 0.5, 0, 0, f.max(), 1]] for f in frames]
+
+
+def test_a_sync_feeds_a_changed_video_to_the_network_in_pieces(table, tmp_path, cramped_network):
+    for count in (2, 3):
+        folder = media.fill(tmp_path / "media", {"a.avi": media.avi(plain_frames(count=count))})
+        sync_media(folder, folder, table, cramped_network, RawAviDecoder())
+    assert values(table.read(), "frame_number", "x_max") == [(0, 1), (1, 2), (2, 3)]
