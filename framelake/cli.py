@@ -180,7 +180,11 @@ def _preflight(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table, window batches or any Parquet detections as a table of large files."""
-    outcome = maintenance.compact(spark.read.parquet(storage.literal(args.source)), args.target)
+    if storage.count_children(spark, args.source, "batch_name=*"):
+        rows = WindowBatches(spark, args.source).read()
+    else:
+        rows = spark.read.parquet(storage.literal(args.source))
+    outcome = maintenance.compact(rows, args.target)
     print(f"{outcome.rows} rows: {outcome.files_before} files before, {outcome.files_after} after")
 
 

@@ -92,12 +92,12 @@ def repair_class_names(detections: DataFrame, classes: DataFrame, target: str) -
 
 
 def compact(scan: DataFrame, target: str) -> Compaction:
-    """Rewrite a Parquet scan, of window batches or of a table, as a table of few large files.
+    """Rewrite a Parquet scan, or what ``WindowBatches.read`` gives, as a table of few large files.
 
     The new table has as many buckets as its size calls for.
     """
     # Opening the small files is the costly part, so it is done once, not also to count and sample.
-    opens_file = F.col("_metadata.row_index") == 0
+    opens_file = F.col("row_index" if "row_index" in scan.columns else "_metadata.row_index") == 0
     rows, before = storage.checkpoint_measured(
         scan.select(*DETECTION, opens_file.alias("opens_file")), files=F.count_if("opens_file")
     )

@@ -57,6 +57,22 @@ def open_file(location: str) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(path))
 
 
+def create_file(location: str) -> pa.NativeFile:
+    """Create a file by its qualified location from within a task, and its folder if need be."""
+    file_system, path = _arrow_location(location)
+    file_system.create_dir(posixpath.dirname(path))
+    return file_system.open_output_stream(path, compression=None)
+
+
+def tasks_can_open(location: str) -> bool:
+    """Tell whether Arrow knows the storage of a qualified location. Spark knows more kinds."""
+    try:
+        _arrow_location(location)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """List every file of a folder, empty and hidden ones included, without opening any.
 
@@ -198,6 +214,19 @@ def copy_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
+def publish_files(drafts: DataFrame, folder: str) -> None:
+    """Give each finished ``location`` its ``file_name`` within a qualified folder."""
+
+    def publish(draft: dict[str, Any]) -> None:
+        file_system, path = _arrow_location(f"{folder}/{draft['file_name']}")
+        # A task that is run again finds some of its files in place.
+        if not file_system.get_file_info(path).is_file:
+            file_system.create_dir(posixpath.dirname(path))
+            file_system.move(_arrow_location(draft["location"])[1], path)
+
+    _for_each(drafts, publish)
+
+
 def with_digests(files: DataFrame) -> DataFrame:
     """Add to a listing the ``digest`` of each file's bytes, which are read in small pieces."""
 

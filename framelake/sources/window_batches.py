@@ -2,20 +2,44 @@
 
 This layout serves consumers that pick up one window at a time. Its files are tiny, so anything
 that scans should read the detection table, into which batches can be compacted.
+
+Spark's own writer and reader spend far longer on each file than on its few rows, and rename and
+list all files on the driver. So Spark groups the rows and deals out the files, and its tasks write,
+rename and read them with Arrow. Only storage that Arrow cannot open is left to Spark alone.
 """
 
 import re
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import storage
-from framelake.functions.naming import NON_ASCII, batch_name
+from framelake.functions.naming import IMAGE_BATCH, NON_ASCII, batch_name
 from framelake.schema import DETECTION, ddl
-from framelake.session import scoped_settings, small_file_settings
+from framelake.session import scoped_settings, ship_package, small_file_settings
+from framelake.sources import folders
+from framelake.sources.frames import ARROW_TYPES
+
+_NAMED = {**DETECTION, "batch_name": "string"}
+_DECLARED = pa.schema({name: ARROW_TYPES[kind] for name, kind in DETECTION.items()})
 
-_SCHEMA = ddl({**DETECTION, "batch_name": "string"})
+# How Spark names a partition folder, and the one for null.
+_PREFIX, _NO_NAME = "batch_name=", "__HIVE_DEFAULT_PARTITION__"
+_WINDOW_FILE = rf"^{_PREFIX}(?!{IMAGE_BATCH}/)[^/]*/[^_./][^/]*(?<!\._COPYING_)\z"
+
+# A task that reads hands its rows on as soon as it has so many rows, or rows of so many files.
+_HELD_ROWS, _HELD_FILES = 10_000, 256
 
 # File systems allow 255 bytes in a name, and Spark puts "batch_name=" before the batch's.
 _FOLDER_NAME_BYTES = 244
@@ -42,7 +66,8 @@ class WindowBatches:
         """Add rows to their batches, with all their columns, so that a batch can be read alone.
 
         Videos whose names differ only in space against underscore share batches and keep all
-        their rows. A video row without a ``source_id`` is named as if that were empty.
+        their rows. A video row without a ``source_id`` is named as if that were empty. No file
+        appears in a batch before all are written, and none of a failed task ever does.
         """
         if storage.count_children(self.spark, self.location, "source_type=*"):
             raise FileExistsError(f"{self.location} is a detection table.")
@@ -50,13 +75,27 @@ class WindowBatches:
         placed = named.withColumn("batch_name", self._folder_name(F.col("batch_name")))
         # Rebalancing gathers a small batch in one task and splits large ones, such as the images.
         arranged = placed.hint("rebalance", "batch_name")
+        root = storage.qualified(self.spark, self.location)
         with scoped_settings(self.spark, _SMALL_TASKS):
-            storage.appender(arranged).partitionBy("batch_name").parquet(self.location)
+            if folders.tasks_can_open(root):
+                _write_in_tasks(arranged, root)
+            else:
+                storage.appender(arranged).partitionBy("batch_name").parquet(root)
 
     def read(self) -> DataFrame:
-        """Read all batches with the declared types, and the ``batch_name`` that holds each row."""
-        with scoped_settings(self.spark, small_file_settings(self.spark)):
-            rows = storage.read_parquet_or_empty(self.spark, self.location, _SCHEMA)
+        """Read all batches with the declared types.
+
+        Each row has the ``batch_name`` that holds it, and its ``row_index`` within its file.
+        """
+        root = storage.qualified(self.spark, self.location)
+        if folders.tasks_can_open(root) and storage.exists(self.spark, root):
+            listing = folders.list_files(self.spark, root, recursive=True)
+            files = listing.filter(F.col("file_name").rlike(_WINDOW_FILE)).select("location")
+            windows = files.mapInArrow(_read_files, ddl({**_NAMED, "row_index": "bigint"}))
+            images = self._scan(f"{root}/{_folder(IMAGE_BATCH)}", DETECTION)
+            rows = windows.unionByName(images.withColumn("batch_name", F.lit(IMAGE_BATCH)))
+        else:
+            rows = self._scan(root, _NAMED)
         folder = F.col("batch_name")
         name = F.when(folder.endswith("~"), _full_name()).otherwise(folder)
         return rows.withColumn("batch_name", name)
@@ -64,13 +103,19 @@ class WindowBatches:
     def location_of(self, name: str) -> str:
         """Return the folder of a batch, whose name may have had to be escaped or shortened."""
         stored = self.spark.range(1).select(self._folder_name(F.lit(name))).first()[0]
-        escaped = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", stored)
-        return f"{self.location}/batch_name={escaped}"
+        return f"{self.location}/{_folder(stored)}"
 
     def read_batch(self, name: str) -> DataFrame:
         """Read one batch by its name, without listing the others. An unknown one has no rows."""
         return storage.read_parquet_or_empty(self.spark, self.location_of(name), ddl(DETECTION))
 
+    def _scan(self, location: str, columns: dict[str, str]) -> DataFrame:
+        if not storage.exists(self.spark, location):
+            return storage.empty(self.spark, ddl({**columns, "row_index": "bigint"}))
+        with scoped_settings(self.spark, small_file_settings(self.spark)):
+            rows = self.spark.read.schema(ddl(columns)).parquet(storage.literal(location))
+        return rows.select(*columns, "_metadata.row_index")
+
     def _folder_name(self, name: Column) -> Column:
         """Replace a name that no folder can have by its beginning, a digest and a tilde."""
         stored_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
@@ -84,3 +129,83 @@ class WindowBatches:
 
 def _full_name() -> Column:
     return batch_name(F.coalesce("source_id", F.lit("")))
+
+
+def _folder(name: str | None) -> str:
+    return _PREFIX + re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", name or _NO_NAME)
+
+
+def _write_in_tasks(rows: DataFrame, root: str) -> None:
+    """Write drafts, store the list of those whose tasks succeeded, and then put these in place."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    storage.make_folder(spark, root)
+    ordered = rows.sortWithinPartitions("batch_name")
+    drafts = ordered.mapInArrow(partial(_write_drafts, root), "file_name string, location string")
+    folders.publish_files(storage.materialize(drafts), root)
+    if not storage.exists(spark, f"{root}/_SUCCESS"):
+        storage.write_bytes(spark, f"{root}/_SUCCESS", b"")
+
+
+def _write_drafts(root: str, ordered: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Tasks that create files in one folder would wait for each other.
+    drafts = f"{root}/_drafts/{uuid.uuid4().hex[:2]}"
+    for name, runs in groupby(_runs(ordered), itemgetter(0)):
+        file_name, (_, first) = f"part-{uuid.uuid4().hex}.snappy.parquet", next(runs)
+        # A window has too few rows for dictionaries to pay off.
+        options = {"use_dictionary": name == IMAGE_BATCH, "store_schema": False}
+        with (
+            folders.create_file(f"{drafts}/{file_name}") as file,
+            pa.BufferedOutputStream(file, 2**16) as buffered,
+            pq.ParquetWriter(buffered, first.schema, **options) as writer,
+        ):
+            writer.write_batch(first)
+            for _, rows in runs:
+                writer.write_batch(rows)
+        yield pa.record_batch(
+            {"file_name": [f"{_folder(name)}/{file_name}"], "location": [f"{drafts}/{file_name}"]}
+        )
+
+
+def _runs(ordered: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | None, pa.RecordBatch]]:
+    """Cut rows wherever their ``batch_name`` changes, and yield it with the other columns."""
+    for rows in ordered:
+        runs = pc.run_end_encode(rows["batch_name"].cast(pa.binary()))
+        data, ends = rows.select(list(DETECTION)), runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield name and name.decode(errors="replace"), data[start:end]
+
+
+def _read_files(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    locations = (location for page in files for location in page["location"].to_pylist())
+    held, count = [], 0
+    for location in locations:
+        for rows, name, indexes in _pieces(location):
+            held.append((rows, name, indexes))
+            count += len(rows)
+            if count >= _HELD_ROWS or len(held) >= _HELD_FILES:
+                yield from _joined(held)
+                held, count = [], 0
+    if held:
+        yield from _joined(held)
+
+
+def _pieces(location: str) -> Iterator[tuple[pa.RecordBatch, str | None, np.ndarray]]:
+    """Yield runs of a file's rows in the declared types, with their batch's name and indexes."""
+    name, start = unquote(location.split("/")[-2].removeprefix(_PREFIX)), 0
+    with folders.open_file(location) as file:
+        for rows in pq.ParquetFile(file.raw).iter_batches(_HELD_ROWS, use_threads=False):
+            if not rows.schema.equals(_DECLARED):
+                stored, missing = dict(zip(rows.column_names, rows.columns)), pa.nulls(len(rows))
+                columns = {column: stored.get(column, missing) for column in DETECTION}
+                rows = pa.record_batch(columns).cast(_DECLARED)
+            yield rows, None if name == _NO_NAME else name, np.arange(start, start + len(rows))
+            start += len(rows)
+
+
+def _joined(pieces: list[tuple[pa.RecordBatch, str | None, np.ndarray]]) -> list[pa.RecordBatch]:
+    parts, names, indexes = zip(*pieces)
+    owners = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    rows = rows.append_column("batch_name", pa.array(names, pa.utf8()).take(owners))
+    return rows.append_column("row_index", pa.array(np.concatenate(indexes))).to_batches()

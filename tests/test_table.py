@@ -182,3 +182,20 @@ def test_the_reports_run_sorted_on_a_catalog_name(spark, awkward_dir, table, dat
         found, expected = sql_reports.sorted_report(spark, name, report), vars(reports)[report]
         assert found.columns == expected(table.read()).columns
         assert found.collect() == expected(table.read()).collect()
+
+
+def test_compaction_leaves_the_window_files_to_the_tasks(spark, tmp_path):
+    rows = [record(str(n), window_10s=n % 20) for n in range(40)]
+    batches = WindowBatches(spark, str(tmp_path / "batches"))
+    batches.append(detections_of(spark, rows))
+    scan = batches.read()
+    assert not scan.inputFiles()
+    outcome = maintenance.compact(scan, str(tmp_path / "table"))
+    assert (outcome.rows, outcome.files_before) == (40, 20)
+
+
+def test_a_crowded_window_counts_as_one_file(spark, tmp_path):
+    rows = detections_of(spark, [record(str(n)) for n in range(25_000)]).coalesce(1)
+    batches = WindowBatches(spark, str(tmp_path))
+    batches.append(rows.withColumn("dom_r", rows.frame_number + 7))
+    assert values(batches.read(), "row_index", "dom_r") == [(n, 7) for n in range(25_000)]
