@@ -24,6 +24,8 @@ from framelake.session import ship_package
 BATCH_BYTES = 32 * 2**20
 BATCH_FRAMES = 1024
 
+_COPIED_BYTES = 2**20
+
 ARROW_TYPES = {"string": pa.utf8(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
 
 
@@ -78,7 +80,7 @@ class FrameSource:
             breaks = []
 
             def frames() -> Iterator[Frame]:
-                for item in (row for rows in items for row in rows.to_pylist()):
+                for item in _rows(items):
                     for outcome in decode(item):
                         if isinstance(outcome, Frame):
                             yield outcome
@@ -125,6 +127,14 @@ def _before_breaks(results: DataFrame) -> DataFrame:
     return ended.filter(is_kept).select(results.columns)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Convert rows a few at a time, since converting copies their pixels."""
+    for batch in batches:
+        step = max(1, len(batch) * _COPIED_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), step):
+            yield from batch[start : start + step].to_pylist()
+
+
 def _decode_stored(row: dict[str, Any]) -> Iterator[Frame]:
     shape = (row["frame_height"], row["frame_width"], 3)
     pixels = np.frombuffer(row["pixels"], np.uint8).reshape(shape)

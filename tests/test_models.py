@@ -1,10 +1,12 @@
 """The jobs that run a stored network agree with running it on one frame at a time."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
 import onnxruntime
+import pyarrow as pa
 import pytest
 
 from framelake.detectors.foreground import ForegroundDetector
@@ -12,6 +14,7 @@ from framelake.detectors.onnx import EndToEndDetector
 from framelake.jobs.sync import sync_media
 from framelake.schema import CORNERS
 from framelake.sources.decoders import RawAviDecoder
+from framelake.sources.frames import _rows
 from framelake.sources.table import DetectionTable
 from tests.support import brute_force, media
 from tests.support.failures import fail_once_after
@@ -147,3 +150,15 @@ def test_a_sync_feeds_a_changed_video_to_the_network_in_pieces(table, tmp_path,
         folder = media.fill(tmp_path / "media", {"a.avi": media.avi(plain_frames(count=count))})
         sync_media(folder, folder, table, cramped_network, RawAviDecoder())
     assert values(table.read(), "frame_number", "x_max") == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_stored_pixels_are_copied_a_few_frames_at_a_time():
+    batch = pa.record_batch({"number": range(500), "pixels": [bytes(2**16)] * 500})
+    tracemalloc.start()
+    try:
+        numbers = [row["number"] for row in _rows([batch[:0], batch])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == list(range(500))
+    assert peak < batch.nbytes / 8
