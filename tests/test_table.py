@@ -9,10 +9,12 @@ from framelake import storage
 from framelake.jobs import maintenance
 from framelake.operators import reports, sql_reports
 from framelake.schema import DETECTION
+from framelake.sources import folders
 from framelake.sources.catalog import register_table
 from framelake.sources.dataset import STAGED_ORDER, read_table
 from framelake.sources.table import DetectionTable
 from framelake.sources.window_batches import WindowBatches
+from tests.support.failures import fail_once_after
 from tests.support.rows import (
     arrow_table,
     assert_same_rows,
@@ -199,3 +201,15 @@ def test_a_crowded_window_counts_as_one_file(spark, tmp_path):
     batches = WindowBatches(spark, str(tmp_path))
     batches.append(rows.withColumn("dom_r", rows.frame_number + 7))
     assert values(batches.read(), "row_index", "dom_r") == [(n, 7) for n in range(25_000)]
+
+
+def test_windows_appear_once_after_a_stop_and_a_repeated_rename(spark, tmp_path, monkeypatch):
+    batches, publish = WindowBatches(spark, str(tmp_path)), folders.publish_files
+    rows = detections_of(spark, [record("a"), record("b", window_10s=1)])
+    fail_once_after(monkeypatch, storage, "materialize")
+    with pytest.raises(RuntimeError, match="lights out"):
+        batches.append(rows)
+    assert not list(tmp_path.glob("batch_name=*"))
+    monkeypatch.setattr(folders, "publish_files", lambda *args: (publish(*args), publish(*args)))
+    batches.append(rows)
+    assert values(batches.read(), "detection_id") == ["a", "b"]
