@@ -213,3 +213,23 @@ def test_windows_appear_once_after_a_stop_and_a_repeated_rename(spark, tmp_path,
     monkeypatch.setattr(folders, "publish_files", lambda *args: (publish(*args), publish(*args)))
     batches.append(rows)
     assert values(batches.read(), "detection_id") == ["a", "b"]
+
+
+def test_tasks_lay_out_batches_as_spark_does(spark, tmp_path, monkeypatch):
+    names = ["a b.mp4", "50%41=[x]:+/.mp4", "line\nbreak", "倉" * 120, "jardín", "", None]
+    rows = [record(str(n), source_id=name) for n, name in enumerate(names)]
+    rows += [record("photo", source_type="image"), record("timeless", window_10s=None)]
+
+    def written(root):
+        batches = WindowBatches(spark, str(root))
+        batches.append(detections_of(spark, rows))
+        return {folder.name for folder in root.glob("batch_name=*")}, values(batches.read(), "*")
+
+    by_tasks = written(tmp_path / "tasks")
+    monkeypatch.setattr(folders, "tasks_can_open", lambda _: False)
+    assert written(tmp_path / "spark") == by_tasks
+
+
+def test_storage_that_only_spark_knows_is_left_to_it():
+    assert folders.tasks_can_open("file:/batches")
+    assert not folders.tasks_can_open("madeup://store/batches")
