@@ -10,10 +10,11 @@ from framelake.functions.naming import in_subfolder, is_media_file
 from framelake.operators.detection import class_dictionary, detect_objects
 from framelake.operators.records import build_records
 from framelake.schema import IMAGE, RECORD, VIDEO
+from framelake.session import scoped_settings
 from framelake.sources.decoders import VideoDecoder
 from framelake.sources.folders import list_files
 from framelake.sources.frames import FrameSource
-from framelake.sources.images import read_images
+from framelake.sources.images import DECODING_SETTINGS, read_images
 from framelake.sources.staging import write_staging
 from framelake.sources.videos import read_videos, readable_frames
 
@@ -52,7 +53,9 @@ def stage_detections(
     decoder: VideoDecoder,
 ) -> None:
     """Detect in both media folders and replace the staging folder's CSV with the records."""
-    write_staging(detect_media(spark, images, videos, detector, decoder), staging)
+    records = detect_media(spark, images, videos, detector, decoder)
+    with scoped_settings(spark, DECODING_SETTINGS):
+        write_staging(records, staging)
 
 
 def media_files(listing: DataFrame, source_type: str) -> DataFrame:
