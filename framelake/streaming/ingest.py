@@ -22,10 +22,11 @@ from framelake.functions.naming import is_media_file
 from framelake.jobs.detect import detect_records
 from framelake.jobs.load import Destination, load_files
 from framelake.schema import IMAGE, VIDEO
+from framelake.session import scoped_settings
 from framelake.sources.decoders import VideoDecoder
 from framelake.sources.folders import refresh_mirror
 from framelake.sources.frames import FrameSource
-from framelake.sources.images import image_frames, stream_images
+from framelake.sources.images import DECODING_SETTINGS, image_frames, stream_images
 from framelake.sources.ledger import Ledger
 from framelake.sources.staging import (
     is_staging_file,
@@ -98,7 +99,10 @@ def start_detection(
     ) -> StreamingQuery:
         def detect(files: DataFrame, batch: int) -> None:
             target = f"{staging}/{source_type}s-{stream_id}-{batch:08d}"
-            if not storage.exists(spark, f"{target}/_SUCCESS"):
+            if storage.exists(spark, f"{target}/_SUCCESS"):
+                return
+            settings = DECODING_SETTINGS if source_type == IMAGE else {}
+            with scoped_settings(files.sparkSession, settings):
                 write_staging(detect_records(to_frames(files), detector), target)
 
         own, wanted = f"{progress}/{source_type}s", is_media_file(source_type)

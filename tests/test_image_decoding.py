@@ -6,6 +6,8 @@ from pyspark import TaskContext
 from framelake.detectors.foreground import ForegroundDetector
 from framelake.jobs.detect import stage_detections
 from framelake.sources.decoders import RawAviDecoder
+from framelake.streaming.ingest import start_detection
+from framelake.streaming.runner import wait_for
 from tests.support import media
 from tests.support.rows import values
 
@@ -34,3 +36,12 @@ def test_a_batch_run_generates_no_code_per_image(spark, tmp_path, images, detect
     stage_detections(spark, images, images, staging, detector, RawAviDecoder())
     assert values(spark.read.csv(staging, header=True), "source_id") == ["a.png"]
     assert spark.conf.get(MODE, None) is None
+
+
+def test_a_stream_generates_no_code_per_image(spark, tmp_path, images, detector):
+    staging, progress = str(tmp_path / "staging"), str(tmp_path / "progress")
+    queries = start_detection(spark, images, images, staging, detector, RawAviDecoder(), progress)
+    wait_for(spark, queries)
+    staged = spark.read.csv(staging, header=True, recursiveFileLookup=True)
+    assert values(staged, "source_id") == ["a.png"]
+    assert spark.conf.get(MODE, None) is None
