@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from framelake import storage
@@ -210,3 +211,23 @@ def test_the_opencv_decoder_reads_segments_and_releases_its_captures(monkeypatch
     with pytest.raises(UnreadableVideo):
         decoder.probe("file:/videos/junk.mov")
     assert not open_captures
+
+
+def test_packed_files_are_read_and_handed_over_one_at_a_time(spark, tmp_path):
+    rows_read, size = "spark.sql.parquet.columnarReaderBatchSize", 2 * 2**20
+
+    def cramped(batches):
+        for batch in batches:
+            if len(batch) > 1 or TaskContext.get().getLocalProperty(rows_read) != "1":
+                raise MemoryError("This task holds several files at once.")
+            yield batch
+
+    packed = spark.range(5, numPartitions=1).selectExpr(
+        "string(id) AS file_name", f"binary(repeat(string(id), {size})) AS content"
+    )
+    packed.write.parquet(str(tmp_path / "packed"))
+    files = spark.read.parquet(str(tmp_path / "packed"))
+    unpack_files(files.mapInArrow(cramped, files.schema), str(tmp_path / "folder"))
+    written = {file.name: file.read_bytes() for file in (tmp_path / "folder").iterdir()}
+    assert written == {str(n): str(n).encode() * size for n in range(5)}
+    assert spark.conf.get(rows_read, None) is None
