@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -38,7 +38,7 @@ _DECLARED = pa.schema({name: ARROW_TYPES[kind] for name, kind in DETECTION.items
 _PREFIX, _NO_NAME = "batch_name=", "__HIVE_DEFAULT_PARTITION__"
 _WINDOW_FILE = rf"^{_PREFIX}(?!{IMAGE_BATCH}/)[^/]*/[^_./][^/]*(?<!\._COPYING_)\z"
 
-# A task that reads hands its rows on as soon as it has so many rows, or rows of so many files.
+# A task hands its rows on as soon as it has so many rows, or rows of so many files.
 _HELD_ROWS, _HELD_FILES = 10_000, 256
 
 # File systems allow 255 bytes in a name, and Spark puts "batch_name=" before the batch's.
@@ -54,6 +54,10 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# Spark splits a partition that is too large for a task, and every piece then writes its own file
+# for each window. Partitions of so many rows stay whole, unless they hold a very large batch.
+_ROWS_PER_PARTITION = 16_384
+
 
 @dataclass(frozen=True)
 class WindowBatches:
@@ -74,7 +78,9 @@ class WindowBatches:
         named = rows.select(*DETECTION, _full_name().alias("batch_name"))
         placed = named.withColumn("batch_name", self._folder_name(F.col("batch_name")))
         # Rebalancing gathers a small batch in one task and splits large ones, such as the images.
-        arranged = placed.hint("rebalance", "batch_name")
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, rows.count() // _ROWS_PER_PARTITION)
+        arranged = placed.hint("rebalance", partitions, "batch_name")
         root = storage.qualified(self.spark, self.location)
         with scoped_settings(self.spark, _SMALL_TASKS):
             if folders.tasks_can_open(root):
@@ -150,21 +156,26 @@ def _write_in_tasks(rows: DataFrame, root: str) -> None:
 def _write_drafts(root: str, ordered: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Tasks that create files in one folder would wait for each other.
     drafts = f"{root}/_drafts/{uuid.uuid4().hex[:2]}"
-    for name, runs in groupby(_runs(ordered), itemgetter(0)):
-        file_name, (_, first) = f"part-{uuid.uuid4().hex}.snappy.parquet", next(runs)
-        # A window has too few rows for dictionaries to pay off.
-        options = {"use_dictionary": name == IMAGE_BATCH, "store_schema": False}
-        with (
-            folders.create_file(f"{drafts}/{file_name}") as file,
-            pa.BufferedOutputStream(file, 2**16) as buffered,
-            pq.ParquetWriter(buffered, first.schema, **options) as writer,
-        ):
-            writer.write_batch(first)
-            for _, rows in runs:
-                writer.write_batch(rows)
-        yield pa.record_batch(
-            {"file_name": [f"{_folder(name)}/{file_name}"], "location": [f"{drafts}/{file_name}"]}
-        )
+    written = (
+        _write_draft(drafts, name, (rows for _, rows in runs))
+        for name, runs in groupby(_runs(ordered), itemgetter(0))
+    )
+    return (pa.RecordBatch.from_pylist(page) for page in batched(written, _HELD_FILES))
+
+
+def _write_draft(drafts: str, name: str | None, runs: Iterator[pa.RecordBatch]) -> dict[str, str]:
+    file_name, first = f"part-{uuid.uuid4().hex}.snappy.parquet", next(runs)
+    # A window has too few rows for dictionaries and statistics to pay off.
+    options = dict.fromkeys(["use_dictionary", "write_statistics"], name == IMAGE_BATCH)
+    with (
+        folders.create_file(f"{drafts}/{file_name}") as file,
+        pa.BufferedOutputStream(file, 2**16) as buffered,
+        pq.ParquetWriter(buffered, first.schema, store_schema=False, **options) as writer,
+    ):
+        writer.write_batch(first)
+        for rows in runs:
+            writer.write_batch(rows)
+    return {"file_name": f"{_folder(name)}/{file_name}", "location": f"{drafts}/{file_name}"}
 
 
 def _runs(ordered: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | None, pa.RecordBatch]]:

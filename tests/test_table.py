@@ -4,6 +4,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.jobs import maintenance
@@ -233,3 +234,16 @@ def test_tasks_lay_out_batches_as_spark_does(spark, tmp_path, monkeypatch):
 def test_storage_that_only_spark_knows_is_left_to_it():
     assert folders.tasks_can_open("file:/batches")
     assert not folders.tasks_can_open("madeup://store/batches")
+
+
+def test_scattered_rows_make_one_file_per_window_however_many_they_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    scattered = {"detection_id": F.expr("sha2(string(id), 256)"), "window_10s": F.col("id") % 200}
+    rows = session.range(120_000, numPartitions=6).crossJoin(
+        F.broadcast(detections_of(session, [record("any")]))
+    )
+    WindowBatches(session, str(tmp_path)).append(rows.withColumns(scattered))
+    files = tmp_path.glob("batch_name=*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [600] * 200
