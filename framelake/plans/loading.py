@@ -244,7 +244,8 @@ def _declare_then_extend(work: Workspace) -> str:
 def _through_batches(work: Workspace, rows: DataFrame) -> DataFrame:
     batches = WindowBatches(work.spark, work.path("batches"))
     batches.append(rows)
-    return batches.read().select("detection_id", "batch_name", *_ROW_SUMMARY)
+    read_back = batches.read(["detection_id", *_ROW_SUMMARY])
+    return read_back.select("detection_id", "batch_name", *_ROW_SUMMARY)
 
 
 def _flag_ids(rows: DataFrame, distinct_ids: DataFrame, flag: str) -> DataFrame:

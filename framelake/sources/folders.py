@@ -80,12 +80,15 @@ def tasks_can_open(location: str) -> bool:
     return True
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, recursive: bool = False, with_status: bool = True
+) -> DataFrame:
     """List every file of a folder, empty and hidden ones included, without opening any.
 
     Returns ``file_name`` (the path within the folder), ``size_bytes``, ``modified_at`` in UTC and
     ``location``. Executors list the folders, a level at a time. The path of a file lists that file.
-    Sizes and times that do not come with a folder's names are fetched by many tasks.
+    Sizes and times that do not come with a folder's names are fetched by many tasks. Both columns
+    are left out unless ``with_status``.
     """
     root, start = _root_and_start(spark, folder)
 
@@ -110,7 +113,8 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
         levels.append(subfolders.mapInArrow(walk, _ENTRIES))
     files = reduce(DataFrame.union, levels).filter("NOT is_folder")
     spread = files.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    files = spread.mapInArrow(describe, _ENTRIES).drop("is_folder")
+    described = spread.mapInArrow(describe, _ENTRIES).drop("is_folder")
+    files = described if with_status else spread.select("file_name")
     return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_name"))
 
 

@@ -10,7 +10,7 @@ rename and read them with Arrow. Only storage that Arrow cannot open is left to
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -31,8 +31,8 @@ from framelake.session import scoped_settings, ship_package, small_file_settings
 from framelake.sources import folders
 from framelake.sources.frames import ARROW_TYPES
 
-_NAMED = {**DETECTION, "batch_name": "string"}
-_DECLARED = pa.schema({name: ARROW_TYPES[kind] for name, kind in DETECTION.items()})
+# The columns from which a batch's name is made.
+_NAMING = ("source_type", "source_id", "window_10s")
 
 # How Spark names a partition folder, and the one for null.
 _PREFIX, _NO_NAME = "batch_name=", "__HIVE_DEFAULT_PARTITION__"
@@ -88,23 +88,28 @@ class WindowBatches:
             else:
                 storage.appender(arranged).partitionBy("batch_name").parquet(root)
 
-    def read(self) -> DataFrame:
-        """Read all batches with the declared types.
+    def read(self, columns: Sequence[str] = tuple(DETECTION)) -> DataFrame:
+        """Read these columns of all batches with the declared types.
 
-        Each row has the ``batch_name`` that holds it, and its ``row_index`` within its file.
+        Each row has the ``batch_name`` that holds it, and its ``row_index`` within its file. A tiny
+        file costs by the column, and a later ``select`` does not spare the tasks any.
         """
         root = storage.qualified(self.spark, self.location)
+        needed = {name: kind for name, kind in DETECTION.items() if name in {*columns, *_NAMING}}
+        named = {**needed, "batch_name": "string"}
         if folders.tasks_can_open(root) and storage.exists(self.spark, root):
-            listing = folders.list_files(self.spark, root, recursive=True)
+            listing = folders.list_files(self.spark, root, recursive=True, with_status=False)
             files = listing.filter(F.col("file_name").rlike(_WINDOW_FILE)).select("location")
-            windows = files.mapInArrow(_read_files, ddl({**_NAMED, "row_index": "bigint"}))
-            images = self._scan(f"{root}/{_folder(IMAGE_BATCH)}", DETECTION)
+            declared = pa.schema({name: ARROW_TYPES[kind] for name, kind in needed.items()})
+            read_files = partial(_read_files, declared)
+            windows = files.mapInArrow(read_files, ddl({**named, "row_index": "bigint"}))
+            images = self._scan(f"{root}/{_folder(IMAGE_BATCH)}", needed)
             rows = windows.unionByName(images.withColumn("batch_name", F.lit(IMAGE_BATCH)))
         else:
-            rows = self._scan(root, _NAMED)
+            rows = self._scan(root, named)
         folder = F.col("batch_name")
         name = F.when(folder.endswith("~"), _full_name()).otherwise(folder)
-        return rows.withColumn("batch_name", name)
+        return rows.select(*columns, name.alias("batch_name"), "row_index")
 
     def location_of(self, name: str) -> str:
         """Return the folder of a batch, whose name may have had to be escaped or shortened."""
@@ -187,11 +192,11 @@ def _runs(ordered: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | None, pa.Re
             yield name and name.decode(errors="replace"), data[start:end]
 
 
-def _read_files(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(declared: pa.Schema, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     locations = (location for page in files for location in page["location"].to_pylist())
     held, count = [], 0
     for location in locations:
-        for rows, name, indexes in _pieces(location):
+        for rows, name, indexes in _pieces(location, declared):
             held.append((rows, name, indexes))
             count += len(rows)
             if count >= _HELD_ROWS or len(held) >= _HELD_FILES:
@@ -201,15 +206,18 @@ def _read_files(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _joined(held)
 
 
-def _pieces(location: str) -> Iterator[tuple[pa.RecordBatch, str | None, np.ndarray]]:
+def _pieces(
+    location: str, declared: pa.Schema
+) -> Iterator[tuple[pa.RecordBatch, str | None, np.ndarray]]:
     """Yield runs of a file's rows in the declared types, with their batch's name and indexes."""
     name, start = unquote(location.split("/")[-2].removeprefix(_PREFIX)), 0
     with folders.open_file(location) as file:
-        for rows in pq.ParquetFile(file.raw).iter_batches(_HELD_ROWS, use_threads=False):
-            if not rows.schema.equals(_DECLARED):
+        reader = pq.ParquetFile(file.raw)
+        for rows in reader.iter_batches(_HELD_ROWS, columns=declared.names, use_threads=False):
+            if not rows.schema.equals(declared):
                 stored, missing = dict(zip(rows.column_names, rows.columns)), pa.nulls(len(rows))
-                columns = {column: stored.get(column, missing) for column in DETECTION}
-                rows = pa.record_batch(columns).cast(_DECLARED)
+                columns = {column: stored.get(column, missing) for column in declared.names}
+                rows = pa.record_batch(columns).cast(declared)
             yield rows, None if name == _NO_NAME else name, np.arange(start, start + len(rows))
             start += len(rows)
 

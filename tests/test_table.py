@@ -247,3 +247,16 @@ def test_scattered_rows_make_one_file_per_window_however_many_they_are(spark, tm
     WindowBatches(session, str(tmp_path)).append(rows.withColumns(scattered))
     files = tmp_path.glob("batch_name=*/*.parquet")
     assert [pq.read_metadata(file).num_rows for file in files] == [600] * 200
+
+
+def test_only_the_wanted_columns_of_a_window_are_decoded(spark, tmp_path):
+    batches, video = WindowBatches(spark, str(tmp_path)), "long " * 60
+    batches.append(detections_of(spark, [record("a", source_id=video)]))
+    (file,) = tmp_path.glob("batch_name=*/*.parquet")
+    unwanted = pq.read_metadata(file).row_group(0).column(list(DETECTION).index("x_min"))
+    # The damage is made up for the test: decoding this column would fail.
+    with file.open("r+b") as content:
+        content.seek(unwanted.data_page_offset)
+        content.write(b"\xff" * unwanted.total_compressed_size)
+    name = f"{video.replace(' ', '_')}_window_0"
+    assert batches.read(["detection_id"]).collect() == [("a", name, 0)]
