@@ -4,28 +4,38 @@ A text is its words, with A-Z in lower case, and then an end token, which also s
 context of a first word. Each token is predicted by the longest run of tokens before it that is a
 state of the tree. A context becomes a state only if it predicts differently from its own suffix.
 
-Every level of the tree grows with the corpus and is a distributed table. A text's score is a sum
-over its n-grams: the commonest are broadcast, and all others are looked up by a salted join.
-Words and longer n-grams are told apart by 64-bit hashes.
+Every level of the tree grows with the corpus and is a distributed table. Counting and scoring each
+shuffle one packed window per token, to the bucket that holds its n-grams, so their disk use is in
+proportion to the texts. Words and longer n-grams are told apart by 64-bit hashes.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Self
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import storage
 from framelake.llm import columns
-from framelake.llm.words import GOLDEN, Sequences, Words, mix
+from framelake.llm.ngram_buckets import (
+    WINDOWS,
+    Layout,
+    Screen,
+    endings,
+    pieces,
+    reach,
+    tokenize,
+    windows_at,
+)
+from framelake.llm.words import Sequences
 from framelake.operators.joins import join_groups
 from framelake.session import ship_package
 
@@ -35,33 +45,49 @@ DISCOUNT, PRIOR_DRAWS = 0.75, 32
 # These bound what is broadcast. They decide how much is shuffled, and never change a score.
 BROADCAST_ROWS, SCREEN_CELLS = 2**19, 2**22
 
-_END = 0
-_TOKENS_PER_BUCKET, _BUCKETS_PER_PARTITION = 2**20, 8
-_ROWS_PER_PROBE = 32
-_PARTIAL_COUNTS = "bucket long, context array<long>, suffix array<long>, count array<long>"
-_PARTIAL_SCORES = """struct<
-    n_tokens long, n_frequent long, log_counts double, context_gain double,
-    rare_keys array<long>>"""
+_TOKENS_PER_BUCKET, _MIN_BUCKETS = 2**20, 256
+
+# An n-gram is crowded if fewer than so many of its kind would fill an average bucket.
+_NGRAMS_PER_BUCKET = 8
+_ROWS_PER_PROBE, _TOKENS_PER_PROBE = 32, 256
+
+# Terms are rounded to so many binary places, so that their sum does not depend on their order.
+_TERM_BITS = 40
+
+_COUNTS = "key long, context long, suffix long, length long, bucket long, count long"
+
+# A request or a reply passes between one block of texts and one bucket. ``owners`` tells whose its
+# tokens are, as steps from text to text. One request of each block also carries the block's texts.
+_TEXT = "doc_id {}, n_tokens long, n_known long, log_counts double"
+_REQUESTS = f"{WINDOWS}, copy long, block long, owners binary, texts array<struct<{_TEXT}>>"
+_REPLIES = f"""
+    block long, tokens long, owners binary, gains array<double>, word_owners binary,
+    word_counts binary, texts array<struct<{_TEXT}>>"""
 
 
 @dataclass
 class SuffixTree:
-    """A fitted model, whose longest n-grams have ``order`` tokens.
+    """A fitted model, whose longest n-grams have at most ``order`` tokens.
 
     ``ngrams`` has the ``key``, ``count``, ``is_word`` and ``gain`` of every word, and of every
     longer n-gram that is or continues a state. Each occurrence adds its gain to the root's score.
+    Its ``bucket`` is the one that ``layout`` deals it to, or null if it is crowded.
     """
 
     ngrams: DataFrame
     train_tokens: int
     distinct_tokens: int
-    order: int
+    layout: Layout
+
+    @property
+    def order(self) -> int:
+        return self.layout.order
 
 
 def fit(
     docs: DataFrame, max_depth: int = 3, min_count: int = 8, min_divergence: float = 2.0
 ) -> SuffixTree:
-    """Count all texts and grow the tree, with one pass over them per length of n-gram.
+    """Count all texts and grow the tree, with one pass for words and one for longer n-grams.
 
     An n-gram needs ``min_count``, whatever the size of the corpus. Rarer continuations of a context
     are still counted, together, and share their mass as the suffix predicts. A context is retained
@@ -73,31 +99,36 @@ def fit(
     """
     ship_package(docs.sparkSession)
     texts = docs.select(columns.valid_text().alias("text"))
-    is_frequent = F.col("count") >= min_count
-    words, totals = storage.materialize_measured(
-        _count_words(texts), tokens=F.sum("count"), frequent=F.count_if(is_frequent)
+    is_word, is_frequent = F.col("is_word"), F.col("count") >= min_count
+    counted, totals = storage.materialize_measured(
+        _count_words(texts, max_depth + 1),
+        tokens=F.sum(F.when(is_word, F.col("count"))),
+        words=F.count_if(is_word),
+        frequent=F.count_if(is_word & is_frequent),
     )
-    root = (F.col("count") + 1) / (totals["tokens"] + totals["rows"] + 1)
+    words, layout = _lay_out(counted, totals, max_depth + 1, min_count)
+    root = (F.col("count") + 1) / (totals["tokens"] + totals["words"] + 1)
     level = words.filter(is_frequent).withColumns(
         {"predicted": root, "suffix": F.lit(None).cast("long")}
     )
 
     levels, size = [], totals["frequent"]
-    while len(levels) < max_depth and size:
-        screen = _Screen.of(level, size)
-        longer = _count_ngrams(texts, len(levels) + 2, screen, min_count, totals["tokens"])
+    if max_depth and size:
+        longer = _count_ngrams(texts, layout, min_count)
         _release_shuffles(docs.sparkSession)
-        level, measured = storage.materialize_measured(_smoothed(longer, level, size))
-        levels.append(level)
-        size = measured["rows"]
+        while len(levels) < max_depth and size:
+            next_longer = longer.filter(F.col("length") == len(levels) + 2).drop("length")
+            level, measured = storage.materialize_measured(_smoothed(next_longer, level, size))
+            levels.append(level)
+            size = measured["rows"]
 
-    ngrams = words.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})
+    ngrams = words.withColumn("gain", F.lit(0.0))
     if levels:
         gains = _gains(levels, min_divergence).withColumn("is_word", F.lit(False))
-        merged = [F.max(name).alias(name) for name in ("count", "is_word")]
+        merged = [F.max(name).alias(name) for name in ("count", "is_word", "bucket")]
         ngrams = ngrams.unionByName(gains).groupBy("key").agg(*merged, F.sum("gain").alias("gain"))
         ngrams = storage.materialize(ngrams)
-    return SuffixTree(ngrams, totals["tokens"], totals["rows"], len(levels) + 1)
+    return SuffixTree(ngrams, totals["tokens"], totals["words"], layout)
 
 
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -106,148 +137,126 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the root
     alone, an add-one unigram model with one more symbol for all unknown words. A null or empty
     text is the end token alone. Ids may be null or repeated, and other columns are not read.
+
+    A task that is run again must get its rows in the same order, as it does from files. If it does
+    not, the job may fail, but gives no wrong score.
     """
     spark = docs.sparkSession
+    ship_package(spark)
+    texts = docs.select("doc_id", columns.valid_text().alias("text"))
+    id_type = texts.schema[0].dataType.simpleString()
+    entries = tree.ngrams.select("bucket", "key", "count", "gain")
+    layout = spark.sparkContext.broadcast(tree.layout)
+    crowded = entries.filter("bucket IS NULL").drop("bucket").toArrow().combine_chunks()
+    everywhere = spark.sparkContext.broadcast(crowded)
+
+    # These texts may be more than those of training, or use other n-grams, so buckets are salted.
+    copies = _copies(texts, layout)
+    last_copy = F.get(F.split(F.lit(" ".join(map(str, copies - 1))), " "), F.expr("int(bucket)"))
+    salt = F.explode(F.sequence(F.lit(0), last_copy.cast("long")))
+    copied = entries.filter("bucket IS NOT NULL").withColumn("copy", salt)
+    requests = texts.mapInArrow(partial(_requests, layout, copies), _REQUESTS.format(id_type))
     _release_shuffles(spark)
-    longer = tree.ngrams.filter("NOT is_word")
-    model = _commonest(tree.ngrams), _Screen.of(longer, longer.count()), tree.order
-    scorer = partial(_partial_scores, spark.sparkContext.broadcast(model))
-    scores = columns.map_texts(spark, scorer, _PARTIAL_SCORES)
-    partly = docs.select("doc_id", F.inline(F.array(scores)))
-    partly = storage.materialize(partly.withColumn("row", F.monotonically_increasing_id()))
-
-    # An n-gram that was rare in training may be frequent in these texts, so this join is salted.
-    rare = partly.select("row", F.explode("rare_keys").alias("key"))
-    word_count = F.when(F.col("is_word"), F.col("count"))
-    sums = {
-        "rare_known": F.count(word_count),
-        "rare_logs": F.sum(F.log10(word_count + 1)),
-        "rare_gain": F.sum("gain"),
-    }
-    looked_up = _join_salted(rare, tree.ngrams, "key", "row").groupBy("row")
-    looked_up = looked_up.agg(*(total.alias(name) for name, total in sums.items()))
-
-    per_token = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
-    base = F.col("log_counts") + F.col("rare_logs") - F.col("n_tokens") * per_token
-    rows = partly.join(looked_up, "row", "left").fillna(0, list(sums))
-    return rows.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.col("rare_known")).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("context_gain") + F.col("rare_gain")).alias("score"),
-    )
-
-
-@dataclass
-class _Screen:
-    """A Bloom filter that sets three bits of one cell per key. It turns none of its keys away."""
-
-    cells: np.ndarray
-
-    _SHIFTS = (46, 52, 58)
-
-    @classmethod
-    def of(cls, table: DataFrame, rows: int) -> Self:
-        cells = np.zeros(min(SCREEN_CELLS, 1 << (rows // 4).bit_length()), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in cls._SHIFTS)
-        cell = F.col("key").bitwiseAND(len(cells) - 1).cast("int")
-        filled = table.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
-        cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(cells)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (1 << (keys >> by & 63) for by in self._SHIFTS))
-        return self.cells[keys & (len(self.cells) - 1)] & bits == bits
-
-
-class _Walk:
-    """The n-grams of one length that end at each token of a block, from single words onwards.
-
-    ``is_whole`` tells which of the ``keys`` reach back no further than the start of their text.
-    """
 
-    def __init__(self, texts: pa.Array) -> None:
-        self.tokens = Words(pc.ascii_lower(texts)).hashes().padded(1, _END)
-        self.keys = self.tokens.values.view(np.int64)
-        self._places = Sequences.counting(self.tokens.lengths).values
-        self._length = 1
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        known = [held.select(["key", "count", "gain"]), everywhere.value]
+        return _replies(layout.value, asked, pa.concat_tables(known, promote_options="default"))
 
-    def lengthen(self) -> None:
-        self.contexts, self.suffixes = np.roll(self.keys, 1), self.keys
-        self.keys = _key(self.contexts, self.suffixes)
-        self._length += 1
-        self.is_whole = self._places >= self._length - 2
+    by_bucket = requests.groupBy("bucket", "copy").cogroup(copied.groupBy("bucket", "copy"))
+    replies = by_bucket.applyInArrow(answer, _REPLIES.format(id_type))
+    sums = replies.groupBy("block").applyInArrow(_add_up, f"{_TEXT.format(id_type)}, gain double")
 
+    per_token = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
+    base = F.col("log_counts") - F.col("n_tokens") * per_token
+    scores = base.alias("base_score"), (base + F.col("gain")).alias("score")
+    return sums.select("doc_id", "n_tokens", "n_known", *scores)
 
-def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Hash n-grams from their context, which lacks the last token, and their suffix."""
-    scrambled = (contexts.view(np.uint64) + GOLDEN) * GOLDEN
-    return mix(scrambled + suffixes.view(np.uint64)).view(np.int64)
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
+    """Yield the rows of each block of texts, with their tokens."""
+    for batch in batches:
+        start = 0
+        for block in columns.blocks(batch["text"]):
+            yield batch[start : start + len(block)], tokenize(block)
+            start += len(block)
 
-def _walks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Walk]:
-    return (_Walk(block) for batch in batches for block in columns.blocks(batch["text"]))
 
+def _count_words(texts: DataFrame, order: int) -> DataFrame:
+    """Count every word. The other rows are estimates for longer n-grams, to find crowded ones."""
 
-def _count_words(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for walk in _walks(batches):
-            keys, counts = np.unique(walk.keys, return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    partial_counts = texts.mapInArrow(count_words, "key long, count long")
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _count_ngrams(
-    texts: DataFrame, length: int, shorter: _Screen, min_count: int, tokens: int
-) -> DataFrame:
-    """Store the ``key``, ``context``, ``suffix`` and ``count`` of the frequent n-grams of a length.
-
-    Only those whose context and suffix pass the screen can be frequent. Most are still rare, so a
-    block sends its counts as one row of arrays per bucket of keys, and not as a row each.
-    """
-    spark = texts.sparkSession
-    screen = spark.sparkContext.broadcast(shorter)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(_BUCKETS_PER_PARTITION * partitions, tokens // _TOKENS_PER_BUCKET)
-
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for walk in _walks(batches):
-            for _ in range(length - 1):
-                walk.lengthen()
-            passed = screen.value.passes(walk.suffixes)
-            places = np.flatnonzero(walk.is_whole & passed & np.roll(passed, 1))
-            numbers, keys = pd.factorize(walk.keys[places])
-            seen_at = np.empty(len(keys), np.int64)
-            seen_at[numbers] = places
-            homes = (keys % buckets).astype(np.min_scalar_type(buckets))
-            order, sizes = np.argsort(homes, kind="stable"), np.bincount(homes)
-            filled = np.flatnonzero(sizes)
-            fields = {
-                "context": walk.contexts[seen_at],
-                "suffix": walk.suffixes[seen_at],
-                "count": np.bincount(numbers),
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for _, tokens in _blocks(batches):
+            words, counts = np.unique(tokens.values, return_counts=True)
+            size = len(tokens.values)
+            places = chance.integers(size, size=size // _TOKENS_PER_PROBE)
+            _, *probes = endings(windows_at(tokens.values, places, order))
+            keys = np.concatenate([words, *(longer for longer, _ in probes)])
+            counts = np.append(counts, np.full(len(keys) - len(words), _TOKENS_PER_PROBE))
+            is_word = np.arange(len(keys)) < len(words)
+            yield pa.record_batch({"key": keys, "is_word": is_word, "count": counts})
+
+    partial_counts = texts.mapInArrow(count_words, "key long, is_word boolean, count long")
+    return partial_counts.groupBy("key", "is_word").agg(F.sum("count").alias("count"))
+
+
+def _lay_out(
+    counted: DataFrame, totals: dict[str, int], order: int, min_count: int
+) -> tuple[DataFrame, Layout]:
+    """Choose a layout, and return it after the words with their ``bucket``."""
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_MIN_BUCKETS, partitions, totals["tokens"] // _TOKENS_PER_BUCKET)
+    most_per_length = min(_NGRAMS_PER_BUCKET * buckets, BROADCAST_ROWS / order)
+    is_crowded = F.col("count") > totals["tokens"] / most_per_length
+    crowded = pd.Index(counted.filter(is_crowded).toArrow()["key"].to_numpy()).unique()
+
+    bucket = F.when(~is_crowded, F.pmod("key", F.lit(buckets)))
+    words = counted.filter("is_word").withColumn("bucket", bucket)
+    screen = Screen.of(words.filter(F.col("count") >= min_count), totals["frequent"], SCREEN_CELLS)
+    return words, Layout(order, buckets, crowded, _commonest(words), screen)
+
+
+def _count_ngrams(texts: DataFrame, layout: Layout, min_count: int) -> DataFrame:
+    """Store the ``_COUNTS`` of all frequent n-grams of two or more tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast(layout)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in _blocks(batches):
+            yield pa.record_batch(shared.value.deal(tokens.values)[0])
+
+    def count(rows: pa.Table) -> pa.Table:
+        return pa.concat_tables(_counts_in_bucket(shared.value, rows, min_count))
+
+    counts = texts.mapInArrow(deal, WINDOWS).groupBy("bucket").applyInArrow(count, _COUNTS)
+    sums = counts.groupBy(counts.drop("count").columns).agg(F.sum("count").alias("count"))
+    return storage.materialize(sums.filter(F.col("count") >= min_count))
+
+
+def _counts_in_bucket(layout: Layout, rows: pa.Table, min_count: int) -> Iterator[pa.Table]:
+    """Yield, length by length, a bucket's frequent n-grams and its share of the crowded ones."""
+    windows = np.hstack([layout.unpack(piece)[0] for piece in pieces(rows)])
+    lengths, places, suffixes = reach(windows), np.arange(windows.shape[1]), windows[-1]
+    for length, (ngrams, contexts) in islice(enumerate(endings(windows), 1), 1, None):
+        places = places[lengths[places] >= length]
+        numbers, keys = pd.factorize(ngrams[places])
+        seen_at = np.empty(len(keys), np.int64)
+        seen_at[numbers] = places
+        counts, is_crowded = np.bincount(numbers), layout.is_crowded(keys)
+        is_kept = is_crowded | (counts >= min_count)
+        kept = np.flatnonzero(is_kept)
+        bucket = np.full(len(kept), rows["bucket"][0].as_py())
+        yield pa.table(
+            {
+                "key": keys[kept],
+                "context": contexts[seen_at[kept]],
+                "suffix": suffixes[seen_at[kept]],
+                "length": np.full(len(kept), length),
+                "bucket": pa.array(bucket, mask=is_crowded[kept]),
+                "count": counts[kept],
             }
-            bounds = np.append(0, np.cumsum(sizes[filled]))
-            lists = {name: Sequences(of[order], bounds).to_arrow() for name, of in fields.items()}
-            yield pa.record_batch({"bucket": filled, **lists})
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        contexts, suffixes, counts = (
-            pc.list_flatten(bucket[name]).to_numpy() for name in ("context", "suffix", "count")
         )
-        numbers, keys = pd.factorize(_key(contexts, suffixes))
-        seen_at = np.empty(len(keys), np.int64)
-        seen_at[numbers] = np.arange(len(numbers))
-        sums = np.bincount(numbers, counts).astype(np.int64)
-        fields = {"context": contexts[seen_at], "suffix": suffixes[seen_at], "count": sums}
-        return pa.table({"key": keys, **fields}).filter(sums >= min_count)
-
-    by_bucket = texts.mapInArrow(count_ngrams, _PARTIAL_COUNTS).groupBy("bucket")
-    frequent = by_bucket.applyInArrow(add_up, "key long, context long, suffix long, count long")
-    return storage.materialize(frequent.hint("rebalance"))
+        # An n-gram is no more frequent than its suffix.
+        places, suffixes = places[is_kept[numbers]], ngrams
 
 
 def _release_shuffles(spark: SparkSession) -> None:
@@ -272,7 +281,9 @@ def _look_up(ngrams: DataFrame, table: DataFrame, size: int, on: str) -> DataFra
 
 def _smoothed(level: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
     """Add each n-gram's probability, ``predicted`` by its context and ``inherited`` from less."""
-    contexts = shorter.selectExpr("key AS context", "count AS seen", "suffix AS parent")
+    contexts = shorter.selectExpr(
+        "key AS context", "count AS seen", "suffix AS parent", "bucket AS context_bucket"
+    )
     suffixes = shorter.selectExpr("key AS suffix", "predicted AS inherited")
     level = _look_up(_look_up(level, contexts, size, "context"), suffixes, size, "suffix")
     draws = F.col("count") - DISCOUNT + PRIOR_DRAWS * F.col("inherited")
@@ -290,7 +301,7 @@ def _gains(levels: list[DataFrame], min_divergence: float) -> DataFrame:
     others, inherited_rest = seen - F.sum(count), 1 - F.sum(inherited)
     divergence = F.sum(count * F.log(count / (seen * inherited)))
     divergence += others * F.log(F.greatest(others, F.lit(1)) / (seen * inherited_rest))
-    contexts = ngrams.groupBy("context", "seen", "parent").agg(
+    contexts = ngrams.groupBy("context", "seen", "parent", "context_bucket").agg(
         (divergence > min_divergence * F.count("*")).alias("diverges"),
         F.log10((1 - F.sum("predicted")) / inherited_rest).alias("backoff"),
     )
@@ -301,49 +312,142 @@ def _gains(levels: list[DataFrame], min_divergence: float) -> DataFrame:
     for _ in levels[1:]:
         parents = states.selectExpr("parent AS context", "true AS is_parent").distinct()
         states = contexts.join(parents, "context", "left").filter("diverges OR is_parent")
-    states, totals = storage.materialize_measured(states.select("context", "seen", "backoff"))
+    states = states.select("context", "seen", "context_bucket", "backoff")
+    states, totals = storage.materialize_measured(states)
 
-    continued = _look_up(ngrams, states.drop("seen"), totals["rows"], "context")
-    gains = continued.selectExpr("key", "count", "log10(predicted / inherited) - backoff AS gain")
-    return gains.union(states)
+    continued = _look_up(ngrams, states.select("context", "backoff"), totals["rows"], "context")
+    gain = F.log10(F.col("predicted") / inherited) - F.col("backoff")
+    return continued.select("key", "count", "bucket", gain.alias("gain")).union(states)
 
 
-def _commonest(ngrams: DataFrame) -> pd.DataFrame:
+def _commonest(words: DataFrame) -> pd.Series:
     """Collect as many narrow bands of counts, from the highest down, as fit in a broadcast."""
     band = F.floor(16 * F.log2("count"))
     room, too_rare = BROADCAST_ROWS, -1
-    for number, rows in sorted(ngrams.groupBy(band).count().collect(), reverse=True):
+    for number, rows in sorted(words.groupBy(band).count().collect(), reverse=True):
         room -= rows
         if room < 0:
             too_rare = number
             break
-    return ngrams.filter(band > too_rare).toArrow().to_pandas().set_index("key")
-
-
-def _partial_scores(model: Broadcast, texts: pa.Array) -> pa.Array:
-    """Score the commonest n-grams, and list all others that the tree may know."""
-    head, screen, order = model.value
-    walk = _Walk(texts)
-    keys, wanted = [walk.keys], [np.ones(len(walk.keys), bool)]
-    for _ in range(order - 1):
-        walk.lengthen()
-        keys.append(walk.keys)
-        # The tree knows the suffix of every n-gram that it knows.
-        wanted.append(wanted[-1] & walk.is_whole)
-        candidates = np.flatnonzero(wanted[-1])
-        wanted[-1][candidates] = screen.passes(walk.keys[candidates])
-    ngrams = Sequences(np.column_stack(keys).ravel(), order * walk.tokens.bounds)
-    ngrams = ngrams.where(np.column_stack(wanted).ravel())
-
-    places = head.index.get_indexer(ngrams.values)
-    found = ngrams.holding(places).where(places >= 0)
-    words = found.where(head["is_word"].to_numpy()[found.values])
-    log_counts = np.log10(head["count"].to_numpy()[words.values] + 1)
-    fields = {
-        "n_tokens": walk.tokens.lengths,
-        "n_frequent": words.lengths,
-        "log_counts": words.holding(log_counts).reduce(np.add),
-        "context_gain": found.holding(head["gain"].to_numpy()[found.values]).reduce(np.add),
-        "rare_keys": ngrams.where(places < 0).to_arrow(),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    commonest = words.filter(band > too_rare).select("key", "count").toArrow().to_pandas()
+    return commonest.set_index("key")["count"].sort_values(ascending=False)
+
+
+def _copies(texts: DataFrame, layout: Broadcast) -> np.ndarray:
+    """Estimate from some of the texts over how many copies each bucket's requests should spread."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in _blocks(batches):
+            buckets, sizes = np.unique(layout.value.homes(tokens.values), return_counts=True)
+            yield pa.record_batch({"bucket": buckets.astype(np.int64), "tokens": sizes})
+
+    probes = texts.select("text").sample(1 / _ROWS_PER_PROBE, seed=0)
+    sizes = probes.mapInArrow(measure, "bucket long, tokens long").groupBy("bucket").sum("tokens")
+    buckets, tokens = (column.to_numpy() for column in sizes.toArrow().columns)
+    copies = np.ones(layout.value.buckets, np.int64)
+    copies[buckets] += _ROWS_PER_PROBE * tokens // (2 * _TOKENS_PER_BUCKET)
+    return copies
+
+
+def _requests(
+    layout: Broadcast, copies: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Score the commonest words under the root, and ask the buckets for all the rest."""
+    for number, (rows, tokens) in enumerate(_blocks(batches)):
+        origin = f"{TaskContext.get().partitionId()} {number} ".encode()
+        digest = hashlib.sha256(origin + tokens.values.tobytes()).digest()
+        block = int.from_bytes(digest[:8], signed=True)
+
+        windows, places, counts = layout.value.deal(tokens.values)
+        fields = {
+            "doc_id": rows.column(0),
+            "n_tokens": tokens.lengths,
+            "n_known": tokens.where(counts > 0).lengths,
+            "log_counts": tokens.holding(np.log10(counts + 1)).reduce(np.add),
+        }
+        texts = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        carried = len(texts) * (np.arange(len(places) + 1) > block % len(places))
+        owners = places.holding(tokens.spread(np.arange(len(tokens)))[places.values])
+        addresses = {
+            "copy": block % copies[windows["bucket"].to_numpy()],
+            "block": np.full(len(places), block),
+            "owners": _pack_owners(owners),
+            "texts": pa.ListArray.from_arrays(carried, texts),
+        }
+        yield pa.record_batch({**windows, **addresses})
+
+
+def _replies(layout: Layout, requests: pa.Table, known: pa.Table) -> pa.Table:
+    """Sum the gains of each request by text, and look up the counts of its unranked words."""
+    keys = pd.Index(known["key"].to_numpy())
+    # An unknown key has the place -1.
+    counts, gains = (np.append(known[name].to_numpy(), 0) for name in ("count", "gain"))
+    gains, replies = _rounded(gains), []
+    for piece in pieces(requests):
+        windows, is_unranked = layout.unpack(piece)
+        owners, lengths = _unpack_owners(piece["owners"]), reach(windows)
+        word_counts, unranked = np.zeros(len(lengths), np.int64), np.flatnonzero(is_unranked.values)
+        word_counts[unranked] = counts[keys.get_indexer(windows[-1, unranked])]
+        is_counted = word_counts > 0
+
+        gained, places = np.zeros(len(lengths)), np.arange(len(lengths))
+        for length, (ngrams, _) in enumerate(endings(windows), 1):
+            found = keys.get_indexer(ngrams[places])
+            gained[places] += gains[found]
+            # The tree knows the suffix of every n-gram that it knows.
+            places = places[(found >= 0) & (lengths[places] > length)]
+
+        is_first = np.diff(owners.values, prepend=-1) != 0
+        is_first[owners.starts] = True
+        distinct, sums = owners.where(is_first), np.add.reduceat(gained, np.flatnonzero(is_first))
+        reply = {
+            "block": piece["block"],
+            "tokens": owners.lengths,
+            "owners": _pack_owners(distinct),
+            "gains": pa.ListArray.from_arrays(distinct.bounds, sums),
+            "word_owners": _pack_owners(owners.where(is_counted)),
+            "word_counts": owners.holding(word_counts).where(is_counted).pack(),
+            "texts": piece["texts"],
+        }
+        replies.append(pa.table(reply))
+    return pa.concat_tables(replies) if replies else pa.table({})
+
+
+def _add_up(replies: pa.Table) -> pa.Table:
+    """Complete the texts of one block with the replies to its requests."""
+    (rows,) = replies.combine_chunks().to_batches()
+    texts = pa.RecordBatch.from_struct_array(rows["texts"].flatten())
+    if rows["tokens"].sum() != texts["n_tokens"].sum():
+        raise RuntimeError("A task got other texts when it was run again. Store the texts first.")
+
+    def by_text(owners: np.ndarray, terms: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners, terms, len(texts))
+
+    owners, word_owners = (_unpack_owners(rows[name]).values for name in ("owners", "word_owners"))
+    logs = _rounded(np.log10(Sequences.unpack(rows["word_counts"]).values + 1))
+    return pa.table(
+        {
+            "doc_id": texts["doc_id"],
+            "n_tokens": texts["n_tokens"],
+            "n_known": texts["n_known"].to_numpy() + by_text(word_owners),
+            "log_counts": texts["log_counts"].to_numpy() + by_text(word_owners, logs),
+            "gain": by_text(owners, rows["gains"].flatten().to_numpy()),
+        }
+    )
+
+
+def _rounded(terms: np.ndarray) -> np.ndarray:
+    return np.ldexp(np.rint(np.ldexp(terms, _TERM_BITS)), -_TERM_BITS)
+
+
+def _pack_owners(owners: Sequences) -> pa.Array:
+    """Pack ascending sequences as their first values and the steps from there."""
+    steps, firsts = np.diff(owners.values, prepend=0), owners.starts[owners.lengths > 0]
+    steps[firsts] = owners.values[firsts]
+    return owners.holding(steps).pack()
+
+
+def _unpack_owners(packed: pa.Array) -> Sequences:
+    steps = Sequences.unpack(packed)
+    totals = np.append(0, np.cumsum(steps.values))
+    return steps.holding(totals[1:] - steps.spread(totals[steps.starts]))

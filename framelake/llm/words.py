@@ -43,6 +43,37 @@ class Sequences:
         """Return lists of ``bigint``. Spark has no unsigned type, so hashes may turn negative."""
         return pa.ListArray.from_arrays(self.bounds, self.values.view(np.int64))
 
+    @classmethod
+    def unpack(cls, packed: pa.Array) -> Self:
+        """Undo ``pack``."""
+        _, offsets, content = packed.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset)
+        data = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+        starts = np.flatnonzero(data < 128)
+        values, sizes = data[starts].astype(np.int64), np.diff(starts, append=len(data))
+        longer, place = np.flatnonzero(sizes > 1), 1
+        while len(longer):
+            values[longer] |= (data[starts[longer] + place] & 127).astype(np.int64) << 7 * place
+            place += 1
+            longer = longer[sizes[longer] > place]
+        return cls(values, np.searchsorted(starts, offsets - offsets[0]))
+
+    def pack(self) -> pa.Array:
+        """Return each sequence as ``binary``, seven bits to a byte. No value may be negative."""
+        sizes = np.ones(len(self.values), np.uint8)
+        for bits in range(7, int(self.values.max(initial=0)).bit_length(), 7):
+            sizes += self.values >= 1 << bits
+        offsets = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        data = np.empty(offsets[-1], np.uint8)
+        data[offsets[:-1]] = self.values & 127
+        longer, place = np.flatnonzero(sizes > 1), 1
+        while len(longer):
+            data[offsets[longer] + place] = self.values[longer] >> 7 * place & 127 | 128
+            place += 1
+            longer = longer[sizes[longer] > place]
+        buffers = [None, pa.py_buffer(offsets[self.bounds].astype(np.int32)), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

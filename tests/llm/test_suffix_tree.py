@@ -5,10 +5,13 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
-from framelake.llm import queries, suffix_tree
+from framelake import storage
+from framelake.llm import ngram_buckets, queries, suffix_tree
 from framelake.llm.suffix_tree import DISCOUNT, PRIOR_DRAWS
+from framelake.llm.words import Sequences
 from tests.llm.corpus import by_id, documents
 
 END = b" "
@@ -114,3 +117,42 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch):
     rows = by_id(suffix_tree.score(scored, suffix_tree.fit(docs)))
     for doc_id, row in expected.items():
         assert tuple(rows[doc_id]) == pytest.approx(tuple(row))
+
+
+def test_scoring_beyond_the_broadcast_stores_no_ngrams_of_the_texts(spark, tmp_path, monkeypatch):
+    chance = random.Random(7)
+    phrases = ["a b c d", "e b c f", "g", "h"]
+    texts = [" ".join(chance.choices(phrases, k=30)) for _ in range(200)]
+    probability, _, _ = plain_model(texts)
+    monkeypatch.setattr(suffix_tree, "BROADCAST_ROWS", 32)
+    docs = documents(spark, texts)
+    tree = suffix_tree.fit(docs)
+    assert tree.ngrams.count() > suffix_tree.BROADCAST_ROWS
+
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", 50)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    rows = by_id(suffix_tree.score(docs, tree))
+    assert not list(tmp_path.iterdir())
+    for doc_id, text in enumerate(texts):
+        run = (END, *tokens_of(text))
+        logs = (math.log10(probability(run[max(0, i - 3) : i], run[i])) for i in range(1, len(run)))
+        assert rows[doc_id].score == pytest.approx(sum(logs))
+
+
+def test_a_common_phrase_overfills_no_bucket_and_windows_are_small(spark):
+    chance = random.Random(9)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(chance.choices(words, k=500)) + " of the same" * 200 for _ in range(200)]
+    layout = suffix_tree.fit(documents(spark, texts)).layout
+    tokens = ngram_buckets.tokenize(pa.array(texts)).values
+    rows, places, _ = layout.deal(tokens)
+    assert sorted(places.values) == list(range(len(tokens)))
+    assert places.lengths.max() < 2 * len(tokens) / layout.buckets
+    assert pa.record_batch(rows).nbytes < 8 * len(tokens)
+
+
+@pytest.mark.parametrize("lists", [[[], []], [[7], [0, 127, 128], [], [16_383, 16_384, 2**63 - 1]]])
+def test_packed_numbers_come_back_from_any_slice(lists):
+    packed = Sequences.from_arrow(pa.array(lists, pa.list_(pa.int64()))).pack()
+    for start in range(len(lists)):
+        assert Sequences.unpack(packed[start:]).to_arrow().to_pylist() == lists[start:]
