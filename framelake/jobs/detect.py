@@ -14,7 +14,7 @@ from framelake.session import scoped_settings
 from framelake.sources.decoders import VideoDecoder
 from framelake.sources.folders import list_files
 from framelake.sources.frames import FrameSource
-from framelake.sources.images import DECODING_SETTINGS, read_images
+from framelake.sources.images import image_scan_settings, read_images
 from framelake.sources.staging import write_staging
 from framelake.sources.videos import read_videos, readable_frames
 
@@ -54,7 +54,7 @@ def stage_detections(
 ) -> None:
     """Detect in both media folders and replace the staging folder's CSV with the records."""
     records = detect_media(spark, images, videos, detector, decoder)
-    with scoped_settings(spark, DECODING_SETTINGS):
+    with scoped_settings(spark, image_scan_settings(spark)):
         write_staging(records, staging)
 
 

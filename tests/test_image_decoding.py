@@ -5,14 +5,18 @@ from pyspark import TaskContext
 
 from framelake.detectors.foreground import ForegroundDetector
 from framelake.jobs.detect import stage_detections
+from framelake.plans import media as queries
 from framelake.sources.decoders import RawAviDecoder
 from framelake.streaming.ingest import start_detection
 from framelake.streaming.runner import wait_for
-from tests.support import media
+from tests.support import datasets, media
 from tests.support.rows import values
 
 MODE = "spark.sql.codegen.factoryMode"
 
+PIXELS = media.picture(4, 4, (0, 0, 2, 2, (1, 1, 1)))
+PICTURE = media.png(PIXELS)
+
 
 @pytest.fixture
 def images(tmp_path):
@@ -20,6 +24,19 @@ def images(tmp_path):
     return media.fill(tmp_path / "images", {"a.png": picture})
 
 
+@pytest.fixture
+def odd_dir(tmp_path):
+    # The damaged files are made up for the test. Every row comes twice, and none has a time.
+    odd = {"null.png": None, "empty.png": b"", "junk.jpg": b"junk", "no end.png": PICTURE[:-12]}
+    whole = dict.fromkeys(["a.png", "_b.JPG", "old/a.png", "a.txt"], PICTURE)
+    videos = {"cut.avi": media.avi([PIXELS] * 3)[:-10], "null.avi": None}
+    tables = {
+        table: [{"file_name": name, "content": content} for name, content in files.items()] * 2
+        for table, files in (("image_files", odd | whole), ("video_files", videos))
+    }
+    return datasets.write(tmp_path, tables)
+
+
 @pytest.fixture
 def detector():
     class Watchful(ForegroundDetector):
@@ -45,3 +62,21 @@ def test_a_stream_generates_no_code_per_image(spark, tmp_path, images, detector)
     staged = spark.read.csv(staging, header=True, recursiveFileLookup=True)
     assert values(staged, "source_id") == ["a.png"]
     assert spark.conf.get(MODE, None) is None
+
+
+def test_a_task_takes_many_small_images_even_beside_a_large_one(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{n}.png": PICTURE for n in range(128 * cores)} | {"big.png": PICTURE + bytes(2**20)}
+    folder, staging = media.fill(tmp_path / "images", files), str(tmp_path / "staging")
+    stage_detections(spark, folder, folder, staging, ForegroundDetector(), RawAviDecoder())
+    staged = spark.read.csv(staging, header=True)
+    assert values(staged, "source_id") == sorted(files)
+    assert len(staged.inputFiles()) <= cores + 2
+
+
+def test_odd_and_repeated_files_reach_the_table_once(spark, odd_dir):
+    assert values(queries.media_to_table(spark, odd_dir), "*") == [
+        ("image", "_b.JPG", 0, "car", 1, 4.0, 1.0),
+        ("image", "a.png", 0, "car", 1, 4.0, 1.0),
+        ("video", "cut.avi", 0, "car", 2, 4.0, 1.0),
+    ]
