decode_images: stop generating code for every image

Symptom: Decoding a folder of small images used far more CPU than their pixels need.
Evidence: On 2,000 files the scan took 25 of 26 JVM CPU seconds. The lazy result ran outside the settings for decoding, so Spark generated code for a row writer once per file.
Fix: Compute sizes and digests under the settings for image scans, and checkpoint those. The pixels still pass through the frame table, and are not stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 585 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4636 -> 2633 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 54 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 953 -> 569 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,7 +22,7 @@ from framelake.sources.dataset import read_table
 from framelake.sources.decoders import RawAviDecoder
 from framelake.sources.folders import list_files, unpack_files
 from framelake.sources.frames import stored_frames
-from framelake.sources.images import read_images
+from framelake.sources.images import read_images, run_image_scan
 from framelake.sources.staging import read_staging
 from framelake.sources.videos import read_videos
 
@@ -73,7 +73,7 @@ def skipped_media_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and pixel digest of every image that decodes."""
     frames = read_images(spark, Workspace(spark, data_dir).unpack("image_files")).to_table()
-    return frames.select("source_id", *_SIZE, _pixel_digest())
+    return run_image_scan(frames.select("source_id", *_SIZE, _pixel_digest()))
 
 
 def decode_phone_photos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from framelake import storage
 from framelake.schema import IMAGE
-from framelake.session import small_file_settings
+from framelake.session import scoped_settings, small_file_settings
 from framelake.sources.folders import open_file, read_media_folder
 from framelake.sources.frames import Frame, FrameSource
 
@@ -69,6 +70,16 @@ def image_scan_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def run_image_scan(results: DataFrame) -> DataFrame:
+    """Compute the ``results`` of an image scan now, and keep them on shared storage.
+
+    Spark reads its settings when a plan runs, so a lazy result would miss those of
+    :func:`image_scan_settings`. Select the wanted columns first, or the pixels are stored too.
+    """
+    with scoped_settings(results.sparkSession, image_scan_settings(results.sparkSession)):
+        return storage.checkpoint(results)
+
+
 def stream_images(
     spark: SparkSession, reader: DataStreamReader, folder: str, mirror: str
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """Jobs decode images without generating code for each file. The images are made up."""
 
+import hashlib
+from dataclasses import replace
+
 import pytest
 from pyspark import TaskContext
 
@@ -7,6 +10,7 @@ from framelake.detectors.foreground import ForegroundDetector
 from framelake.jobs.detect import stage_detections
 from framelake.plans import media as queries
 from framelake.sources.decoders import RawAviDecoder
+from framelake.sources.images import read_images
 from framelake.streaming.ingest import start_detection
 from framelake.streaming.runner import wait_for
 from tests.support import datasets, media
@@ -48,6 +52,18 @@ def detector():
     return Watchful()
 
 
+def read_images_watchfully(spark, folder):
+    source = read_images(spark, folder)
+    decode = source.decode
+
+    def watchful(image):
+        if TaskContext.get().getLocalProperty(MODE) != "NO_CODEGEN":
+            raise RuntimeError("This task generates code for each image.")
+        return decode(image)
+
+    return replace(source, decode=watchful)
+
+
 def test_a_batch_run_generates_no_code_per_image(spark, tmp_path, images, detector):
     staging = str(tmp_path / "staging")
     stage_detections(spark, images, images, staging, detector, RawAviDecoder())
@@ -80,3 +96,15 @@ def test_odd_and_repeated_files_reach_the_table_once(spark, odd_dir):
         ("image", "a.png", 0, "car", 1, 4.0, 1.0),
         ("video", "cut.avi", 0, "car", 2, 4.0, 1.0),
     ]
+
+
+def test_digests_of_odd_files_take_no_code_per_image(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(queries, "read_images", read_images_watchfully)
+    digest = hashlib.sha256(PIXELS.tobytes()).hexdigest()
+    decoded = queries.decode_images(spark, odd_dir)
+    assert spark.conf.get(MODE, None) is None
+    assert values(decoded, "*") == [("_b.JPG", 4, 4, digest), ("a.png", 4, 4, digest)]
+
+
+def test_an_empty_folder_has_no_digests(spark, empty_dir):
+    assert queries.decode_images(spark, empty_dir).collect() == []
