skipped_media_files: stop generating code for every image

Symptom: Finding unreadable images used far more CPU than decoding them needs.
Evidence: On 2,400 media files the image scan took 20 of 24 JVM CPU seconds. The lazy report ran outside the settings for decoding, so Spark generated code for a row writer once per file.
Fix: Decode every image under the settings for image scans, and checkpoint only the names of the readable ones for the join with the listing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1036 -> 602 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5298 -> 2836 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1078 -> 598 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -14,7 +14,7 @@ from framelake.session import scoped_settings
 from framelake.sources.decoders import VideoDecoder
 from framelake.sources.folders import list_files
 from framelake.sources.frames import FrameSource
-from framelake.sources.images import image_scan_settings, read_images
+from framelake.sources.images import image_scan_settings, read_images, run_image_scan
 from framelake.sources.staging import write_staging
 from framelake.sources.videos import read_videos, readable_frames
 
@@ -72,7 +72,7 @@ def skipped_files(
     spark: SparkSession, images: str, videos: str, decoder: VideoDecoder
 ) -> DataFrame:
     """List the files that a detection run passes over or reads only in part, with the reason."""
-    decoded = read_images(spark, images).headers()
+    decoded = run_image_scan(read_images(spark, images).headers().select("source_id"))
     pictures = decoded.selectExpr("source_id AS file_name", "1L AS frames", "1L AS declared_frames")
 
     video_listing = list_files(spark, videos, recursive=True)

@@ -108,3 +108,23 @@ def test_digests_of_odd_files_take_no_code_per_image(spark, odd_dir, monkeypatch
 
 def test_an_empty_folder_has_no_digests(spark, empty_dir):
     assert queries.decode_images(spark, empty_dir).collect() == []
+
+
+def test_finding_skipped_files_takes_no_code_per_image(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("framelake.jobs.detect.read_images", read_images_watchfully)
+    skipped = queries.skipped_media_files(spark, odd_dir)
+    assert spark.conf.get(MODE, None) is None
+    assert values(skipped, "file_name", "reason", "frames_read") == [
+        ("a.txt", "suffix", 0),
+        ("cut.avi", "cut_short", 2),
+        ("empty.png", "empty", 0),
+        ("junk.jpg", "unreadable", 0),
+        ("no end.png", "unreadable", 0),
+        ("null.avi", "empty", 0),
+        ("null.png", "empty", 0),
+        ("old/a.png", "subfolder", 0),
+    ]
+
+
+def test_empty_folders_have_no_skipped_files(spark, empty_dir):
+    assert queries.skipped_media_files(spark, empty_dir).collect() == []
